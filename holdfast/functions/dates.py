@@ -24,6 +24,11 @@ def by_end_of(timestamp: str, day: date) -> Column:
     return F.col(timestamp) < moment(day + timedelta(days=1))
 
 
+def on_days(timestamp: str, first: date, last: date) -> Column:
+    """Whether a date or timestamp falls on one of the days `first..last`."""
+    return (F.col(timestamp) >= moment(first)) & by_end_of(timestamp, last)
+
+
 def day_of(timestamp: str) -> Column:
     """The date of a date or timestamp column."""
     return F.col(timestamp).cast("date")

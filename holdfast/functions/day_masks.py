@@ -7,6 +7,8 @@ extra shuffle of a distinct count and keeps the busiest user down to one value p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAYS_PER_MASK = 63
+
 
 def day_bit(day: Column) -> Column:
     """The mask that holds only the given day number."""
@@ -26,3 +28,23 @@ def days_from(mask: Column | str, first: Column | int, length: int) -> Column:
 def longest_run(mask: Column) -> Column:
     """The length of the longest run of consecutive days in a mask."""
     return F.length(F.array_max(F.split(F.bin(mask), "0")))
+
+
+def first_day(mask: Column) -> Column:
+    """The smallest day number in a mask that is not empty."""
+    return F.bit_count(mask.bitwiseAND(-mask) - 1)
+
+
+def day_masks(day: Column, length: int) -> Column:
+    """Aggregate: the day numbers below `length` that occur, as an array of consecutive masks."""
+    starts = range(0, length, DAYS_PER_MASK)
+    bits = [F.when(day.between(s, s + DAYS_PER_MASK - 1), day_bit(day - s)) for s in starts]
+    return F.array(*map(all_days, bits))
+
+
+def window_of(masks: str, first: Column, length: int) -> Column:
+    """Like `days_from`, on an array of `day_masks`. A null array holds no days."""
+    index, offset = F.floor(first / DAYS_PER_MASK).cast("int"), first % DAYS_PER_MASK
+    low, high = (F.coalesce(F.get(masks, index + step), F.lit(0)) for step in (0, 1))
+    spill_over = F.call_function("shiftleft", high, DAYS_PER_MASK - offset)
+    return days_from(days_from(low, offset, length).bitwiseOR(spill_over), 0, length)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.frames import record
 from holdfast.operators.joins import lookup
+from holdfast.runtime import unshuffled_if_small
 from holdfast.schemas import Field, ForeignKey, TableSpec
 
 
@@ -79,7 +80,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `ConstraintError` if any key value is on more than one row."""
-    repeat = repeated_keys(rows, keys).first()
+    repeat = repeated_keys(unshuffled_if_small(rows), keys).first()
     if repeat:
         raise ConstraintError(f"Key is not unique: {repeat.asDict()}")
 

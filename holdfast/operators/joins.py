@@ -100,9 +100,10 @@ def asof_join(
 
 def _fill_forward(timeline: DataFrame, order: list[str]) -> DataFrame:
     """Fill each null `_right` with the last one before it, which may be of an earlier key."""
+    key, *position = order
     last_seen = F.last("_right", ignorenulls=True)
     if fits_one_task(timeline):
-        return timeline.withColumn("_right", last_seen.over(so_far(order[:1], order[1:])))
+        return timeline.withColumn("_right", last_seen.over(so_far([key], position)))
 
     sliced, slices = with_slices(timeline, order)
     next_filled = F.lead(SLICE, default=slices).over(Window.orderBy(SLICE))
@@ -115,7 +116,8 @@ def _fill_forward(timeline: DataFrame, order: list[str]) -> DataFrame:
         .select(F.explode("_reach").alias(SLICE), "_carried")
     )
     return (
-        sliced.withColumn("_right", last_seen.over(so_far([SLICE], order)))
+        sliced.repartitionById(slices, SLICE)
+        .withColumn("_right", last_seen.over(so_far([key, SLICE], position)))
         .join(F.broadcast(carried), SLICE, "left")
         .withColumn("_right", F.coalesce("_right", "_carried"))
     )

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordered import number_rows
-
-ROWS_PER_FILE = 1_000_000
+from holdfast.runtime import task_count, unshuffled_if_small
 
 
 def _last_key(stored: DataFrame, name: str) -> Column:
-    return F.coalesce(stored.agg(F.max(name)).scalar(), F.lit(0)).cast("bigint")
+    greatest = unshuffled_if_small(stored.select(name)).agg(F.max(name))
+    return F.coalesce(greatest.scalar(), F.lit(0))
 
 
 def assign_keys(
@@ -26,27 +26,7 @@ def assign_keys(
 
 def partition_sizes(rows: DataFrame, partition_by: str) -> dict[int, int]:
     """The number of rows bound for each partition of a table, such as each month."""
-    return dict(rows.groupBy(partition_by).count().collect())
-
-
-def split_into_files(
-    rows: DataFrame, partition_by: str, row_id: str, sizes: Mapping[int, int]
-) -> tuple[DataFrame, int]:
-    """Add a `_file` number that cuts each partition into pieces of about `ROWS_PER_FILE` rows.
-
-    `sizes` are the `partition_sizes`. Shuffling by `_file` before a partitioned write
-    avoids both a file per task and partition, and one task for the largest partition. Also
-    returns the number of files.
-    """
-    partitions = sorted(sizes)
-    pieces = [math.ceil(sizes[partition] / ROWS_PER_FILE) for partition in partitions]
-    *first_files, file_count = accumulate(pieces, initial=0)
-
-    def per_partition(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(partitions), F.lit(values))[F.col(partition_by)]
-
-    piece = F.pmod(F.xxhash64(row_id), per_partition(pieces))
-    return rows.withColumn("_file", per_partition(first_files) + piece), file_count
+    return dict(sorted(rows.groupBy(partition_by).count().collect()))
 
 
 def assign_keys_by_file(
@@ -58,13 +38,30 @@ def assign_keys_by_file(
     row_id: str,
     sizes: Mapping[int, int],
 ) -> DataFrame:
-    """Give `new` rows unique keys above the stored ones and lay them out for writing.
+    """Give `new` rows unique keys above the stored ones and lay them out for a partitioned write.
+
+    Going by the `partition_sizes`, each partition is cut into files of about equal size, one per
+    task. That avoids both a file per task and partition, and one task for the largest partition.
 
     Of n files, file f takes the keys f, f + n, f + 2n and so on. That leaves gaps, but no file
     needs to know the size of another, so the shuffle for the write is the only one.
     """
-    split, file_count = split_into_files(new, partition_by, row_id, sizes)
+    row_count = sum(sizes.values())
+    rows_per_file = row_count / task_count(new.sparkSession, row_count)
+    pieces = [math.ceil(size / rows_per_file) for size in sizes.values()]
+    *first_files, file_count = accumulate(pieces, initial=0)
+
+    def per_partition(values: list[int]) -> Column:
+        entries = ", ".join(f"{partition}, {value}" for partition, value in zip(sizes, values))
+        return F.expr(f"map({entries})")[F.col(partition_by)]
+
+    file = per_partition(first_files) + F.pmod(F.hash(row_id), per_partition(pieces))
     in_file = Window.partitionBy(partition_by, "_file").orderBy(row_id)
-    position = (F.row_number().over(in_file).cast("bigint") - 1) * file_count + F.col("_file")
-    numbered = split.withColumn(name, position + 1).drop("_file")
-    return numbered.withColumn(name, F.col(name) + _last_key(stored, name))
+    position = (F.row_number().over(in_file).cast("bigint") - 1) * file_count + F.col("_file") + 1
+    return (
+        new.withColumn("_file", file)
+        .repartitionById(file_count, "_file")
+        .withColumn(name, position)
+        .withColumn(name, F.col(name) + _last_key(stored, name))
+        .drop("_file")
+    )

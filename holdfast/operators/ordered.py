@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from holdfast.runtime import fits_one_task, materialize
+from holdfast.runtime import fits_one_task, materialize, task_count
 
 SLICE = "_slice"
-ROWS_PER_SLICE = 100_000
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 12
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 100
+MAX_SAMPLES = 500_000
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -31,35 +31,37 @@ def so_far(partition_by: Sequence[str], order_by: Sequence[str | Column]) -> Win
 def with_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> tuple[DataFrame, int]:
     """Add a `SLICE` number that never falls along `order_by`; also give the number of slices.
 
-    The cuts come from a sample of the sort keys, about `SAMPLES_PER_SLICE` for each of at most
-    `MAX_SLICES` slices. The sample decides only how even the slices are, never a result. End
-    `order_by` with a unique column and even the rows of one hot value are spread out.
+    The cuts come from a bounded sample of the sort keys, which decides only how even the slices
+    are and never a result. End `order_by` with a unique column and even the rows of one hot value
+    are spread out.
     """
     row_count = rows.count()
-    depth = math.ceil(math.log2(min(max(row_count / ROWS_PER_SLICE, 1), MAX_SLICES)))
+    depth = math.ceil(math.log2(min(task_count(rows.sparkSession, row_count), MAX_SLICES)))
     slices = 2**depth
     terms = [F.col(term) if isinstance(term, str) else term for term in order_by]
     sort_key = F.struct(*[term.alias(f"k{i}") for i, term in enumerate(terms)])
     keyed = rows.withColumns({"_sort_key": sort_key, SLICE: F.lit(0)})
-    sample = _sorted_sample(keyed, slices * SAMPLES_PER_SLICE, row_count) if depth else []
+    sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
+    sample = _sorted_sample(keyed, sample_size, row_count) if depth else []
     if not sample:
         return keyed.drop("_sort_key"), 1
 
     # A binary search: each level halves every slice at that slice's own median.
-    cuts_type = ArrayType(keyed.schema["_sort_key"].dataType)
+    key_type = keyed.schema["_sort_key"].dataType.toNullable()
+    keyed = keyed.withColumn("_sort_key", F.col("_sort_key").cast(key_type))
     for level in range(depth):
         halves = 2 ** (level + 1)
         medians = [sample[len(sample) * odd // halves] for odd in range(1, halves, 2)]
-        cuts = F.from_json(F.lit(f"[{','.join(medians)}]"), cuts_type, _EXACT_JSON)
+        cuts = F.from_json(F.lit(f"[{','.join(medians)}]"), ArrayType(key_type), _EXACT_JSON)
         upper_half = F.when(F.col("_sort_key") >= F.get(cuts, SLICE), 1).otherwise(0)
         keyed = keyed.withColumn(SLICE, F.col(SLICE) * 2 + upper_half)
     return keyed.drop("_sort_key"), slices
 
 
 def _sorted_sample(keyed: DataFrame, size: int, row_count: int) -> list[str]:
-    """About `size` sort keys as JSON, in order; never more than four times as many."""
+    """About `size` sort keys as JSON, in order; never more than twice as many."""
     drawn = keyed.select("_sort_key").sample(fraction=min(size / row_count, 1.0), seed=0)
-    ordered = drawn.orderBy("_sort_key").limit(4 * size)
+    ordered = drawn.orderBy("_sort_key").limit(2 * size)
     return [row[0] for row in ordered.select(F.to_json("_sort_key", _EXACT_JSON)).collect()]
 
 
@@ -77,12 +79,13 @@ def running_total(
     A large input takes several passes, so it is computed once and stored first. Pass `rescan`
     when it is a plain scan, which is cheaper to read again.
     """
-    if not rescan and not fits_one_task(rows):
-        rows = materialize(rows)
     if fits_one_task(rows):
-        return rows.withColumn(name, F.sum(value).over(so_far(within, order_by)))
+        return rows.coalesce(1).withColumn(name, F.sum(value).over(so_far(within, order_by)))
+    if not rescan:
+        stored = materialize(rows)
+        return running_total(stored, value, name, order_by=order_by, within=within, rescan=True)
 
-    sliced, _ = with_slices(rows, [*within, *order_by])
+    sliced, slices = with_slices(rows, [*within, *order_by])
     part = F.struct(SLICE, *within).alias("_part")
     earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a slice can have begun earlier, so this has at most MAX_SLICES rows.
@@ -93,7 +96,8 @@ def running_total(
         .where(F.col("_carried").isNotNull())
     )
     return (
-        sliced.withColumn(name, F.sum(value).over(so_far([SLICE, *within], order_by)))
+        sliced.repartitionById(slices, SLICE)
+        .withColumn(name, F.sum(value).over(so_far([SLICE, *within], order_by)))
         .join(F.broadcast(carried), part == F.col("_part"), "left")
         .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
         .drop(SLICE, "_part", "_carried")

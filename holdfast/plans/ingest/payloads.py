@@ -88,10 +88,11 @@ def _objects(landing: DataFrame, *tables: TableSpec) -> DataFrame:
 
 
 def conform_landed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw activity messages that fit the table's types into typed rows."""
+    """Turn the raw activity messages that have a date and fit the table's types into rows."""
     lines = read_payloads(Sources(spark, data_dir)["landing_rows"], DAILY_ACTIVITY)
     names = [field.name for field in payload_fields(DAILY_ACTIVITY)]
-    return lines.where(F.col("fault").isNull()).select("line_id", "user_id", *names).distinct()
+    conforms = F.col("fault").isNull() & F.col("activity_date").isNotNull()
+    return lines.where(conforms).select("line_id", "user_id", *names).distinct()
 
 
 def landed_user_violations(spark: SparkSession, data_dir: str) -> DataFrame:

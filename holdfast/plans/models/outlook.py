@@ -11,8 +11,8 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import day_of, moment
-from holdfast.functions.day_masks import all_days, day_bit, days_from, longest_run
+from holdfast.functions.dates import day_of, on_days
+from holdfast.functions.day_masks import day_masks, days_from, first_day, window_of
 from holdfast.functions.numbers import indicator
 from holdfast.operators.frames import union_all
 from holdfast.operators.ordered import number_rows
@@ -20,6 +20,7 @@ from holdfast.plans.models.training import area_under_roc, training_set, with_pr
 from holdfast.plans.retention.activity import study_reports
 from holdfast.policy import CHURNED_AFTER_DAYS, CUT_OFF
 from holdfast.runtime import materialize, scratch_folder
+from holdfast.schemas import DAILY_ACTIVITY, EVENT_TIMES, NOTIFICATIONS, SESSIONS, TableSpec
 from holdfast.sources import Sources, output_table
 
 WEEK, MONTH, LOOK_BACK = 7, CHURNED_AFTER_DAYS, 2 * CHURNED_AFTER_DAYS
@@ -29,74 +30,84 @@ LAPSE_DAYS = CHURNED_AFTER_DAYS + 1
 # A notification on the day after a scoring day is judged by study on the days that follow it.
 RESPONSE_DAYS = 3
 
+# A session with a lower accuracy than this was a struggle.
+LOW_ACCURACY = 70
+
 REGULARISATION = 0.01
 
 
-def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: int) -> DataFrame:
-    """One row per `scoring_day` and user who studied in the month up to it.
+def _calendars(sources: Sources, last_day: date, length: int) -> DataFrame:
+    """The users who studied in the `length` days up to `last_day`, with `day_masks` of that time.
 
-    `inputs` describes the user by then. What came next is kept apart: the mask `active_after`,
-    whose day 0 is the next day and which covers `horizon` days, and `notified_next_day`.
+    Days are numbered back from `last_day`. Each table is reduced to one row per user, so the
+    shuffle does not grow with the number of scoring days.
     """
-    ago = F.col("days_ago")
-    first, last = min(scoring_days) - timedelta(LOOK_BACK), max(scoring_days) + timedelta(horizon + 1)
 
-    def around(events: DataFrame, time: str, back: int, ahead: int, *values: Column) -> DataFrame:
-        bounds = [moment(day).cast(events.schema[time].dataType) for day in (first, last)]
+    def days_with(spec: TableSpec, events: DataFrame, **kinds: Column) -> DataFrame:
+        time = EVENT_TIMES[spec.name]
+        in_range = events.where(on_days(time, last_day - timedelta(length - 1), last_day))
+        ago = F.col("days_ago")
         return (
-            events.where(F.col(time).between(*bounds))
-            .withColumn("scoring_day", F.explode(F.lit(list(scoring_days))))
-            .withColumn("days_ago", F.datediff("scoring_day", day_of(time)))
-            .where(ago.between(-ahead, back - 1))
-            .select("user_id", "scoring_day", ago, *values)
+            in_range.withColumn("days_ago", F.datediff(F.lit(last_day), day_of(time)))
+            .groupBy("user_id")
+            .agg(*[day_masks(F.when(is_so, ago), length).alias(name) for name, is_so in kinds.items()])
         )
 
-    lessons, is_session, is_sent = F.col("lessons_completed"), F.col("is_session"), F.col("is_sent")
-    reports = study_reports(sources["daily_activity"])
-    sent = sources["notifications"].withColumn("is_sent", F.lit(True))
-    events = [
-        around(reports, "activity_date", LOOK_BACK, horizon, lessons),
-        around(sources["sessions"], "session_start", MONTH, 0, F.lit(True).alias("is_session")),
-        around(sent, "sent_date", MONTH, 1, is_sent, F.col("opened")),
-    ]
-    is_past, is_study = ago >= 0, lessons.isNotNull()
-    history = (
-        union_all(events, fill_missing=True)
-        .groupBy("user_id", "scoring_day")
-        .agg(
-            all_days(F.when(is_study & is_past, day_bit(ago))).alias("active"),
-            F.min(F.when(is_study & is_past, ago)).alias("idle_days"),
-            F.sum(F.when(is_past & (ago < MONTH), lessons)).alias("lessons"),
-            F.count_if(is_session).alias("sessions"),
-            F.count_if(is_sent & is_past).alias("sent"),
-            F.count_if(F.col("opened") & is_past).alias("opens"),
-            all_days(F.when(is_study & ~is_past, day_bit(-ago - 1))).alias("active_after"),
-            (F.count_if(is_sent & ~is_past) > 0).alias("notified_next_day"),
-        )
-        .where(F.col("idle_days") < MONTH)
+    always, reports = F.lit(True), study_reports(sources["daily_activity"])
+    studied = days_with(DAILY_ACTIVITY, reports, studied=always, met_goal=F.col("daily_goal_met"))
+    struggled = F.col("accuracy_percentage") < LOW_ACCURACY
+    practised = days_with(SESSIONS, sources["sessions"], struggled=struggled)
+    notified = days_with(NOTIFICATIONS, sources["notifications"], notified=always, opened=F.col("opened"))
+    return (
+        studied.join(sources["users"], "user_id")
+        .join(practised, "user_id", "left")
+        .join(notified, "user_id", "left")
     )
-    return history.join(sources["users"], "user_id").select(
-        "user_id", "scoring_day", _inputs().alias("inputs"), "active_after", "notified_next_day"
+
+
+def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: int) -> DataFrame:
+    """One row per `scoring_day` and user who studied in the month up to it.
+
+    `inputs` describes the user by then. What came next is kept apart: `notified_next_day`, and the
+    mask `active_after` of the following `horizon` days, numbered back from the last of them.
+    """
+    last_day = max(scoring_days) + timedelta(horizon)
+    calendars = _calendars(sources, last_day, (last_day - min(scoring_days)).days + LOOK_BACK)
+    today = F.datediff(F.lit(last_day), "scoring_day")
+    past = {name: window_of(name, today, MONTH) for name in ("met_goal", "struggled", "opened")}
+    return (
+        calendars.withColumn("scoring_day", F.explode(F.lit(list(scoring_days))))
+        .withColumns(
+            {
+                **past,
+                "notified": window_of("notified", today, MONTH),
+                "studied": window_of("studied", today, LOOK_BACK),
+                "notified_next_day": window_of("notified", today - 1, 1) == 1,
+                "active_after": window_of("studied", today - horizon, horizon),
+            }
+        )
+        .where(days_from("studied", 0, MONTH) != 0)
+        .select("user_id", "scoring_day", _inputs(), "notified_next_day", "active_after")
     )
 
 
 def _inputs() -> Column:
-    this_month = days_from("active", 0, MONTH)
+    this_month, idle_days = days_from("studied", 0, MONTH), first_day(F.col("studied"))
     counts = [
-        F.col("idle_days"),
-        F.bit_count(days_from("active", 0, WEEK)),
+        idle_days,
+        F.bit_count(days_from("studied", 0, WEEK)),
         F.bit_count(this_month),
-        F.bit_count(days_from("active", MONTH, MONTH)),
-        longest_run(this_month),
+        F.bit_count(days_from("studied", MONTH, MONTH)),
         # The study days missed since the last one, at the user's own pace.
-        F.col("idle_days") * F.bit_count("active") / (LOOK_BACK - F.col("idle_days")),
-        F.col("lessons") / F.bit_count(this_month),
-        F.col("sessions") / F.bit_count(this_month),
-        F.col("sent"),
-        F.col("opens"),
+        idle_days * F.bit_count("studied") / (LOOK_BACK - idle_days),
+        F.bit_count("met_goal") / F.bit_count(this_month),
+        F.bit_count("struggled") / F.bit_count(this_month),
+        F.bit_count("notified"),
+        F.bit_count("opened"),
         F.greatest(F.datediff("scoring_day", "signup_date"), F.lit(0)),
     ]
-    return F.array(*map(F.log1p, counts), indicator("plus_subscribed"), indicator("email_verified"))
+    flags = [indicator("plus_subscribed"), indicator("email_verified")]
+    return F.array(*map(F.log1p, counts), *flags).alias("inputs")
 
 
 def _fit(examples: DataFrame, label: str) -> LogisticRegressionModel | None:
@@ -105,7 +116,7 @@ def _fit(examples: DataFrame, label: str) -> LogisticRegressionModel | None:
     if positives in (0, size):
         return None
     rows = training_set(examples, label, ["user_id", "scoring_day"], size)
-    return LogisticRegression(regParam=REGULARISATION, tol=1e-5).fit(rows)
+    return LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(rows)
 
 
 def churn_early_warning(
@@ -154,7 +165,7 @@ def notification_uplift_targeting(
         return rows.withColumn("inputs", F.concat("behaviour", effects))
 
     past = examples.where(F.col("scoring_day") < scoring_day)
-    responded = days_from("active_after", 1, RESPONSE_DAYS) != 0
+    responded = days_from("active_after", 0, RESPONSE_DAYS) != 0
     model = _fit(given(past, F.col("notified_next_day")).withColumn("studied", responded), "studied")
 
     users = examples.where(F.col("scoring_day") == scoring_day)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import by_end_of, day_of
+from holdfast.operators.joins import lookup
 from holdfast.operators.sequences import fill_missing_days, with_streaks
-from holdfast.plans.retention.activity import active_days, studied
+from holdfast.plans.retention.activity import active_days, studied, study_reports
 from holdfast.policy import CUT_OFF
+from holdfast.runtime import materialize
 from holdfast.schemas import DAILY_ACTIVITY
 from holdfast.sources import Sources
 
@@ -57,12 +59,20 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaks_at_risk(spark: SparkSession, data_dir: str, today: date = CUT_OFF) -> DataFrame:
     """List the users whose streak ends unless they study today, and when they were last notified."""
     sources = Sources(spark, data_dir)
-    days = active_days(sources["daily_activity"], today)
-    at_risk = (
-        with_streaks(days, "user_id", "activity_date", F.lit(True))
+    yesterday = today - timedelta(days=1)
+    reports = study_reports(sources["daily_activity"], today)
+    # Two days of reports tell who is at risk, and only those users' histories are shuffled.
+    candidates = materialize(
+        reports.where(F.col("activity_date") >= yesterday)
         .groupBy("user_id")
-        .agg(F.max("activity_date").alias("day"), F.max_by("streak", "activity_date").alias("streak"))
-        .where(F.col("day") == today - timedelta(days=1))
+        .agg(F.max("activity_date").alias("last_day"))
+        .where(F.col("last_day") == yesterday)
+    )
+    histories = lookup(reports, candidates, on="user_id", spread_by="activity_id", how="left_semi")
+    at_risk = (
+        with_streaks(active_days(histories), "user_id", "activity_date", F.lit(True))
+        .where(F.col("activity_date") == yesterday)
+        .select("user_id", "streak")
     )
     notified = (
         sources["notifications"]

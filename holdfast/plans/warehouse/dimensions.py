@@ -20,6 +20,7 @@ from holdfast.plans.warehouse.star import (
     DIM_USER,
     Warehouse,
 )
+from holdfast.runtime import unshuffled_if_small
 from holdfast.schemas import LANGUAGES, STRING, USERS, TableSpec
 
 CALENDAR_RANGE = (date(2020, 1, 1), date(2030, 12, 31))
@@ -84,7 +85,7 @@ def language_keys(languages: DataFrame, role: str) -> DataFrame:
 
 def merge_devices(warehouse: Warehouse, users: DataFrame, run_at: datetime) -> None:
     """Insert the users' device types that, once upper-cased, have not been seen."""
-    devices = users.select("device_type").distinct().withColumn("device_type", upper("device_type"))
+    devices = users.select(upper("device_type").alias("device_type"))
     _insert_values(warehouse, DIM_DEVICE, devices, run_at)
 
 
@@ -131,5 +132,6 @@ def _upsert(
 def _insert_values(warehouse: Warehouse, spec: TableSpec, values: DataFrame, run_at: datetime) -> None:
     surrogate, key, _ = spec.columns
     table = warehouse[spec]
-    offered = values.dropna().distinct().withColumn("first_seen_at", moment(run_at))
+    distinct = unshuffled_if_small(values).dropna().distinct()
+    offered = distinct.withColumn("first_seen_at", moment(run_at))
     table.replace(insert_unseen(table.read(), offered, key, surrogate))

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: shared scratch space, size checks and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -13,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
-ONE_TASK_BYTES = 8 * 1024 * 1024
+ONE_TASK_BYTES = 1024 * 1024
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 
 def utc_now() -> datetime:
@@ -68,6 +71,17 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
+def unshuffled_if_small(rows: DataFrame) -> DataFrame:
+    """Keep `rows` in one partition if it `fits_one_task`. Grouping it then takes no shuffle."""
+    return rows.coalesce(1) if fits_one_task(rows) else rows
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share these rows: two per core, within the limits on a task's size."""
+    to_fill_cores = min(2 * spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    return max(to_fill_cores, math.ceil(row_count / MAX_ROWS_PER_TASK), 1)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

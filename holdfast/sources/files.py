@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
 from holdfast.operators.frames import union_all
+from holdfast.runtime import unshuffled_if_small
 from holdfast.schemas import ARRIVED_AT, SNAPSHOTS, SOURCE_TABLES
 
 
@@ -24,7 +25,7 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.seen_at and name in SNAPSHOTS:
-            copies = self._read(SNAPSHOTS[name].name)
+            copies = unshuffled_if_small(self._read(SNAPSHOTS[name].name))
             snapshot = copies.where(F.col("snapshot_at") == moment(self.seen_at))
             return snapshot.drop("snapshot_at").distinct()
         if self.seen_at and ARRIVED_AT in SOURCE_TABLES[name].fields:

@@ -125,10 +125,10 @@ class Table:
         return sorted({path.toString() for path in unused})
 
     def _write(self, rows: DataFrame, action: str, tag: str, check: Check | None) -> None:
-        self.schema = self.schema or rows.schema
+        self.schema = (self.schema or rows.schema).toNullable()
         commit = Commit(self._next_id(), action, tag)
         folder = self._folder(commit.id)
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.selectExpr(*[f"`{name}`" for name in self.schema.names]).to(self.schema)
         typed.write.parquet(folder, partitionBy=self.partition_by)
         self._written_here.append(commit.id)
         if check:

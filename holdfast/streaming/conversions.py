@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import duration, moment
-from holdfast.operators.joins import asof_join, lookup
+from holdfast.operators.frames import record
+from holdfast.operators.joins import asof_join
 from holdfast.runtime import materialize
 from holdfast.schemas import BIGINT, BOOLEAN, NOTIFICATIONS, SESSIONS, TIMESTAMP, Field, TableSpec
 from holdfast.sources import Table, UpsertTable
 from holdfast.streaming.feeds import arriving, run_batches
 
 CONVERSION_WINDOW = timedelta(hours=1)
+MAX_BROADCAST_EVENTS = 100_000
 
 EVENT_LOG = TableSpec(
     "clicks_and_sessions",
@@ -51,11 +53,7 @@ def stream_notification_conversions(
         tag = f"batch-{batch_id}"
         if not log.has(tag):
             log.append(batch, tag)
-        arrived = log.read(tag)
-        earliest = arrived.agg(F.min("happened_at")).first()[0]
-        if earliest:
-            recent = log.read().where(F.col("happened_at") >= moment(earliest - CONVERSION_WINDOW))
-            conversions.upsert(_first_sessions(_affected_clicks(recent, arrived), recent))
+        conversions.upsert(_first_sessions(_to_rematch(log.read(), arrived=log.read(tag))))
 
     clicks = arriving(spark, inbox, NOTIFICATIONS).where("clicked")
     sessions = arriving(spark, inbox, SESSIONS)
@@ -71,33 +69,37 @@ def stream_notification_conversions(
 
 def _slot() -> Column:
     """An event's time in whole conversion windows. A click converts in its slot or the next."""
-    seconds = (F.col("happened_at") - moment(datetime(1970, 1, 1))).cast("bigint")
+    seconds = (F.col("happened_at") - moment(datetime.min)).cast("bigint")
     return F.floor(seconds / CONVERSION_WINDOW.total_seconds())
 
 
-def _with_reachable_slots(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("slot", F.explode(F.array(_slot(), _slot() + 1)))
+def _to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """At least the clicks that `arrived` can affect, with all the sessions those can match."""
+    size, earliest = arrived.agg(F.count("*"), F.min("happened_at")).first()
+    if not size:
+        return arrived
+    recent = log.where(F.col("happened_at") >= moment(earliest) - duration(CONVERSION_WINDOW))
+    if size > MAX_BROADCAST_EVENTS:
+        return recent
+    # A small batch picks out its own neighbourhood, and the rest of the log is never shuffled.
+    nearby = [
+        record(is_click=is_click, slot=_slot() + offset)
+        for is_click, offsets in ((True, (-1, 0)), (False, (-1, 0, 1)))
+        for offset in offsets
+    ]
+    wanted = arrived.select("user_id", F.inline(F.array(*nearby)))
+    slotted = recent.withColumn("slot", _slot())
+    return materialize(slotted.join(F.broadcast(wanted), wanted.columns, "left_semi"))
+
+
+def _first_sessions(events: DataFrame) -> DataFrame:
+    def side(is_click: bool, *names: str) -> DataFrame:
+        rows = events.where(F.col("is_click") == is_click)
+        return rows.select("event_id", "user_id", "happened_at").toDF(*names)
 
-
-def _sharing_a_slot(events: DataFrame, others: DataFrame) -> DataFrame:
-    slots = others.select("user_id", "slot").distinct()
-    return lookup(events, slots, on=slots.columns, spread_by="event_id", how="left_semi")
-
-
-def _affected_clicks(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The clicks that have just arrived, or that a session which has just arrived may convert."""
-    clicks = _with_reachable_slots(log.where("is_click"))
-    touched = _sharing_a_slot(clicks, arrived.withColumn("slot", _slot()))
-    return materialize(touched.drop("slot").distinct())
-
-
-def _first_sessions(clicks: DataFrame, log: DataFrame) -> DataFrame:
-    sessions = log.where(~F.col("is_click")).withColumn("slot", _slot())
-    candidates = materialize(_sharing_a_slot(sessions, _with_reachable_slots(clicks)))
-    event = ["event_id", "user_id", "happened_at"]
     following = asof_join(
-        clicks.select(event).toDF("notification_id", "user_id", "sent_date"),
-        candidates.select(event).toDF("session_id", "user_id", "session_start"),
+        side(True, "notification_id", "user_id", "sent_date"),
+        side(False, "session_id", "user_id", "session_start"),
         on="user_id",
         left_time="sent_date",
         right_time="session_start",

@@ -3,16 +3,22 @@
 import inspect
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from holdfast import runtime
 from holdfast.schemas import DATE, SOURCE_TABLES, STRING, TIMESTAMP, TableSpec
 
 # What a required column holds when a test does not care.
@@ -27,6 +33,39 @@ def day(offset: int, start: date = date(2025, 1, 1)) -> date:
     return start + timedelta(days=offset)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Let nothing count as small enough to broadcast or to keep in one task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.multiple(runtime, ONE_TASK_BYTES=-1, MIN_ROWS_PER_TASK=5):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A frame of the given rows whose size the planner knows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table, schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows in the fullest partition, with small partitions left unmerged."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows.sparkSession.conf.set(setting, "false")
+    try:
+        partitions = [row[0] for row in rows.select(F.spark_partition_id(), "*").collect()]
+    finally:
+        rows.sparkSession.conf.unset(setting)
+    return max(Counter(partitions).values()) / len(partitions)
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """The rows as a table of the spec's types. Omitted ids count up from 1."""
     required = {f.name: FILLERS.get(f.type) for f in spec.fields if f.required}
@@ -64,13 +103,13 @@ def run_sql(sql: str, folder: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return [row.asDict() for row in frame.collect()]
+def rows_of(rows: DataFrame) -> list[dict]:
+    return [row.asDict() for row in rows.collect()]
 
 
-def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def tuples_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples."""
-    return sorted(map(tuple, frame.select(list(columns) or "*").collect()), key=_sort_key)
+    return sorted(map(tuple, rows.select(list(columns) or "*").collect()), key=_sort_key)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
