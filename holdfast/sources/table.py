@@ -108,9 +108,10 @@ class Table:
         Only folders written through this object are deleted. Those of earlier runs are no longer
         read, and `unused_folders` lists them.
         """
-        self._publish(Commit(self._next_id(), "drop", str(bound)))
+        drop = Commit(self._next_id(), "drop", f"{self.partition_by}={bound}")
+        self._publish(drop)
         for commit_id in self._written_here:
-            for folder in self._partitions_below(commit_id, bound):
+            for folder in self._dropped_folders(commit_id, drop):
                 self._files.delete(folder, True)
 
     def unused_folders(self) -> list[str]:
@@ -121,7 +122,7 @@ class Table:
         for drop in _drops(commits):
             for commit_id in live:
                 if commit_id < drop.id:
-                    unused += self._partitions_below(commit_id, int(drop.tag))
+                    unused += self._dropped_folders(commit_id, drop)
         return sorted({path.toString() for path in unused})
 
     def _write(self, rows: DataFrame, action: str, tag: str, check: Check | None) -> None:
@@ -153,8 +154,9 @@ class Table:
         else:
             raise FileNotFoundError(f"No table at {self.path}")
         for drop in _drops(commits):
+            column, bound = drop.tag.split("=")
             written_since = F.col("commit") > drop.id
-            rows = rows.where(written_since | (F.col(self.partition_by) >= int(drop.tag)))
+            rows = rows.where(written_since | (F.col(column) >= int(bound)))
         return rows
 
     def _publish(self, commit: Commit) -> None:
@@ -171,9 +173,10 @@ class Table:
         found = self._files.globStatus(self._hadoop_path(f"{parent}/{column}=*")) or []
         return [(item.getPath().getName().partition("=")[2], item.getPath()) for item in found]
 
-    def _partitions_below(self, commit_id: str, bound: int) -> list:
-        partitions = self._subfolders(self._folder(commit_id), self.partition_by)
-        return [path for value, path in partitions if int(value) < bound]
+    def _dropped_folders(self, commit_id: str, drop: Commit) -> list:
+        column, bound = drop.tag.split("=")
+        partitions = self._subfolders(self._folder(commit_id), column)
+        return [path for value, path in partitions if int(value) < int(bound)]
 
 
 class UpsertTable(Table):

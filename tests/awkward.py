@@ -30,7 +30,7 @@ CLOCK_TIMES = [
 # Stretches of days around a clock change, the previous load and the cut-off, and a few far off.
 DAYS = [
     *[date(2025, 3, 7) + timedelta(n) for n in range(5)],
-    *[date(2025, 5, 28) + timedelta(n) for n in range(8)],
+    *[date(2025, 5, 28) + timedelta(n) for n in range(16)],
     *[date(2025, 7, 29) + timedelta(n) for n in range(5)],
     *[CUT_OFF + timedelta(n) for n in range(-4, 3)],
     date(2019, 1, 1),
