@@ -70,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--save", help="write the result to this new folder, not the screen")
-        command.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
+        command.add_argument(
+            "--format", default="parquet", choices=("parquet", "orc", "csv", "json")
+        )
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     return parser

@@ -16,7 +16,9 @@ def moment(value: date | datetime) -> Column:
 
 def duration(value: timedelta) -> Column:
     """An interval literal, to compare with the difference of two timestamps."""
-    return F.make_dt_interval(F.lit(value.days), secs=F.lit(value.seconds + value.microseconds / 1e6))
+    return F.make_dt_interval(
+        F.lit(value.days), secs=F.lit(value.seconds + value.microseconds / 1e6)
+    )
 
 
 def by_end_of(timestamp: str, day: date) -> Column:

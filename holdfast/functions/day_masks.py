@@ -27,7 +27,26 @@ def days_from(mask: Column | str, first: Column | int, length: int) -> Column:
 
 def longest_run(mask: Column) -> Column:
     """The length of the longest run of consecutive days in a mask."""
-    return F.length(F.array_max(F.split(F.bin(mask), "0")))
+    return _longest_ones(F.bin(mask))
+
+
+def longest_run_across(block: str, mask: str) -> Column:
+    """Aggregate: the longest run in masks that cover numbered blocks of `DAYS_PER_MASK` days.
+
+    A group has each block once, so it holds six masks for each year of the calendar.
+    """
+    newest_first = F.sort_array(F.collect_list(F.struct(block, mask)), asc=False)
+
+    def digits(entry: Column, i: Column) -> Column:
+        follows_on = F.get(newest_first, i - 1)[block] == entry[block] + 1
+        gap = F.when(follows_on, "").otherwise("0")
+        return F.concat(gap, F.lpad(F.bin(entry[mask]), DAYS_PER_MASK, "0"))
+
+    return _longest_ones(F.array_join(F.transform(newest_first, digits), ""))
+
+
+def _longest_ones(digits: Column) -> Column:
+    return F.length(F.array_max(F.split(digits, "0+")))
 
 
 def first_day(mask: Column) -> Column:

@@ -16,7 +16,7 @@ NOISE = 1e-12
 
 
 def standardised(rows: DataFrame, features: Sequence[Column]) -> Column:
-    """The features as one array, each scaled over `rows` to mean 0 and variance 1, or 0 if constant."""
+    """The features as one array, each scaled to mean 0 and variance 1, or 0 if it is constant."""
     means, spreads = rows.agg(
         F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
     ).first()

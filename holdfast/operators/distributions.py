@@ -27,7 +27,9 @@ def stack_measures(
     rows: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One (`measure`, `value`) row per finite, non-null value of each named expression."""
-    wide = rows.select(*keep, *[value.cast("double").alias(name) for name, value in measures.items()])
+    wide = rows.select(
+        *keep, *[value.cast("double").alias(name) for name, value in measures.items()]
+    )
     stacked = wide.unpivot(list(keep), list(measures), "measure", "value")
     return stacked.where(finite("value").isNotNull())
 
@@ -120,7 +122,9 @@ def histogram(values: DataFrame, bins: int) -> DataFrame:
         (F.min("value") - pad).alias("low"), (F.max("value") + pad).alias("high")
     )
     low, span = F.col("low"), F.col("high") - F.col("low")
-    bin_of_value = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, span)), F.lit(bins - 1))
+    bin_of_value = F.least(
+        F.floor(F.try_divide((F.col("value") - low) * bins, span)), F.lit(bins - 1)
+    )
     filled = (
         values.join(F.broadcast(ranges), "measure")
         .groupBy("measure", "low", "high", bin_of_value.cast("int").alias("bin_no"))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
 from holdfast.operators.ordered import SLICE, so_far, with_slices
-from holdfast.runtime import fits_broadcast, fits_one_task
+from holdfast.runtime import fits_broadcast, unshuffled_if_small
 
 HOT_KEYS = 100
 HOT_KEY_SAMPLE = 0.01
 
+# Beyond this, probing a key's broadcast rows one by one costs more than sorting a timeline.
+MAX_BROADCAST_ROWS_PER_KEY = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -24,9 +27,9 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to `tables` that hold each key at most once.
 
-    Tables within the broadcast threshold are broadcast. Beyond it, the rows of the heaviest keys
-    (null among them) are salted by the hash of `spread_by`, and only those keys' table rows are
-    repeated. All tables share one shuffle of `rows`.
+    A table within the session's threshold is left for Spark to broadcast. Beyond it, the rows of
+    the heaviest keys (null among them) are salted by the hash of `spread_by`, and only those keys'
+    table rows are repeated. All such tables share one shuffle of `rows`.
 
     The heavy keys are found in `sample_from` if given: a cheaper frame with the same keys.
     """
@@ -34,7 +37,7 @@ def lookup(
     large = []
     for table in tables:
         if fits_broadcast(table):
-            rows = rows.join(F.broadcast(table), keys, how)
+            rows = rows.join(table, keys, how)
         else:
             large.append(table)
     if not large:
@@ -74,50 +77,69 @@ def asof_join(
     `forward`, the earliest at or after it, ties going to the smallest. Without one, the columns
     are null. `spread_by` is an integer id of the left rows, and `tie_break` one of the right.
 
-    Both sides are sorted into one timeline and the last right row is carried along it, so no
-    pairs are formed. The timeline is cut into even slices, through the middle of a hot key too.
-    Large inputs are read more than once: pass scans, or frames that have been materialized.
+    A small right side with few rows per key is broadcast. Otherwise both sides are sorted into one
+    timeline, so no pairs are formed. The inputs are read more than once: pass scans, or frames
+    that have been materialized.
     """
     brought = [name for name in right.columns if name != on]
 
-    def entries(rows: DataFrame, is_left: bool, time: str, row_id: str | None) -> DataFrame:
+    def placed(rows: DataFrame, time: str, row_id: str | None) -> DataFrame:
+        """Add `_at` and `_tie`, by which the wanted right row is the last before the left row."""
         at, tie = F.col(time), (F.col(row_id) if row_id else F.lit(0)).cast("bigint")
         if forward:
             at, tie = moment(date.max) - at, F.bitwise_not(tie)
-        return rows.withColumns({"_at": at, "_is_left": F.lit(is_left), "_tie": tie})
+        return rows.withColumns({"_at": at, "_tie": tie})
 
-    order = [on, "_at", "_is_left", "_tie"]
-    candidates = entries(right.dropna(subset=[on, right_time]), False, right_time, tie_break)
-    timeline = entries(left, True, left_time, spread_by).unionByName(
-        candidates.select(*order, F.struct(on, *brought).alias("_right")), allowMissingColumns=True
-    )
-    matched = _fill_forward(timeline, order).where("_is_left")
-    same_key = F.col("_right")[on] == F.col(on)
-    return matched.select(
-        *left.columns, *[F.when(same_key, F.col("_right")[name]).alias(name) for name in brought]
+    seekers = placed(left, left_time, spread_by)
+    usable = right.where(F.col(on).isNotNull() & F.col(right_time).isNotNull())
+    candidates = placed(usable, right_time, tie_break).select(
+        on, "_at", "_tie", F.struct(on, *brought).alias("_right")
     )
+    until = F.lead("_at").over(Window.partitionBy(on).orderBy("_at", "_tie"))
+    spans = candidates.select(F.col("_at").alias("_from"), until.alias("_until"), "_right")
+    if fits_broadcast(spans) and _most_rows_per_key(usable, on) <= MAX_BROADCAST_ROWS_PER_KEY:
+        matched = _match_by_span(seekers, spans, on)
+    else:
+        matched = _match_on_timeline(seekers, candidates, on)
+    return matched.select(*left.columns, *[F.col("_right")[name].alias(name) for name in brought])
+
+
+def _most_rows_per_key(rows: DataFrame, key: str) -> int:
+    return unshuffled_if_small(rows).groupBy(key).count().agg(F.max("count")).first()[0] or 0
 
 
-def _fill_forward(timeline: DataFrame, order: list[str]) -> DataFrame:
-    """Fill each null `_right` with the last one before it, which may be of an earlier key."""
-    key, *position = order
+def _match_by_span(seekers: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Find the one span, from a right row until its key's next, that holds each left row."""
+    at = F.col("_at")
+    holds = (at >= F.col("_from")) & (F.col("_until").isNull() | (at < F.col("_until")))
+    return seekers.join(spans, (F.col(key) == F.col("_right")[key]) & holds, "left")
+
+
+def _match_on_timeline(seekers: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Carry the last right row along a timeline that is sliced evenly, through hot keys too."""
+    position = ["_at", "_is_left", "_tie"]
+    timeline = seekers.withColumn("_is_left", F.lit(True)).unionByName(
+        candidates.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
+    )
     last_seen = F.last("_right", ignorenulls=True)
-    if fits_one_task(timeline):
-        return timeline.withColumn("_right", last_seen.over(so_far([key], position)))
+    sliced, slices = with_slices(timeline, [key, *position])
+    if slices == 1:
+        filled = timeline.withColumn("_right", last_seen.over(so_far([key], position)))
+        return filled.where("_is_left")
 
-    sliced, slices = with_slices(timeline, order)
     next_filled = F.lead(SLICE, default=slices).over(Window.orderBy(SLICE))
-    # One row per slice: the last right row of any slice before it.
+    # One row per slice: the last right row of any slice before it, under that row's key.
     carried = (
         sliced.where(~F.col("_is_left"))
         .groupBy(SLICE)
-        .agg(F.max_by("_right", F.struct(*order)).alias("_carried"))
+        .agg(F.max_by("_right", F.struct(key, *position)).alias("_carried"))
         .withColumn("_reach", F.sequence(F.col(SLICE) + 1, next_filled))
-        .select(F.explode("_reach").alias(SLICE), "_carried")
+        .select(F.col("_carried")[key].alias(key), F.explode("_reach").alias(SLICE), "_carried")
     )
     return (
         sliced.repartitionById(slices, SLICE)
         .withColumn("_right", last_seen.over(so_far([key, SLICE], position)))
-        .join(F.broadcast(carried), SLICE, "left")
+        .where("_is_left")
+        .join(F.broadcast(carried), [key, SLICE], "left")
         .withColumn("_right", F.coalesce("_right", "_carried"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from holdfast.runtime import fits_one_task, materialize, task_count
+from holdfast.runtime import fits_one_task, materialize, task_count, unshuffled_if_small
 
 SLICE = "_slice"
 MAX_SLICES = 32_768
@@ -79,13 +79,16 @@ def running_total(
     A large input takes several passes, so it is computed once and stored first. Pass `rescan`
     when it is a plain scan, which is cheaper to read again.
     """
+    in_one_window = F.sum(value).over(so_far(within, order_by))
     if fits_one_task(rows):
-        return rows.coalesce(1).withColumn(name, F.sum(value).over(so_far(within, order_by)))
+        return unshuffled_if_small(rows).withColumn(name, in_one_window)
     if not rescan:
         stored = materialize(rows)
         return running_total(stored, value, name, order_by=order_by, within=within, rescan=True)
-
     sliced, slices = with_slices(rows, [*within, *order_by])
+    if slices == 1:
+        return rows.withColumn(name, in_one_window)
+
     part = F.struct(SLICE, *within).alias("_part")
     earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a slice can have begun earlier, so this has at most MAX_SLICES rows.

@@ -56,4 +56,6 @@ def with_bootstrap_interval(rates: DataFrame, resamples: int = 1000, seed: int =
 
         return pd.DataFrame(list(map(bounds, sizes, hit_counts)), columns=["ci_low", "ci_high"])
 
-    return rates.withColumn("_interval", interval("n", "hits")).select(*rates.columns, "_interval.*")
+    return rates.withColumn("_interval", interval("n", "hits")).select(
+        *rates.columns, "_interval.*"
+    )

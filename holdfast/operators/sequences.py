@@ -96,7 +96,9 @@ def rolling_distinct(
         visits.select(F.inline(F.array(*steps)))
         .unionByName(calendar_days(days.sparkSession, first, last, day), allowMissingColumns=True)
         .groupBy(day)
-        .agg(*[total(F.when(F.col("window") == name, F.col("step"))).alias(name) for name in windows])
+        .agg(
+            *[total(F.when(F.col("window") == name, F.col("step"))).alias(name) for name in windows]
+        )
     )
     # One row per calendar day from here on.
     counts = [F.sum(name).over(so_far([], [day])).alias(name) for name in windows]

@@ -81,7 +81,9 @@ def star_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             total("xp_gained").alias("xp"),
         )
     )
-    earlier = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("user_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     active_before = F.max(F.when(F.col("active_users") > 0, F.col("month"))).over(earlier)
     device_months = (
         user_months.join(sources["users"].select("user_id", "device_type"), "user_id")
@@ -92,7 +94,9 @@ def star_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def period(pattern: str) -> Column:
         name = F.date_format("month", pattern)
-        return record(period_name=name, counted=name.eqNullSafe(F.date_format("active_before", pattern)))
+        return record(
+            period_name=name, counted=name.eqNullSafe(F.date_format("active_before", pattern))
+        )
 
     devices = F.array(F.coalesce(upper("device_type"), F.lit("unknown")), F.lit("all"))
     return (

@@ -47,7 +47,8 @@ def first_course_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("course_id", "user_course_id").alias("first_course_id"),
         )
     )
-    return lookup(sources["sessions"], first_enrolments, on="user_id", spread_by="session_id").select(
+    sessions = sources["sessions"]
+    return lookup(sessions, first_enrolments, on="user_id", spread_by="session_id").select(
         "session_id", "user_id", "first_user_course_id", "first_course_id"
     )
 

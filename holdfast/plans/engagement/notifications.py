@@ -132,7 +132,9 @@ def _day_blocks(sources: Sources, last_day: Column) -> DataFrame:
     signup_day, active_day = F.unix_date("signup_date"), F.unix_date("activity_date")
     sent_day = F.unix_date(day_of("sent_date"))
     signed_up = in_blocks(sources["users"].where(signup_day <= last_day), signup_day, last_day)
-    active = in_blocks(study_reports(sources["daily_activity"]), active_day - 1, active_day + lead_in)
+    active = in_blocks(
+        study_reports(sources["daily_activity"]), active_day - 1, active_day + lead_in
+    )
     notified = sources["notifications"].withColumn("block", block_of(sent_day))
     key = ["user_id", "block"]
     marks = [

@@ -6,7 +6,7 @@ without a value for the attribute at hand.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import inference
@@ -43,11 +43,19 @@ def churn_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the churned and the retained users. The churned share is the overall churn rate."""
-    flagged = Sources(spark, data_dir)["churn_labels"].where(F.col("churn_flag").isNotNull())
-    counts = flagged.groupBy("churn_flag").agg(F.count("*").alias("user_count"))
-    # The window is over two rows.
-    everyone = F.sum("user_count").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("user_count") / everyone)
+
+    def tally(flag: bool) -> Column:
+        users = F.count_if(F.col("churn_flag") == flag)
+        return record(
+            churn_flag=flag, user_count=users, share=F.try_divide(users, F.count("churn_flag"))
+        )
+
+    return (
+        Sources(spark, data_dir)["churn_labels"]
+        .agg(F.array(tally(False), tally(True)).alias("flags"))
+        .select(F.inline("flags"))
+        .where(F.col("user_count") > 0)
+    )
 
 
 def churn_rate_by_segment(
@@ -61,7 +69,9 @@ def churn_rate_by_segment(
 
 
 def bootstrap_churn_intervals(
-    spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("gender", "learning_motivation")
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = ("gender", "learning_motivation"),
 ) -> DataFrame:
     """Put 95% bootstrap intervals on the churn rates by gender and by motivation."""
     rates = rate_by(_segments(Sources(spark, data_dir), attributes), SEGMENT, "churn_flag")

@@ -75,7 +75,9 @@ def user_sample_extract(
     def extract(name: str) -> DataFrame:
         spec = SOURCE_TABLES[name]
         table = Table.of(spark, output, spec)
-        table.replace(lookup(sources[name], sample, on="user_id", spread_by=spec.key, how="left_semi"))
+        table.replace(
+            lookup(sources[name], sample, on="user_id", spread_by=spec.key, how="left_semi")
+        )
         return table.read().select("user_id")
 
     _, *extracts = concurrently(spark, [partial(extract, name) for name in ("users", *USER_ROWS)])

@@ -64,7 +64,9 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
         for name, test in EXPOSURE_TESTS.items():
             store(name, test(users, exposure.is_highly_exposed(), "retention_days"))
 
-    concurrently(spark, [store_exposure_tests, *[partial(store_section, name) for name in SECTIONS]])
+    concurrently(
+        spark, [store_exposure_tests, *[partial(store_section, name) for name in SECTIONS]]
+    )
     return _headlines(report)
 
 

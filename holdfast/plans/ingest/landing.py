@@ -48,9 +48,9 @@ class LandingStore:
 
     def ingest(self, landing: DataFrame) -> None:
         """Append the sound new lines to their tables and quarantine the other new lines."""
-        unsettled = landing.join(self.quarantine.read(), "line_id", "left_anti")
         is_routed = F.coalesce(F.col("target_table").isin(*TARGETS), F.lit(False))
-        unrouted = unsettled.where(~is_routed).distinct()
+        strays = landing.where(~is_routed).distinct()
+        unrouted = strays.join(self.quarantine.read(), "line_id", "left_anti")
         refused = concurrently(
             self.spark, [partial(self._load, landing, spec) for spec in TARGETS.values()]
         )
@@ -73,7 +73,9 @@ class LandingStore:
         lines = materialize(_judged(landing, spec).join(settled, "line_id", "left_anti"))
         if spec is USERS:
             lines = _refuse_repeated_signups(lines, stored)
-        sound = lines.where(F.col("outcome").isNull()).withColumnRenamed("received_at", "arrived_at")
+        sound = lines.where(F.col("outcome").isNull()).withColumnRenamed(
+            "received_at", "arrived_at"
+        )
         if spec is not USERS:
             sound = assign_keys(sound, stored, spec.key, order_by=["line_id"], rescan=True)
         table.append(sound)
@@ -111,7 +113,9 @@ def _refuse_repeated_signups(lines: DataFrame, users: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", F.coalesce("outcome", repeated)).drop("accepted")
 
 
-def source_tables_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_tables_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Check the raw messages, append the good ones to their tables and quarantine the rest.
 
     Returns each line's outcome: `loaded`, or the first that applies of `unknown_table`,

@@ -48,7 +48,9 @@ def with_documents(lines: DataFrame) -> DataFrame:
     parsed = F.when(F.col("payload").rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(sealed))
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))
-    return lines.withColumn("_parsed", parsed).withColumn("document", _once(document)).drop("_parsed")
+    return lines.withColumn("_parsed", parsed).select(
+        *lines.columns, _once(document).alias("document")
+    )
 
 
 def _once(value: Column) -> Column:
@@ -78,7 +80,9 @@ def read_payloads(landing: DataFrame, spec: TableSpec) -> DataFrame:
     any_unreadable = F.array_contains(F.array(*map(is_unreadable, fields)), True)
     fault = F.when(F.col("document").isNull(), "malformed").when(any_unreadable, "bad_type")
     return lines.withColumn("_values", _once(values)).select(
-        *landing.columns, *[value(field).alias(field.name) for field in fields], fault.alias("fault")
+        *landing.columns,
+        *[value(field).alias(field.name) for field in fields],
+        fault.alias("fault"),
     )
 
 

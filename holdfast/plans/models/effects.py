@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.day_masks import all_days, day_bit, days_from, longest_run
@@ -107,11 +107,15 @@ def notification_streak_effect(
     fitted = fit_logistic(strata, confounders, hits="treated", trials="users")
     p = sigmoid(log_odds(fitted)) if fitted else F.lit(None).cast("double")
     treated, controls = F.col("treated"), F.col("users") - F.col("treated")
+
+    def weighted_mean(streaks: str, size: Column, chance: Column) -> Column:
+        return F.sum(F.col(streaks) / chance) / F.sum(size / chance)
+
     return strata.agg(
         total(treated).alias("treated_users"),
         total(controls).alias("control_users"),
-        (F.sum(F.col("treated_streaks") / p) / F.sum(treated / p)).alias("treated_mean"),
-        (F.sum(F.col("control_streaks") / (1 - p)) / F.sum(controls / (1 - p))).alias("control_mean"),
+        weighted_mean("treated_streaks", treated, p).alias("treated_mean"),
+        weighted_mean("control_streaks", controls, 1 - p).alias("control_mean"),
     ).withColumn("streak_ratio", F.try_divide("treated_mean", "control_mean"))
 
 
@@ -137,7 +141,9 @@ def activity_decay_fit(spark: SparkSession, data_dir: str, as_of: date = CUT_OFF
         .withColumn("t", F.datediff("activity_date", "signup_date"))
         .where(F.col("t") >= 0)
         .groupBy("churn_flag", "t")
-        .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("leaving"))
+        .agg(
+            F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("leaving")
+        )
     )
     fits = fit_decay(days, "churn_flag")
     return fits.withColumnsRenamed({"exposure": "user_days", "events": "active_days"})

@@ -1,7 +1,7 @@
 """Forecasts for the users who are active now: who will lapse, and whom a notification helps.
 
 Both learn from earlier scoring days whose outcomes are already known. A user is described on a
-scoring day by the two months up to it, so nothing from later can reach a feature.
+scoring day by the year up to it, so nothing from later can reach a feature.
 """
 
 from collections.abc import Sequence
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import day_of, on_days
 from holdfast.functions.day_masks import day_masks, days_from, first_day, window_of
-from holdfast.functions.numbers import indicator
-from holdfast.operators.frames import union_all
+from holdfast.functions.numbers import clamp, indicator
 from holdfast.operators.ordered import number_rows
 from holdfast.plans.models.training import area_under_roc, training_set, with_probability
 from holdfast.plans.retention.activity import study_reports
@@ -23,7 +22,8 @@ from holdfast.runtime import materialize, scratch_folder
 from holdfast.schemas import DAILY_ACTIVITY, EVENT_TIMES, NOTIFICATIONS, SESSIONS, TableSpec
 from holdfast.sources import Sources, output_table
 
-WEEK, MONTH, LOOK_BACK = 7, CHURNED_AFTER_DAYS, 2 * CHURNED_AFTER_DAYS
+# The spans, in days, over which behaviour is measured.
+WEEK, MONTH, TWO_MONTHS, YEAR = 7, 30, 60, 360
 
 # A user lapses if this many days after a scoring day pass without study.
 LAPSE_DAYS = CHURNED_AFTER_DAYS + 1
@@ -33,31 +33,34 @@ RESPONSE_DAYS = 3
 # A session with a lower accuracy than this was a struggle.
 LOW_ACCURACY = 70
 
-REGULARISATION = 0.01
+REGULARISATION = 0.003
 
 
-def _calendars(sources: Sources, last_day: date, length: int) -> DataFrame:
-    """The users who studied in the `length` days up to `last_day`, with `day_masks` of that time.
+def _calendars(sources: Sources, last_day: date, span: int) -> DataFrame:
+    """Each user's `day_masks`, as far back as scoring days up to `span` days ago need them.
 
     Days are numbered back from `last_day`. Each table is reduced to one row per user, so the
     shuffle does not grow with the number of scoring days.
     """
 
-    def days_with(spec: TableSpec, events: DataFrame, **kinds: Column) -> DataFrame:
-        time = EVENT_TIMES[spec.name]
-        in_range = events.where(on_days(time, last_day - timedelta(length - 1), last_day))
-        ago = F.col("days_ago")
+    def days_with(spec: TableSpec, events: DataFrame, reach: int, **kinds: Column) -> DataFrame:
+        time, length = EVENT_TIMES[spec.name], span + reach
+        masks = [
+            day_masks(F.when(is_of_kind, F.col("days_ago")), length).alias(kind)
+            for kind, is_of_kind in kinds.items()
+        ]
         return (
-            in_range.withColumn("days_ago", F.datediff(F.lit(last_day), day_of(time)))
+            events.where(on_days(time, last_day - timedelta(length - 1), last_day))
+            .withColumn("days_ago", F.datediff(F.lit(last_day), day_of(time)))
             .groupBy("user_id")
-            .agg(*[day_masks(F.when(is_so, ago), length).alias(name) for name, is_so in kinds.items()])
+            .agg(*masks)
         )
 
-    always, reports = F.lit(True), study_reports(sources["daily_activity"])
-    studied = days_with(DAILY_ACTIVITY, reports, studied=always, met_goal=F.col("daily_goal_met"))
-    struggled = F.col("accuracy_percentage") < LOW_ACCURACY
-    practised = days_with(SESSIONS, sources["sessions"], struggled=struggled)
-    notified = days_with(NOTIFICATIONS, sources["notifications"], notified=always, opened=F.col("opened"))
+    reports, sent = study_reports(sources["daily_activity"]), sources["notifications"]
+    always, is_inaccurate = F.lit(True), F.col("accuracy_percentage") < LOW_ACCURACY
+    studied = days_with(DAILY_ACTIVITY, reports, YEAR, studied=always)
+    practised = days_with(SESSIONS, sources["sessions"], MONTH, struggled=is_inaccurate)
+    notified = days_with(NOTIFICATIONS, sent, MONTH, notified=always, opened=F.col("opened"))
     return (
         studied.join(sources["users"], "user_id")
         .join(practised, "user_id", "left")
@@ -72,16 +75,21 @@ def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: in
     mask `active_after` of the following `horizon` days, numbered back from the last of them.
     """
     last_day = max(scoring_days) + timedelta(horizon)
-    calendars = _calendars(sources, last_day, (last_day - min(scoring_days)).days + LOOK_BACK)
-    today = F.datediff(F.lit(last_day), "scoring_day")
-    past = {name: window_of(name, today, MONTH) for name in ("met_goal", "struggled", "opened")}
+    today = F.col("days_ago")
+    past_year = (
+        window_of("studied", today + ago, TWO_MONTHS) for ago in range(0, YEAR, TWO_MONTHS)
+    )
     return (
-        calendars.withColumn("scoring_day", F.explode(F.lit(list(scoring_days))))
+        _calendars(sources, last_day, (last_day - min(scoring_days)).days)
+        .withColumn("days_ago", F.explode(F.lit([(last_day - day).days for day in scoring_days])))
         .withColumns(
             {
-                **past,
+                "scoring_day": F.date_sub(F.lit(last_day), today),
+                "studied": window_of("studied", today, TWO_MONTHS),
+                "days_in_year": sum(map(F.bit_count, past_year)),
+                "struggled": window_of("struggled", today, MONTH),
                 "notified": window_of("notified", today, MONTH),
-                "studied": window_of("studied", today, LOOK_BACK),
+                "opened": window_of("opened", today, MONTH),
                 "notified_next_day": window_of("notified", today - 1, 1) == 1,
                 "active_after": window_of("studied", today - horizon, horizon),
             }
@@ -92,19 +100,22 @@ def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: in
 
 
 def _inputs() -> Column:
-    this_month, idle_days = days_from("studied", 0, MONTH), first_day(F.col("studied"))
+    days_in_month = F.bit_count(days_from("studied", 0, MONTH))
+    idle_days = first_day(F.col("studied"))
+    observed_days = clamp(F.datediff("scoring_day", "signup_date"), 0, YEAR)
+    pace = F.col("days_in_year") / (F.greatest(observed_days - idle_days, F.lit(0)) + WEEK)
     counts = [
         idle_days,
+        # The study days missed since the last one, going by the user's own pace.
+        idle_days * pace,
         F.bit_count(days_from("studied", 0, WEEK)),
-        F.bit_count(this_month),
+        days_in_month,
         F.bit_count(days_from("studied", MONTH, MONTH)),
-        # The study days missed since the last one, at the user's own pace.
-        idle_days * F.bit_count("studied") / (LOOK_BACK - idle_days),
-        F.bit_count("met_goal") / F.bit_count(this_month),
-        F.bit_count("struggled") / F.bit_count(this_month),
+        F.col("days_in_year"),
+        observed_days,
+        F.bit_count("struggled") / days_in_month,
         F.bit_count("notified"),
         F.bit_count("opened"),
-        F.greatest(F.datediff("scoring_day", "signup_date"), F.lit(0)),
     ]
     flags = [indicator("plus_subscribed"), indicator("email_verified")]
     return F.array(*map(F.log1p, counts), *flags).alias("inputs")
@@ -166,11 +177,15 @@ def notification_uplift_targeting(
 
     past = examples.where(F.col("scoring_day") < scoring_day)
     responded = days_from("active_after", 0, RESPONSE_DAYS) != 0
-    model = _fit(given(past, F.col("notified_next_day")).withColumn("studied", responded), "studied")
+    model = _fit(
+        given(past, F.col("notified_next_day")).withColumn("studied", responded), "studied"
+    )
 
     users = examples.where(F.col("scoring_day") == scoring_day)
     for name, notified in (("chance_if_notified", True), ("chance_if_left_alone", False)):
         users = with_probability(given(users, F.lit(notified)), model, name)
     uplift = F.col("chance_if_notified") - F.col("chance_if_left_alone")
-    users = users.select("user_id", "chance_if_notified", "chance_if_left_alone", uplift.alias("uplift"))
+    users = users.select(
+        "user_id", "chance_if_notified", "chance_if_left_alone", uplift.alias("uplift")
+    )
     return number_rows(users, "target_rank", order_by=[-F.col("uplift"), "user_id"])

@@ -21,12 +21,14 @@ def late_arrival_audit(spark: SparkSession, data_dir: str, coverage_percent: int
     def delays(name: str) -> DataFrame:
         event_day = day_of(EVENT_TIMES[name])
         delay = F.greatest(F.datediff(day_of("arrived_at"), event_day), F.lit(0))
-        return sources[name].select(month_id(event_day).alias("month_id"), delay.alias("delay"))
+        return sources[name].select(event_day.alias("day"), delay.alias("delay"))
 
     month = ["source_table", "month_id"]
     events = union_labelled("source_table", {name: delays(name) for name in EVENT_TIMES})
-    # One row per month and whole day of delay, so the windows are no longer than the calendar.
-    counts = events.groupBy(*month, "delay").count()
+    # One row per day and whole day of delay, so the calendar bounds the size of a month's window.
+    counts = events.groupBy("source_table", "day", "delay").count().withColumn(
+        "month_id", month_id("day")
+    )
     covered = F.sum("count").over(so_far(month, ["delay"]))
     needed = F.sum("count").over(Window.partitionBy(month)) * coverage_percent
     return (

@@ -59,7 +59,9 @@ def foreign_key_audit(spark: SparkSession, data_dir: str, output: str | None = N
     broken = (
         table.read()
         .groupBy(link_columns)
-        .agg(F.count("*").alias("orphan_rows"), F.count_distinct("missing_key").alias("orphan_keys"))
+        .agg(
+            F.count("*").alias("orphan_rows"), F.count_distinct("missing_key").alias("orphan_keys")
+        )
     )
     links = union_all(labelled(spark.range(1, numPartitions=1), link) for link in FOREIGN_KEYS)
     return (

@@ -44,7 +44,9 @@ def with_last_active(users: DataFrame, activity: DataFrame, as_of: date) -> Data
 
     Also adds `last_seen_date`, which falls back on the signup date.
     """
-    latest = study_reports(activity, as_of).groupBy("user_id").agg(F.max("activity_date").alias("day"))
+    latest = study_reports(activity, as_of).groupBy("user_id").agg(
+        F.max("activity_date").alias("day")
+    )
     return (
         users.join(latest, "user_id", "left")
         .withColumn("last_active_date", F.when(F.col("day") >= F.col("signup_date"), F.col("day")))

@@ -28,7 +28,9 @@ def absences(users: DataFrame, activity: DataFrame, period: Column, as_of: date)
     stays = (
         users.where(signup <= as_of)
         .join(periods, own_periods, "left")
-        .withColumns({"left": F.lag("last_day").over(series), "back": F.lead("first_day").over(series)})
+        .withColumns(
+            {"left": F.lag("last_day").over(series), "back": F.lead("first_day").over(series)}
+        )
     )
     has_studied = F.col("last_day").isNotNull()
     after_signup = record(
@@ -111,7 +113,9 @@ def lifecycle_transitions(
     )
 
 
-def retention_survival_curve(spark: SparkSession, data_dir: str, as_of: date = CUT_OFF) -> DataFrame:
+def retention_survival_curve(
+    spark: SparkSession, data_dir: str, as_of: date = CUT_OFF
+) -> DataFrame:
     """Estimate how long paying and free users last, allowing for those who have not churned yet."""
     sources = Sources(spark, data_dir)
     users = sources["users"].where(F.col("signup_date") <= as_of)

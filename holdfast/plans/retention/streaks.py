@@ -57,7 +57,7 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaks_at_risk(spark: SparkSession, data_dir: str, today: date = CUT_OFF) -> DataFrame:
-    """List the users whose streak ends unless they study today, and when they were last notified."""
+    """List the users whose streak ends unless they study today, as targets for a reminder."""
     sources = Sources(spark, data_dir)
     yesterday = today - timedelta(days=1)
     reports = study_reports(sources["daily_activity"], today)

@@ -47,4 +47,4 @@ def record_run(run: Run, facts: Iterable[Fact], marker: str | None = None) -> No
 
     table = run.warehouse[ETL_METADATA]
     others = table.read().where(~F.col("job_name").isin(*entries))
-    table.replace(union_all([others, *entries.values()]).coalesce(1))
+    table.replace(union_all([others, *entries.values()]))

@@ -44,7 +44,9 @@ def load_dim_course(spark: SparkSession, data_dir: str, output: str | None = Non
     return (
         courses.join(dimensions.language_keys(languages, "target"), "target_language_sk", "left")
         .join(dimensions.language_keys(languages, "base"), "base_language_sk", "left")
-        .select("course_id", "course_sk", "target_language_id", "base_language_id", *COURSE_ATTRIBUTES)
+        .select(
+            "course_id", "course_sk", "target_language_id", "base_language_id", *COURSE_ATTRIBUTES
+        )
     )
 
 

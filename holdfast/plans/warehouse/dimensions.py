@@ -101,7 +101,9 @@ def merge_user_history(warehouse: Warehouse, users: DataFrame, run_at: datetime)
     """
     table = warehouse[DIM_USER]
     versions = merge_versions(table.read(), _hashed(users), "user_id", "user_sk", run_at)
-    table.replace(versions, check=lambda rows: require_unique(rows.where("is_current"), ["user_id"]))
+    table.replace(
+        versions, check=lambda rows: require_unique(rows.where("is_current"), ["user_id"])
+    )
 
 
 def overwrite_users(
@@ -109,7 +111,9 @@ def overwrite_users(
 ) -> None:
     """Keep one row and one key per user, overwritten when the profile changes."""
     # The hash is of the profile as sent, so filling in a date never looks like a change.
-    filled = _hashed(users).withColumn("signup_date", F.ifnull("signup_date", F.lit(unknown_signup)))
+    filled = _hashed(users).withColumn(
+        "signup_date", F.ifnull("signup_date", F.lit(unknown_signup))
+    )
     _upsert(warehouse, DIM_USER, as_current_version(filled, run_at), lambda row: row["record_hash"])
 
 
@@ -129,7 +133,9 @@ def _upsert(
     table.replace(merged, check=lambda rows: require_unique(rows, [key]))
 
 
-def _insert_values(warehouse: Warehouse, spec: TableSpec, values: DataFrame, run_at: datetime) -> None:
+def _insert_values(
+    warehouse: Warehouse, spec: TableSpec, values: DataFrame, run_at: datetime
+) -> None:
     surrogate, key, _ = spec.columns
     table = warehouse[spec]
     distinct = unshuffled_if_small(values).dropna().distinct()

@@ -90,13 +90,17 @@ def _session_keys(sessions: DataFrame, run: Run) -> DataFrame:
         "user_course_id", F.col("user_course_id").alias("user_course_sk")
     )
     keyed = lookup(sessions, run.current_users(), on="user_id", spread_by="session_id")
-    return lookup(keyed, enrolments, on="user_course_id", spread_by="session_id", sample_from=sessions)
+    return lookup(
+        keyed, enrolments, on="user_course_id", spread_by="session_id", sample_from=sessions
+    )
 
 
 def _notification_keys(sent: DataFrame, run: Run) -> DataFrame:
     types = run.warehouse[DIM_NOTIFICATION_TYPE].read().drop("first_seen_at")
     keyed = lookup(sent, run.current_users(), on="user_id", spread_by="notification_id")
-    return lookup(keyed, types, on="notification_type", spread_by="notification_id", sample_from=sent)
+    return lookup(
+        keyed, types, on="notification_type", spread_by="notification_id", sample_from=sent
+    )
 
 
 ACTIVITY_FACT = Fact(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.frames import union_labelled
 from holdfast.operators.joins import asof_join
 from holdfast.operators.merge import net_changes
+from holdfast.runtime import materialize
 from holdfast.schemas import COURSES, LANGUAGES, SNAPSHOTS, USERS, TableSpec
 from holdfast.sources import Sources
 
@@ -41,11 +42,15 @@ def sessions_with_profile_at_start(spark: SparkSession, data_dir: str) -> DataFr
     sources = Sources(spark, data_dir)
     sessions = sources["sessions"].select("session_id", "user_id", "session_start")
     profiles = sources["user_snapshots"].select(
-        "user_id", F.col("snapshot_at").alias("profile_at"), "country", "device_type", "plus_subscribed"
+        "user_id",
+        F.col("snapshot_at").alias("profile_at"),
+        "country",
+        "device_type",
+        "plus_subscribed",
     )
     return asof_join(
         sessions,
-        profiles,
+        materialize(profiles.distinct()),
         on="user_id",
         left_time="session_start",
         right_time="profile_at",

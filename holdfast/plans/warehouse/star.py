@@ -22,7 +22,12 @@ from holdfast.schemas import (
 from holdfast.sources import Table
 
 # The source columns that the warehouse carries unchanged.
-COURSE_ATTRIBUTES = ("difficulty_level", "total_lessons", "avg_completion_time_days", "created_date")
+COURSE_ATTRIBUTES = (
+    "difficulty_level",
+    "total_lessons",
+    "avg_completion_time_days",
+    "created_date",
+)
 ACTIVITY_MEASURES = (
     "lessons_completed",
     "xp_gained",

@@ -48,11 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and read them back.
 
     The copy outlives lost executors, lets later passes read only the columns they need, and
-    gives the planner a true size in place of an estimate.
+    gives the planner a true size in place of an estimate. Its folder is made here, under a new
+    name, and goes when the application ends.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder, mode="errorifexists")
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -72,8 +76,10 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def unshuffled_if_small(rows: DataFrame) -> DataFrame:
-    """Keep `rows` in one partition if it `fits_one_task`. Grouping it then takes no shuffle."""
-    return rows.coalesce(1) if fits_one_task(rows) else rows
+    """Compute `rows` in one task if all that it reads is small, so grouping needs no shuffle."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+    return rows.coalesce(1) if size <= ONE_TASK_BYTES else rows
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:

@@ -118,7 +118,9 @@ class Table:
         """Replaced, dropped and abandoned folders: safe to delete while no job is running."""
         commits = self.commits()
         live = {commit.id for commit in _live(commits)}
-        unused = [path for value, path in self._subfolders(self.path, "commit") if value not in live]
+        unused = [
+            path for value, path in self._subfolders(self.path, "commit") if value not in live
+        ]
         for drop in _drops(commits):
             for commit_id in live:
                 if commit_id < drop.id:

@@ -62,4 +62,6 @@ def stream_fact_notification(
 ) -> DataFrame:
     """Append arriving notifications to their fact, adding new types to their dimension first."""
     rows = stream_fact(Sources(spark, data_dir), NOTIFICATION_FACT, inbox, output, every)
-    return rows.select("notification_id", "date_id", "user_sk", "user_id", *NOTIFICATION_FACT.details)
+    return rows.select(
+        "notification_id", "date_id", "user_sk", "user_id", *NOTIFICATION_FACT.details
+    )

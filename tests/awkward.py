@@ -68,11 +68,26 @@ BROKEN_VALUES = [
     json.dumps("\U0001f600" * 50, ensure_ascii=False),
     json.dumps("x" * 50 + " "),
 ]
-BROKEN_PAYLOADS = [None, "", "[]", "null", "7", '{"age": 3', "{} {}", '{"a": 1} x', "{},{}", "{}]", "{'a': 1}"]
+BROKEN_PAYLOADS = [
+    None, "", "[]", "null", "7", '{"age": 3', "{} {}", '{"a": 1} x', "{},{}", "{}]", "{'a': 1}"
+]
 SOUND_PAYLOADS = {
-    "users": {"signup_date": "2025-09-01", "age": 30, "gender": "x", "country": "y", "plus_subscribed": True},
-    "daily_activity": {"activity_date": "2025-09-02", "xp_gained": 5, "time_spent_minutes": 1.5, "plus_active": True},
-    "sessions": {"session_start": "2025-03-09 02:30:00", "user_course_id": 4, "accuracy_percentage": 70.5},
+    "users": {
+        "signup_date": "2025-09-01",
+        "age": 30,
+        "gender": "x",
+        "country": "y",
+        "plus_subscribed": True,
+    },
+    "daily_activity": {
+        "activity_date": "2025-09-02",
+        "xp_gained": 5,
+        "time_spent_minutes": 1.5,
+        "plus_active": True,
+    },
+    "sessions": {
+        "session_start": "2025-03-09 02:30:00", "user_course_id": 4, "accuracy_percentage": 70.5
+    },
     "notifications": {"sent_date": "2025-09-03 10:00:00", "opened": True, "channel": "mail"},
 }
 

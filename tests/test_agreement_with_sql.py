@@ -50,7 +50,8 @@ def check(name: str, results: dict[str, Future], folder: str) -> None:
 
 class TestOnSampleTables:
     @pytest.fixture(scope="class")
-    def results(self, request, spark):
+    @classmethod
+    def results(cls, request, spark):
         with running(request, spark, data_dir("sf0.001")) as started:
             yield started
 
@@ -61,7 +62,8 @@ class TestOnSampleTables:
 
 class TestOnAwkwardTablesAsIfLarge:
     @pytest.fixture(scope="class")
-    def results(self, request, spark, awkward):
+    @classmethod
+    def results(cls, request, spark, awkward):
         with treated_as_large(spark), running(request, spark, awkward) as started:
             yield started
 

@@ -26,7 +26,9 @@ def test_options_follow_the_jobs_parameters():
 def test_a_job_runs_and_saves_its_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     folder = write_sources(tmp_path / "in", users=[{}, {}])
-    paths = ["--data-dir", folder, "--output", str(tmp_path / "out"), "--save", str(tmp_path / "result")]
+    paths = [
+        "--data-dir", folder, "--output", str(tmp_path / "out"), "--save", str(tmp_path / "result")
+    ]
     cli.main(["reload_users", *paths, "--format", "json"])
     saved = "".join(part.read_text() for part in (tmp_path / "result").glob("*.json"))
     assert json.loads(saved) == {"outcome": "appended", "rows_before": 0, "rows_after": 2}

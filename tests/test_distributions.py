@@ -27,7 +27,9 @@ def test_description_equals_numpy_with_a_hot_value_and_a_large_offset(spark, any
     rng = random.Random(3)
     values = np.array([1e9] * 300 + [1e9 + rng.gauss(0, 5) for _ in range(601)])
     (row,) = distributions.describe(counted(spark, values.tolist()), ["measure"]).collect()
-    expected = (901, values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
+    expected = (
+        901, values.mean(), values.std(ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+    )
     assert row[1:] == pytest.approx(expected, rel=1e-12)
 
 

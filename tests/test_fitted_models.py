@@ -12,7 +12,15 @@ from holdfast.operators import sampling
 from holdfast.operators.regression import fit_decay, fit_logistic
 from holdfast.plans import models
 from holdfast.sources import output_table
-from tests.support import assert_same_rows, data_dir, frame, rows_of, run_sql, tuples_of, write_sources
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    frame,
+    rows_of,
+    run_sql,
+    tuples_of,
+    write_sources,
+)
 
 HISTORIES = """
     SELECT user_id, DATE '2025-08-31' - signup_date AS tenure, churn_flag,
@@ -34,7 +42,9 @@ def within(days: list[int], first: int, last: int) -> int:
     return sum(first <= day <= last for day in days)
 
 
-def ridge_logistic(features: list[list[float]], outcomes: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+def ridge_logistic(
+    features: list[list[float]], outcomes: list[bool]
+) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients and probabilities, by steps under a fixed bound on the loss's curvature."""
     x, y = np.array([[1.0, *row] for row in features]), np.array(outcomes, dtype=float)
     ridge = np.diag([0.0] + [1.0] * len(features[0]))
@@ -48,24 +58,37 @@ def ridge_logistic(features: list[list[float]], outcomes: list[bool]) -> tuple[n
 def test_odds_ratios(spark, folder):
     users = [user for user in run_sql(HISTORIES, folder) if user["churn_flag"] is not None]
     features = [
-        [u["plus"], u["verified"], *[math.log1p(within(u[k], 0, 29)) for k in ("active", "notified")]]
+        [
+            u["plus"],
+            u["verified"],
+            *[math.log1p(within(u[k], 0, 29)) for k in ("active", "notified")],
+        ]
         for u in users
     ]
     beta, _ = ridge_logistic(features, [user["churn_flag"] for user in users])
-    terms = ["intercept", "plus_subscribed", "email_verified", "early_active_days", "early_notifications"]
-    expected = [{"term": t, "odds_ratio": math.exp(b), "n": len(users)} for t, b in zip(terms, beta)]
+    terms = [
+        "intercept", "plus_subscribed", "email_verified", "early_active_days", "early_notifications"
+    ]
+    expected = [
+        {"term": t, "odds_ratio": math.exp(b), "n": len(users)} for t, b in zip(terms, beta)
+    ]
     assert_same_rows(rows_of(models.churn_odds_model(spark, folder)), expected)
 
 
 def test_streak_effect(spark, folder):
     users = [user for user in run_sql(HISTORIES, folder) if user["tenure"] >= 37]
     treated = np.array([within(user["notified"], 7, 13) > 0 for user in users])
-    _, p = ridge_logistic([[within(u["active"], 0, 6), u["plus"], u["verified"]] for u in users], treated)
-    calendars = ["".join("x" if d in user["active"] else " " for d in range(8, 38)) for user in users]
+    _, p = ridge_logistic(
+        [[within(u["active"], 0, 6), u["plus"], u["verified"]] for u in users], treated
+    )
+    calendars = [
+        "".join("x" if d in user["active"] else " " for d in range(8, 38)) for user in users
+    ]
     streaks = [max(map(len, calendar.split()), default=0) for calendar in calendars]
     means = [np.average(streaks, weights=w) for w in (treated / p, ~treated / (1 - p))]
     expected = (treated.sum(), (~treated).sum(), *means, means[0] / means[1])
-    assert tuple(models.notification_streak_effect(spark, folder).first()) == pytest.approx(expected)
+    effect = models.notification_streak_effect(spark, folder).first()
+    assert tuple(effect) == pytest.approx(expected)
 
 
 def test_logistic_fit_of_billions_of_separable_rows(spark):
@@ -94,7 +117,13 @@ def test_decay_fit_reproduces_both_totals(spark, folder):
 
 
 def test_decay_without_a_finite_solution_is_null(spark):
-    rows = [("never", 5, 0, 1), ("first", 0, 1, 0), ("first", 5, 0, 1), ("last", 5, 1, 1), ("new", 0, 1, 1)]
+    rows = [
+        ("never", 5, 0, 1),
+        ("first", 0, 1, 0),
+        ("first", 5, 0, 1),
+        ("last", 5, 1, 1),
+        ("new", 0, 1, 1),
+    ]
     rising = [("rising", 0, 1, 0), ("rising", 1, 2, 4)]
     days = frame(spark, rows + rising, "g string, t int, events bigint, leaving bigint")
     fits = {row.g: (row.initial_rate, row.decay_per_day) for row in fit_decay(days, "g").collect()}
@@ -103,13 +132,18 @@ def test_decay_without_a_finite_solution_is_null(spark):
 
 
 def test_segments_are_a_good_and_repeatable_two_means_split(spark, folder):
-    learners = sorted(rows_of(models.learner_segments(spark, folder)), key=lambda row: row["user_id"])
+    learners = sorted(
+        rows_of(models.learner_segments(spark, folder)), key=lambda row: row["user_id"]
+    )
     committed = np.array([learner.pop("segment") == "committed" for learner in learners])
-    habits = """SELECT user_id, count(*) AS session_count,
-                       avg(date_diff('microsecond', session_start, session_end) / 6e7) AS mean_minutes,
-                       avg(exercises_completed) AS mean_exercises, avg(accuracy_percentage) AS mean_accuracy
-                FROM sessions WHERE user_id IS NOT NULL AND session_end >= session_start
-                 AND exercises_completed IS NOT NULL AND isfinite(accuracy_percentage) GROUP BY user_id"""
+    habits = """
+        SELECT user_id, count(*) AS session_count,
+               avg(date_diff('microsecond', session_start, session_end) / 6e7) AS mean_minutes,
+               avg(exercises_completed) AS mean_exercises, avg(accuracy_percentage) AS mean_accuracy
+        FROM sessions
+        WHERE user_id IS NOT NULL AND session_end >= session_start
+          AND exercises_completed IS NOT NULL AND isfinite(accuracy_percentage)
+        GROUP BY user_id"""
     assert_same_rows(learners, run_sql(habits, folder))
 
     points = np.array([list(learner.values())[1:] for learner in learners])
@@ -138,7 +172,8 @@ def test_identical_learners_share_one_segment(spark, tmp_path):
 
 def test_oversampling_balances_the_classes_exactly(spark, any_size, tmp_path):
     labels = [{"churn_flag": flag} for flag in [True] * 3 + [False] * 11 + [None, True]]
-    folder, output = write_sources(tmp_path, users=[{}] * 15, churn_labels=labels), str(tmp_path / "out")
+    folder = write_sources(tmp_path, users=[{}] * 15, churn_labels=labels)
+    output = str(tmp_path / "out")
     plan = tuples_of(models.oversample_churn_classes(spark, folder, output))
     assert Counter(row[1:] for row in plan) == {(False, 1): 11, (True, 4): 2, (True, 3): 1}
     assert plan == tuples_of(models.oversample_churn_classes(spark, folder, output))
@@ -149,11 +184,18 @@ def test_oversampling_balances_the_classes_exactly(spark, any_size, tmp_path):
 @pytest.mark.parametrize("flags", [[True, True], [True, False], []])
 def test_nothing_is_repeated_without_a_rarer_class(spark, flags):
     rows = frame(spark, enumerate(flags), "id int, flag boolean")
-    assert tuples_of(sampling.with_balancing_copies(rows, "id", "flag"), "copies") == [(1,)] * len(flags)
+    balanced = sampling.with_balancing_copies(rows, "id", "flag")
+    assert tuples_of(balanced, "copies") == [(1,)] * len(flags)
 
 
 def test_very_many_copies_are_made_by_several_tasks(spark):
-    copies = sampling.repeat_rows(frame(spark, [(1, 45_001), (2, 2), (3, 0)], "id int, copies bigint"))
+    copies = sampling.repeat_rows(
+        frame(spark, [(1, 45_001), (2, 2), (3, 0)], "id int, copies bigint")
+    )
     made = copies.withColumn("task", F.spark_partition_id()).groupBy("id")
-    counts = tuples_of(made.agg(F.count("*"), F.count_distinct("copy_no"), F.count_distinct("task") > 1))
-    assert counts == [(1, 45_001, 45_001, spark.sparkContext.defaultParallelism > 1), (2, 2, 2, False)]
+    counts = tuples_of(
+        made.agg(F.count("*"), F.count_distinct("copy_no"), F.count_distinct("task") > 1)
+    )
+    assert counts == [
+        (1, 45_001, 45_001, spark.sparkContext.defaultParallelism > 1), (2, 2, 2, False)
+    ]

@@ -85,3 +85,12 @@ def test_day_masks_hold_any_window_of_a_long_calendar(spark):
         assert mask == int(pattern[::-1], 2)
         assert longest_run == max(map(len, pattern.split("0")))
         assert first_day == pattern.index("1")
+
+
+def test_a_run_continues_across_adjacent_blocks_only(spark):
+    full, last_two, first_three = 2**63 - 1, 3 << 61, 7
+    blocks = [(1, -1, last_two), (1, 0, full), (1, 1, first_three)]
+    blocks += [(2, 4, last_two), (2, 6, first_three), (3, 0, 0)]
+    rows = frame(spark, blocks, "user int, block int, mask bigint")
+    runs = rows.groupBy("user").agg(day_masks.longest_run_across("block", "mask"))
+    assert dict(runs.collect()) == {1: 2 + 63 + 3, 2: 3, 3: 0}

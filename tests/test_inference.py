@@ -24,7 +24,9 @@ def two_sample(test, spark, high, low):
 
 
 def crossed(spark, counts):
-    cells = [(str(i), j) for i, row in enumerate(counts) for j, n in enumerate(row) for _ in range(n)]
+    cells = [
+        (str(i), j) for i, row in enumerate(counts) for j, n in enumerate(row) for _ in range(n)
+    ]
     rows = frame(spark, cells, "segment string, outcome int").withColumn("attribute", F.lit("a"))
     return tuple(inference.chi_square(rows, "outcome", range(len(counts[0]))).first())[1:]
 
@@ -39,7 +41,8 @@ def crossed(spark, counts):
     ],
 )
 def test_anova(spark, groups, expected):
-    assert tuple(inference.anova(grouped(spark, *groups), "g", F.col("v")).first()) == close(expected)
+    result = inference.anova(grouped(spark, *groups), "g", F.col("v"))
+    assert tuple(result.first()) == close(expected)
 
 
 @pytest.mark.parametrize(
@@ -93,7 +96,8 @@ def f_tail(statistic: float, d1: float, d2: float) -> float:
     scale = math.lgamma((d1 + d2) / 2) - math.lgamma(d1 / 2) - math.lgamma(d2 / 2)
 
     def log_density(x):
-        return scale + d1 / 2 * np.log(d1 * x / d2) - np.log(x) - (d1 + d2) / 2 * np.log1p(d1 * x / d2)
+        ratio = d1 * x / d2
+        return scale + d1 / 2 * np.log(ratio) - np.log(x) - (d1 + d2) / 2 * np.log1p(ratio)
 
     return upper_tail(log_density, statistic)
 
@@ -158,7 +162,9 @@ def test_chi_square_job_equals_the_full_table(spark, awkward):
     results = tuples_of(exploration.chi_square_churn(spark, awkward))
     assert [result[0] for result in results] == ["country", "gender", "plus_subscribed"]
     for attribute, *result in results:
-        observed = np.array([np.bincount(flags, minlength=2) for flags in flags_by(attribute, awkward)])
+        observed = np.array(
+            [np.bincount(flags, minlength=2) for flags in flags_by(attribute, awkward)]
+        )
         expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
         dof = len(observed) - 1
         gaps = np.maximum(abs(observed - expected) - (0.5 if dof == 1 else 0), 0)

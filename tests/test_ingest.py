@@ -53,7 +53,9 @@ def feed(tmp_path):
         }
         for i, (target, user, payload, _) in enumerate(LINES)
     ]
-    return write_sources(tmp_path, landing_rows=lines * 2, users=[{}], sessions=[{"session_id": 70}])
+    return write_sources(
+        tmp_path, landing_rows=lines * 2, users=[{}], sessions=[{"session_id": 70}]
+    )
 
 
 def test_ingest_survives_a_failed_write_and_a_rerun(spark, feed, tmp_path, monkeypatch):
@@ -71,7 +73,9 @@ def test_ingest_survives_a_failed_write_and_a_rerun(spark, feed, tmp_path, monke
         assert tuples_of(ingest.source_tables_ingest(spark, feed, output)) == OUTCOMES
 
     store = LandingStore(spark, output)
-    users = tuples_of(store.tables["users"].read(), "user_id", "signup_date", "age", "plus_subscribed")
+    users = tuples_of(
+        store.tables["users"].read(), "user_id", "signup_date", "age", "plus_subscribed"
+    )
     assert users[1:] == [(2, date(2025, 9, 1), 100, None), (3, date(2025, 9, 1), None, False)]
     columns = ("session_id", "exercises_completed", "hearts_lost", "gems_earned", "arrived_at")
     assert tuples_of(store.tables["sessions"].read(), *columns)[1:] == [(71, 0, -2, None, RECEIVED)]
@@ -81,21 +85,29 @@ def test_ingest_survives_a_failed_write_and_a_rerun(spark, feed, tmp_path, monke
 
 def test_only_one_whole_object_is_a_document(spark):
     whole = ["{}", ' \n{"a": [1, {"b": "}"}]}\t']
-    broken = [None, "", "[]", "null", '{"a": 1', "{} {}", "{},{}", "{}]", "{},0]", "{} x", '{"a": NaN}']
+    broken = [
+        None, "", "[]", "null", '{"a": 1', "{} {}", "{},{}", "{}]", "{},0]", "{} x", '{"a": NaN}'
+    ]
     lines = with_documents(frame(spark, [(text,) for text in whole + broken], "payload string"))
-    assert tuples_of(lines.where("document IS NOT NULL"), "payload") == [(t,) for t in sorted(whole)]
+    assert tuples_of(lines.where("document IS NOT NULL"), "payload") == [
+        (t,) for t in sorted(whole)
+    ]
 
 
 def test_cleaning_is_half_to_even_and_settles(spark):
     rows = [(28.5, "é" * 60, 101.0), (29.5, "", 3.0), (1e300, None, None), (None, " a ", 75.5)]
-    cleaned = clean_values(frame(spark, rows, "age double, country string, accuracy_percentage double"))
+    cleaned = clean_values(
+        frame(spark, rows, "age double, country string, accuracy_percentage double")
+    )
     expected = [(None, " a ", 75.5), (28, "é" * 49, 100.0), (30, "", 50.0), (100, None, None)]
     assert tuples_of(cleaned) == tuples_of(clean_values(cleaned)) == expected
 
 
 def test_a_reload_appends_everything_or_nothing(spark, tmp_path):
     def users(*ids):
-        return spark.createDataFrame(arrow_table(USERS, [{"user_id": i} for i in ids]), USERS.schema)
+        return spark.createDataFrame(
+            arrow_table(USERS, [{"user_id": i} for i in ids]), USERS.schema
+        )
 
     target = Table.of(spark, str(tmp_path), USERS)
     assert guarded_reload(target, users(1), "user_id", 3) == ("appended", 0, 1)
@@ -109,7 +121,8 @@ def test_database_settings_come_from_the_session_and_are_never_shown(spark):
     with pytest.raises(ValueError, match="url"):
         Database.from_settings(session)
     # Made-up settings; nothing connects to them.
-    for name, value in {"url": "jdbc:example:app", "password": "not-real", "connections": "3"}.items():
+    settings = {"url": "jdbc:example:app", "password": "not-real", "connections": "3"}
+    for name, value in settings.items():
         session.conf.set(SETTING_PREFIX + name, value)
     database = Database.from_settings(session)
     assert database.options == {"url": "jdbc:example:app", "password": "not-real"}

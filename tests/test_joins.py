@@ -28,12 +28,16 @@ def test_salted_lookup_equals_a_plain_join(spark, large, how):
 def test_lookup_spreads_hot_and_null_keys(spark, large):
     salted = lookup(skewed(spark), names(spark), on="key", spread_by="id")
     assert "Broadcast" not in plan_of(salted)
-    assert largest_share(salted) < 0.25 < 0.4 < largest_share(skewed(spark).join(names(spark), "key", "left"))
+    assert largest_share(salted) < 0.25 < 0.4 < largest_share(
+        skewed(spark).join(names(spark), "key", "left")
+    )
 
 
 def test_lookup_broadcasts_only_a_small_table(spark):
     huge = spark.range(10**9).withColumnRenamed("id", "key")
-    assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark), names(spark), on="key", spread_by="id"))
+    assert "BroadcastHashJoin" in plan_of(
+        lookup(skewed(spark), names(spark), on="key", spread_by="id")
+    )
     assert "BroadcastHashJoin" not in plan_of(lookup(skewed(spark), huge, on="key", spread_by="id"))
 
 
@@ -68,6 +72,17 @@ def test_asof_join_equals_a_search_over_all_pairs(spark, any_size, forward):
     assert tuples_of(joined, "id", "match") == [(i, nearest(user, at)) for i, user, at in left]
 
 
+def test_asof_join_broadcasts_only_short_histories(spark):
+    def plan(right_rows: int) -> str:
+        time = F.timestamp_seconds("id").cast("timestamp_ntz")
+        left = spark.range(5).withColumns({"user": F.col("id") % 2, "at": time})
+        right = spark.range(right_rows).select((F.col("id") % 2).alias("user"), time.alias("time"))
+        times = {"left_time": "at", "right_time": "time"}
+        return plan_of(asof_join(left, right, on="user", spread_by="id", **times))
+
+    assert "BroadcastHashJoin" in plan(10) and "Join" not in plan(1000)
+
+
 def test_asof_join_spreads_rows_that_share_key_and_time(spark, large):
     instant = F.lit("2025-01-01 10:00:00.000007").cast("timestamp_ntz")
     left = spark.range(8000).withColumns({"user": F.lit(1), "at": instant})

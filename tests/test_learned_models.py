@@ -35,7 +35,9 @@ def test_the_churn_model_ranks_held_out_users_well(trained):
     scores, quality = trained
     held_out = [row for row in scores if row.split == "test"]
     assert all(row.user_id % 5 == 0 and row.churn_flag is not None for row in held_out)
-    measured = auc([row.churn_flag for row in held_out], [row.churn_probability for row in held_out])
+    measured = auc(
+        [row.churn_flag for row in held_out], [row.churn_probability for row in held_out]
+    )
     assert measured > 0.85 and quality.auc == pytest.approx(measured)
 
 
@@ -46,13 +48,19 @@ def test_held_out_flags_and_row_order_do_not_reach_the_model(spark, trained, tmp
         if label["user_id"] % 5 == 0 and label["churn_flag"] is not None:
             label["churn_flag"] = not label["churn_flag"]
     folder = write_sources(tmp_path, **{name: rows[::-1] for name, rows in tables.items()})
-    rescored = tuples_of(models.churn_prediction_model(spark, folder), "user_id", "churn_probability")
-    assert dict(rescored) == pytest.approx({row.user_id: row.churn_probability for row in trained[0]})
+    rescored = tuples_of(
+        models.churn_prediction_model(spark, folder), "user_id", "churn_probability"
+    )
+    assert dict(rescored) == pytest.approx(
+        {row.user_id: row.churn_probability for row in trained[0]}
+    )
 
 
 def test_every_awkward_user_gets_a_probability(spark, awkward):
     scores = models.churn_prediction_model(spark, awkward).collect()
-    assert Counter(row.user_id for row in scores) == {u["user_id"]: 1 for u in read_rows(awkward, "users")}
+    assert Counter(row.user_id for row in scores) == {
+        u["user_id"]: 1 for u in read_rows(awkward, "users")
+    }
     assert all(0 <= row.churn_probability <= 1 for row in scores)
     assert all((row.split == "unlabelled") == (row.churn_flag is None) for row in scores)
 
@@ -69,24 +77,33 @@ def test_fairness_counts_the_saved_models_decisions(spark, trained):
     for row in (row for row in scores if row.split == "test"):
         user, flagged = users[row.user_id], row.churn_probability >= 0.5
         if user["age"] is not None:
-            user["age_band"] = ("under 25", "25-39", "40+")[(user["age"] >= 25) + (user["age"] >= 40)]
+            user["age_band"] = ("under 25", "25-39", "40+")[
+                (user["age"] >= 25) + (user["age"] >= 40)
+            ]
         for attribute in ("gender", "country", "age_band"):
             segment = "(none)" if user.get(attribute) is None else user[attribute]
-            outcome = [1, row.churn_flag, flagged and row.churn_flag, flagged and not row.churn_flag]
+            outcome = [
+                1, row.churn_flag, flagged and row.churn_flag, flagged and not row.churn_flag
+            ]
             expected[attribute, segment] += outcome
 
-    report = models.churn_model_fairness(spark, data_dir("sf0.01"), model_path=quality.model_path).collect()
+    fairness = models.churn_model_fairness(spark, data_dir("sf0.01"), model_path=quality.model_path)
+    report = fairness.collect()
     assert {row[:2]: row[2:6] for row in report} == {key: tuple(n) for key, n in expected.items()}
     for _, _, size, churned, hits, false_alarms, *rates in report:
         others = size - churned
-        assert rates == [hits / churned if churned else None, false_alarms / others if others else None]
+        assert rates == [
+            hits / churned if churned else None, false_alarms / others if others else None
+        ]
     size, churned, hits, false_alarms = sum(expected.values())
     assert hits / churned - false_alarms / (size - churned) >= 0.5
 
 
 def test_idleness_explains_the_highest_risks(spark, trained):
     scores, quality = trained
-    explained = models.churn_risk_explanations(spark, data_dir("sf0.01"), model_path=quality.model_path)
+    explained = models.churn_risk_explanations(
+        spark, data_dir("sf0.01"), model_path=quality.model_path
+    )
     reasons = defaultdict(list)
     for reason in sorted(explained.collect()):
         reasons[reason.user_id].append(reason)
@@ -106,19 +123,28 @@ def test_early_warning_is_accurate_and_blind_to_the_future(spark, tmp_path):
     for row in tables["daily_activity"]:
         if (row["lessons_completed"] or 0) > 0:
             days[row["user_id"]].add((row["activity_date"] - scoring_day).days)
-    active = [user["user_id"] for user in tables["users"] if days[user["user_id"]] & set(range(-29, 1))]
+    active = [
+        user["user_id"] for user in tables["users"] if days[user["user_id"]] & set(range(-29, 1))
+    ]
 
     output = str(tmp_path / "out")
     risks = tuples_of(models.churn_early_warning(spark, data_dir("sf0.01"), output))
-    assert [row[:2] for row in risks] == [(u, not days[u] & set(range(1, 32))) for u in sorted(active)]
+    assert [row[:2] for row in risks] == [
+        (u, not days[u] & set(range(1, 32))) for u in sorted(active)
+    ]
     measured = auc([row[1] for row in risks], [row[2] for row in risks])
     assert measured >= 0.70
-    assert output_table(spark, output, "lapse_model_quality").read().first().auc == pytest.approx(measured)
+    stored = output_table(spark, output, "lapse_model_quality").read().first()
+    assert stored.auc == pytest.approx(measured)
 
     for name, column in EVENT_TIMES.items():
-        tables[name] = [row for row in tables[name] if row[column].toordinal() <= scoring_day.toordinal()]
+        tables[name] = [
+            row for row in tables[name] if row[column].toordinal() <= scoring_day.toordinal()
+        ]
     blind = models.churn_early_warning(spark, write_sources(tmp_path / "past", **tables))
-    assert dict(tuples_of(blind, "user_id", "risk")) == pytest.approx({u: risk for u, _, risk in risks})
+    assert dict(tuples_of(blind, "user_id", "risk")) == pytest.approx(
+        {u: risk for u, _, risk in risks}
+    )
 
 
 def test_uplift_finds_the_users_whom_notifications_help(spark, tmp_path):
@@ -132,12 +158,16 @@ def test_uplift_finds_the_users_whom_notifications_help(spark, tmp_path):
             if rng.random() < 0.12:
                 activity.append(study)
             if rng.random() < 0.1:
-                sent.append({"user_id": user["user_id"], "sent_date": datetime.combine(today, time(9))})
+                sent.append(
+                    {"user_id": user["user_id"], "sent_date": datetime.combine(today, time(9))}
+                )
                 if not user["plus_subscribed"] and rng.random() < 0.8:
                     activity.append(study | {"activity_date": today + timedelta(1)})
     folder = write_sources(tmp_path, users=users, daily_activity=activity, notifications=sent)
 
-    targets = tuples_of(models.notification_uplift_targeting(spark, folder), "target_rank", "user_id", "uplift")
+    targets = tuples_of(
+        models.notification_uplift_targeting(spark, folder), "target_rank", "user_id", "uplift"
+    )
     ranks, user_ids, uplifts = map(np.array, zip(*targets))
     is_free = user_ids % 2 == 1
     assert ranks.tolist() == list(range(1, len(ranks) + 1)) and (np.diff(uplifts) <= 0).all()

@@ -8,7 +8,9 @@ from tests.support import frame, read_rows, tuples_of, write_sources
 
 
 def test_conform_defaults_a_missing_column_but_keeps_a_null(spark):
-    rows = frame(spark, [(7, None, 2.9, "x")], "user_id int, total_xp int, coin_count double, z string")
+    rows = frame(
+        spark, [(7, None, 2.9, "x")], "user_id int, total_xp int, coin_count double, z string"
+    )
     conformed = conform(rows, USER_COURSES)
     assert conformed.dtypes == [(f.name, f.type.simpleString()) for f in USER_COURSES.fields]
     assert tuples_of(conformed) == [(None, 7, None, None, 1, None, 0, 2)]

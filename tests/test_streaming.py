@@ -52,7 +52,9 @@ def stream(spark, awkward, tmp_path, output, monkeypatch):
             if wave == 0:
                 sound = DataStreamWriter.foreachBatch
                 with monkeypatch.context() as broken:
-                    broken.setattr(DataStreamWriter, "foreachBatch", lambda w, f: sound(w, crash_after(f)))
+                    broken.setattr(
+                        DataStreamWriter, "foreachBatch", lambda w, f: sound(w, crash_after(f))
+                    )
                     with pytest.raises(StreamingQueryException, match="power cut"):
                         start()
         return rows_of(start())
@@ -78,7 +80,9 @@ def test_activity_is_either_loaded_or_quarantined(spark, stream, awkward, output
     assert_same_rows(picked(rows, *columns), run_sql(loaded, awkward))
     assert_one_to_one(rows, "user_sk", "user_id")
     rejected = rows_of(Warehouse(spark, output)[REJECTED_ACTIVITY].read().drop("rejected_at"))
-    assert_same_rows(rejected, run_sql("FROM daily_activity ANTI JOIN users USING (user_id)", awkward))
+    assert_same_rows(
+        rejected, run_sql("FROM daily_activity ANTI JOIN users USING (user_id)", awkward)
+    )
 
 
 def test_every_session_is_loaded_once(spark, stream, awkward, output):
@@ -104,11 +108,14 @@ def test_the_router_writes_each_line_once(stream, awkward):
         SELECT DISTINCT line_id,
                CASE WHEN NOT json_valid(payload) THEN 'quarantine'
                     WHEN json_type(payload) = 'OBJECT' AND target_table
-                         IN ('users', 'daily_activity', 'sessions', 'notifications') THEN target_table
+                         IN ('users', 'daily_activity', 'sessions', 'notifications')
+                    THEN target_table
                     ELSE 'quarantine' END AS route,
                user_id, received_at, payload
         FROM landing_rows"""
-    assert_same_rows(stream(streaming.stream_landing_router, "landing_rows"), run_sql(expected, awkward))
+    assert_same_rows(
+        stream(streaming.stream_landing_router, "landing_rows"), run_sql(expected, awkward)
+    )
 
 
 def test_an_older_profile_never_overwrites_a_newer_one(stream, awkward):
@@ -117,7 +124,9 @@ def test_an_older_profile_never_overwrites_a_newer_one(stream, awkward):
         taken_at = copy.pop("snapshot_at")
         first_seen = profiles.get(copy["user_id"], {}).get("first_seen_at", taken_at)
         profiles[copy["user_id"]] = copy | {"first_seen_at": first_seen, "last_seen_at": taken_at}
-    assert_same_rows(stream(streaming.stream_user_profiles, "user_snapshots"), list(profiles.values()))
+    assert_same_rows(
+        stream(streaming.stream_user_profiles, "user_snapshots"), list(profiles.values())
+    )
 
 
 def test_late_notifications_count_toward_their_own_day(stream, awkward):
@@ -149,10 +158,13 @@ def test_late_activity_joins_streaks(stream, awkward):
 
 
 @pytest.mark.parametrize("broadcast_limit", [conversions.MAX_BROADCAST_EVENTS, 0])
-def test_a_late_earlier_session_takes_over_a_conversion(stream, awkward, monkeypatch, broadcast_limit):
+def test_a_late_earlier_session_takes_over_a_conversion(
+    stream, awkward, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(conversions, "MAX_BROADCAST_EVENTS", broadcast_limit)
     expected = """
-        SELECT DISTINCT ON (notification_id) notification_id, user_id, sent_date, session_id, session_start
+        SELECT DISTINCT ON (notification_id)
+               notification_id, user_id, sent_date, session_id, session_start
         FROM notifications JOIN sessions USING (user_id)
         WHERE clicked AND session_start BETWEEN sent_date AND sent_date + INTERVAL 1 HOUR
         ORDER BY session_start, session_id"""

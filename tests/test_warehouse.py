@@ -55,7 +55,9 @@ def gold(spark, awkward, tmp_path_factory):
 
 
 def test_a_restarted_load_equals_an_unbroken_one(gold, awkward):
-    expected = {row["job_name"]: row for row in run_sql(sql_beside(jobs.warehouse_load_restart), awkward)}
+    expected = {
+        row["job_name"]: row for row in run_sql(sql_beside(jobs.warehouse_load_restart), awkward)
+    }
     stored = contents(gold)
     for bookmark in stored[ETL_METADATA.name]:
         assert bookmark.items() <= expected[bookmark["job_name"]].items()
@@ -63,7 +65,9 @@ def test_a_restarted_load_equals_an_unbroken_one(gold, awkward):
         rows, size = stored[fact.table.name], expected[f"load_{fact.table.name}"]["fact_rows"]
         for key in (fact.table.key, fact.source.key):
             assert len({row[key] for row in rows}) == len(rows) == size
-    rejections = [(row["activity_id"], row["rejected_at"]) for row in stored[REJECTED_ACTIVITY.name]]
+    rejections = [
+        (row["activity_id"], row["rejected_at"]) for row in stored[REJECTED_ACTIVITY.name]
+    ]
     assert len(set(rejections)) == len(rejections) > 0
 
 
