@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.frames import record
-from holdfast.operators.joins import lookup
 from holdfast.runtime import unshuffled_if_small
 from holdfast.schemas import Field, ForeignKey, TableSpec
 
@@ -85,10 +84,12 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ConstraintError(f"Key is not unique: {repeat.asDict()}")
 
 
-def orphans(child: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
-    """The `row_id` and `missing_key` of each child row whose non-null key has no parent."""
-    keyed = child.where(F.col(link.column).isNotNull()).select(
-        F.col(link.child.key).alias("row_id"), F.col(link.column).alias("missing_key")
-    )
-    known = parent.select(F.col(link.parent.key).alias("missing_key"))
-    return lookup(keyed, known, on="missing_key", spread_by="row_id", how="left_anti")
+def key_usage(child: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
+    """Each `key` that the child uses, null included, its `row_count` and whether it `is_orphan`.
+
+    The rows are counted before the join, so a hot key reaches it only once.
+    """
+    used = child.groupBy(F.col(link.column).alias("key")).agg(F.count("*").alias("row_count"))
+    known = parent.select(F.col(link.parent.key).alias("key"), F.lit(True).alias("is_known"))
+    is_orphan = F.col("key").isNotNull() & F.col("is_known").isNull()
+    return used.join(known, "key", "left").select("key", "row_count", is_orphan.alias("is_orphan"))

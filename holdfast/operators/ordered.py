@@ -61,7 +61,7 @@ def with_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> tuple[Data
 def _sorted_sample(keyed: DataFrame, size: int, row_count: int) -> list[str]:
     """About `size` sort keys as JSON, in order; never more than twice as many."""
     drawn = keyed.select("_sort_key").sample(fraction=min(size / row_count, 1.0), seed=0)
-    ordered = drawn.orderBy("_sort_key").limit(2 * size)
+    ordered = drawn.limit(2 * size).sortWithinPartitions("_sort_key")
     return [row[0] for row in ordered.select(F.to_json("_sort_key", _EXACT_JSON)).collect()]
 
 
@@ -118,3 +118,16 @@ def top_ranked(rows: DataFrame, k: int, name: str, order_by: Sequence[str | Colu
     """The first `k` rows with their rank. Each task keeps its own first `k`; nothing is sorted."""
     rank = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(k).withColumn(name, rank)
+
+
+def first_rows(rows: DataFrame, key: str, k: int) -> DataFrame:
+    """The `k` rows with the smallest values of a unique `key`, for a large `k`.
+
+    A plain top-k reads every column and sends `k` rows from each task to a single one. Here a
+    pass over the key alone finds a bound, and the scan then skips whatever lies above it.
+    """
+    # The k-th smallest of any k or more keys is such a bound, and these minima give a tight one.
+    minima = rows.groupBy(F.pmod(F.xxhash64(key), 2 * k + 1)).agg(F.min(key).alias(key))
+    found, bound = minima.orderBy(key).limit(k).agg(F.count("*"), F.max(key)).first()
+    shortlist = rows.where(F.col(key) <= bound) if found == k else rows
+    return shortlist.orderBy(key).limit(k)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.operators import profile
 from holdfast.operators.frames import union_labelled
 from holdfast.operators.joins import lookup
-from holdfast.operators.sampling import hash_sample
-from holdfast.runtime import concurrently, materialize, scratch_folder
+from holdfast.operators.ordered import first_rows
+from holdfast.operators.sampling import hash_sample, sample_digest
+from holdfast.runtime import concurrently, fits_broadcast, materialize, scratch_folder
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.sources import Sources, Table
 
@@ -60,7 +61,7 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_preview(spark: SparkSession, data_dir: str, rows: int = 10_000) -> DataFrame:
     """Take the sessions with the smallest ids: a first slice that is the same every time."""
-    return Sources(spark, data_dir)["sessions"].orderBy("session_id").limit(rows)
+    return first_rows(Sources(spark, data_dir)["sessions"], "session_id", rows)
 
 
 def user_sample_extract(
@@ -69,15 +70,17 @@ def user_sample_extract(
     """Draw a repeatable sample of users, store all their rows, and count those per user."""
     sources = Sources(spark, data_dir)
     output = output or scratch_folder(spark, "sample")
-    size = -(-sources["users"].count() // one_in)
-    sample = materialize(hash_sample(sources["users"], "user_id", size, seed))
+    drawn = materialize(hash_sample(sources["users"], "user_id", one_in, seed))
+    sample = drawn.drop("digest")
+    # A sample too large to broadcast is found by its digests, so that only its rows are shuffled.
+    last_digest = None if fits_broadcast(sample) else drawn.agg(F.max("digest")).first()[0]
 
     def extract(name: str) -> DataFrame:
-        spec = SOURCE_TABLES[name]
+        spec, rows = SOURCE_TABLES[name], sources[name]
+        if last_digest:
+            rows = rows.where(sample_digest("user_id", seed) <= last_digest)
         table = Table.of(spark, output, spec)
-        table.replace(
-            lookup(sources[name], sample, on="user_id", spread_by=spec.key, how="left_semi")
-        )
+        table.replace(lookup(rows, sample, on="user_id", spread_by=spec.key, how="left_semi"))
         return table.read().select("user_id")
 
     _, *extracts = concurrently(spark, [partial(extract, name) for name in ("users", *USER_ROWS)])

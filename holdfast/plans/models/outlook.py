@@ -36,7 +36,7 @@ LOW_ACCURACY = 70
 REGULARISATION = 0.003
 
 
-def _calendars(sources: Sources, last_day: date, span: int) -> DataFrame:
+def user_calendars(sources: Sources, last_day: date, span: int) -> DataFrame:
     """Each user's `day_masks`, as far back as scoring days up to `span` days ago need them.
 
     Days are numbered back from `last_day`. Each table is reduced to one row per user, so the
@@ -80,7 +80,7 @@ def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: in
         window_of("studied", today + ago, TWO_MONTHS) for ago in range(0, YEAR, TWO_MONTHS)
     )
     return (
-        _calendars(sources, last_day, (last_day - min(scoring_days)).days)
+        materialize(user_calendars(sources, last_day, (last_day - min(scoring_days)).days))
         .withColumn("days_ago", F.explode(F.lit([(last_day - day).days for day in scoring_days])))
         .withColumns(
             {
@@ -126,8 +126,7 @@ def _fit(examples: DataFrame, label: str) -> LogisticRegressionModel | None:
     size, positives = examples.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, size):
         return None
-    rows = training_set(examples, label, ["user_id", "scoring_day"], size)
-    return LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(rows)
+    return LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training_set(examples, label))
 
 
 def churn_early_warning(
@@ -145,7 +144,7 @@ def churn_early_warning(
     output = output or scratch_folder(spark, "early-warning")
     days = [scoring_day - timedelta(LAPSE_DAYS * back) for back in range(training_periods + 1)]
     behaviour = recent_behaviour(Sources(spark, data_dir), days, LAPSE_DAYS)
-    examples = materialize(behaviour.withColumn("lapsed", F.col("active_after") == 0))
+    examples = behaviour.withColumn("lapsed", F.col("active_after") == 0)
     model = _fit(examples.where(F.col("scoring_day") < scoring_day), "lapsed")
 
     current = examples.where(F.col("scoring_day") == scoring_day)
@@ -168,11 +167,12 @@ def notification_uplift_targeting(
     """
     horizon = 1 + RESPONSE_DAYS
     days = [scoring_day - timedelta(horizon * back) for back in range(training_periods + 1)]
-    examples = materialize(recent_behaviour(Sources(spark, data_dir), days, horizon))
+    examples = recent_behaviour(Sources(spark, data_dir), days, horizon)
     examples = examples.withColumnRenamed("inputs", "behaviour")
 
     def given(rows: DataFrame, notified: Column) -> DataFrame:
-        effects = F.transform(F.array_append("behaviour", 1.0), lambda x: x * indicator(notified))
+        terms = F.array_append("behaviour", 1.0)
+        effects = F.when(notified, terms).otherwise(F.array_repeat(F.lit(0.0), F.size(terms)))
         return rows.withColumn("inputs", F.concat("behaviour", effects))
 
     past = examples.where(F.col("scoring_day") < scoring_day)

@@ -1,13 +1,13 @@
 """Checks of the declared rules and keys, run after a load."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.constraints import orphans, repeated_keys, violation_counts
-from holdfast.operators.frames import union_all, union_labelled
-from holdfast.runtime import concurrently
+from holdfast.functions.numbers import total
+from holdfast.operators.constraints import key_usage, repeated_keys, violation_counts
+from holdfast.operators.frames import literal_frame, record, union_all, union_labelled
+from holdfast.operators.joins import lookup
+from holdfast.runtime import materialize
 from holdfast.schemas import APP_TABLES, FOREIGN_KEYS, ForeignKey
 from holdfast.sources import Sources, output_table
 
@@ -36,40 +36,47 @@ def foreign_key_audit(spark: SparkSession, data_dir: str, output: str | None = N
     A null key passes. The broken rows go to the `orphans` table.
     """
     sources = Sources(spark, data_dir)
-    link_columns = ["child_table", "child_column", "parent_table"]
-
-    def labelled(rows: DataFrame, link: ForeignKey) -> DataFrame:
-        names = (link.child.name, link.column, link.parent.name)
-        return rows.withColumns(dict(zip(link_columns, map(F.lit, names))))
-
-    def orphans_of(link: ForeignKey) -> DataFrame:
-        return labelled(orphans(sources[link.child.name], sources[link.parent.name], link), link)
+    is_orphan, rows = F.col("is_orphan"), F.col("row_count")
 
-    def keys_of(link: ForeignKey) -> DataFrame:
-        return labelled(sources[link.child.name].select(F.col(link.column).alias("key")), link)
+    def usage_of(link: ForeignKey) -> DataFrame:
+        usage = key_usage(sources[link.child.name], sources[link.parent.name], link)
+        return usage.withColumn("link", _named(link))
 
-    table = output_table(spark, output, "orphans")
-    table.replace(union_all(concurrently(spark, [partial(orphans_of, k) for k in FOREIGN_KEYS])))
-
-    checked = (
-        union_all(map(keys_of, FOREIGN_KEYS))
-        .groupBy(link_columns)
-        .agg(F.count("*").alias("child_rows"), F.count_if(F.isnull("key")).alias("null_rows"))
-    )
-    broken = (
-        table.read()
-        .groupBy(link_columns)
+    # One row for each missing key, and one per link for all its other keys.
+    tallies = materialize(
+        union_all(map(usage_of, FOREIGN_KEYS))
+        .groupBy("link", F.when(is_orphan, F.col("key")).alias("missing_key"))
         .agg(
-            F.count("*").alias("orphan_rows"), F.count_distinct("missing_key").alias("orphan_keys")
+            F.sum(rows).alias("child_rows"),
+            total(F.when(F.col("key").isNull(), rows)).alias("null_rows"),
+            total(F.when(is_orphan, rows)).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
         )
     )
-    links = union_all(labelled(spark.range(1, numPartitions=1), link) for link in FOREIGN_KEYS)
+
+    def orphans_of(link: ForeignKey) -> DataFrame:
+        missing = tallies.where(F.col("link") == _named(link)).select("missing_key")
+        keyed = sources[link.child.name].select(
+            F.col(link.child.key).alias("row_id"), F.col(link.column).alias("missing_key")
+        )
+        found = lookup(keyed, missing, on="missing_key", spread_by="row_id", how="left_semi")
+        return found.withColumn("link", _named(link)).select("link.*", "row_id", "missing_key")
+
+    output_table(spark, output, "orphans").replace(union_all(map(orphans_of, FOREIGN_KEYS)))
+
+    every_link = literal_frame(spark, [record(link=_named(link)) for link in FOREIGN_KEYS])
+    counts = tallies.drop("link", "missing_key").columns
     return (
-        links.select(link_columns)
-        .join(checked, link_columns, "left")
-        .join(broken, link_columns, "left")
-        .fillna(0)
-        .withColumn("passed", F.col("orphan_rows") == 0)
+        union_all([tallies, every_link], fill_missing=True)
+        .groupBy("link")
+        .agg(*[total(name).alias(name) for name in counts])
+        .select("link.*", *counts, (F.col("orphan_rows") == 0).alias("passed"))
+    )
+
+
+def _named(link: ForeignKey) -> Column:
+    return record(
+        child_table=link.child.name, child_column=link.column, parent_table=link.parent.name
     )
 
 

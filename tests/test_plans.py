@@ -4,7 +4,7 @@ import re
 
 from holdfast.plans import engagement, exploration, retention
 from holdfast.plans.models.features import user_features
-from holdfast.plans.models.outlook import recent_behaviour
+from holdfast.plans.models.outlook import user_calendars
 from holdfast.policy import CUT_OFF
 from holdfast.sources import Sources
 from tests.support import data_dir, plan_of
@@ -37,9 +37,9 @@ def test_time_and_lesson_filters_reach_the_scans(spark):
     assert "LessThan(session_start,2025-09-01T00:00)" in read["sessions"]
     assert "LessThan(sent_date,2025-09-01T00:00)" in read["notifications"]
 
-    recent = scans(recent_behaviour(sources, [CUT_OFF], 1))
+    recent = scans(user_calendars(sources, CUT_OFF, span=5))
     assert "GreaterThan(lessons_completed,0)" in recent["daily_activity"]
-    assert "GreaterThanOrEqual(activity_date,2025-07-03)" in recent["daily_activity"]
+    assert "GreaterThanOrEqual(activity_date,2024-09-01)" in recent["daily_activity"]
 
 
 def test_the_dense_calendar_unfolds_after_the_last_shuffle(spark, large):
