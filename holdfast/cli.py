@@ -62,6 +62,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all jobs, built from their signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Retention and churn jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
@@ -95,6 +96,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and show or save its result."""
     options = vars(build_parser().parse_args(argv))
     job, save, file_format = (options.pop(name) for name in ("job", "save", "format"))
     result = job(build_session(f"holdfast {job.__name__}"), **options)

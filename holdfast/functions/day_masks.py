@@ -63,7 +63,20 @@ def day_masks(day: Column, length: int) -> Column:
 
 def window_of(masks: str, first: Column, length: int) -> Column:
     """Like `days_from`, on an array of `day_masks`. A null array holds no days."""
+    return _realigned(masks, first, 0, length)
+
+
+def count_days(masks: str, first: Column, length: int) -> Column:
+    """How many days an array of `day_masks` holds in a window of any length."""
+    pieces = enumerate(range(length, 0, -DAYS_PER_MASK))
+    return sum(F.bit_count(_realigned(masks, first, piece, left)) for piece, left in pieces)
+
+
+def _realigned(masks: str, first: Column, piece: int, length: int) -> Column:
+    """Up to `length` days of mask number `piece`, were the array to begin on day `first`."""
     index, offset = F.floor(first / DAYS_PER_MASK).cast("int"), first % DAYS_PER_MASK
-    low, high = (F.coalesce(F.get(masks, index + step), F.lit(0)) for step in (0, 1))
-    spill_over = F.call_function("shiftleft", high, DAYS_PER_MASK - offset)
-    return days_from(days_from(low, offset, length).bitwiseOR(spill_over), 0, length)
+    low, high = (F.coalesce(F.get(masks, index + i), F.lit(0)) for i in (piece, piece + 1))
+    joined = F.call_function("shiftrightunsigned", low, offset).bitwiseOR(
+        F.call_function("shiftleft", high, DAYS_PER_MASK - offset)
+    )
+    return joined.bitwiseAND((1 << min(length, DAYS_PER_MASK)) - 1)

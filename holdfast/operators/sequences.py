@@ -1,6 +1,6 @@
 """Operators on per-key series of days.
 
-Each takes one row per key and day. However many raw rows a key had, its window is then no
+They work on one row per key and day. However many raw rows a key had, its window is then no
 longer than the calendar.
 """
 
@@ -10,11 +10,38 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.day_masks import DAYS_PER_MASK, all_days, day_bit, days_from
 from holdfast.functions.numbers import total
 from holdfast.operators.frames import calendar_days, record
 from holdfast.operators.ordered import so_far
 
 
+def one_row_per_day(rows: DataFrame, key: str, day: str, **flags: Column) -> DataFrame:
+    """The distinct days of each key, with a column for whether each of `flags` held on any row.
+
+    The days travel as bit masks and unfold where their key's series is, so a window by `key`
+    needs no further shuffle.
+    """
+    offset = F.pmod(F.unix_date(day), DAYS_PER_MASK)
+    masks = [
+        all_days(F.when(holds, day_bit(offset))).alias(name)
+        for name, holds in {"_present": F.lit(True), **flags}.items()
+    ]
+
+    def has_day(mask: str) -> Column:
+        return days_from(mask, F.col("_offset"), 1) == 1
+
+    return (
+        rows.groupBy(key, F.date_sub(day, offset).alias("_block"))
+        .agg(*masks)
+        .repartition(key)
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_MASK - 1))))
+        .where(has_day("_present"))
+        .withColumn(day, F.date_add("_block", "_offset"))
+        .select(key, day, *[has_day(name).alias(name) for name in flags])
+    )
+
+
 def with_streaks(days: DataFrame, key: str, day: str, is_active: Column) -> DataFrame:
     """Add `streak`: the consecutive active days that end with this one, 0 on an idle day.
 

@@ -1,6 +1,6 @@
 """How many learners are active, by day and by longer periods."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ def rolling_active_users(
     spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = CUT_OFF
 ) -> DataFrame:
     """Count the daily, weekly and monthly active learners of every day, exactly."""
-    days = active_days(Sources(spark, data_dir)["daily_activity"])
+    in_reach = F.col("activity_date") > since - timedelta(max(ACTIVE_WINDOWS.values()))
+    days = active_days(Sources(spark, data_dir)["daily_activity"].where(in_reach), as_of)
     counts = rolling_distinct(
         days.withColumnRenamed("activity_date", "report_date"),
         key="user_id",
@@ -81,9 +82,8 @@ def star_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             total("xp_gained").alias("xp"),
         )
     )
-    earlier = Window.partitionBy("user_id").orderBy("month").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    series = Window.partitionBy("user_id").orderBy("month")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     active_before = F.max(F.when(F.col("active_users") > 0, F.col("month"))).over(earlier)
     device_months = (
         user_months.join(sources["users"].select("user_id", "device_type"), "user_id")

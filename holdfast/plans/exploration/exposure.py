@@ -23,6 +23,7 @@ def _with_notifications_sent(sources: Sources) -> DataFrame:
 
 
 def is_highly_exposed() -> Column:
+    """Whether a row of `notification_exposure` is above the median."""
     return F.col("exposure") == "high"
 
 

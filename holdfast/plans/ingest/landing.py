@@ -73,12 +73,10 @@ class LandingStore:
         lines = materialize(_judged(landing, spec).join(settled, "line_id", "left_anti"))
         if spec is USERS:
             lines = _refuse_repeated_signups(lines, stored)
-        sound = lines.where(F.col("outcome").isNull()).withColumnRenamed(
-            "received_at", "arrived_at"
-        )
+        sound = lines.where(F.col("outcome").isNull())
         if spec is not USERS:
             sound = assign_keys(sound, stored, spec.key, order_by=["line_id"], rescan=True)
-        table.append(sound)
+        table.append(sound.withColumnRenamed("received_at", "arrived_at"))
         return conform(lines.where(F.col("outcome").isNotNull()), QUARANTINE)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import day_of, on_days
-from holdfast.functions.day_masks import day_masks, days_from, first_day, window_of
+from holdfast.functions.day_masks import count_days, day_masks, days_from, first_day, window_of
 from holdfast.functions.numbers import clamp, indicator
 from holdfast.operators.ordered import number_rows
 from holdfast.plans.models.training import area_under_roc, training_set, with_probability
@@ -61,8 +61,9 @@ def user_calendars(sources: Sources, last_day: date, span: int) -> DataFrame:
     studied = days_with(DAILY_ACTIVITY, reports, YEAR, studied=always)
     practised = days_with(SESSIONS, sources["sessions"], MONTH, struggled=is_inaccurate)
     notified = days_with(NOTIFICATIONS, sent, MONTH, notified=always, opened=F.col("opened"))
+    users = sources["users"].select("user_id", "signup_date", "plus_subscribed", "email_verified")
     return (
-        studied.join(sources["users"], "user_id")
+        studied.join(users, "user_id")
         .join(practised, "user_id", "left")
         .join(notified, "user_id", "left")
     )
@@ -76,9 +77,6 @@ def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: in
     """
     last_day = max(scoring_days) + timedelta(horizon)
     today = F.col("days_ago")
-    past_year = (
-        window_of("studied", today + ago, TWO_MONTHS) for ago in range(0, YEAR, TWO_MONTHS)
-    )
     return (
         materialize(user_calendars(sources, last_day, (last_day - min(scoring_days)).days))
         .withColumn("days_ago", F.explode(F.lit([(last_day - day).days for day in scoring_days])))
@@ -86,7 +84,7 @@ def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: in
             {
                 "scoring_day": F.date_sub(F.lit(last_day), today),
                 "studied": window_of("studied", today, TWO_MONTHS),
-                "days_in_year": sum(map(F.bit_count, past_year)),
+                "days_in_year": count_days("studied", today, YEAR),
                 "struggled": window_of("struggled", today, MONTH),
                 "notified": window_of("notified", today, MONTH),
                 "opened": window_of("opened", today, MONTH),
@@ -95,11 +93,12 @@ def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: in
             }
         )
         .where(days_from("studied", 0, MONTH) != 0)
-        .select("user_id", "scoring_day", _inputs(), "notified_next_day", "active_after")
+        .withColumn("inputs", F.array(*_inputs()))
+        .select("user_id", "scoring_day", "inputs", "notified_next_day", "active_after")
     )
 
 
-def _inputs() -> Column:
+def _inputs() -> list[Column]:
     days_in_month = F.bit_count(days_from("studied", 0, MONTH))
     idle_days = first_day(F.col("studied"))
     observed_days = clamp(F.datediff("scoring_day", "signup_date"), 0, YEAR)
@@ -117,8 +116,7 @@ def _inputs() -> Column:
         F.bit_count("notified"),
         F.bit_count("opened"),
     ]
-    flags = [indicator("plus_subscribed"), indicator("email_verified")]
-    return F.array(*map(F.log1p, counts), *flags).alias("inputs")
+    return [*map(F.log1p, counts), indicator("plus_subscribed"), indicator("email_verified")]
 
 
 def _fit(examples: DataFrame, label: str) -> LogisticRegressionModel | None:
@@ -171,9 +169,10 @@ def notification_uplift_targeting(
     examples = examples.withColumnRenamed("inputs", "behaviour")
 
     def given(rows: DataFrame, notified: Column) -> DataFrame:
-        terms = F.array_append("behaviour", 1.0)
-        effects = F.when(notified, terms).otherwise(F.array_repeat(F.lit(0.0), F.size(terms)))
-        return rows.withColumn("inputs", F.concat("behaviour", effects))
+        behaviour = F.col("behaviour")
+        products = F.when(notified, behaviour).otherwise(F.lit([0.0] * len(_inputs())))
+        treatment = F.when(notified, F.lit([1.0])).otherwise(F.lit([0.0]))
+        return rows.withColumn("inputs", F.concat(behaviour, products, treatment))
 
     past = examples.where(F.col("scoring_day") < scoring_day)
     responded = days_from("active_after", 0, RESPONSE_DAYS) != 0

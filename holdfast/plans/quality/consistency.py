@@ -26,13 +26,12 @@ def late_arrival_audit(spark: SparkSession, data_dir: str, coverage_percent: int
     month = ["source_table", "month_id"]
     events = union_labelled("source_table", {name: delays(name) for name in EVENT_TIMES})
     # One row per day and whole day of delay, so the calendar bounds the size of a month's window.
-    counts = events.groupBy("source_table", "day", "delay").count().withColumn(
-        "month_id", month_id("day")
-    )
+    counts = events.groupBy("source_table", "day", "delay").count()
     covered = F.sum("count").over(so_far(month, ["delay"]))
     needed = F.sum("count").over(Window.partitionBy(month)) * coverage_percent
     return (
-        counts.withColumn("is_enough", covered * 100 >= needed)
+        counts.withColumn("month_id", month_id("day"))
+        .withColumn("is_enough", covered * 100 >= needed)
         .groupBy(month)
         .agg(
             F.sum("count").alias("row_count"),

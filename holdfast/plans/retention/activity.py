@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import day_of
 from holdfast.operators.joins import lookup
+from holdfast.operators.sequences import one_row_per_day
 from holdfast.schemas import EVENT_TIMES, TableSpec
 
 
@@ -27,7 +28,7 @@ def study_reports(activity: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def active_days(activity: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per `user_id` and active `activity_date`."""
-    return study_reports(activity, as_of).select("user_id", "activity_date").distinct()
+    return one_row_per_day(study_reports(activity, as_of), "user_id", "activity_date")
 
 
 def active_periods(activity: DataFrame, period: Column, as_of: date) -> DataFrame:
@@ -44,9 +45,8 @@ def with_last_active(users: DataFrame, activity: DataFrame, as_of: date) -> Data
 
     Also adds `last_seen_date`, which falls back on the signup date.
     """
-    latest = study_reports(activity, as_of).groupBy("user_id").agg(
-        F.max("activity_date").alias("day")
-    )
+    reports = study_reports(activity, as_of)
+    latest = reports.groupBy("user_id").agg(F.max("activity_date").alias("day"))
     return (
         users.join(latest, "user_id", "left")
         .withColumn("last_active_date", F.when(F.col("day") >= F.col("signup_date"), F.col("day")))

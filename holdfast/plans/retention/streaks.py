@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import by_end_of, day_of
 from holdfast.operators.joins import lookup
-from holdfast.operators.sequences import fill_missing_days, with_streaks
+from holdfast.operators.sequences import fill_missing_days, one_row_per_day, with_streaks
 from holdfast.plans.retention.activity import active_days, studied, study_reports
 from holdfast.policy import CUT_OFF
 from holdfast.runtime import materialize
@@ -47,12 +47,8 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored `streak_days` cannot serve: the app forgives missed days and sells others.
     """
-    days = (
-        Sources(spark, data_dir)["daily_activity"]
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "activity_date")
-        .agg((F.count_if(studied()) > 0).alias("is_active"))
-    )
+    reports = Sources(spark, data_dir)["daily_activity"].where(F.col("user_id").isNotNull())
+    days = one_row_per_day(reports, "user_id", "activity_date", is_active=studied())
     return with_streaks(days, "user_id", "activity_date", F.col("is_active"))
 
 

@@ -16,6 +16,7 @@ NEVER_LOADED = datetime(1900, 1, 1)
 
 
 def job_name(fact: Fact) -> str:
+    """The name under which a fact's bookmark is kept."""
     return f"load_{fact.table.name}"
 
 

@@ -51,6 +51,7 @@ class Run:
         return f"batch-{self.batch_id}"
 
     def current_users(self) -> DataFrame:
+        """The key of each user's current version."""
         return self.warehouse[DIM_USER].read().where("is_current").select("user_id", "user_sk")
 
 
@@ -75,6 +76,7 @@ class Fact:
         return self.source.pick(EVENT_TIMES[self.source.name])[0]
 
     def dated(self, events: DataFrame) -> DataFrame:
+        """Add the `date_id` and `month_id` of when each event happened."""
         day = day_of(self.event_time.name)
         return events.withColumns({"date_id": date_id(day), "month_id": month_id(day)})
 

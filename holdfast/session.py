@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load runs the same few hundred small plans for every table and run.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method, which is far slower than Spark's fallback.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -78,9 +78,14 @@ def test_day_masks_hold_any_window_of_a_long_calendar(spark):
     masks = rows.agg(day_masks.day_masks(F.col("day"), 200).alias("masks"))
     window = day_masks.window_of("masks", F.col("first"), 60)
     windows = masks.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(150)))).select(
-        "first", window, day_masks.longest_run(window), day_masks.first_day(window)
+        "first",
+        window,
+        day_masks.longest_run(window),
+        day_masks.first_day(window),
+        day_masks.count_days("masks", F.col("first"), 130),
     )
-    for first, mask, longest_run, first_day in windows.collect():
+    for first, mask, longest_run, first_day, long_count in windows.collect():
+        assert long_count == len(days & set(range(first, first + 130)))
         pattern = "".join("1" if first + i in days else "0" for i in range(60))
         assert mask == int(pattern[::-1], 2)
         assert longest_run == max(map(len, pattern.split("0")))

@@ -52,6 +52,11 @@ def test_the_next_day_effect_shuffles_its_events_once(spark, large):
     assert shuffles(effect) == 2 and "Join" not in plan_of(effect)
 
 
+def test_days_unfold_from_their_masks_after_the_last_shuffle(spark, large):
+    plan = plan_of(retention.activity_streaks(spark, data_dir("sf0.001")))
+    assert plan.index("Window") < plan.index("Generate") < plan.index("Exchange")
+
+
 def test_the_top_countries_are_found_without_a_full_sort(spark):
     plan = plan_of(exploration.top_churn_countries(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -4,8 +4,10 @@ The crash comes after a batch is stored and before Spark records it, so the batc
 """
 
 import random
+import time
 from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -170,3 +172,24 @@ def test_a_late_earlier_session_takes_over_a_conversion(
         ORDER BY session_start, session_id"""
     rows = stream(streaming.stream_notification_conversions, "notifications", "sessions")
     assert_same_rows(rows, run_sql(expected, awkward))
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, output):
+    inbox = tmp_path / "inbox" / "notifications"
+    inbox.mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        job = streaming.stream_daily_notification_funnel
+        running = pool.submit(job, spark, str(inbox.parent), output, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for wave in range(2):
+                # The stream must not see a file before it is complete.
+                staged = tmp_path / f"{wave}.parquet"
+                pq.write_table(arrow_table(SOURCE_TABLES[inbox.name], [{"channel": "a"}]), staged)
+                (inbox / staged.name).hardlink_to(staged)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples_of(running.result(), "channel", "sent_count") == [("a", 2)]
