@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.distributions import describe, stack_measures, value_counts
@@ -22,19 +22,24 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's type and its filled and missing values. NaN is missing; empty text is not."""
 
-    def summary(name: str, data_type: str) -> Column:
-        filled = F.count(F.nanvl(name, F.lit(None)) if data_type == "double" else name)
-        return record(
-            column_name=name,
-            data_type=data_type.removesuffix("_ntz"),
-            row_count=F.count("*"),
-            non_null_count=filled,
-            null_count=F.count("*") - filled,
-        )
-
     def profile(rows: DataFrame) -> DataFrame:
-        summaries = F.array(*[summary(*column) for column in rows.dtypes])
-        return rows.agg(summaries.alias("columns")).select(F.inline("columns"))
+        filled = [
+            F.count(F.nanvl(name, F.lit(None)) if data_type == "double" else name)
+            for name, data_type in rows.dtypes
+        ]
+        types = [data_type.removesuffix("_ntz") for _, data_type in rows.dtypes]
+        position = F.col("position")
+        return (
+            rows.agg(F.count("*").alias("row_count"), F.array(*filled).alias("filled"))
+            .select("row_count", F.posexplode("filled").alias("position", "non_null_count"))
+            .select(
+                F.lit(rows.columns)[position].alias("column_name"),
+                F.lit(types)[position].alias("data_type"),
+                "row_count",
+                "non_null_count",
+                (F.col("row_count") - F.col("non_null_count")).alias("null_count"),
+            )
+        )
 
     return union_labelled("table_name", {name: profile(rows) for name, rows in tables.items()})
 
