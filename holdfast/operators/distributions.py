@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite, total
+from holdfast.functions.numbers import clamp, finite, total
 from holdfast.operators.ordered import running_total
 from holdfast.runtime import materialize
 
@@ -162,14 +162,21 @@ def density_curve(values: DataFrame, points: int) -> DataFrame:
     cell = F.floor((F.col("value") - low) / bandwidth * CELLS_PER_BANDWIDTH)
     cells = (
         values.join(F.broadcast(shapes), "measure")
-        .groupBy(*shapes.columns, cell)
+        .groupBy(*shapes.columns, cell.alias("cell"))
         .agg(F.avg("value").alias("centre"), F.count("*").alias("weight"))
     )
+
+    def point_near(bandwidths: int) -> Column:
+        position = (F.col("centre") + bandwidths * bandwidth - low) / span * (points - 1)
+        return clamp(F.rint(position), 0, points - 1).cast("int")
+
+    # A cell goes only to the points in its reach. The first goes to all, so that none is missing.
+    last_point = F.when(F.col("cell") == 0, points - 1).otherwise(point_near(KERNEL_REACH))
     x = low + F.col("point_no") * span / (points - 1)
     z = (x - F.col("centre")) / bandwidth
-    mass = total(F.when(F.abs(z) < KERNEL_REACH, F.col("weight") * F.exp(-z * z / 2)))
+    mass = F.sum(F.col("weight") * F.exp(-z * z / 2))
     return (
-        cells.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        cells.withColumn("point_no", F.explode(F.sequence(point_near(-KERNEL_REACH), last_point)))
         .groupBy(*shapes.columns, "point_no")
         .agg((mass / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))).alias("density"))
         .select("measure", "point_no", x.alias("x"), "n", "bandwidth", "density")

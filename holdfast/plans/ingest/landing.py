@@ -49,7 +49,7 @@ class LandingStore:
     def ingest(self, landing: DataFrame) -> None:
         """Append the sound new lines to their tables and quarantine the other new lines."""
         is_routed = F.coalesce(F.col("target_table").isin(*TARGETS), F.lit(False))
-        strays = landing.where(~is_routed).distinct()
+        strays = landing.where(~is_routed).dropDuplicates(["line_id"])
         unrouted = strays.join(self.quarantine.read(), "line_id", "left_anti")
         refused = concurrently(
             self.spark, [partial(self._load, landing, spec) for spec in TARGETS.values()]
@@ -94,7 +94,7 @@ def _judged(landing: DataFrame, spec: TableSpec) -> DataFrame:
     if spec is not USERS:
         # A sound event is certain to load, so its payload need not travel any further.
         lines = lines.withColumn("payload", F.when(F.col("outcome").isNotNull(), F.col("payload")))
-    return lines.distinct()
+    return lines.dropDuplicates(["line_id"])
 
 
 def _refuse_repeated_signups(lines: DataFrame, users: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def stream_landing_router(
     table = Table.of(spark, output, ROUTED_LINES)
 
     def route(lines: DataFrame, _: int) -> None:
-        fresh = lines.distinct()
+        fresh = lines.dropDuplicates(["line_id"])
         oldest = None if table.is_unwritten() else lines.agg(F.min("received_at")).first()[0]
         if oldest:
             seen = table.read().where(F.col("received_at") >= moment(oldest))

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,11 @@ def test_every_job_has_help(capsys):
     assert all(name in shown for name in cli.jobs())
 
 
+def test_the_job_list_names_every_job():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in listed] == []
+
+
 def test_options_follow_the_jobs_parameters():
     options = cli.build_parser().parse_args(
         ["inactivity_spells", "--data-dir", "d", "--as-of", "2025-02-03", "--idle-days", "5"]
