@@ -115,7 +115,7 @@ def number_rows(
 
 
 def top_ranked(rows: DataFrame, k: int, name: str, order_by: Sequence[str | Column]) -> DataFrame:
-    """The first `k` rows with their rank. Each task keeps its own first `k`; nothing is sorted."""
+    """The first `k` rows with their rank. Each task passes on only its own first `k`."""
     rank = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(k).withColumn(name, rank)
 
