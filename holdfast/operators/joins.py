@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
-from holdfast.operators.ordered import SLICE, so_far, with_slices
+from holdfast.operators.ordered import IS_CUT, SLICE, so_far, with_slices
 from holdfast.runtime import fits_broadcast, unshuffled_if_small
 
 HOT_KEYS = 100
@@ -128,9 +128,9 @@ def _match_on_timeline(seekers: DataFrame, candidates: DataFrame, key: str) -> D
         return filled.where("_is_left")
 
     next_filled = F.lead(SLICE, default=slices).over(Window.orderBy(SLICE))
-    # One row per slice: the last right row of any slice before it, under that row's key.
+    # At most one row per slice: the last right row that a key left behind at an earlier cut.
     carried = (
-        sliced.where(~F.col("_is_left"))
+        sliced.where(F.col(IS_CUT) & ~F.col("_is_left"))
         .groupBy(SLICE)
         .agg(F.max_by("_right", F.struct(key, *position)).alias("_carried"))
         .withColumn("_reach", F.sequence(F.col(SLICE) + 1, next_filled))

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from holdfast.runtime import fits_one_task, materialize, task_count, unshuffled_if_small
 
 SLICE = "_slice"
+IS_CUT = "_is_cut"
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 100
 MAX_SAMPLES = 500_000
@@ -33,14 +34,15 @@ def with_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> tuple[Data
 
     The cuts come from a bounded sample of the sort keys, which decides only how even the slices
     are and never a result. End `order_by` with a unique column and even the rows of one hot value
-    are spread out.
+    are spread out. `IS_CUT` is true for at least the rows whose first sort term also occurs in
+    another slice.
     """
     row_count = rows.count()
     depth = math.ceil(math.log2(min(task_count(rows.sparkSession, row_count), MAX_SLICES)))
     slices = 2**depth
     terms = [F.col(term) if isinstance(term, str) else term for term in order_by]
     sort_key = F.struct(*[term.alias(f"k{i}") for i, term in enumerate(terms)])
-    keyed = rows.withColumns({"_sort_key": sort_key, SLICE: F.lit(0)})
+    keyed = rows.withColumns({"_sort_key": sort_key, SLICE: F.lit(0), IS_CUT: F.lit(False)})
     sample_size = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
     sample = _sorted_sample(keyed, sample_size, row_count) if depth else []
     if not sample:
@@ -53,8 +55,13 @@ def with_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> tuple[Data
         halves = 2 ** (level + 1)
         medians = [sample[len(sample) * odd // halves] for odd in range(1, halves, 2)]
         cuts = F.from_json(F.lit(f"[{','.join(medians)}]"), ArrayType(key_type), _EXACT_JSON)
-        upper_half = F.when(F.col("_sort_key") >= F.get(cuts, SLICE), 1).otherwise(0)
-        keyed = keyed.withColumn(SLICE, F.col(SLICE) * 2 + upper_half)
+        own, cut = F.col("_sort_key"), F.get(cuts, SLICE)
+        keyed = keyed.withColumns(
+            {
+                SLICE: F.col(SLICE) * 2 + F.when(own >= cut, 1).otherwise(0),
+                IS_CUT: F.col(IS_CUT) | own["k0"].eqNullSafe(cut["k0"]),
+            }
+        )
     return keyed.drop("_sort_key"), slices
 
 
@@ -103,7 +110,7 @@ def running_total(
         .withColumn(name, F.sum(value).over(so_far([SLICE, *within], order_by)))
         .join(F.broadcast(carried), part == F.col("_part"), "left")
         .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-        .drop(SLICE, "_part", "_carried")
+        .drop(SLICE, IS_CUT, "_part", "_carried")
     )
 
 
