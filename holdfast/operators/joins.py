@@ -44,7 +44,7 @@ def lookup(
         return rows
 
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(_heaviest_keys(sample_from or rows, keys))
+    is_hot = F.xxhash64(*keys).isin(_heaviest_keys(sample_from or rows, keys, salts))
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     rows = rows.withColumn("_salt", salt)
@@ -53,11 +53,12 @@ def lookup(
     return rows.drop("_salt")
 
 
-def _heaviest_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the `HOT_KEYS` most frequent keys in a sample. They only affect the balance."""
-    sample = rows.select(*keys).sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").limit(HOT_KEYS).collect()]
+def _heaviest_keys(rows: DataFrame, keys: Sequence[str], salts: int) -> list[int]:
+    """Hashes of up to `HOT_KEYS` keys that outweigh a salt's share. They only affect balance."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    counts = sample.rollup("key").agg(F.count("*").alias("seen")).where(F.col("seen") > 2)
+    total, *top = counts.orderBy(F.desc("seen"), "key").limit(HOT_KEYS + 1).collect() or [None]
+    return [row.key for row in top if row.seen * salts > total.seen]
 
 
 def asof_join(

@@ -29,16 +29,19 @@ def so_far(partition_by: Sequence[str], order_by: Sequence[str | Column]) -> Win
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> tuple[DataFrame, int]:
+def with_slices(
+    rows: DataFrame, order_by: Sequence[str | Column], at_least: int = 1
+) -> tuple[DataFrame, int]:
     """Add a `SLICE` number that never falls along `order_by`; also give the number of slices.
 
     The cuts come from a bounded sample of the sort keys, which decides only how even the slices
     are and never a result. End `order_by` with a unique column and even the rows of one hot value
     are spread out. `IS_CUT` is true for at least the rows whose first sort term also occurs in
-    another slice.
+    another slice. Slices are sized for narrow rows; ask for `at_least` more if they are wide.
     """
     row_count = rows.count()
-    depth = math.ceil(math.log2(min(task_count(rows.sparkSession, row_count), MAX_SLICES)))
+    wanted = max(task_count(rows.sparkSession, row_count), min(at_least, row_count // 4))
+    depth = math.ceil(math.log2(min(wanted, MAX_SLICES)))
     slices = 2**depth
     terms = [F.col(term) if isinstance(term, str) else term for term in order_by]
     sort_key = F.struct(*[term.alias(f"k{i}") for i, term in enumerate(terms)])

@@ -64,6 +64,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` reads, whatever is then filtered or pruned."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -77,9 +83,7 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 def unshuffled_if_small(rows: DataFrame) -> DataFrame:
     """Compute `rows` in one task if all that it reads is small, so grouping needs no shuffle."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return rows.coalesce(1) if size <= ONE_TASK_BYTES else rows
+    return rows.coalesce(1) if input_bytes(rows) <= ONE_TASK_BYTES else rows
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
