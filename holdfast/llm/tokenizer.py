@@ -10,22 +10,23 @@ import numpy as np
 import tiktoken
 import tokenizers
 
-DEFAULT_FILE = "byte_bpe_50k.json"
-
 # How byte-level BPE splits a text before merging.
 SPLIT = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 
+def default_file() -> Path:
+    """The byte-level vocabulary in the folder that `TOKENIZER_DIR` names."""
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class Tokenizer:
     """Gives the ids and offsets that `tokenizers` gives for a file, with no special tokens added.
 
     A plain byte-level BPE is run by `tiktoken`, which finds the same ids several times faster.
-    `path` defaults to the byte-level vocabulary in the folder that `TOKENIZER_DIR` names.
     """
 
     def __init__(self, path: str | None = None):
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        self._definition = file.read_text(encoding="utf-8")
+        self._definition = Path(path or default_file()).read_text(encoding="utf-8")
         parts = json.loads(self._definition)
         self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self._ranks = _byte_ranks(parts) if _is_plain_byte_bpe(parts) else None
