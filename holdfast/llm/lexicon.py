@@ -9,6 +9,9 @@ from typing import NamedTuple
 WORD = re.compile(r"[^\W_]+(?:[*@$]+[^\W_]+)*")
 JVM_WORD = r"[\p{L}\p{N}]++(?:[*@$]++[\p{L}\p{N}]++)*+"
 
+# A term that ends in this is a stem, and matches however the word goes on.
+ANY_ENDING = "-"
+
 # Characters that stand in for a letter at no cost.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
@@ -47,7 +50,7 @@ class _Node:
 
     def __init__(self):
         self.children: dict[str, _Node] = {}
-        self.term: str | None = None
+        self.term = ""
         self.reach = 0
 
 
@@ -83,7 +86,7 @@ class Lexicon:
         return Lexicon, (self.terms, self.innocent)
 
     def match(self, word: str) -> tuple[int, str] | None:
-        """The edits to the nearest term that allows so many, and that term; ties by alphabet."""
+        """The edits and the term of the most trusted match; ties by edits, then by alphabet."""
         if word in self.innocent:
             return None
         state = self._start
@@ -93,7 +96,8 @@ class Lexicon:
             if not state:
                 return None
         ends = [(edits, node.term) for node, edits in state if node.term]
-        return min((end for end in ends if end[0] < len(self.terms[end[1]])), default=None)
+        allowed = sorted((edits, term) for edits, term in ends if edits < len(self.terms[term]))
+        return max(allowed, key=lambda end: self.terms[end[1]][end[0]], default=None)
 
     def hits(self, text: str) -> list[Hit]:
         """Every match in the text, in order."""
@@ -112,7 +116,7 @@ class Lexicon:
 
     def _step(self, state: State, letter: str) -> State:
         readings = (letter, LOOKALIKES.get(letter))
-        inserted = [(node, edits + 1) for node, edits in state]
+        inserted = [(node, edits + (not node.term.endswith(ANY_ENDING))) for node, edits in state]
         advanced = [
             (child, edits + (label not in readings))
             for node, edits in state
@@ -133,7 +137,8 @@ def _with_omissions(offers: list[tuple[_Node, int]]) -> State:
         node, edits = offers.pop()
         if edits < fewest.get(node, node.reach + 1):
             fewest[node] = edits
-            offers += [(child, edits + 1) for child in node.children.values()]
+            for label, child in node.children.items():
+                offers.append((child, edits + (label != ANY_ENDING)))
     return frozenset(fewest.items())
 
 

@@ -1,9 +1,9 @@
 """Toxicity scores from a misspelling-proof lexicon and the context of each match.
 
 Every match counts by the trust in it and by how much its surroundings look like abuse rather than
-quotation (see `lexicon`). Labels teach further terms, how far each term's misspellings can be
-believed, which similar words are innocent, and how much evidence makes a document toxic. Scoring
-is one pass over the texts, with no shuffle.
+quotation (see `lexicon`). Labels teach further terms and stems, how far each term's misspellings
+can be believed, which similar words are innocent, and how much evidence makes a document toxic.
+Scoring is one pass over the texts, with no shuffle.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import in_fold, read_table, whole_text
-from holdfast.llm.lexicon import JVM_WORD, Lexicon
+from holdfast.llm.lexicon import ANY_ENDING, JVM_WORD, Lexicon
 from holdfast.llm.tasks import per_row, spread
 from holdfast.operators.frames import union_all
 from holdfast.runtime import materialize
@@ -27,10 +27,19 @@ SEED_TERMS = """
     cabrón estúpido gilipollas idiota pendejo
 """.split()
 
+# Ordinary words that are one edit from a seed term.
+SEED_INNOCENTS = """
+    batch birch botch bustard butch cretan ditch hitch idiom idioma itch pitch witch
+    boron maron moran mormon morn moro moros salad
+""".split()
+
 THRESHOLD = 0.5
 SEED_LOG_ODDS = 4.0
 WORD_LOG_ODDS = -6.0
+STEM_LOG_ODDS = -8.0
+STEM_LENGTHS = range(4, 8)
 TERM_PURITY = 0.95
+WRONG_LABELS = 0.01
 MISSPELLING_TRUST = (1.0, 0.85, 0.75)
 MIN_TRUST = 0.3
 MAX_TERM_LENGTH = 40
@@ -76,9 +85,9 @@ def fit_toxicity(
     """Learn from the `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
     At most `max_per_class` labels of each kind are used, chosen by a hash of the id, and the model
-    holds at most `max_terms` learned terms and as many innocent words. Null ids and labels are
-    skipped; an id drawn with both labels is toxic. Without words of both classes the result is the
-    untrained model. Other columns are ignored.
+    holds at most `max_terms` each of learned terms, stems and innocent words. Null ids and labels
+    are skipped; an id drawn with both labels is toxic. Without words of both classes the result is
+    the untrained model. Other columns are ignored.
     """
     seeds = list(seed_terms)
     sample = spread(materialize(_labelled_sample(docs, labels, max_per_class)))
@@ -93,8 +102,11 @@ def fit_toxicity(
         return untrained_model(seeds)
     toxic_share = min(toxic / (toxic + clean), 0.9)
     terms = _learn_terms(sample, vocabulary, toxic_share, seeds, max_terms)
-    lexicon = _learn_misspellings(terms, vocabulary, toxic_share, max_terms)
-    return _calibrate(ToxicityModel(lexicon), sample)
+    terms |= _learn_stems(vocabulary.where(~F.col("word").isin(*terms)), toxic_share, max_terms)
+    lexicon, seen_once = _learn_misspellings(terms, vocabulary, toxic_share, max_terms)
+    # While the curve is fitted, the innocent words seen once still match, as unseen ones will.
+    model = _calibrate(ToxicityModel(lexicon), sample)
+    return replace(model, lexicon=Lexicon(lexicon.terms, lexicon.innocent | seen_once))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -122,13 +134,13 @@ def _words() -> Column:
 
 
 def _with_misspellings(trusts: Mapping[str, float]) -> Lexicon:
-    """Allow one edit in terms of five letters or more, and two from nine."""
-    return Lexicon(
-        {
-            term: [trust * share for share in MISSPELLING_TRUST[: (len(term) + 3) // 4]]
-            for term, trust in trusts.items()
-        }
-    )
+    """Allow one edit in terms of five letters or more and two from nine, but none in stems."""
+
+    def shares(term: str) -> tuple[float, ...]:
+        return MISSPELLING_TRUST[: 1 if term.endswith(ANY_ENDING) else (len(term) + 3) // 4]
+
+    terms = {term: [trust * share for share in shares(term)] for term, trust in trusts.items()}
+    return Lexicon(terms, set(SEED_INNOCENTS).difference(terms))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
@@ -177,7 +189,7 @@ def _learn_terms(
         .agg(F.min("after").alias("after"))
         .groupBy("word", "clean")
         .agg(F.count_distinct("after").alias("toxic"))
-        .where(enough)
+        .where(enough & (F.col("toxic") > 1))
     )
     # Nor is a word a term if all its texts are explained by a far commoner one.
     strongest = F.max("toxic").over(Window.partitionBy("doc_id"))
@@ -197,23 +209,43 @@ def _learn_terms(
     return {word: trust for word, trust in trusts.items() if trust >= MIN_TRUST}
 
 
+def _learn_stems(vocabulary: DataFrame, toxic_share: float, max_stems: int) -> dict[str, float]:
+    """The trust in each beginning that many words share which only toxic texts use.
+
+    This finds inflected insults, no single form of which is common enough to become a term.
+    """
+    stem = F.concat(F.left("word", "length"), F.lit(ANY_ENDING))
+    is_clean = F.col("clean") > 0
+    chance = 1 / (1 + F.exp(-STEM_LOG_ODDS - _support(toxic_share)))
+    stems = (
+        vocabulary.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where(F.length("word") > F.col("length"))
+        .groupBy(stem.alias("stem"))
+        .agg(F.count_if(~is_clean).alias("toxic"), F.count_if(is_clean).alias("clean"))
+        .withColumn("trust", chance * F.col("toxic") / (F.col("toxic") + F.col("clean") + 1))
+        .where(F.col("trust") >= MIN_TRUST)
+    )
+    return dict(stems.select("stem", "trust").orderBy(F.desc("trust"), "stem").take(max_stems))
+
+
 def _learn_misspellings(
     terms: Mapping[str, float], vocabulary: DataFrame, toxic_share: float, max_innocent: int
-) -> Lexicon:
+) -> tuple[Lexicon, set[str]]:
     """Believe a term's misspellings as far as the words that resemble it turn out to be toxic.
 
-    Similar words of clean texts become innocent. Those seen only once there stand for the
-    innocent words that have not been seen at all.
+    Similar words of clean texts become innocent. Those seen only once there are returned apart:
+    they stand for the innocent words that have not been seen at all.
     """
     generous = _with_misspellings(terms)
     nearest = per_row(generous.match, "struct<edits: int, term: string>")
-    similar = materialize(
-        vocabulary.select("*", F.inline_outer(F.array(nearest("word")))).where(F.col("edits") > 0)
-    )
+    matched = vocabulary.select("*", F.inline_outer(F.array(nearest("word"))))
+    similar = materialize(matched.where(F.col("word") != F.col("term")))
     is_innocent = _support(toxic_share) < 0
     innocent = similar.where(is_innocent).orderBy(F.desc("clean"), "word").limit(max_innocent)
-    tallies = similar.groupBy("term", "edits").agg(
-        F.count_if(~is_innocent), F.count_if(is_innocent & (F.col("clean") == 1))
+    tallies = (
+        similar.where(F.col("edits") > 0)
+        .groupBy("term", "edits")
+        .agg(F.count_if(~is_innocent), F.count_if(is_innocent & (F.col("clean") == 1)))
     )
 
     trusts = {term: list(by_edits) for term, by_edits in generous.terms.items()}
@@ -224,7 +256,9 @@ def _learn_misspellings(
     for by_edits in trusts.values():
         while by_edits[-1] < MIN_TRUST:
             by_edits.pop()
-    return Lexicon(trusts, [row.word for row in innocent.collect()])
+    times_seen = dict(innocent.select("word", "clean").collect())
+    seen_once = {word for word, times in times_seen.items() if times == 1}
+    return Lexicon(trusts, generous.innocent | (times_seen.keys() - seen_once)), seen_once
 
 
 def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
@@ -234,7 +268,8 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     levels, toxic, counts = np.array(sorted(histogram.collect()), float).T
 
     def cost(trial: ToxicityModel) -> float:
-        surprise = np.logaddexp(0, (1 - 2 * toxic) * trial.log_odds(np.expm1(levels)))
+        agreement = np.tanh((2 * toxic - 1) * trial.log_odds(np.expm1(levels)) / 2)
+        surprise = -np.log((1 + (1 - 2 * WRONG_LABELS) * agreement) / 2)
         moved = np.log([trial.midpoint / model.midpoint, trial.slope / model.slope])
         return counts @ surprise + np.square(moved) @ (8, 2)
 
