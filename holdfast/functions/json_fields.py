@@ -14,6 +14,41 @@ from holdfast.schemas import BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, Field
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _SPELLINGS = {DATE: rf"\A{_DAY}\z", TIMESTAMP: rf"\A{_DAY} \d\d:\d\d:\d\d\z"}
 
+# The variant parser refuses a text nested deeper than this. `from_json` can be told not to.
+_DEEPEST = 1000
+_STRICT_AT_ANY_DEPTH = {
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_TOKEN = r'''"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'''
+
+
+def parse_json(array: Column, levels: int) -> Column:
+    """The text of a JSON array as a variant, or null if it is not valid.
+
+    If it is too deep for the parser, the arrays and objects below its first `levels` are emptied.
+    """
+    skipped = F.concat(F.lit('{"skipped":'), array, F.lit(',"reached":true}'))
+    is_valid = F.from_json(skipped, "reached boolean", _STRICT_AT_ANY_DEPTH)["reached"]
+    shallow = F.when((F.length(array) > _DEEPEST) & is_valid, _emptied_below(array, levels))
+    return F.coalesce(F.try_parse_json(array), F.try_parse_json(shallow))
+
+
+def _emptied_below(text: Column, levels: int) -> Column:
+    def state(depth: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        before, kept = so_far["depth"], so_far["kept"]
+        after = before + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_shallow = F.least(before, after) <= levels
+        return state(after, F.when(is_shallow, F.concat(kept, token)).otherwise(kept))
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit("")), step)["kept"]
+
 
 def _get(document: str, name: str, sql_type: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", sql_type)

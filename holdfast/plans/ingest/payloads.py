@@ -13,6 +13,7 @@ from holdfast.functions.json_fields import (
     json_number,
     json_string,
     json_value,
+    parse_json,
 )
 from holdfast.functions.numbers import clamp
 from holdfast.operators.constraints import violations
@@ -40,12 +41,17 @@ def payload_fields(spec: TableSpec) -> list[Field]:
 
 
 def with_documents(lines: DataFrame) -> DataFrame:
-    """Add `document`: the parsed payload, or null unless it is exactly one JSON object."""
+    """Add `document`: the parsed payload, or null unless it is exactly one JSON object.
+
+    Of a repeated key the last value counts. Spark allows that only by a setting, which this turns
+    on for the session of `lines`.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Reaching a seal placed behind the payload proves
     # that nothing else followed the object.
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(F.col("payload").rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(sealed))
+    parsed = F.when(F.col("payload").rlike(r"\A[ \t\r\n]*\{"), parse_json(sealed, levels=2))
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))
     return lines.withColumn("_parsed", parsed).select(

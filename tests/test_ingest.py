@@ -128,3 +128,29 @@ def test_database_settings_come_from_the_session_and_are_never_shown(spark):
     assert database.options == {"url": "jdbc:example:app", "password": "not-real"}
     assert database.connections == 3
     assert "not-real" not in repr(database) and "jdbc:example" not in repr(database)
+
+
+DEEP = '[{"a": "]}\\\\\\"", "b": ' * 3000 + "1" + "}]" * 3000
+
+
+@pytest.mark.parametrize(
+    "extra", ['"x": 1, "x": {"y": [{"z": 1, "z": 2}]}', f'"x": {DEEP}'], ids=["repeated", "deep"]
+)
+def test_repeated_keys_and_deep_unknown_fields_lose_no_line(spark, tmp_path, extra):
+    report = f'{{"xp_gained": 1, {extra}, "activity_date": "2025-08-01", "xp_gained": 2}}'
+    payloads = [
+        ("daily_activity", report),
+        ("users", f'{{"signup_date": "2025-09-01", {extra}, "age": 7}}'),
+        ("users", f'{{"age": 7, {extra.replace("1", "1 1")}}}'),
+    ]
+    lines = [{"user_id": 1, "target_table": table, "payload": text} for table, text in payloads]
+    folder = write_sources(tmp_path, landing_rows=lines)
+
+    def result(job, *columns):
+        return tuples_of(job(spark.newSession(), folder), "line_id", *columns)
+
+    assert result(ingest.conform_landed_activity, "xp_gained") == [(1, 2)]
+    assert result(ingest.landed_user_violations, "rule_name") == [(2, "range")]
+    assert result(ingest.clean_landed_values, "age") == [(1, None), (2, 18)]
+    outcomes = [(1, "loaded"), (2, "age_range"), (3, "malformed")]
+    assert result(ingest.source_tables_ingest, "outcome") == outcomes
