@@ -13,6 +13,7 @@ from holdfast.plans import engagement, exploration, ingest, models, quality, ret
 from holdfast.plans.ingest.extract import extract_churn_tables
 from holdfast.plans.ingest.reload import guarded_reload
 from holdfast.plans.warehouse import load
+from holdfast.plans.warehouse.publish import publish
 from holdfast.plans.warehouse.star import ETL_METADATA
 from holdfast.runtime import utc_now
 from holdfast.schemas import USERS
@@ -41,6 +42,12 @@ def simple_load(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return load.simple_load(Sources(spark, data_dir), output)[ETL_METADATA].read()
 
 
+def publish_warehouse(spark: SparkSession, output: str, namespace: str) -> DataFrame:
+    """Publish the warehouse in `output` under a catalog namespace, and show its bookmarks."""
+    publish(spark, output, namespace)
+    return spark.table(f"`{namespace}`.{ETL_METADATA.name}")
+
+
 def reload_users(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Reload the users table in `output` if it is incomplete and that would double no row."""
     users = Sources(spark, data_dir)["users"]
@@ -57,7 +64,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     packages = (ingest, quality, warehouse, exploration, engagement, retention, models, streaming)
     packaged = [getattr(package, name) for package in packages for name in package.__all__]
-    scheduled = [gold_load, simple_load, reload_users, extract_database]
+    scheduled = [gold_load, simple_load, publish_warehouse, reload_users, extract_database]
     return {job.__name__: job for job in (*scheduled, *packaged)}
 
 

@@ -1,7 +1,7 @@
 """Dimension merges and change capture.
 
-A merge takes the stored dimension and a source with one row per key, and returns the whole new
-dimension. No merge deletes a row or changes a surrogate key.
+A merge compares the stored dimension with its source once, in `changed_rows`, and applies only what
+that finds. No merge deletes a row or changes a surrogate key.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,37 +14,29 @@ from holdfast.functions.dates import moment
 from holdfast.operators.keys import assign_keys
 
 
-def insert_unseen(stored: DataFrame, source: DataFrame, key: str, surrogate: str) -> DataFrame:
-    """Add the source rows with new keys and leave the rest as it is."""
-    unseen = source.join(stored, key, "left_anti")
-    return stored.unionByName(assign_keys(unseen, stored, surrogate, order_by=[key]))
-
-
-def upsert(
+def changed_rows(
     stored: DataFrame,
     source: DataFrame,
     key: str,
     surrogate: str,
-    compare: Callable[[Column], Column] | None = None,
+    compare: Callable[[Column], Column] = lambda row: row,
 ) -> DataFrame:
-    """Type-1 merge: insert new keys and overwrite known ones, nulls included.
+    """The source rows that are new or differ, with their stored `surrogate`, null if new.
 
-    `compare` maps a row, as a struct, to the part of it that counts as a change. A row is left
-    alone while that stays equal; without `compare` every match is overwritten.
+    `compare` maps a row, as a struct, to the part of it that counts as a change.
     """
-    row = F.struct(*source.columns)
-    matched = stored.select(key, surrogate, row.alias("old")).join(
-        source.select(key, row.alias("new")), key, "left"
-    )
-    old, new = F.col("old"), F.col("new")
-    overwrite = new.isNotNull()
-    if compare:
-        overwrite &= ~compare(old).eqNullSafe(compare(new))
-    known = matched.select(surrogate, F.when(overwrite, new).otherwise(old).alias("row"))
-    unseen = source.join(stored, key, "left_anti")
-    return known.select(surrogate, "row.*").unionByName(
-        assign_keys(unseen, stored, surrogate, order_by=[key])
-    )
+    content = compare(F.struct(*source.columns))
+    known = stored.select(key, surrogate, content.alias("_stored"))
+    differs = F.col(surrogate).isNull() | ~content.eqNullSafe(F.col("_stored"))
+    return source.join(known, key, "left").where(differs).drop("_stored")
+
+
+def upsert(stored: DataFrame, changes: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """Type-1 merge of `changed_rows`: insert new keys and overwrite known ones, nulls included."""
+    is_new = F.col(surrogate).isNull()
+    inserted = assign_keys(changes.where(is_new).drop(surrogate), stored, surrogate, order_by=[key])
+    untouched = stored.join(changes, key, "left_anti")
+    return untouched.unionByName(changes.where(~is_new)).unionByName(inserted)
 
 
 def as_current_version(rows: DataFrame, opened_at: datetime) -> DataFrame:
@@ -59,26 +51,23 @@ def as_current_version(rows: DataFrame, opened_at: datetime) -> DataFrame:
 
 
 def merge_versions(
-    stored: DataFrame, source: DataFrame, key: str, surrogate: str, run_at: datetime
+    stored: DataFrame, changes: DataFrame, key: str, surrogate: str, run_at: datetime
 ) -> DataFrame:
-    """Type-2 merge: open a version for each key that is new or whose `record_hash` changed.
+    """Type-2 merge of the `changed_rows` of the current versions: open a version for each.
 
-    The version it replaces closes at the same instant, so a key's intervals leave no gap.
+    The version it replaces closes at the same instant, so a key's intervals leave no gap. Versions
+    that closed earlier take part in no join.
     """
-    changed = source.join(stored.where("is_current"), [key, "record_hash"], "left_anti")
-    opened = assign_keys(changed, stored, surrogate, order_by=[key])
-    closes = F.col("is_current") & F.col("_changed").isNotNull()
-    history = (
-        stored.join(opened.select(key, F.lit(True).alias("_changed")), key, "left")
-        .withColumns(
-            {
-                "effective_to": F.when(closes, moment(run_at)).otherwise(F.col("effective_to")),
-                "is_current": F.col("is_current") & ~closes,
-            }
-        )
-        .drop("_changed")
+    opened = assign_keys(changes.drop(surrogate), stored, surrogate, order_by=[key])
+    closing = changes.select(key, moment(run_at).alias("effective_to"))
+    current = (
+        stored.where("is_current")
+        .drop("effective_to")
+        .join(closing, key, "left")
+        .withColumn("is_current", F.col("effective_to").isNull())
     )
-    return history.unionByName(as_current_version(opened, run_at))
+    closed = stored.where(~F.col("is_current"))
+    return closed.unionByName(current).unionByName(as_current_version(opened, run_at))
 
 
 def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

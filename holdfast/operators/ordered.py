@@ -83,6 +83,7 @@ def running_total(
     order_by: Sequence[str | Column],
     within: Sequence[str] = (),
     rescan: bool = False,
+    min_slices: int = 1,
 ) -> DataFrame:
     """Add the sum of `value` through each row, in ascending order within each group.
 
@@ -90,12 +91,11 @@ def running_total(
     when it is a plain scan, which is cheaper to read again.
     """
     in_one_window = F.sum(value).over(so_far(within, order_by))
+    if not rescan and not fits_one_task(rows):
+        rows = materialize(rows)
     if fits_one_task(rows):
         return unshuffled_if_small(rows).withColumn(name, in_one_window)
-    if not rescan:
-        stored = materialize(rows)
-        return running_total(stored, value, name, order_by=order_by, within=within, rescan=True)
-    sliced, slices = with_slices(rows, [*within, *order_by])
+    sliced, slices = with_slices(rows, [*within, *order_by], at_least=min_slices)
     if slices == 1:
         return rows.withColumn(name, in_one_window)
 

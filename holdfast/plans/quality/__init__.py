@@ -1,6 +1,7 @@
 """Audits of the source tables: rules, keys, lateness and agreement between tables."""
 
 from holdfast.plans.quality.consistency import activity_session_reconciliation, late_arrival_audit
+from holdfast.plans.quality.erasure import deleted_user_erasure
 from holdfast.plans.quality.integrity import (
     foreign_key_audit,
     repeated_key_report,
@@ -9,6 +10,7 @@ from holdfast.plans.quality.integrity import (
 
 __all__ = [
     "activity_session_reconciliation",
+    "deleted_user_erasure",
     "foreign_key_audit",
     "late_arrival_audit",
     "repeated_key_report",

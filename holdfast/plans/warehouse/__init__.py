@@ -28,8 +28,11 @@ from holdfast.plans.warehouse.load_replays import (
     warehouse_bootstrap,
     warehouse_gold_load,
     warehouse_load_restart,
+    warehouse_look_back_load,
     warehouse_simple_load,
 )
+from holdfast.plans.warehouse.publish import warehouse_publish
+from holdfast.plans.warehouse.replication import source_change_replication
 
 __all__ = [
     "archive_old_sessions",
@@ -49,9 +52,12 @@ __all__ = [
     "load_fact_notification",
     "load_fact_session",
     "sessions_with_profile_at_start",
+    "source_change_replication",
     "user_net_changes",
     "warehouse_bootstrap",
     "warehouse_gold_load",
     "warehouse_load_restart",
+    "warehouse_look_back_load",
+    "warehouse_publish",
     "warehouse_simple_load",
 ]

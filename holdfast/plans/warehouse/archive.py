@@ -1,20 +1,21 @@
 """Moving old months of a partitioned table to cheaper storage."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import day_of, month_id
 from holdfast.functions.numbers import total
-from holdfast.operators.constraints import ConstraintError
+from holdfast.operators.constraints import ConstraintError, require_unique
 from holdfast.operators.frames import union_labelled
-from holdfast.runtime import scratch_folder
+from holdfast.runtime import concurrently, scratch_folder
 from holdfast.schemas import INT, SESSIONS, Field
 from holdfast.sources import Sources, Table
 
 MONTHLY_SESSIONS = replace(
-    SESSIONS, fields=(*SESSIONS.fields, Field("month_id", INT)), partition_by="month_id"
+    SESSIONS, fields=(*SESSIONS.fields, Field("month_id", INT)), partition_by=("month_id",)
 )
 
 # The oldest month that stays live: a year of history before the cut-off.
@@ -22,27 +23,24 @@ FIRST_LIVE_MONTH = 202409
 
 
 def archive_months(live: Table, archive: Table, row_id: str, first_live_month: int) -> None:
-    """Move the months before `first_live_month` from `live` to `archive`.
+    """Move the months before `first_live_month` from `live` to `archive`, on one file system.
 
-    The copy is published only if every month's row count and checksum match, and only then do
-    the months leave the live table. A restart in between finds the rows archived and skips them.
+    Before a month leaves, all that the archive will hold of it is read in full and must have each
+    id once; afterwards the archive must give the same checksum. Folders move by renaming, so at
+    every moment each row is in exactly one table, and a restart moves whatever is left.
     """
     old = live.read().where(F.col("month_id") < first_live_month)
-    if old.isEmpty():
+    months = [row.month_id for row in old.select("month_id").distinct().collect()]
+    if not months:
         return
-    moving = old.join(archive.read(), ["month_id", row_id], "left_anti").select(old.columns)
+    is_moving = F.col("month_id").isin(months)
+    archived = archive.read().where(is_moving).unionByName(old)
+    expected = _checksums(archived, old.columns)
+    require_unique(archived, [row_id])
 
-    def is_faithful(copy: DataFrame) -> None:
-        sides = union_labelled("_side", {"live": moving, "copy": copy})
-        sign = F.when(F.col("_side") == "live", 1).otherwise(-1)
-        checksum = F.sum(F.xxhash64(*old.columns).cast("decimal(19,0)") * sign)
-        balance = sides.groupBy("month_id").agg(F.sum(sign).alias("rows"), checksum.alias("hashes"))
-        faulty = balance.where((F.col("rows") != 0) | (F.col("hashes") != 0)).first()
-        if faulty:
-            raise ConstraintError(f"The archived copy of month {faulty.month_id} differs")
-
-    archive.append(moving, check=is_faithful)
-    live.drop_partitions_below(first_live_month)
+    live.move_partitions([f"month_id={month}" for month in months], archive)
+    if _checksums(archive.read().where(is_moving), old.columns) != expected:
+        raise ConstraintError(f"The archive does not hold what was moved of {months}")
 
 
 def archive_old_sessions(
@@ -52,7 +50,11 @@ def archive_old_sessions(
     archive_output: str | None = None,
     first_live_month: int = FIRST_LIVE_MONTH,
 ) -> DataFrame:
-    """Store sessions by month, move the old months to the archive, and list where each month is."""
+    """Store sessions by month, move the old months to the archive, and list where each month is.
+
+    `archive_output` is a folder with a cheaper storage policy on the file system of `output`. Only
+    the months whose ids differ from the stored ones are searched for new sessions.
+    """
     output = output or scratch_folder(spark, "sessions")
     live = Table.of(spark, f"{output}/live", MONTHLY_SESSIONS)
     archive = Table.of(spark, archive_output or f"{output}/archive", MONTHLY_SESSIONS)
@@ -60,9 +62,15 @@ def archive_old_sessions(
     def both_tiers() -> DataFrame:
         return union_labelled("tier", {"live": live.read(), "archive": archive.read()})
 
-    new = Sources(spark, data_dir)["sessions"].join(both_tiers(), "session_id", "left_anti")
-    by_month = new.withColumn("month_id", month_id(day_of("session_start")))
-    live.append(by_month.hint("rebalance", "month_id"))
+    sessions, stored = Sources(spark, data_dir)["sessions"], both_tiers()
+    sessions = sessions.withColumn("month_id", month_id(day_of("session_start")))
+    offered, held = concurrently(
+        spark, [partial(_checksums, rows, ["session_id"]) for rows in (sessions, stored)]
+    )
+    if changed := [month for month in offered if offered[month] != held.get(month)]:
+        differs = F.col("month_id").isin(changed)
+        new = sessions.where(differs).join(stored.where(differs), "session_id", "left_anti")
+        live.append(new.hint("rebalance", "month_id"))
     archive_months(live, archive, "session_id", first_live_month)
     return (
         both_tiers()
@@ -74,3 +82,9 @@ def archive_old_sessions(
             total("exercises_completed").alias("exercises"),
         )
     )
+
+
+def _checksums(rows: DataFrame, columns: list[str]) -> dict[int, tuple]:
+    """Each month's row count and the sum of its rows' hashes. Only these sums are shuffled."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(19,0)"))
+    return {row[0]: row[1:] for row in rows.groupBy("month_id").agg(F.count("*"), hashes).collect()}

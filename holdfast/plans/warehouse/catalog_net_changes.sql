@@ -1,15 +1,15 @@
-WITH earlier (table_name, row_id, content) AS (
-    SELECT 'languages', language_id, to_json(l)::VARCHAR
-    FROM (SELECT * EXCLUDE (snapshot_at) FROM language_snapshots QUALIFY snapshot_at = max(snapshot_at) OVER ()) l
-    UNION
-    SELECT 'courses', course_id, to_json(c)::VARCHAR
-    FROM (SELECT * EXCLUDE (snapshot_at) FROM course_snapshots QUALIFY snapshot_at = max(snapshot_at) OVER ()) c
-), present (table_name, row_id, content) AS (
-    SELECT 'languages', language_id, to_json(languages)::VARCHAR FROM languages
-    UNION ALL SELECT 'courses', course_id, to_json(courses)::VARCHAR FROM courses
+WITH earlier AS (
+    SELECT DISTINCT 'languages' AS table_name, language_id AS row_id, * EXCLUDE (language_id, snapshot_at)
+    FROM language_snapshots QUALIFY snapshot_at = max(snapshot_at) OVER ()
+    UNION ALL BY NAME
+    SELECT DISTINCT 'courses' AS table_name, course_id AS row_id, * EXCLUDE (course_id, snapshot_at)
+    FROM course_snapshots QUALIFY snapshot_at = max(snapshot_at) OVER ()
+), present AS (
+    SELECT 'languages' AS table_name, language_id AS row_id, * EXCLUDE (language_id) FROM languages
+    UNION ALL BY NAME SELECT 'courses' AS table_name, course_id AS row_id, * EXCLUDE (course_id) FROM courses
+), changes AS (
+    SELECT 'insert' AS operation, * FROM present ANTI JOIN earlier USING (table_name, row_id)
+    UNION ALL SELECT 'delete', * FROM earlier ANTI JOIN present USING (table_name, row_id)
+    UNION ALL SELECT 'update', * FROM (FROM present EXCEPT FROM earlier) SEMI JOIN earlier USING (table_name, row_id)
 )
-SELECT table_name, row_id,
-       CASE WHEN earlier.content IS NULL THEN 'insert' WHEN present.content IS NULL THEN 'delete' ELSE 'update' END
-       AS operation
-FROM earlier FULL JOIN present USING (table_name, row_id)
-WHERE earlier.content IS DISTINCT FROM present.content
+SELECT table_name, row_id, * EXCLUDE (table_name, row_id) FROM changes

@@ -1,4 +1,4 @@
-"""One merge step for each dimension. Repeating a step with the same source changes nothing."""
+"""One merge step for each dimension. Repeating a step with the same source writes nothing."""
 
 from collections.abc import Callable
 from datetime import date, datetime
@@ -10,7 +10,8 @@ from holdfast.functions.dates import date_id, is_weekend, moment
 from holdfast.functions.text import row_hash, upper
 from holdfast.operators.constraints import require_unique
 from holdfast.operators.frames import calendar_days
-from holdfast.operators.merge import as_current_version, insert_unseen, merge_versions, upsert
+from holdfast.operators.keys import assign_keys
+from holdfast.operators.merge import as_current_version, changed_rows, merge_versions, upsert
 from holdfast.plans.warehouse.star import (
     DIM_COURSE,
     DIM_DATE,
@@ -20,8 +21,9 @@ from holdfast.plans.warehouse.star import (
     DIM_USER,
     Warehouse,
 )
-from holdfast.runtime import unshuffled_if_small
+from holdfast.runtime import materialize, unshuffled_if_small
 from holdfast.schemas import LANGUAGES, STRING, USERS, TableSpec
+from holdfast.sources import Table
 
 CALENDAR_RANGE = (date(2020, 1, 1), date(2030, 12, 31))
 
@@ -51,7 +53,7 @@ def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
 def fill_calendar(warehouse: Warehouse) -> None:
     """Fill the date dimension if it is empty."""
     table = warehouse[DIM_DATE]
-    if table.read().isEmpty():
+    if table.is_unwritten():
         table.replace(date_dimension(warehouse.spark, *CALENDAR_RANGE))
 
 
@@ -66,7 +68,7 @@ def merge_languages(warehouse: Warehouse, languages: DataFrame, only_changed: bo
             ]
         )
 
-    _upsert(warehouse, DIM_LANGUAGE, languages, attributes if only_changed else None)
+    _upsert(warehouse, DIM_LANGUAGE, languages, attributes if only_changed else lambda row: row)
 
 
 def merge_courses(warehouse: Warehouse, courses: DataFrame) -> None:
@@ -100,10 +102,15 @@ def merge_user_history(warehouse: Warehouse, users: DataFrame, run_at: datetime)
     Nothing is published unless every user is left with one current version.
     """
     table = warehouse[DIM_USER]
-    versions = merge_versions(table.read(), _hashed(users), "user_id", "user_sk", run_at)
-    table.replace(
-        versions, check=lambda rows: require_unique(rows.where("is_current"), ["user_id"])
+    stored = table.read()
+    changes = changed_rows(
+        stored.where("is_current"), _hashed(users), "user_id", "user_sk", _record_hash
     )
+    if changes := _if_any(changes, table):
+        versions = merge_versions(stored, changes, "user_id", "user_sk", run_at)
+        table.replace(
+            versions, check=lambda rows: require_unique(rows.where("is_current"), ["user_id"])
+        )
 
 
 def overwrite_users(
@@ -114,30 +121,49 @@ def overwrite_users(
     filled = _hashed(users).withColumn(
         "signup_date", F.ifnull("signup_date", F.lit(unknown_signup))
     )
-    _upsert(warehouse, DIM_USER, as_current_version(filled, run_at), lambda row: row["record_hash"])
+    _upsert(warehouse, DIM_USER, as_current_version(filled, run_at), _record_hash)
 
 
 def _hashed(users: DataFrame) -> DataFrame:
     return users.select(*USERS.columns, row_hash(USERS.fields).alias("record_hash"))
 
 
+def _record_hash(row: Column) -> Column:
+    return row["record_hash"]
+
+
+def _if_any(changes: DataFrame, table: Table) -> DataFrame | None:
+    """The changes, stored so that a few of them can be broadcast; None if nothing is to write."""
+    if table.is_unwritten():
+        return changes
+    table.settle()
+    changes = materialize(changes)
+    return None if changes.isEmpty() else changes
+
+
 def _upsert(
     warehouse: Warehouse,
     spec: TableSpec,
     source: DataFrame,
-    compare: Callable[[Column], Column] | None = None,
+    compare: Callable[[Column], Column] = lambda row: row,
 ) -> None:
     surrogate, key, *attributes = spec.columns
     table = warehouse[spec]
-    merged = upsert(table.read(), source.select(key, *attributes), key, surrogate, compare)
-    table.replace(merged, check=lambda rows: require_unique(rows, [key]))
+    stored = table.read()
+    changes = changed_rows(stored, source.select(key, *attributes), key, surrogate, compare)
+    if changes := _if_any(changes, table):
+        merged = upsert(stored, changes, key, surrogate)
+        table.replace(merged, check=lambda rows: require_unique(rows, [key]))
 
 
 def _insert_values(
     warehouse: Warehouse, spec: TableSpec, values: DataFrame, run_at: datetime
 ) -> None:
+    """Append the unseen values. Nothing stored changes, so nothing is rewritten."""
     surrogate, key, _ = spec.columns
     table = warehouse[spec]
-    distinct = unshuffled_if_small(values).dropna().distinct()
-    offered = distinct.withColumn("first_seen_at", moment(run_at))
-    table.replace(insert_unseen(table.read(), offered, key, surrogate))
+    stored = table.read()
+    unseen = unshuffled_if_small(values).dropna().distinct().join(stored, key, "left_anti")
+    if unseen := _if_any(unseen, table):
+        keyed = assign_keys(unseen, stored, surrogate, order_by=[key])
+        table.append(keyed.withColumn("first_seen_at", moment(run_at)))

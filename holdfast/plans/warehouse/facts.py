@@ -83,8 +83,7 @@ class Fact:
 
 def _activity_keys(activity: DataFrame, run: Run) -> DataFrame:
     flags = run.sources["churn_labels"].select("user_id", "churn_flag")
-    keyed = lookup(activity, run.current_users(), flags, on="user_id", spread_by="activity_id")
-    return keyed.where(F.col("user_sk").isNotNull())
+    return lookup(activity, run.current_users(), flags, on="user_id", spread_by="activity_id")
 
 
 def _session_keys(sessions: DataFrame, run: Run) -> DataFrame:
@@ -165,14 +164,16 @@ def append_events(run: Run, fact: Fact, events: DataFrame, quarantine_once: bool
     sizes = partition_sizes(events, "month_id")
     if not sizes:
         return
-    # Rejects are written first: after a crash between the two writes, no row is in neither place.
+    rows = fact.with_keys(events, run)
     if fact.rejects:
-        _quarantine(run, fact, events, quarantine_once)
+        looked_up, is_known = materialize(rows), F.col("user_sk").isNotNull()
+        # Rejects come first: after a crash between the two writes, no row is in neither place.
+        _quarantine(run, fact, looked_up.where(~is_known), quarantine_once)
+        rows = looked_up.where(is_known)
     table = run.warehouse[fact.table]
-    rows = fact.with_keys(events, run).withColumn("created_at", moment(run.at))
     # Keys only grow, so the newest write holds the greatest.
     keyed = assign_keys_by_file(
-        rows,
+        rows.withColumn("created_at", moment(run.at)),
         table.last_write(),
         fact.table.key,
         partition_by="month_id",
@@ -182,12 +183,10 @@ def append_events(run: Run, fact: Fact, events: DataFrame, quarantine_once: bool
     table.append(keyed, run.tag)
 
 
-def _quarantine(run: Run, fact: Fact, events: DataFrame, once: bool) -> None:
-    row_id = fact.source.key
+def _quarantine(run: Run, fact: Fact, unknown: DataFrame, once: bool) -> None:
     quarantine = run.warehouse[fact.rejects]
     logged = quarantine.read(tag=None if once else run.tag)
-    unknown = lookup(events, run.current_users(), on="user_id", spread_by=row_id, how="left_anti")
-    rejected = unknown.join(logged, row_id, "left_anti")
+    rejected = unknown.join(logged, fact.source.key, "left_anti")
     quarantine.append(rejected.withColumn("rejected_at", moment(run.at)), run.tag)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.frames import union_labelled
+from holdfast.operators.frames import union_all
 from holdfast.operators.joins import asof_join
 from holdfast.operators.merge import net_changes
 from holdfast.runtime import materialize
@@ -24,14 +24,17 @@ def user_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the languages and courses inserted, updated or deleted since their last snapshot."""
+    """List the languages and courses inserted, updated or deleted since their last snapshot.
+
+    Each row has the values after, or before for a delete. The other table's columns are null.
+    """
     sources = Sources(spark, data_dir)
 
-    def changed_ids(spec: TableSpec) -> DataFrame:
-        changes = changes_since_snapshot(sources, spec)
-        return changes.select(F.col(spec.key).alias("row_id"), "operation")
+    def changes(spec: TableSpec) -> DataFrame:
+        rows = changes_since_snapshot(sources, spec).withColumnRenamed(spec.key, "row_id")
+        return rows.select(F.lit(spec.name).alias("table_name"), "*")
 
-    return union_labelled("table_name", {s.name: changed_ids(s) for s in (LANGUAGES, COURSES)})
+    return union_all(map(changes, (LANGUAGES, COURSES)), fill_missing=True)
 
 
 def sessions_with_profile_at_start(spark: SparkSession, data_dir: str) -> DataFrame:

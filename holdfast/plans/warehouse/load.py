@@ -69,7 +69,8 @@ def append_from_bookmarks(
     bookmarks = read_bookmarks(run.warehouse)
 
     def append(fact: Fact) -> None:
-        append_since(run, fact, bookmarks.get(job_name(fact), NEVER_LOADED) - look_back)
+        bookmark = bookmarks.get(job_name(fact))
+        append_since(run, fact, bookmark - look_back if bookmark else NEVER_LOADED)
 
     concurrently(run.warehouse.spark, [partial(append, fact) for fact in facts])
 

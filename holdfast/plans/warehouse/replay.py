@@ -3,7 +3,7 @@
 A replay builds its tables from nothing, so its `output` folder must not hold a warehouse yet.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,24 @@ from holdfast.plans.warehouse.facts import Run
 from holdfast.plans.warehouse.star import ALL_TABLES, Warehouse
 from holdfast.policy import PREVIOUS_LOAD_AT, READ_AT
 from holdfast.sources import Sources
+from holdfast.sources.files import DIMENSION_SOURCES
 
 
 def every_run(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> list[Run]:
     """One run for each snapshot of the named tables, then one for the present tables."""
     sources = Sources(spark, data_dir)
-    return _runs(sources, output, sources.snapshot_times(*tables))
+    return _runs(sources, output, map(sources.as_of, sources.snapshot_times(*tables)))
 
 
-def last_two_runs(spark: SparkSession, data_dir: str, output: str | None) -> list[Run]:
-    """The previous run, which sees what had arrived by then, and the present one."""
-    return _runs(Sources(spark, data_dir), output, [PREVIOUS_LOAD_AT])
+def last_two_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    snapshots: Iterable[str] = DIMENSION_SOURCES,
+) -> list[Run]:
+    """The previous run, which sees these tables' snapshots and what had arrived, and this one."""
+    sources = Sources(spark, data_dir)
+    return _runs(sources, output, [sources.as_of(PREVIOUS_LOAD_AT, snapshots)])
 
 
 def run_number(stamp: str) -> Column:
@@ -31,9 +38,9 @@ def run_number(stamp: str) -> Column:
     return F.when(F.col(stamp) == moment(PREVIOUS_LOAD_AT), 1).otherwise(2)
 
 
-def _runs(sources: Sources, output: str | None, past: list[datetime]) -> list[Run]:
+def _runs(sources: Sources, output: str | None, past: Iterable[Sources]) -> list[Run]:
     warehouse = Warehouse(sources.spark, output)
     if output and not all(warehouse[spec].is_unwritten() for spec in ALL_TABLES):
         raise FileExistsError(f"{output} already holds a warehouse; a replay needs a new folder")
-    earlier = [Run(sources.as_of(at), warehouse, at) for at in past]
+    earlier = [Run(then, warehouse, then.seen_at) for then in past]
     return [*earlier, Run(sources, warehouse, READ_AT)]

@@ -101,7 +101,7 @@ def _fact(name: str, key: str, source: TableSpec, *fields: Field) -> TableSpec:
     """A fact keeps its source's id, so a load can tell which rows it already has."""
     keys = (Field(key, BIGINT), source.fields[0], Field("date_id", INT), Field("user_sk", BIGINT))
     stamps = (Field("created_at", TIMESTAMP), Field("month_id", INT))
-    return TableSpec(name, (*keys, *fields, *stamps), partition_by="month_id")
+    return TableSpec(name, (*keys, *fields, *stamps), partition_by=("month_id",))
 
 
 FACT_DAILY_ACTIVITY = _fact(
@@ -150,15 +150,18 @@ ALL_TABLES = (*DIMENSIONS, *FACT_TABLES, REJECTED_ACTIVITY, ETL_METADATA)
 class Warehouse:
     """A star schema in a folder, by default a fresh one in shared scratch space.
 
-    The object holds no state of its own: all that a load knows, it reads from the tables.
+    All that a load knows, it reads from the tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "warehouse")
+        self._tables: dict[str, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table.of(self.spark, self.folder, spec)
+        if spec.name not in self._tables:
+            self._tables[spec.name] = Table.of(self.spark, self.folder, spec)
+        return self._tables[spec.name]
 
     def create(self) -> None:
         """Create the folder and whichever tables are absent, empty and typed."""

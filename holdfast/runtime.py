@@ -3,8 +3,11 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
+from copy import copy
 from datetime import datetime, timezone
 from typing import TypeVar
 
@@ -18,6 +21,50 @@ ONE_TASK_BYTES = 1024 * 1024
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+_stages: ContextVar[list["Folder"] | None] = ContextVar("stages", default=None)
+
+
+class Folder:
+    """A folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._jvm = spark._jvm
+        self._locate = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._locate(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    def names(self, prefix: str = "") -> Iterator[str]:
+        """The names of its entries with this prefix, in any order; none if it does not exist."""
+        here = self._locate(self.path)
+        entries = self._files.listStatus(here) if self._files.exists(here) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if name.startswith(prefix))
+
+    def version(self) -> tuple[int, int]:
+        """Its time of change and its size, which tell that it has been rewritten."""
+        here = self._locate(self.path)
+        changed_at = self._files.getFileStatus(here).getModificationTime()
+        return changed_at, self._files.getContentSummary(here).getLength()
+
+    def move_to(self, target: "Folder") -> None:
+        there = self._locate(target.path)
+        self._files.mkdirs(there.getParent())
+        if self._files.exists(there) or not self._files.rename(self._locate(self.path), there):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
+    def delete(self, at_exit: bool = False) -> None:
+        """Only for a folder that the caller itself has made, under a new name."""
+        here = self._locate(self.path)
+        if at_exit:
+            self._files.deleteOnExit(here)
+        else:
+            self._files.delete(here, True)
+
 
 def utc_now() -> datetime:
     """The present time in UTC, without a zone, as the tables hold their times."""
@@ -49,14 +96,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives lost executors, lets later passes read only the columns they need, and
     gives the planner a true size in place of an estimate. Its folder is made here, under a new
-    name, and goes when the application ends.
+    name, and goes when the application or the enclosing `short_lived_stages` ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder, mode="errorifexists")
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
-    return spark.read.schema(rows.schema).parquet(folder)
+    made = Folder(spark, scratch_folder(spark, "stage"))
+    rows.write.parquet(made.path, mode="errorifexists")
+    if (stages := _stages.get()) is None:
+        made.delete(at_exit=True)
+    else:
+        stages.append(made)
+    return spark.read.schema(rows.schema).parquet(made.path)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Free what this thread materializes within the block, as a stream must after each batch."""
+    made = []
+    outer = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(outer)
+        for folder in made:
+            folder.delete()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

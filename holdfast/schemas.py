@@ -42,7 +42,7 @@ class TableSpec:
 
     name: str
     fields: tuple[Field, ...]
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -202,6 +202,15 @@ LANDING_ROWS = TableSpec(
     ),
 )
 
+NOTIFICATION_TRIALS = TableSpec(
+    "notification_trials",
+    (
+        Field("user_id", BIGINT, required=True),
+        Field("trial_date", DATE, required=True),
+        Field("held_out", BOOLEAN),
+    ),
+)
+
 APP_TABLES = (
     LANGUAGES,
     COURSES,
@@ -227,10 +236,15 @@ SNAPSHOTS = {
         (LANGUAGES, "language_snapshots"),
         (COURSES, "course_snapshots"),
         (USERS, "user_snapshots"),
+        (USER_COURSES, "user_course_snapshots"),
+        (CHURN_LABELS, "churn_label_snapshots"),
     )
 }
 
-SOURCE_TABLES = {spec.name: spec for spec in (*APP_TABLES, *SNAPSHOTS.values(), LANDING_ROWS)}
+SOURCE_TABLES = {
+    spec.name: spec
+    for spec in (*APP_TABLES, *SNAPSHOTS.values(), LANDING_ROWS, NOTIFICATION_TRIALS)
+}
 
 FOREIGN_KEYS = (
     ForeignKey(COURSES, "target_language_id", LANGUAGES),

@@ -1,5 +1,6 @@
 """The source tables as Parquet files, now or as an earlier load saw them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
 from holdfast.operators.frames import union_all
-from holdfast.runtime import unshuffled_if_small
+from holdfast.runtime import Folder, unshuffled_if_small
 from holdfast.schemas import ARRIVED_AT, SNAPSHOTS, SOURCE_TABLES
 
+DIMENSION_SOURCES = ("languages", "courses", "users")
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -22,9 +25,10 @@ class Sources:
     spark: SparkSession
     folder: str
     seen_at: datetime | None = None
+    from_snapshots: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.seen_at and name in SNAPSHOTS:
+        if name in self.from_snapshots:
             copies = unshuffled_if_small(self._read(SNAPSHOTS[name].name))
             snapshot = copies.where(F.col("snapshot_at") == moment(self.seen_at))
             return snapshot.drop("snapshot_at").distinct()
@@ -32,9 +36,13 @@ class Sources:
             return self._read(name).where(F.col("arrived_at") <= moment(self.seen_at))
         return self._read(name)
 
-    def as_of(self, seen_at: datetime) -> "Sources":
-        """The sources as they were: that time's snapshots and the events that had arrived."""
-        return replace(self, seen_at=seen_at)
+    def as_of(self, seen_at: datetime, snapshots: Iterable[str] = DIMENSION_SOURCES) -> "Sources":
+        """The sources as they were: the events that had arrived, and these tables' snapshots."""
+        return replace(self, seen_at=seen_at, from_snapshots=tuple(snapshots))
+
+    def version(self, name: str) -> tuple[int, int]:
+        """A value that changes when the table's files do."""
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").version()
 
     def snapshot_times(self, *names: str) -> list[datetime]:
         """When any of the named tables was copied, oldest first: one entry per past load."""

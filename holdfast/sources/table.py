@@ -1,15 +1,16 @@
 """Parquet outputs that change all at once or not at all.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append can leave
-half a job behind. Here every write goes to a new folder and counts only once a marker names it:
+half a job behind. Here a write goes to a hidden folder, which is renamed once it is complete:
 
-    <path>/commit=000002-5f1c09ab/part-*.parquet
-    <path>/_commits/000002-5f1c09ab.append.<tag>
+    <path>/commit=<number>-<since>-<random>.<tag>/part-*.parquet
 
-A job may therefore read the table that it replaces, a crash leaves the table as it was, and a
-tag tells a restarted job whether its write has landed. Each table has one writer at a time.
+It takes the place of the commits from number `since` on. So a job may read the table that it
+replaces, a crash leaves the table as it was, a tag tells a restarted job whether its write has
+landed, and any Parquet reader of `<path>` sees each row once. Each table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -19,40 +20,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.operators.frames import empty_frame
-from holdfast.runtime import scratch_folder
+from holdfast.runtime import Folder, scratch_folder
 from holdfast.schemas import TableSpec
 
 Check = Callable[[DataFrame], None]
 
+CREATED = "created"
+MERGED_AT_ONCE = 16
+
 
 class Commit(NamedTuple):
-    """One finished change of a table. Ids sort in the order of the changes."""
+    """One finished write, and the `name` of its folder."""
 
-    id: str
-    action: str
+    number: int
+    since: int
     tag: str
+    name: str
 
 
 class Table:
-    """A stored table, optionally partitioned by one column.
-
-    Without a `schema` it takes the columns of whatever is written to it.
-    """
+    """A stored table. Without a `schema` it takes the columns of whatever is written to it."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._written_here: list[str] = []
+        self.partition_by = list(partition_by)
+        self._folder = Folder(spark, path)
+        self._written_here: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, spec: TableSpec) -> "Table":
@@ -60,166 +61,136 @@ class Table:
         return cls(spark, f"{folder}/{spec.name}", spec.schema, spec.partition_by)
 
     def commits(self) -> list[Commit]:
-        """Every finished change, oldest first."""
-        log = self._hadoop_path(f"{self.path}/_commits")
-        markers = self._files.listStatus(log) if self._files.exists(log) else []
-        return sorted(Commit(*marker.getPath().getName().split(".", 2)) for marker in markers)
+        """The writes that make up the table, oldest first."""
+        live = []
+        for name in sorted(self._folder.names("commit="), reverse=True):
+            number, since, tag = re.fullmatch(r"commit=(\d+)-(\d+)-\w+\.(.*)", name).groups()
+            if not live or int(number) < live[-1].since:
+                live.append(Commit(int(number), int(since), tag, name))
+        return live[::-1]
 
     def exists(self) -> bool:
         return bool(self.commits())
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has landed."""
+        """Whether a write with this tag has landed. Merged commits keep their newest tag."""
         return any(commit.tag == tag for commit in self.commits())
 
     def is_unwritten(self) -> bool:
         """Whether the table is absent, or was created and has not been written to since."""
-        return not _live(self.commits())
+        return all(commit.tag == CREATED for commit in self.commits())
 
     def read(self, tag: str | None = None) -> DataFrame:
-        """The rows as of now, or just those written under `tag`. Later writes do not show."""
-        return self._scan(self.commits(), tag).drop("commit")
+        """The rows, or just those written under `tag`, for use until the table is next replaced."""
+        return self._rows([commit for commit in self.commits() if tag in (None, commit.tag)])
 
     def last_write(self) -> DataFrame:
         """The rows of the newest write. On a partitioned table, an empty append is no write."""
-        return self._scan(_live(self.commits())[-1:]).drop("commit")
+        return self._rows(self.commits()[-1:])
 
     def create(self) -> None:
         """Store the table as empty and typed, unless it exists."""
         if not self.exists():
-            commit_id = self._next_id()
-            empty_frame(self.spark, self.schema).write.parquet(self._folder(commit_id))
-            self._publish(Commit(commit_id, "create", "untagged"))
+            self._write(empty_frame(self.spark, self.schema), self._next(CREATED, since=0))
 
     def replace(self, rows: DataFrame, tag: str = "untagged", check: Check | None = None) -> None:
-        """Make `rows` the table's contents.
-
-        `check` sees the rows as written; if it raises, the table stays as it was.
-        """
-        self._write(rows, "replace", tag, check)
+        """Make `rows` the contents. `check` sees them as written; if it raises, nothing changes."""
+        self._write(rows, self._next(tag, since=0), check)
 
     def append(self, rows: DataFrame, tag: str = "untagged", check: Check | None = None) -> None:
         """Add `rows`, checked as in `replace`."""
-        self._write(rows, "append", tag, check)
-
-    def drop_partitions_below(self, bound: int) -> None:
-        """Take the partitions under `bound` out of the table, leaving the others untouched.
-
-        Only folders written through this object are deleted. Those of earlier runs are no longer
-        read, and `unused_folders` lists them.
-        """
-        drop = Commit(self._next_id(), "drop", f"{self.partition_by}={bound}")
-        self._publish(drop)
-        for commit_id in self._written_here:
-            for folder in self._dropped_folders(commit_id, drop):
-                self._files.delete(folder, True)
+        self._write(rows, self._next(tag), check, even_if_empty=not self.partition_by)
+
+    def compact(self) -> None:
+        """Merge the newest commits once enough are alike, so a row is rewritten log(n) times."""
+        while len(newest := self.commits()[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE:
+            first, last = newest[0], newest[-1]
+            if first.number - first.since > 2 * (last.number - last.since):
+                return
+            merged = self._rows(newest).hint("rebalance", *self.partition_by)
+            self._write(merged, self._next(last.tag, first.since))
+
+    def move_partitions(self, partitions: Sequence[str], target: "Table") -> None:
+        """Rename partitions such as `month_id=202401` into a table on the same file system."""
+        for commit in self.commits():
+            source, destination = self._folder / commit.name, target._folder / target._next("moved")
+            for partition in sorted(set(partitions).intersection(source.names())):
+                (source / partition).move_to(destination / partition)
+
+    def settle(self) -> None:
+        """Hide the replaced commits. Those of this object go; all others stay, in `_replaced`."""
+        for name in set(self._folder.names("commit=")) - {c.name for c in self.commits()}:
+            if name in self._written_here:
+                self._written_here.remove(name)
+                (self._folder / name).delete()
+            else:
+                (self._folder / name).move_to(self._folder / "_replaced" / name)
 
     def unused_folders(self) -> list[str]:
-        """Replaced, dropped and abandoned folders: safe to delete while no job is running."""
+        """The earlier versions and unfinished writes that other runs have left. None is read."""
+        parents = (self._folder / "_replaced", self._folder / "_unfinished")
+        return sorted((parent / name).path for parent in parents for name in parent.names())
+
+    def _next(self, tag: str, since: int | None = None) -> str:
         commits = self.commits()
-        live = {commit.id for commit in _live(commits)}
-        unused = [
-            path for value, path in self._subfolders(self.path, "commit") if value not in live
-        ]
-        for drop in _drops(commits):
-            for commit_id in live:
-                if commit_id < drop.id:
-                    unused += self._dropped_folders(commit_id, drop)
-        return sorted({path.toString() for path in unused})
-
-    def _write(self, rows: DataFrame, action: str, tag: str, check: Check | None) -> None:
+        number = commits[-1].number + 1 if commits else 1
+        if since is None:
+            since = 0 if commits and commits[-1].tag == CREATED else number
+        return f"commit={number:09d}-{since}-{uuid.uuid4().hex[:8]}.{tag}"
+
+    def _write(
+        self, rows: DataFrame, name: str, check: Check | None = None, even_if_empty: bool = True
+    ) -> None:
         self.schema = (self.schema or rows.schema).toNullable()
-        commit = Commit(self._next_id(), action, tag)
-        folder = self._folder(commit.id)
-        typed = rows.selectExpr(*[f"`{name}`" for name in self.schema.names]).to(self.schema)
-        typed.write.parquet(folder, partitionBy=self.partition_by)
-        self._written_here.append(commit.id)
-        if check:
-            check(self._scan([commit]).drop("commit"))
-        adds_no_partition = self.partition_by and not self._subfolders(folder, self.partition_by)
-        if action == "replace" or not adds_no_partition:
-            self._publish(commit)
-
-    def _scan(self, commits: list[Commit], tag: str | None = None) -> DataFrame:
-        """The rows of the live writes among `commits`, with the id of each row's commit."""
-        folders = [self._folder(write.id) for write in _live(commits) if tag in (None, write.tag)]
+        typed = rows.selectExpr(*[f"`{column}`" for column in self.schema.names]).to(self.schema)
+        draft = self._folder / "_unfinished" / name
+        partition_by = [] if name.endswith(f".{CREATED}") else self.partition_by
+        try:
+            typed.write.parquet(draft.path, partitionBy=partition_by)
+            if check:
+                check(self.spark.read.schema(self.schema).parquet(draft.path))
+            if even_if_empty or any(draft.names(f"{partition_by[0]}=")):
+                draft.move_to(self._folder / name)
+                self._written_here.add(name)
+        finally:
+            draft.delete()
+        self.settle()
+
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if self.schema:
-            schema = StructType([*self.schema, StructField("commit", StringType())])
-            if not folders:
-                return empty_frame(self.spark, schema)
-            rows = reader.schema(schema).parquet(*folders).select(schema.names)
-        elif folders:
-            rows = reader.parquet(*folders)
-        elif commits:
-            rows = reader.parquet(self._folder(commits[0].id)).limit(0)
-        else:
-            raise FileNotFoundError(f"No table at {self.path}")
-        for drop in _drops(commits):
-            column, bound = drop.tag.split("=")
-            written_since = F.col("commit") > drop.id
-            rows = rows.where(written_since | (F.col(column) >= int(bound)))
-        return rows
-
-    def _publish(self, commit: Commit) -> None:
-        marker = self._hadoop_path(f"{self.path}/_commits/{'.'.join(commit)}")
-        self._files.create(marker, False).close()
-
-    def _next_id(self) -> str:
-        return f"{len(self.commits()) + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-    def _folder(self, commit_id: str) -> str:
-        return f"{self.path}/commit={commit_id}"
-
-    def _subfolders(self, parent: str, column: str) -> list[tuple[str, object]]:
-        found = self._files.globStatus(self._hadoop_path(f"{parent}/{column}=*")) or []
-        return [(item.getPath().getName().partition("=")[2], item.getPath()) for item in found]
-
-    def _dropped_folders(self, commit_id: str, drop: Commit) -> list:
-        column, bound = drop.tag.split("=")
-        partitions = self._subfolders(self._folder(commit_id), column)
-        return [path for value, path in partitions if int(value) < int(bound)]
+        if not self.schema:
+            if not commits:
+                raise FileNotFoundError(f"No table at {self.path}")
+            return reader.parquet(*[f"{self.path}/{commit.name}" for commit in commits])
+        schema = StructType([*self.schema, StructField("commit", StringType())])
+        folders = [f"{self.path}/{commit.name}" for commit in commits if commit.tag != CREATED]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return reader.schema(schema).parquet(*folders).select(schema.names)
 
 
 class UpsertTable(Table):
-    """A table with one row per key, for streams that change a few keys at a time.
-
-    An upsert writes only its own rows, and a read takes each key's newest. Every
-    `COMPACT_AFTER` upserts the table is rewritten, which bounds the work of a read.
-    """
-
-    COMPACT_AFTER = 16
+    """One row per key, for streams: an upsert writes only its rows, and `read` takes the newest."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        commits = self.commits()
-        rows = self._scan(commits, tag)
-        if len(_live(commits)) < 2:
-            return rows.drop("commit")
-        newest = F.max_by(F.struct(*self.schema.names), "commit")
-        return rows.groupBy(self.key).agg(newest.alias("newest")).select("newest.*")
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite `rows`, which hold each key once. Doing so twice is harmless."""
+        self.compact()
         self.append(rows)
-        if len(_live(self.commits())) > self.COMPACT_AFTER:
-            self.replace(self.read())
+
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        if len(commits) < 2:
+            return super()._rows(commits)
+        newest = F.max_by(F.struct(*self.schema.names), "commit").alias("newest")
+        return self._scan(commits).groupBy(self.key).agg(newest).select("newest.*")
 
 
 def output_table(spark: SparkSession, output: str | None, name: str) -> Table:
     """A job's result table: in the `output` folder, or else in fresh shared scratch space."""
     return Table(spark, f"{output or scratch_folder(spark, 'output')}/{name}")
-
-
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The last replacement and the appends after it."""
-    writes = [commit for commit in commits if commit.action in ("replace", "append")]
-    first = max((i for i, write in enumerate(writes) if write.action == "replace"), default=0)
-    return writes[first:]
-
-
-def _drops(commits: list[Commit]) -> list[Commit]:
-    return [commit for commit in commits if commit.action == "drop"]

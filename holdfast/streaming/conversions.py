@@ -1,8 +1,8 @@
 """Matching clicked notifications with the sessions that follow them.
 
 A stream-stream join would have to keep both streams in state forever, and would pair every click
-of a busy account with every one of its sessions. Instead each batch is added to a narrow log, and
-the clicks that it could affect are matched afresh against that log.
+of a busy account with every one of its sessions. Instead each batch is added to a narrow log,
+partitioned by date, and only the clicks that it could affect are matched afresh.
 """
 
 from datetime import datetime, timedelta
@@ -10,16 +10,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import duration, moment
+from holdfast.functions.dates import day_of, duration, moment
 from holdfast.operators.frames import record
 from holdfast.operators.joins import asof_join
 from holdfast.runtime import materialize
-from holdfast.schemas import BIGINT, BOOLEAN, NOTIFICATIONS, SESSIONS, TIMESTAMP, Field, TableSpec
+from holdfast.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    NOTIFICATIONS,
+    SESSIONS,
+    TIMESTAMP,
+    Field,
+    TableSpec,
+)
 from holdfast.sources import Table, UpsertTable
-from holdfast.streaming.feeds import arriving, run_batches
+from holdfast.streaming.feeds import arriving, dates_in, run_batches
 
 CONVERSION_WINDOW = timedelta(hours=1)
-MAX_BROADCAST_EVENTS = 100_000
 
 EVENT_LOG = TableSpec(
     "clicks_and_sessions",
@@ -28,7 +36,10 @@ EVENT_LOG = TableSpec(
         Field("user_id", BIGINT),
         Field("happened_at", TIMESTAMP),
         Field("is_click", BOOLEAN),
+        Field("batch_id", BIGINT),
+        Field("event_date", DATE),
     ),
+    partition_by=("event_date",),
 )
 
 CONVERSIONS = TableSpec(
@@ -52,15 +63,19 @@ def stream_notification_conversions(
     def match(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if not log.has(tag):
-            log.append(batch, tag)
-        conversions.upsert(_first_sessions(_to_rematch(log.read(), arrived=log.read(tag))))
+            log.compact()
+            stamps = {"batch_id": F.lit(batch_id), "event_date": day_of("happened_at")}
+            log.append(batch.withColumns(stamps).hint("rebalance", "event_date"), tag)
+        matches = _first_sessions(materialize(to_rematch(log.read(), batch)))
+        # A match is new or has changed exactly if its click or its session has just arrived.
+        conversions.upsert(matches.where(F.greatest("click_batch", "session_batch") == batch_id))
 
     clicks = arriving(spark, inbox, NOTIFICATIONS).where("clicked")
     sessions = arriving(spark, inbox, SESSIONS)
     events = (
         clicks.select("notification_id", "user_id", "sent_date", F.lit(True))
         .union(sessions.select("session_id", "user_id", "session_start", F.lit(False)))
-        .toDF(*EVENT_LOG.columns)
+        .toDF("event_id", "user_id", "happened_at", "is_click")
         .where(F.col("user_id").isNotNull())
     )
     run_batches(events, match, output, CONVERSIONS.name, every)
@@ -73,33 +88,28 @@ def _slot() -> Column:
     return F.floor(seconds / CONVERSION_WINDOW.total_seconds())
 
 
-def _to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """At least the clicks that `arrived` can affect, with all the sessions those can match."""
-    size, earliest = arrived.agg(F.count("*"), F.min("happened_at")).first()
-    if not size:
-        return arrived
-    recent = log.where(F.col("happened_at") >= moment(earliest) - duration(CONVERSION_WINDOW))
-    if size > MAX_BROADCAST_EVENTS:
-        return recent
-    # A small batch picks out its own neighbourhood, and the rest of the log is never shuffled.
+def to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The clicks in the slots that `arrived` can affect, with all the sessions those can match."""
+    time, window = F.col("happened_at"), duration(CONVERSION_WINDOW)
+    days = dates_in(arrived, time - window, time + window)
     nearby = [
         record(is_click=is_click, slot=_slot() + offset)
         for is_click, offsets in ((True, (-1, 0)), (False, (-1, 0, 1)))
         for offset in offsets
     ]
-    wanted = arrived.select("user_id", F.inline(F.array(*nearby)))
-    slotted = recent.withColumn("slot", _slot())
-    return materialize(slotted.join(F.broadcast(wanted), wanted.columns, "left_semi"))
+    wanted = arrived.select("user_id", F.inline(F.array(*nearby))).distinct()
+    slotted = log.where(F.col("event_date").isin(days)).withColumn("slot", _slot())
+    return slotted.join(wanted, wanted.columns, "left_semi")
 
 
 def _first_sessions(events: DataFrame) -> DataFrame:
     def side(is_click: bool, *names: str) -> DataFrame:
         rows = events.where(F.col("is_click") == is_click)
-        return rows.select("event_id", "user_id", "happened_at").toDF(*names)
+        return rows.select("event_id", "user_id", "happened_at", "batch_id").toDF(*names)
 
     following = asof_join(
-        side(True, "notification_id", "user_id", "sent_date"),
-        side(False, "session_id", "user_id", "session_start"),
+        side(True, "notification_id", "user_id", "sent_date", "click_batch"),
+        side(False, "session_id", "user_id", "session_start", "session_batch"),
         on="user_id",
         left_time="sent_date",
         right_time="session_start",

@@ -1,7 +1,7 @@
 """Filling the facts continuously. A checkpoint replaces the bookmark, so late rows load too.
 
-The static tables come from `data_dir`, and the users are merged once per start. `output` is a
-warehouse of the streams' own: do not run the scheduled loads on it as well.
+The other tables come from `data_dir`, and the users are merged again whenever their files change.
+`output` is a warehouse of the streams' own: do not run the scheduled loads on it as well.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,18 @@ def stream_fact(
 ) -> DataFrame:
     """Append arriving events to their fact exactly once, and return it with its keys resolved."""
     warehouse = Warehouse(sources.spark, output)
-    dimensions.overwrite_users(warehouse, sources["users"], utc_now())
+    merged_users = None
 
     def append(events: DataFrame, batch_id: int) -> None:
+        nonlocal merged_users
         run = Run(sources, warehouse, utc_now(), batch_id)
         if warehouse[fact.table].has(run.tag):
             return
+        for spec in filter(None, (fact.table, fact.rejects)):
+            warehouse[spec].compact()
+        if (version := sources.version("users")) != merged_users:
+            dimensions.overwrite_users(warehouse, sources["users"], run.at)
+            merged_users = version
         if fact is NOTIFICATION_FACT:
             dimensions.merge_notification_types(warehouse, events, run.at)
         append_events(run, fact, fact.dated(events))

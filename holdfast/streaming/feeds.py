@@ -1,9 +1,12 @@
 """Reading arriving files, and running a stream batch by batch from a checkpoint."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.runtime import short_lived_stages
 from holdfast.schemas import TableSpec
 from holdfast.sources import UpsertTable
 
@@ -17,6 +20,12 @@ def arriving(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     return reader.parquet(f"{inbox}/{spec.name}")
 
 
+def dates_in(batch: DataFrame, *times: Column) -> list[date]:
+    """The dates on which these times of a batch fall, for reading only their partitions."""
+    days = batch.select(F.explode(F.array(*times).cast("array<date>"))).distinct()
+    return [row[0] for row in days.collect()]
+
+
 def run_batches(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -32,7 +41,7 @@ def run_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(short_lived_stages()(write_batch))
         .option("checkpointLocation", f"{output}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import moment
+from holdfast.functions.dates import day_of
 from holdfast.plans.ingest.payloads import TARGETS, with_documents
-from holdfast.schemas import LANDING_ROWS, STRING, Field, TableSpec
+from holdfast.schemas import DATE, LANDING_ROWS, STRING, Field, TableSpec
 from holdfast.sources import Table
-from holdfast.streaming.feeds import arriving, run_batches
+from holdfast.streaming.feeds import arriving, dates_in, run_batches
 
 ROUTED_LINES = TableSpec(
-    "routed_lines", (*LANDING_ROWS.fields, Field("route", STRING)), partition_by="route"
+    "routed_lines",
+    (*LANDING_ROWS.fields, Field("route", STRING), Field("received_on", DATE)),
+    partition_by=("route", "received_on"),
 )
 
 
@@ -27,18 +29,19 @@ def stream_landing_router(
     """Drop redelivered messages and write each line once, to its table's folder or to quarantine.
 
     The stored lines are the memory of what has been seen, so a copy is caught however late it
-    comes and the stream holds no state. A copy keeps its `received_at`, which lets the check skip
-    everything stored from before the batch's oldest line.
+    comes and the stream holds no state. A copy keeps its `received_at`, so the check reads only
+    the days that the batch's own lines were received on.
     """
     table = Table.of(spark, output, ROUTED_LINES)
 
     def route(lines: DataFrame, _: int) -> None:
+        table.compact()
         fresh = lines.dropDuplicates(["line_id"])
-        oldest = None if table.is_unwritten() else lines.agg(F.min("received_at")).first()[0]
-        if oldest:
-            seen = table.read().where(F.col("received_at") >= moment(oldest))
+        if not table.is_unwritten():
+            days = dates_in(lines, F.col("received_at"))
+            seen = table.read().where(F.col("received_on").isin(days))
             fresh = fresh.join(seen, "line_id", "left_anti")
-        table.append(with_route(fresh))
+        table.append(with_route(fresh).withColumn("received_on", day_of("received_at")))
 
     run_batches(arriving(spark, inbox, LANDING_ROWS), route, output, ROUTED_LINES.name, every)
     return table.read().select("line_id", "route", "user_id", "received_at", "payload")

@@ -53,23 +53,26 @@ def stream_user_churn_state(
     """Track each learner's last study day, streak and churn status as activity arrives.
 
     A user's state is their set of active days, which is no larger than the calendar. Nothing less
-    would do, because a late report can fill a gap and join two streaks. The flag is worked out
-    on reading, since a user churns precisely when no row comes to update them.
+    would do, because a late report can fill a gap and join two streaks. All days are kept, and
+    `as_of` applies only on reading, so a stream may be resumed with a later one.
     """
-    days, latest = F.col("days"), F.col("days")[0]
-    # Counting back from the latest day, the streak lasts while the i-th day is i days earlier.
-    streak = F.size(F.filter(days, lambda day, i: F.datediff(latest, day) == i))
     learners = (
-        study_reports(arriving(spark, inbox, DAILY_ACTIVITY), as_of)
+        study_reports(arriving(spark, inbox, DAILY_ACTIVITY))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_set("activity_date"), asc=False).alias("days"))
+    )
+    days, latest = F.col("days"), F.col("days")[0]
+    # Counting back from the latest day, the streak lasts while the i-th day is i days earlier.
+    streak = F.size(F.filter(days, lambda day, i: F.datediff(latest, day) == i))
+    return (
+        upsert_changes(learners, ["user_id"], output, "learner_days", every)
+        .withColumn("days", F.filter(days, lambda day: day <= F.lit(as_of)))
+        .where(F.size(days) > 0)
         .select(
             "user_id",
             F.size(days).cast("bigint").alias("active_days"),
             latest.alias("last_active_date"),
             streak.alias("last_streak"),
+            (F.datediff(F.lit(as_of), latest) > CHURNED_AFTER_DAYS).alias("churn_flag"),
         )
     )
-    stored = upsert_changes(learners, ["user_id"], output, "learner_state", every)
-    idle_days = F.datediff(F.lit(as_of), "last_active_date")
-    return stored.withColumn("churn_flag", idle_days > CHURNED_AFTER_DAYS)

@@ -232,7 +232,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     users, user_snapshots = with_snapshots(user, USER_IDS)
     languages, language_snapshots = with_snapshots(language, range(1, 26))
     courses, course_snapshots = with_snapshots(course, range(1, 21))
-    return {
+    tables = {
         "users": users,
         "user_snapshots": user_snapshots,
         "languages": languages,
@@ -246,3 +246,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "churn_labels": [label(user_id) for user_id in (*USER_IDS, 999) if rng.random() < 0.9],
         "landing_rows": [copy for n in range(900) for copy in [line(n)] * pick([1, 1, 1, 3])],
     }
+    _, enrolments = with_snapshots(lambda n: {"user_course_id": n, **enrolment()}, range(1, 55))
+    _, labels = with_snapshots(label, USER_IDS)
+    trials = [
+        {"user_id": user_id, "trial_date": day, "held_out": pick(FLAGS)}
+        for user_id in (*USER_IDS, 999)
+        for day in rng.sample(DAYS, 12)
+    ]
+    return tables | {
+        "user_course_snapshots": enrolments,
+        "churn_label_snapshots": labels,
+        "notification_trials": trials + trials[::7],
+    }

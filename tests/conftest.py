@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import treated_as_large, write_sources
+from tests.support import plan_of, treated_as_large, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,21 @@ def any_size(request):
         request.getfixturevalue("large")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The untruncated plans of all that the test writes as Parquet, stages included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """A data folder full of nulls, ties, boundary values and one very busy user."""

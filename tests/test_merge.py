@@ -1,13 +1,16 @@
+import re
 from datetime import date, datetime
 
 import pytest
 
 from holdfast.operators.constraints import ConstraintError
 from holdfast.operators.merge import apply_changes, net_changes
-from holdfast.plans.warehouse import dimensions
+from holdfast.plans.warehouse import catalog_net_changes, dimensions
 from holdfast.plans.warehouse.star import DIM_DEVICE, DIM_LANGUAGE, DIM_USER, Warehouse
-from holdfast.schemas import LANGUAGES, USERS
-from tests.support import arrow_table, frame, tuples_of
+from holdfast.policy import PREVIOUS_LOAD_AT
+from holdfast.schemas import COURSES, LANGUAGES, USERS
+from holdfast.sources import Sources
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, tuples_of
 
 FIRST, SECOND = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -73,3 +76,31 @@ def test_net_changes_turn_the_old_table_into_the_new(spark):
     operations = [(2, "update"), (3, "update"), (4, "delete"), (5, "insert")]
     assert tuples_of(changes, "id", "operation") == operations
     assert tuples_of(apply_changes(before, changes, ["id"])) == tuples_of(after)
+
+
+@pytest.mark.parametrize("spec", [LANGUAGES, COURSES], ids=lambda spec: spec.name)
+def test_catalog_changes_bring_a_copy_up_to_date(spark, awkward, spec):
+    sources = Sources(spark, awkward)
+    changes = catalog_net_changes(spark, awkward).where(f"table_name = '{spec.name}'")
+    changes = changes.withColumnRenamed("row_id", spec.key).select("operation", *spec.columns)
+    copy = apply_changes(sources.as_of(PREVIOUS_LOAD_AT)[spec.name], changes, [spec.key])
+    assert_same_rows(rows_of(copy), rows_of(sources[spec.name]))
+
+
+@pytest.mark.parametrize(
+    "merge", [dimensions.merge_user_history, dimensions.overwrite_users, dimensions.merge_devices]
+)
+def test_a_merge_without_changes_writes_nothing(spark, tmp_path, merge):
+    users = table(spark, USERS, {"device_type": "web"}, {})
+    merge(Warehouse(spark, str(tmp_path)), users, FIRST)
+    files = sorted(tmp_path.rglob("*"))
+    merge(Warehouse(spark, str(tmp_path)), users, SECOND)
+    assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_closed_versions_pass_through_a_merge_unshuffled(spark, large, written_plans):
+    warehouse = Warehouse(spark)
+    for run_at, age in ((FIRST, 20), (SECOND, 21)):
+        dimensions.merge_user_history(warehouse, table(spark, USERS, {"age": age}), run_at)
+    closed_rows = re.search(r"Union\n(.*?FileScan)", written_plans[-1], re.DOTALL)[1]
+    assert "NOT is_current" in closed_rows and not re.search("Exchange|Join|Sort", closed_rows)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from holdfast.runtime import (
     fits_broadcast,
     materialize,
     shared_folder,
+    short_lived_stages,
     task_count,
 )
 
@@ -18,6 +20,14 @@ def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_short_lived_stages_go_and_others_stay(spark):
+    kept = materialize(spark.range(5))
+    with short_lived_stages():
+        files = materialize(spark.range(5)).inputFiles()
+    assert not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert files and kept.count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

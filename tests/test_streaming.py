@@ -8,7 +8,8 @@ import time
 from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
 
@@ -21,8 +22,16 @@ from holdfast import streaming
 from holdfast.plans.warehouse.star import FACT_SESSION, REJECTED_ACTIVITY, Warehouse
 from holdfast.policy import CUT_OFF
 from holdfast.schemas import SOURCE_TABLES
-from holdfast.streaming import conversions
-from tests.support import arrow_table, assert_same_rows, read_rows, rows_of, run_sql, tuples_of
+from holdfast.sources import Table
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    run_sql,
+    tuples_of,
+    write_sources,
+)
 
 WAVES = 2
 
@@ -33,7 +42,26 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def stream(spark, awkward, tmp_path, output, monkeypatch):
+def inbox(tmp_path):
+    return str(tmp_path / "inbox")
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Add a file of rows to a table's inbox. A stream must not see it before it is complete."""
+    numbers = count()
+
+    def add(name: str, rows: list[dict]) -> None:
+        staged, folder = tmp_path / f"{next(numbers)}.parquet", tmp_path / "inbox" / name
+        pq.write_table(arrow_table(SOURCE_TABLES[name], rows), staged)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / staged.name).hardlink_to(staged)
+
+    return add
+
+
+@pytest.fixture
+def stream(spark, awkward, inbox, deliver, output, monkeypatch):
     def crash_after(write_batch: Callable) -> Callable:
         def write_then_crash(rows, batch_id):
             write_batch(rows, batch_id)
@@ -42,15 +70,12 @@ def stream(spark, awkward, tmp_path, output, monkeypatch):
         return write_then_crash
 
     def run(job: Callable, *tables: str) -> list[dict]:
-        start = partial(job, spark, inbox=str(tmp_path / "inbox"), output=output)
+        start = partial(job, spark, inbox=inbox, output=output)
         for wave in range(WAVES):
             for name in tables:
                 rows = read_rows(awkward, name)
                 random.Random(5).shuffle(rows)
-                folder = tmp_path / "inbox" / name
-                folder.mkdir(parents=True, exist_ok=True)
-                delivery = arrow_table(SOURCE_TABLES[name], rows[wave::WAVES])
-                pq.write_table(delivery, folder / f"{wave}.parquet")
+                deliver(name, rows[wave::WAVES])
             if wave == 0:
                 sound = DataStreamWriter.foreachBatch
                 with monkeypatch.context() as broken:
@@ -159,11 +184,18 @@ def test_late_activity_joins_streaks(stream, awkward):
     assert_same_rows(stream(streaming.stream_user_churn_state, "daily_activity"), expected)
 
 
-@pytest.mark.parametrize("broadcast_limit", [conversions.MAX_BROADCAST_EVENTS, 0])
-def test_a_late_earlier_session_takes_over_a_conversion(
-    stream, awkward, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(conversions, "MAX_BROADCAST_EVENTS", broadcast_limit)
+def test_a_churn_state_resumed_on_a_later_day_equals_a_fresh_one(spark, inbox, deliver, output):
+    days = [(1, date(2025, 7, 1)), (1, date(2025, 10, 14)), (2, date(2025, 9, 1))]
+    reports = [{"user_id": u, "activity_date": day, "lessons_completed": 1} for u, day in days]
+    deliver("daily_activity", reports)
+    state = partial(streaming.stream_user_churn_state, spark, inbox)
+    assert tuples_of(state(output)) == [(1, 1, date(2025, 7, 1), 1, True)]
+    later = [(1, 2, date(2025, 10, 14), 1, False), (2, 1, date(2025, 9, 1), 1, True)]
+    for folder in (output, f"{output}-fresh"):
+        assert tuples_of(state(folder, as_of=date(2025, 10, 15))) == later
+
+
+def test_a_late_earlier_session_takes_over_a_conversion(stream, awkward, any_size):
     expected = """
         SELECT DISTINCT ON (notification_id)
                notification_id, user_id, sent_date, session_id, session_start
@@ -174,22 +206,77 @@ def test_a_late_earlier_session_takes_over_a_conversion(
     assert_same_rows(rows, run_sql(expected, awkward))
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, output):
-    inbox = tmp_path / "inbox" / "notifications"
-    inbox.mkdir(parents=True)
+def spoil(files) -> None:
+    """Deliberately corrupt files, so that a job that reads them fails."""
+    assert [file.write_bytes(b"unreadable") for file in files]
+
+
+def test_a_very_late_row_reads_and_rewrites_only_what_it_touches(
+    spark, inbox, deliver, output, tmp_path
+):
+    def session(session_id: int, start: datetime) -> dict:
+        return {"session_id": session_id, "user_id": 1, "session_start": start}
+
+    sent = [datetime(2018, 12, 31, 23, 50), datetime(2025, 3, 1, 9), datetime(2025, 8, 1, 9)]
+    minute = timedelta(minutes=1)
+    deliver("notifications", [{"user_id": 1, "sent_date": at, "clicked": True} for at in sent])
+    deliver("sessions", [session(n, at + 30 * minute) for n, at in enumerate(sent, start=1)])
+    streaming.stream_notification_conversions(spark, inbox, output)
+
+    spoil(tmp_path.glob("output/**/event_date=2025-03-01/*.parquet"))
+    deliver("sessions", [session(4, sent[0] + 20 * minute), session(5, sent[2] + 40 * minute)])
+    matches = streaming.stream_notification_conversions(spark, inbox, output)
+    assert tuples_of(matches, "notification_id", "session_id") == [(1, 4), (2, 2), (3, 3)]
+    rewritten = Table(spark, f"{output}/conversions").last_write()
+    assert tuples_of(rewritten, "notification_id") == [(1,)]
+
+
+def test_the_router_reads_only_the_days_of_its_batch(spark, inbox, deliver, output, tmp_path):
+    # A made-up payload with a repeated key.
+    line = {"target_table": "users", "payload": '{"x": 1, "x": {"y": 1, "y": 2}}'}
+    lines = [line | {"line_id": n, "received_at": datetime(2025, 9, n)} for n in (1, 2, 3)]
+    session = spark.newSession()
+    deliver("landing_rows", lines[:2])
+    streaming.stream_landing_router(session, inbox, output)
+
+    spoil(tmp_path.glob("output/**/received_on=2025-09-02/*.parquet"))
+    deliver("landing_rows", lines[::2])
+    streaming.stream_landing_router(session, inbox, output)
+    added = Table(spark, f"{output}/routed_lines").last_write()
+    assert tuples_of(added, "line_id", "route") == [(3, "users")]
+
+
+@contextmanager
+def kept_running(spark, job: Callable):
+    """Run a job with an interval; give a function that waits for it, and its eventual result."""
     with ThreadPoolExecutor(1) as pool:
-        job = streaming.stream_daily_notification_funnel
-        running = pool.submit(job, spark, str(inbox.parent), output, every="1 second")
+        running = pool.submit(job, every="1 second")
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
-            for wave in range(2):
-                # The stream must not see a file before it is complete.
-                staged = tmp_path / f"{wave}.parquet"
-                pq.write_table(arrow_table(SOURCE_TABLES[inbox.name], [{"channel": "a"}]), staged)
-                (inbox / staged.name).hardlink_to(staged)
-                query.processAllAvailable()
+            yield query.processAllAvailable, running
         finally:
             query.stop()
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, inbox, deliver, output):
+    deliver("notifications", [{"channel": "a"}])
+    job = partial(streaming.stream_daily_notification_funnel, spark, inbox, output)
+    with kept_running(spark, job) as (catch_up, running):
+        catch_up()
+        deliver("notifications", [{"channel": "a"}])
+        catch_up()
     assert tuples_of(running.result(), "channel", "sent_count") == [("a", 2)]
+
+
+def test_a_running_fact_stream_sees_new_users(spark, inbox, deliver, output, tmp_path):
+    folder = write_sources(tmp_path / "in", users=[{}])
+    deliver("sessions", [{"session_id": 1, "user_id": 1}])
+    job = partial(streaming.stream_fact_session, spark, folder, inbox, output)
+    with kept_running(spark, job) as (catch_up, running):
+        catch_up()
+        write_sources(tmp_path / "in", users=[{}, {}])
+        deliver("sessions", [{"session_id": 2, "user_id": 2}])
+        catch_up()
+    assert tuples_of(running.result(), "session_id", "user_id") == [(1, 1), (2, 2)]

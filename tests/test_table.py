@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.sources import Table, UpsertTable
+from holdfast.sources import table as tables
 from tests.support import frame, tuples_of
 
 SCHEMA = "id bigint, month int"
@@ -12,7 +13,7 @@ SCHEMA = "id bigint, month int"
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Each call gives a new handle on the same table, as a new run would have."""
-    return lambda: Table(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), "month")
+    return lambda: Table(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), ["month"])
 
 
 def test_an_absent_or_created_table_reads_as_empty_and_typed(open_table):
@@ -32,8 +33,30 @@ def test_a_job_can_replace_the_table_it_reads(spark, open_table):
 
     table.replace(before.withColumn("id", F.col("id") * 10))
     assert tuples_of(open_table().read()) == [(10, 1), (20, 2)]
-    assert tuples_of(before) == [(1, 1), (2, 2)]
-    assert len(table.unused_folders()) == 2
+    assert tuples_of(spark.read.parquet(table.path), "id") == [(10,), (20,)]
+    assert table.unused_folders() == []
+
+
+def test_an_earlier_runs_version_is_kept_but_hidden_from_plain_reads(spark, open_table, tmp_path):
+    open_table().create()
+    open_table().append(frame(spark, [(1, 1)], SCHEMA))
+    (tmp_path / "table" / "_notes.txt").write_text("someone else's")
+    table = open_table()
+    table.replace(frame(spark, [(2, 1)], SCHEMA))
+    assert tuples_of(spark.read.parquet(table.path), "id") == [(2,)]
+    assert [tuples_of(spark.read.parquet(f), "id") for f in table.unused_folders()] == [[], [(1,)]]
+    assert (tmp_path / "table" / "_notes.txt").exists()
+
+
+def test_a_stop_before_the_old_version_is_hidden(spark, open_table, monkeypatch):
+    open_table().replace(frame(spark, [(1, 1)], SCHEMA))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Table, "settle", lambda _: 1 / 0)
+        open_table().replace(frame(spark, [(2, 1)], SCHEMA))
+    table = open_table()
+    assert tuples_of(table.read()) == [(2, 1)]
+    table.append(frame(spark, [(3, 1)], SCHEMA))
+    assert tuples_of(spark.read.parquet(table.path), "id") == [(2,), (3,)]
 
 
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, open_table):
@@ -57,17 +80,27 @@ def test_an_empty_append_does_not_hide_the_last_write(spark, open_table):
     assert tuples_of(table.last_write()) == [(1, 1)]
 
 
-def test_dropping_partitions_deletes_only_what_this_run_wrote(spark, open_table, tmp_path):
+def test_partitions_of_any_run_move_to_another_table(spark, open_table, tmp_path):
     open_table().append(frame(spark, [(1, 1), (2, 5)], SCHEMA))
-    table = open_table()
-    table.append(frame(spark, [(3, 2), (4, 5)], SCHEMA))
-    table.drop_partitions_below(5)
-    assert tuples_of(open_table().read()) == [(2, 5), (4, 5)]
-    assert not list(tmp_path.glob("table/*/month=2"))
-    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["month=1"]
+    table, target = open_table(), Table(spark, str(tmp_path / "target"))
+    table.append(frame(spark, [(3, 2)], SCHEMA))
+    table.move_partitions(["month=1", "month=2", "month=9"], target)
+    assert tuples_of(table.read()) == [(2, 5)] and tuples_of(target.read()) == [(1, 1), (3, 2)]
+    assert [file.parent.name for file in tmp_path.glob("table/**/*.parquet")] == ["month=5"]
 
     table.append(frame(spark, [(5, 1)], SCHEMA))
-    assert tuples_of(table.read(), "id") == [(2,), (4,), (5,)]
+    assert tuples_of(table.read(), "id") == [(2,), (5,)]
+
+
+def test_the_listing_stays_short_over_hundreds_of_batches(spark, tmp_path):
+    table, longest = Table(spark, str(tmp_path)), 0
+    for batch in range(260):
+        table.compact()
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+        longest = max(longest, len(list(tmp_path.glob("commit=*"))))
+    assert longest < 2 * tables.MERGED_AT_ONCE and len(table.commits()) == 5
+    assert table.has("batch-259") and table.unused_folders() == []
+    assert tuples_of(spark.read.parquet(table.path), "id") == [(n,) for n in range(260)]
 
 
 def test_a_table_can_be_read_by_its_path_alone(spark, open_table):
@@ -77,14 +110,13 @@ def test_a_table_can_be_read_by_its_path_alone(spark, open_table):
     table.create()
     assert Table(spark, table.path).read().columns == ["id", "month"]
     table.append(frame(spark, [(1, 1), (2, 5)], SCHEMA))
-    open_table().drop_partitions_below(5)
-    assert tuples_of(Table(spark, table.path).read()) == [(2, 5)]
+    assert tuples_of(Table(spark, table.path).read()) == [(1, 1), (2, 5)]
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 3)
     table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["id"])
     for rows in ([(1, 1), (2, 1)], [(2, None)], [(3, 3)], [(1, 4)]):
         table.upsert(frame(spark, rows, SCHEMA))
     assert tuples_of(table.read()) == [(1, 4), (2, None), (3, 3)]
-    assert [commit.action for commit in table.commits()][-2:] == ["replace", "append"]
+    assert len(table.commits()) == 2

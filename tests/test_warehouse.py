@@ -1,7 +1,8 @@
+import re
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from holdfast.operators.constraints import ConstraintError
 from holdfast.plans import warehouse as jobs
@@ -9,6 +10,7 @@ from holdfast.plans.warehouse import dimensions
 from holdfast.plans.warehouse.bookmarks import read_bookmarks, record_run
 from holdfast.plans.warehouse.facts import ACTIVITY_FACT, FACTS, NOTIFICATION_FACT, Run, backfill
 from holdfast.plans.warehouse.load import append_from_bookmarks, gold_load, simple_load
+from holdfast.plans.warehouse.publish import PUBLISHED_TABLES, publish
 from holdfast.plans.warehouse.star import (
     ALL_TABLES,
     DIM_USER,
@@ -19,7 +21,7 @@ from holdfast.plans.warehouse.star import (
     Warehouse,
 )
 from holdfast.policy import PREVIOUS_LOAD_AT, READ_AT
-from holdfast.runtime import concurrently
+from holdfast.runtime import Folder, concurrently
 from holdfast.sources import Sources, Table
 from tests.support import assert_same_rows, rows_of, run_sql, sql_beside, tuples_of, write_sources
 
@@ -41,7 +43,7 @@ def gold(spark, awkward, tmp_path_factory):
     gold_load(sources.as_of(PREVIOUS_LOAD_AT), location, PREVIOUS_LOAD_AT)
     append = Table.append
 
-    def lose_the_activity(table, rows, tag):
+    def lose_the_activity(table, rows, tag="untagged"):
         def power_cut(_):
             raise OSError("power cut")
 
@@ -91,6 +93,34 @@ def test_the_star_can_be_queried_in_sql(spark, gold):
     assert dangling.isEmpty() and not spark.table(DIM_USER.name).isEmpty()
 
 
+def test_published_names_follow_later_loads_in_another_session(spark, tmp_path):
+    location, reader = str(tmp_path / "the star"), spark.newSession()
+    for _ in range(2):
+        publish(spark, location, "learning")
+    published = {table.name for table in reader.catalog.listTables("learning")}
+    assert published == {spec.name for spec in PUBLISHED_TABLES}
+    assert reader.table("learning.fact_session").isEmpty()
+
+    for count, run_at in enumerate((PREVIOUS_LOAD_AT, READ_AT), start=1):
+        sessions = [{"user_id": 1, "session_start": READ_AT}] * count
+        folder = write_sources(tmp_path / "in", users=[{"age": count}], sessions=sessions)
+        gold_load(Sources(spark, folder), location, run_at)
+        seen = reader.sql("FROM learning.fact_session JOIN learning.dim_user USING (user_sk)")
+        assert tuples_of(seen, "session_id", "age") == [(1, 1), (2, 2)][:count]
+    for spec in PUBLISHED_TABLES:
+        assert reader.table(f"learning.{spec.name}").schema == spec.schema
+
+
+def test_activity_meets_the_user_dimension_once(spark, awkward, large, written_plans):
+    run = Run(Sources(spark, awkward), Warehouse(spark), READ_AT)
+    dimensions.merge_user_history(run.warehouse, run.sources["users"], run.at)
+    written_plans.clear()
+    append_from_bookmarks(run, [ACTIVITY_FACT])
+    plans = "\n".join(written_plans)
+    assert len(re.findall(r"FileScan.*/dim_user/", plans)) == 1
+    assert "_salt" in plans and not re.search("Broadcast|Cartesian|Python", plans)
+
+
 def test_repeating_the_simple_load_changes_nothing(spark, awkward, tmp_path):
     sources = Sources(spark, awkward)
     before = contents(simple_load(sources, str(tmp_path), READ_AT))
@@ -142,28 +172,60 @@ def old_and_new_sessions(tmp_path):
     return write_sources(tmp_path / "in", sessions=[{"session_start": start} for start in starts])
 
 
-def test_archiving_resumes_after_a_stop(spark, old_and_new_sessions, tmp_path, monkeypatch):
-    def archive():
-        return jobs.archive_old_sessions(spark, old_and_new_sessions, str(tmp_path / "out"))
+def ids_in_files(folder) -> list[int]:
+    """The session ids in all Parquet files under a folder, hidden ones included."""
+    files = [pq.ParquetFile(file) for file in folder.rglob("*.parquet")]
+    return sorted(id_ for file in files for id_ in file.read()["session_id"].to_pylist())
+
 
-    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(Table, "drop_partitions_below", lambda *_: 1 / 0)
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_later_run_really_moves_old_months_even_after_a_stop(
+    spark, old_and_new_sessions, tmp_path, monkeypatch, written_plans, moves_before_the_stop
+):
+    out, move, moves = tmp_path / "out", Folder.move_to, iter(range(moves_before_the_stop))
+
+    def archive(**options):
+        return jobs.archive_old_sessions(spark, old_and_new_sessions, str(out), **options)
+
+    archive(first_live_month=0)
+    live_files = sorted(out.glob("live/**/month_id=202409/*"))
+    written_plans.clear()
+    with monkeypatch.context() as broken, pytest.raises(StopIteration):
+        broken.setattr(Folder, "move_to", lambda *folders: (next(moves), move(*folders)))
         archive()
-    live_files = sorted(tmp_path.glob("out/live/**/month_id=202409/*"))
+    assert ids_in_files(out) == [1, 2, 3]
+
     for _ in range(2):
         months = tuples_of(archive(), "month_id", "tier", "row_count")
         assert months == [(201901, "archive", 1), (202408, "archive", 1), (202409, "live", 1)]
-    assert sorted(tmp_path.glob("out/live/**/month_id=202409/*")) == live_files
+    for tier, ids in (("live", [3]), ("archive", [1, 2])):
+        plain = spark.read.parquet(str(out / tier / "sessions"))
+        assert ids_in_files(out / tier) == sorted(row.session_id for row in plain.collect()) == ids
+    assert sorted(out.glob("live/**/month_id=202409/*")) == live_files and not written_plans
 
 
-def test_a_damaged_copy_leaves_the_months_live(spark, old_and_new_sessions, tmp_path, monkeypatch):
-    append = Table.append
+def test_a_late_session_is_sought_in_its_own_month_only(spark, tmp_path, written_plans):
+    sessions = [{"session_start": datetime(2024, month, 1)} for month in (7, 8, 9, 8)]
+    for count in (3, 4):
+        folder = write_sources(tmp_path / "in", sessions=sessions[:count])
+        months = jobs.archive_old_sessions(spark, folder, str(tmp_path / "out"))
+    assert tuples_of(months, "tier", "row_count") == [("archive", 1), ("archive", 2), ("live", 1)]
+    assert len(re.findall(r"PartitionFilters: [^]]*= 202408", written_plans[-1])) == 2
 
-    def damage_the_copy(table, rows, check=None):
-        append(table, rows.withColumn("hearts_lost", F.lit(9)) if check else rows, check=check)
 
-    monkeypatch.setattr(Table, "append", damage_the_copy)
+def test_a_month_that_fails_its_check_stays_live(spark, tmp_path):
+    twice = [{"session_id": 1, "session_start": datetime(2024, 1, 1)}] * 2
     with pytest.raises(ConstraintError):
-        jobs.archive_old_sessions(spark, old_and_new_sessions, str(tmp_path / "out"))
-    assert Table(spark, str(tmp_path / "out/live/sessions")).read().count() == 3
-    assert not Table(spark, str(tmp_path / "out/archive/sessions")).exists()
+        jobs.archive_old_sessions(spark, write_sources(tmp_path, sessions=twice), str(tmp_path))
+    assert ids_in_files(tmp_path / "live") == [1, 1] and not (tmp_path / "archive").exists()
+
+
+def test_a_damaged_file_leaves_the_months_live(spark, old_and_new_sessions, tmp_path):
+    out = tmp_path / "out"
+    jobs.archive_old_sessions(spark, old_and_new_sessions, str(out), first_live_month=0)
+    (file,) = out.glob("live/**/month_id=202408/*.parquet")
+    # Deliberately corrupted.
+    file.write_bytes(file.read_bytes()[:100] + bytes(50) + file.read_bytes()[150:])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        jobs.archive_old_sessions(spark, old_and_new_sessions, str(out))
+    assert len(list(out.glob("live/**/month_id=*"))) == 3 and not (out / "archive").exists()
