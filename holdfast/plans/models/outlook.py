@@ -1,7 +1,8 @@
 """Forecasts for the users who are active now: who will lapse, and whom a notification helps.
 
-Both learn from earlier scoring days whose outcomes are already known. A user is described on a
-scoring day by the year up to it, so nothing from later can reach a feature.
+Both learn from every earlier period of the history whose outcome is already known. A user is
+described on a scoring day by their study in the 360 days up to it, and by their sessions and
+notifications in the 30 days up to it, so nothing from later can reach a feature.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,14 @@ from holdfast.functions.dates import day_of, on_days
 from holdfast.functions.day_masks import count_days, day_masks, days_from, first_day, window_of
 from holdfast.functions.numbers import clamp, indicator
 from holdfast.operators.ordered import number_rows
-from holdfast.plans.models.training import area_under_roc, training_set, with_probability
+from holdfast.plans.models.training import (
+    area_under_roc,
+    is_test_user,
+    training_set,
+    with_probability,
+)
 from holdfast.plans.retention.activity import study_reports
-from holdfast.policy import CHURNED_AFTER_DAYS, CUT_OFF
+from holdfast.policy import CHURNED_AFTER_DAYS, CUT_OFF, HISTORY_START
 from holdfast.runtime import materialize, scratch_folder
 from holdfast.schemas import DAILY_ACTIVITY, EVENT_TIMES, NOTIFICATIONS, SESSIONS, TableSpec
 from holdfast.sources import Sources, output_table
@@ -69,17 +75,17 @@ def user_calendars(sources: Sources, last_day: date, span: int) -> DataFrame:
     )
 
 
-def recent_behaviour(sources: Sources, scoring_days: Sequence[date], horizon: int) -> DataFrame:
+def recent_behaviour(sources: Sources, days: Sequence[date], horizon: int) -> DataFrame:
     """One row per `scoring_day` and user who studied in the month up to it.
 
     `inputs` describes the user by then. What came next is kept apart: `notified_next_day`, and the
     mask `active_after` of the following `horizon` days, numbered back from the last of them.
     """
-    last_day = max(scoring_days) + timedelta(horizon)
+    last_day = max(days) + timedelta(horizon)
     today = F.col("days_ago")
     return (
-        materialize(user_calendars(sources, last_day, (last_day - min(scoring_days)).days))
-        .withColumn("days_ago", F.explode(F.lit([(last_day - day).days for day in scoring_days])))
+        materialize(user_calendars(sources, last_day, (last_day - min(days)).days))
+        .withColumn("days_ago", F.explode(F.lit([(last_day - day).days for day in days])))
         .withColumns(
             {
                 "scoring_day": F.date_sub(F.lit(last_day), today),
@@ -119,6 +125,13 @@ def _inputs() -> list[Column]:
     return [*map(F.log1p, counts), indicator("plus_subscribed"), indicator("email_verified")]
 
 
+def scoring_days(last: date, step: int, periods: int | None = None) -> list[date]:
+    """`last` and the days `step` apart before it: so many `periods`, or all in the history."""
+    if periods is None:
+        periods = max((last - HISTORY_START).days // step, 0)
+    return [last - timedelta(step * back) for back in range(periods + 1)]
+
+
 def _fit(examples: DataFrame, label: str) -> LogisticRegressionModel | None:
     """A logistic model of `label`, or None unless both outcomes have been seen."""
     size, positives = examples.agg(F.count("*"), F.count_if(label)).first()
@@ -132,15 +145,16 @@ def churn_early_warning(
     data_dir: str,
     output: str | None = None,
     scoring_day: date = CUT_OFF - timedelta(LAPSE_DAYS),
-    training_periods: int = 6,
+    training_periods: int | None = None,
 ) -> DataFrame:
     """Give each currently active user's risk of not studying in the next 31 days.
 
-    The model learns from earlier periods, the last of which ends on the scoring day. `lapsed` is
-    what the data shows afterwards; it serves only for the AUC stored in `lapse_model_quality`.
+    The model learns from all earlier 31-day periods, the last of which ends on the scoring day, or
+    from just the latest `training_periods`. `lapsed` is what the data shows afterwards; it serves
+    only for the AUC in `lapse_model_quality`, which also says whether a model could be fitted.
     """
     output = output or scratch_folder(spark, "early-warning")
-    days = [scoring_day - timedelta(LAPSE_DAYS * back) for back in range(training_periods + 1)]
+    days = scoring_days(scoring_day, LAPSE_DAYS, training_periods)
     behaviour = recent_behaviour(Sources(spark, data_dir), days, LAPSE_DAYS)
     examples = behaviour.withColumn("lapsed", F.col("active_after") == 0)
     model = _fit(examples.where(F.col("scoring_day") < scoring_day), "lapsed")
@@ -149,22 +163,32 @@ def churn_early_warning(
     risks = output_table(spark, output, "lapse_risks")
     risks.replace(with_probability(current, model, "risk").select("user_id", "lapsed", "risk"))
     quality = area_under_roc(risks.read(), "lapsed", "risk")
-    output_table(spark, output, "lapse_model_quality").replace(quality)
+    output_table(spark, output, "lapse_model_quality").replace(
+        quality.withColumn("model_fitted", F.lit(model is not None))
+    )
     return risks.read()
 
 
 def notification_uplift_targeting(
-    spark: SparkSession, data_dir: str, scoring_day: date = CUT_OFF, training_periods: int = 36
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring_day: date = CUT_OFF,
+    training_periods: int | None = None,
 ) -> DataFrame:
     """Rank the active users by how much a notification tomorrow would raise their chance of study.
 
     One model of studying in the three days after a notification, or the lack of one, learns from
-    past scoring days. Its terms are the user's recent behaviour, the notification and their
-    products. `uplift` is the difference between its two predictions for a user. It is causal as
-    far as recent behaviour explains who was notified.
+    all past four-day periods, or from just the latest `training_periods`. Its terms are the user's
+    recent behaviour, the notification and their products. `uplift` is the difference between its
+    two predictions for a user. It is causal as far as recent behaviour explains who was notified.
+
+    The ranking goes to `uplift_targets`; no one is ranked unless `model_fitted`. A fifth of the
+    users are held out, and `uplift_by_decile` compares their predicted and observed uplift.
     """
+    output = output or scratch_folder(spark, "uplift")
     horizon = 1 + RESPONSE_DAYS
-    days = [scoring_day - timedelta(horizon * back) for back in range(training_periods + 1)]
+    days = scoring_days(scoring_day, horizon, training_periods)
     examples = recent_behaviour(Sources(spark, data_dir), days, horizon)
     examples = examples.withColumnRenamed("inputs", "behaviour")
 
@@ -174,17 +198,38 @@ def notification_uplift_targeting(
         treatment = F.when(notified, F.lit([1.0])).otherwise(F.lit([0.0]))
         return rows.withColumn("inputs", F.concat(behaviour, products, treatment))
 
-    past = examples.where(F.col("scoring_day") < scoring_day)
     responded = days_from("active_after", 0, RESPONSE_DAYS) != 0
-    model = _fit(
-        given(past, F.col("notified_next_day")).withColumn("studied", responded), "studied"
-    )
-
-    users = examples.where(F.col("scoring_day") == scoring_day)
-    for name, notified in (("chance_if_notified", True), ("chance_if_left_alone", False)):
-        users = with_probability(given(users, F.lit(notified)), model, name)
-    uplift = F.col("chance_if_notified") - F.col("chance_if_left_alone")
-    users = users.select(
-        "user_id", "chance_if_notified", "chance_if_left_alone", uplift.alias("uplift")
+    past = examples.where(F.col("scoring_day") < scoring_day).withColumn("studied", responded)
+    model = _fit(given(past.where(~is_test_user()), F.col("notified_next_day")), "studied")
+
+    def with_uplift(rows: DataFrame, *kept: str) -> DataFrame:
+        chances = {"chance_if_notified": True, "chance_if_left_alone": False}
+        for name, notified in chances.items():
+            rows = with_probability(given(rows, F.lit(notified)), model, name)
+        uplift = F.col("chance_if_notified") - F.col("chance_if_left_alone")
+        scored = materialize(rows.select(*kept, *chances, uplift.alias("uplift")))
+        return number_rows(scored, "target_rank", order_by=[-F.col("uplift"), *kept], rescan=True)
+
+    tested = past.where(is_test_user())
+    tested = with_uplift(tested, "user_id", "scoring_day", "notified_next_day", "studied")
+    output_table(spark, output, "uplift_by_decile").replace(_by_decile(tested))
+
+    users = with_uplift(examples.where(F.col("scoring_day") == scoring_day), "user_id")
+    fitted = F.lit(model is not None)
+    flagged = {"target_rank": F.when(fitted, F.col("target_rank")), "model_fitted": fitted}
+    targets = output_table(spark, output, "uplift_targets")
+    targets.replace(users.withColumns(flagged))
+    return targets.read()
+
+
+def _by_decile(ranked: DataFrame) -> DataFrame:
+    """For each tenth of the ranking, how much more often the notified went on to study."""
+    notified, studied = F.col("notified_next_day"), F.col("studied").cast("int")
+    observed = F.avg(F.when(notified, studied)) - F.avg(F.when(~notified, studied))
+    decile = F.ceil(10 * F.col("target_rank") / max(ranked.count(), 1)).cast("int")
+    return ranked.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("user_periods"),
+        F.count_if(notified).alias("notified"),
+        F.avg("uplift").alias("predicted_uplift"),
+        observed.alias("observed_uplift"),
     )
-    return number_rows(users, "target_rank", order_by=[-F.col("uplift"), "user_id"])

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from holdfast.plans import models
-from holdfast.policy import CUT_OFF
+from holdfast.plans.models.outlook import scoring_days
+from holdfast.policy import CUT_OFF, HISTORY_START
 from holdfast.schemas import APP_TABLES, EVENT_TIMES
 from holdfast.sources import output_table
 from tests.support import data_dir, read_rows, tuples_of, write_sources
@@ -65,9 +66,12 @@ def test_every_awkward_user_gets_a_probability(spark, awkward):
     assert all((row.split == "unlabelled") == (row.churn_flag is None) for row in scores)
 
 
-def test_without_labels_everyone_has_even_odds(spark, tmp_path):
-    scores = models.churn_prediction_model(spark, write_sources(tmp_path, users=[{}]))
+def test_without_labels_everyone_has_even_odds_and_that_is_flagged(spark, tmp_path):
+    folder, output = write_sources(tmp_path, users=[{}]), str(tmp_path / "out")
+    with pytest.warns(UserWarning, match="No model"):
+        scores = models.churn_prediction_model(spark, folder, output)
     assert tuples_of(scores) == [(1, "unlabelled", None, 0.5)]
+    assert output_table(spark, output, "churn_model_quality").read().first().model_fitted is False
 
 
 def test_fairness_counts_the_saved_models_decisions(spark, trained):
@@ -110,13 +114,37 @@ def test_idleness_explains_the_highest_risks(spark, trained):
     for row in scores:
         own = reasons[row.user_id]
         assert [(r.reason_rank, r.churn_probability) for r in own] == [
-            (rank, row.churn_probability) for rank in (1, 2, 3)
+            (rank, row.churn_probability) for rank in (1, 2, 3)[: len(own)]
         ]
-        assert abs(own[0].risk_change) >= abs(own[1].risk_change) >= abs(own[2].risk_change)
-    leading = [own[0] for own in reasons.values() if own[0].churn_probability > 0.8]
+        sizes = [abs(reason.risk_change) for reason in own]
+        assert sizes == sorted(sizes, reverse=True) and 0 not in sizes
+    leading = [reasons[row.user_id][0] for row in scores if row.churn_probability > 0.8]
     assert np.mean([r.feature == "idle_days" and r.risk_change > 0 for r in leading]) > 0.9
 
 
+def test_a_planted_cause_is_the_only_reason_given(spark, tmp_path):
+    # Made-up users who are all alike, except that those with -1 XP have churned.
+    churned = {n: n % 3 == 0 for n in range(1, 301)}
+    folder = write_sources(
+        tmp_path,
+        users=[{"user_id": n} for n in churned],
+        churn_labels=[{"user_id": n, "churn_flag": flag} for n, flag in churned.items()],
+        daily_activity=[{"user_id": n, "xp_gained": -1 if churned[n] else 50} for n in churned],
+    )
+    explained = models.churn_risk_explanations(spark, folder)
+    assert tuples_of(explained, "user_id", "feature", "feature_value", "typical_value") == [
+        (n, "total_xp", -1, 50) for n in churned if churned[n]
+    ]
+    assert all(row.risk_change > 0.5 for row in explained.collect())
+
+
+@pytest.mark.parametrize("step", [4, 31])
+def test_forecasts_learn_from_the_whole_history_unless_bounded(step):
+    days = scoring_days(CUT_OFF, step)
+    assert days[0] == CUT_OFF and 0 <= (days[-1] - HISTORY_START).days < step
+    assert scoring_days(CUT_OFF, step, periods=2) == days[:3]
+
+
 def test_early_warning_is_accurate_and_blind_to_the_future(spark, tmp_path):
     scoring_day, tables = date(2025, 7, 31), sample_tables()
     days = defaultdict(set)
@@ -165,15 +193,29 @@ def test_uplift_finds_the_users_whom_notifications_help(spark, tmp_path):
                     activity.append(study | {"activity_date": today + timedelta(1)})
     folder = write_sources(tmp_path, users=users, daily_activity=activity, notifications=sent)
 
-    targets = tuples_of(
-        models.notification_uplift_targeting(spark, folder), "target_rank", "user_id", "uplift"
-    )
+    output = str(tmp_path / "out")
+    models.notification_uplift_targeting(spark, folder, output)
+    stored = output_table(spark, output, "uplift_targets").read()
+    targets = tuples_of(stored, "target_rank", "user_id", "uplift")
     ranks, user_ids, uplifts = map(np.array, zip(*targets))
     is_free = user_ids % 2 == 1
     assert ranks.tolist() == list(range(1, len(ranks) + 1)) and (np.diff(uplifts) <= 0).all()
     assert auc(is_free, uplifts) > 0.95
     assert uplifts[is_free].mean() > 0.3 and abs(uplifts[~is_free].mean()) < 0.1
 
+    held_out = sorted(output_table(spark, output, "uplift_by_decile").read().collect())
+    observed = [row.observed_uplift for row in held_out]
+    assert [row.decile for row in held_out] == list(range(1, 11))
+    assert np.mean(observed[:5]) > 0.3 and abs(np.mean(observed[5:])) < 0.15
+
+
+def test_no_one_is_targeted_without_a_model(spark, tmp_path):
+    report = {"user_id": 1, "activity_date": CUT_OFF, "lessons_completed": 1}
+    folder = write_sources(tmp_path, users=[{}], daily_activity=[report])
+    with pytest.warns(UserWarning, match="No model"):
+        targets = models.notification_uplift_targeting(spark, folder)
+    assert tuples_of(targets, "user_id", "target_rank", "model_fitted") == [(1, None, False)]
+
 
 def test_forecasts_cope_with_awkward_and_empty_tables(spark, awkward, empty):
     risks = models.churn_early_warning(spark, awkward).collect()
