@@ -31,3 +31,8 @@ def indicator(condition: Column | str) -> Column:
     """1.0 where the condition holds, 0.0 where it is false or null."""
     condition = F.col(condition) if isinstance(condition, str) else condition
     return F.when(condition, 1.0).otherwise(0.0)
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division toward zero, exact where a double would not be."""
+    return F.call_function("div", dividend, F.lit(divisor))

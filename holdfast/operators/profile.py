@@ -1,16 +1,22 @@
-"""Column profiles of whole tables. Each reads a table once, whatever its number of columns."""
+"""Column profiles of whole tables. One scan serves all the columns of a table."""
 
 from collections.abc import Collection, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.distributions import describe, stack_measures, value_counts
+from holdfast.functions.dates import MICROS_PER_SECOND, moment
+from holdfast.functions.numbers import quotient
+from holdfast.operators.distributions import QUARTILES, describe, stack_measures, value_counts
 from holdfast.operators.frames import literal_frame, record, union_labelled
+from holdfast.operators.ordered import running_total
+from holdfast.runtime import materialize
 
 COLUMN = ["table_name", "column_name"]
 MEASURE_TYPES = ("int", "double")
 CATEGORY_TYPES = ("string", "boolean", "date")
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,6 +90,70 @@ def profile_categories(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _with_every_column(described, columns).fillna(0, ["n", "distinct_count", "top_count"])
 
 
+def profile_times(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, mean, extremes and exact quartiles of each timestamp column, rounded down.
+
+    Nearly all times are distinct, so sorting them would shuffle the whole column. Instead one scan
+    counts them by the hour, and a second keeps only the few hours in which a quartile lies.
+    """
+    columns, origin = _columns_of_type(tables, ["timestamp_ntz"]), moment(date.min)
+    stacked = {t: tables[t].unpivot([], names, "column_name", "at") for t, names in columns.items()}
+    value, count, n, through = map(F.col, ("value", "count", "n", "through"))
+    micros = ((F.col("at") - origin).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    times = (
+        union_labelled("table_name", stacked)
+        .dropna(subset="at")
+        .select(*COLUMN, micros.alias("value"))
+        .withColumn("hour", quotient(value, MICROS_PER_HOUR))
+    )
+    hours = materialize(
+        times.groupBy(*COLUMN, "hour").agg(
+            F.count("*").alias("count"),
+            F.sum(value.cast("decimal(28,0)")).alias("sum"),
+            F.min(value).alias("least"),
+            F.max(value).alias("most"),
+        )
+    )
+    totals = hours.groupBy(COLUMN).agg(
+        F.sum(count).alias("n"),
+        quotient(F.sum("sum"), F.sum(count)).alias("mean"),
+        F.min("least").alias("min_value"),
+        F.max("most").alias("max_value"),
+    )
+
+    # Positions are in quarters, so that all arithmetic stays in whole numbers.
+    quarters = {name: (n - 1) * int(4 * p) for name, p in QUARTILES.items()}
+
+    def holds(position: Column) -> Column:
+        return quotient(position, 4).between(through - count, through - 1)
+
+    def quartile(position: Column) -> Column:
+        below, above = (F.max(F.when(holds(position + up), value)) for up in (0, 3))
+        return below + quotient((above - below) * (position % 4), 4)
+
+    # The totals have one row per column, and the chosen hours at most six.
+    is_needed = F.array(*[holds(position + up) for position in quarters.values() for up in (0, 3)])
+    chosen = (
+        running_total(hours, count, "through", order_by=["hour"], within=COLUMN, rescan=True)
+        .join(F.broadcast(totals), COLUMN)
+        .where(F.array_contains(is_needed, True))
+        .select(*totals.columns, "hour", (through - count).alias("before"))
+    )
+    near = times.join(F.broadcast(chosen), [*COLUMN, "hour"])
+    near = value_counts(near, "value", chosen.columns)
+    within = [*COLUMN, "hour"]
+    described = (
+        running_total(near, count, "through", order_by=["value"], within=within, rescan=True)
+        .withColumn("through", through + F.col("before"))
+        .groupBy(totals.columns)
+        .agg(*[quartile(position).alias(name) for name, position in quarters.items()])
+    )
+    tick = F.expr("INTERVAL '0.000001' SECOND")
+    names = ("mean", "min_value", *QUARTILES, "max_value")
+    as_times = described.select(*COLUMN, n, *[(origin + tick * F.col(s)).alias(s) for s in names])
+    return _with_every_column(as_times, columns).fillna(0, ["n"])
+
+
 def _columns_of_type(
     tables: Mapping[str, DataFrame], types: Collection[str]
 ) -> dict[str, list[str]]:

@@ -29,6 +29,7 @@ from holdfast.plans.exploration.overview import (
     numeric_profile,
     session_preview,
     table_row_counts,
+    timestamp_profile,
     user_sample_extract,
 )
 from holdfast.plans.exploration.report import exploration_report
@@ -54,6 +55,7 @@ __all__ = [
     "premium_retention_lift",
     "session_preview",
     "table_row_counts",
+    "timestamp_profile",
     "top_churn_countries",
     "user_sample_extract",
     "users_in_top_churn_countries",

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, total
-from holdfast.operators.distributions import box_statistics, value_counts
+from holdfast.operators.distributions import box_statistics
 from holdfast.operators.joins import lookup
 from holdfast.plans.exploration.churn_segments import labelled_users
+from holdfast.runtime import materialize
 from holdfast.sources import Sources
 
 
@@ -21,8 +22,12 @@ def activity_with_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lessons_box_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily lessons of churned and retained users by quartiles and whiskers."""
-    reports = activity_with_churn(spark, data_dir).where(F.col("churn_flag").isNotNull())
-    return box_statistics(value_counts(reports, "lessons_completed", ["churn_flag"]), "churn_flag")
+    sources = Sources(spark, data_dir)
+    flags = sources["churn_labels"].select("user_id", "churn_flag").dropna()
+    reports = sources["daily_activity"].select("user_id", F.col("lessons_completed").alias("value"))
+    per_user = reports.dropna().groupBy("user_id", "value").count().join(flags, "user_id")
+    counts = per_user.groupBy("churn_flag", "value").agg(F.sum("count").alias("count"))
+    return box_statistics(materialize(counts), "churn_flag")
 
 
 def engagement_by_churn_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_categories(_profiled(spark, data_dir))
 
 
+def timestamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every timestamp column by count, mean, extremes and exact quartiles."""
+    return profile.profile_times(_profiled(spark, data_dir))
+
+
 def session_preview(spark: SparkSession, data_dir: str, rows: int = 10_000) -> DataFrame:
     """Take the sessions with the smallest ids: a first slice that is the same every time."""
     return first_rows(Sources(spark, data_dir)["sessions"], "session_id", rows)
