@@ -82,7 +82,8 @@ _SIGN_OF_FORMAT = re.compile(r"[0-9@_-]")
 
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]*(?:-\p{Lu}[\p{L}\p{M}]+)?"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.?|(?P<part>\L<given>))(?: (?!\L<titles>\b)(?P<part>{_NAME})){{1,2}}",
+    r"\b(?:(?P<title>\L<titles>)\.?|(?P<part>\L<given>))"
+    rf"(?: (?!\L<titles>\b)(?P<part>{_NAME})){{1,2}}",
     titles=list(TITLES),
     given=[name.title() for name in GENDERS],
 )

@@ -7,7 +7,7 @@ plus the threshold, and compared there with the fingerprints whose home it is.
 
 One code over all 64 bits would take over a thousand copies. Instead each half of the fingerprint
 has its own anchors and a part of the threshold: 4 differing bits mean at most 2 in the first half
-or at most 1 in the second. That takes about 90 copies among 134 million anchors, and misses no link.
+or at most 1 in the second. That takes about 90 copies among 134 million anchors and misses no link.
 """
 
 import json

@@ -77,8 +77,9 @@ def judge_urls(
         "verdict",
         F.concat("host", "path").alias("rule"),
     )
+    under_domain = F.coalesce(_path_key("domain", "item.path"), F.lit(b""))
     in_paths = enclosing_prefixes(
-        by_domain.select("item", F.coalesce(_path_key("domain", "item.path"), F.lit(b"")).alias("key")),
+        by_domain.select("item", under_domain.alias("key")),
         rules.select(_path_key("host", "path").alias("key"), claim.alias("label")),
     )
     judged = in_paths.groupBy("item").agg(F.max(F.array_max("labels")).alias("winner"))

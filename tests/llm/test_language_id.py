@@ -14,7 +14,7 @@ from holdfast.llm.language_id import (
     make_codewords,
 )
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, write_table
-from tests.support import data_dir, frame, read_rows, tuples_of
+from tests.support import data_dir, frame, read_rows
 
 LABELLED = "doc_id long, text string, lang string"
 

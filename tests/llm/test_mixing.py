@@ -82,7 +82,8 @@ def test_the_seed_alone_decides_the_choice(spark, rows):
 
 
 def test_named_weights_given_sizes_and_a_budget_beyond_all_caps(spark):
-    rows = [(1, "", "", "a", 10), (2, "", "", None, 20), (3, "", "", "c", 900), (4, "", "", "a", -5)]
+    sized = [("a", 10), (None, 20), ("c", 900), ("a", -5)]
+    rows = [(doc_id, "", "", *row) for doc_id, row in enumerate(sized, start=1)]
     mix = plan_mix(frame(spark, rows, DOCUMENTS), {"a": 1, None: 9}, size=F.col("n_chars"))
     taken = tuples_of(mix.taken(), "key.doc_id", "target", "taken")
     assert taken == [(1, 30, 30), (2, 60, 60), (3, 0, 0), (4, 30, 0)]

@@ -64,8 +64,8 @@ def test_clustered_vectors_need_few_cells_even_if_fitted_on_a_sample(spark):
     assert index.cell_sizes.sum() == 8000 and index.probes < len(index.cell_sizes) / 10
 
     found, exact = search(index, rows.where("vec_id % 50 = 0")), by_brute_force(vectors, 50)
-    measured = measure_recall(found, frame(spark, exact, found.schema.toDDL().replace(" NOT NULL", "")))
-    assert measured == recall(tuples_of(found), exact) >= 0.9
+    truth = frame(spark, exact, "query_id long, rank int, vec_id long, score double")
+    assert measure_recall(found, truth) == recall(tuples_of(found), exact) >= 0.9
 
 
 def test_full_recall_is_exact_with_a_crowded_cell_and_many_queries(spark, monkeypatch):

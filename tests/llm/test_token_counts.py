@@ -70,7 +70,7 @@ def test_overlapping_and_gapped_sections_equal_brute_force(spark, rule):
     rng, rows, expected = random.Random(1), [], {}
     for doc_id in range(150):
         text = " ".join(rng.choices(["information", "über", "the", "😀😀", "understanding"], k=6))
-        sections = [("s", rng.randint(-3, 60), rng.randint(0, 9)) for _ in range(rng.randint(0, 12))]
+        sections = [("s", rng.randint(-3, 60), rng.randint(0, 9)) for _ in range(doc_id % 13)]
         rows.append((doc_id, text, sections))
         expected |= {(doc_id, k): n for k, n in by_brute_force(text, sections, rule).items()}
     counted = attribute_tokens(frame(spark, rows, SECTIONED), F.col("parts"), TOKENIZER, rule)

@@ -54,7 +54,7 @@ def predictions(spark, model, texts) -> list[int]:
 
 
 def test_misspelled_abuse_is_caught(spark):
-    texts = ["You IDIOT!!", "you stupiid man", "you 1d10t", "you m*ron", "du Arschlok", "you imbcile"]
+    texts = ["You IDIOT!!", "so stupiid", "you 1d10t", "you m*ron", "du Arschlok", "you imbcile"]
     assert predictions(spark, untrained_model(), texts) == [1] * len(texts)
 
 
