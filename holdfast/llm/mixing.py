@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import quotient
 from holdfast.llm.corpus import read_table, word_count
 from holdfast.llm.tasks import spread
 from holdfast.operators.joins import lookup
@@ -48,7 +49,7 @@ class Mix:
         size, block_size = F.col("size"), F.lit(self.block_size)
         laps = F.floor((F.col("target") + block_size) / F.col("source_size"))
         begin = F.col("lap") * F.col("source_size") + F.col("start")
-        touched = F.sequence(_div(begin, block_size), _div(begin + size - 1, block_size))
+        touched = F.sequence(quotient(begin, block_size), quotient(begin + size - 1, block_size))
         offset = F.greatest(F.col("block") * block_size - begin, F.lit(0))
         end = F.least((F.col("block") + 1) * block_size - begin, size)
         return (
@@ -100,11 +101,11 @@ def plan_mix(
     block_size = block_size or _fitting_block_size(total, smallest)
     seats = materialize(_apportion(wanted, round(total / block_size), block_size))
     quotas = seats.groupBy(
-        _div(F.col("seat") - 1, F.lit(blocks_per_shard)).alias("shard"), "source_no"
+        quotient(F.col("seat") - 1, blocks_per_shard).alias("shard"), "source_no"
     ).agg(F.count("*").alias("quota"), F.min("bid").alias("first_draw"))
 
     shuffled = [F.xxhash64(F.lit(seed), "key"), "key", "size"]
-    laid_out = running_total(sized, "size", "end", order_by=shuffled, within=["group"], rescan=True)
+    laid_out = _running_total(sized, "size", "end", shuffled, within="group")
     documents = lookup(laid_out, sources, on="group", spread_by="end", sample_from=sized).select(
         "key",
         "size",
@@ -140,8 +141,14 @@ def _key() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
 
 
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _running_total(
+    stored: DataFrame, value: Column | str, name: str, order_by: list, within: str
+) -> DataFrame:
+    """A running total per source, in which all cores share even a single source."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return running_total(
+        stored, value, name, order_by=order_by, within=[within], rescan=True, min_slices=cores
+    )
 
 
 def _weight(weights: Weights) -> Column:
@@ -186,7 +193,7 @@ def _fitting_block_size(total: float, smallest_target: float) -> int:
 
 def _apportion(sources: DataFrame, house: int, block_size: int) -> DataFrame:
     """The `house` highest quotients: each one's `seat`, source, and number among its `bid`s."""
-    most = F.least(F.ceil(F.col("target") / block_size), _div(F.col("cap"), F.lit(block_size)))
+    most = F.least(F.ceil(F.col("target") / block_size), quotient(F.col("cap"), block_size))
     last = F.least(F.col("first") + BIDS_PER_ROW - 1, "most")
     bids = (
         sources.select("source_no", "target", most.alias("most"))
@@ -208,10 +215,12 @@ def _draw_blocks(seats: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     """
     pool = seats.select("source_no", (F.col("bid") - 1).alias("block"))
     luck = [F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
-    drawn = running_total(pool, F.lit(1), "draw", order_by=luck, within=["source_no"], rescan=True)
+    drawn = _running_total(pool, F.lit(1), "draw", luck, within="source_no")
     draws = F.sequence("first_draw", F.col("first_draw") + F.col("quota") - 1)
     slots = quotas.select("shard", "source_no", F.explode(draws).alias("draw"))
-    return slots.join(drawn, ["source_no", "draw"]).select("shard", "source_no", "block")
+    # Blocks grow with the corpus, but pack so well that the planner would broadcast them.
+    filled = slots.join(drawn.hint("merge"), ["source_no", "draw"])
+    return filled.select("shard", "source_no", "block").hint("merge")
 
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
