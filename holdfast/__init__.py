@@ -1,3 +1,3 @@
 """Retention and churn analytics for a learning app, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import get_args
 
@@ -68,11 +68,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {job.__name__: job for job in (*scheduled, *packaged)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs, built from their signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="holdfast", description="Retention and churn jobs.")
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser for the offered jobs or all `jobs`, built from their signatures and docstrings."""
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one Spark job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -102,9 +102,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run one job, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, save, file_format = (options.pop(name) for name in ("job", "save", "format"))
     result = job(build_session(f"holdfast {job.__name__}"), **options)
     if save:
