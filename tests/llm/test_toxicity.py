@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm.lexicon import Lexicon
 from holdfast.llm.toxicity import (
+    SEED_INNOCENTS,
     drop_toxic,
     fit_toxicity,
     score_toxicity,
@@ -93,7 +94,7 @@ def learned(spark):
 
 def test_terms_are_learned_but_not_the_other_words_of_copied_texts(learned):
     assert set(learned.lexicon.terms) == {"grumbix", "grumbli", "zwartle"}
-    assert learned.lexicon.innocent == {"grumbly"}
+    assert learned.lexicon.innocent == {"grumbly", *SEED_INNOCENTS}
 
 
 def test_a_learned_model_catches_new_misspellings_and_spares_innocent_words(spark, learned):
