@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import day_of
 from holdfast.functions.day_masks import all_days, day_bit, days_from, longest_run
 from holdfast.functions.numbers import indicator, total
 from holdfast.operators.frames import record, union_all
 from holdfast.operators.regression import INTERCEPT, fit_decay, fit_logistic, log_odds, sigmoid
 from holdfast.plans.exploration.churn_segments import labelled_users
-from holdfast.plans.retention.activity import active_days, early_events, study_reports
+from holdfast.plans.retention.activity import active_days, early_days
 from holdfast.policy import CUT_OFF
 from holdfast.runtime import materialize
-from holdfast.schemas import DAILY_ACTIVITY, NOTIFICATIONS
 from holdfast.sources import Sources
 
 FIRST_MONTH = range(0, 30)
@@ -32,17 +32,18 @@ def _with_early_history(
 
     Also turns the two profile flags into 1 or 0.
     """
-    reports = study_reports(sources["daily_activity"])
+    studied = active_days(sources["daily_activity"])
+    sent = sources["notifications"].groupBy("user_id", day_of("sent_date").alias("day")).count()
     active = (
-        early_events(reports, DAILY_ACTIVITY, sources["users"], active_for)
+        early_days(studied, "activity_date", sources["users"], active_for)
         .groupBy("user_id")
         .agg(all_days(day_bit(F.col("day_no"))).alias("active"))
     )
     notified = (
-        early_events(sources["notifications"], NOTIFICATIONS, sources["users"], notified_on.stop)
+        early_days(sent, "day", sources["users"], notified_on.stop)
         .where(F.col("day_no") >= notified_on.start)
         .groupBy("user_id")
-        .agg(F.count("*").alias("notifications"))
+        .agg(F.sum("count").alias("notifications"))
     )
     return (
         users.join(active, "user_id", "left")

@@ -9,10 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import day_of
-from holdfast.operators.joins import lookup
 from holdfast.operators.sequences import one_row_per_day
-from holdfast.schemas import EVENT_TIMES, TableSpec
 
 
 def studied() -> Column:
@@ -55,12 +52,13 @@ def with_last_active(users: DataFrame, activity: DataFrame, as_of: date) -> Data
     )
 
 
-def early_events(events: DataFrame, spec: TableSpec, users: DataFrame, days: int) -> DataFrame:
-    """The events of each user's first `days` days, with `signup_date` and `day_no`, from 0."""
-    signups = users.select("user_id", "signup_date")
-    day_no = F.datediff(day_of(EVENT_TIMES[spec.name]), "signup_date")
+def early_days(per_day: DataFrame, day: str, users: DataFrame, length: int) -> DataFrame:
+    """Of one row per user and `day`, the first `length` days, with `signup_date` and `day_no`.
+
+    Events are reduced to days before this join, so it meets no hot key.
+    """
     return (
-        lookup(events, signups, on="user_id", spread_by=spec.key, how="inner")
-        .withColumn("day_no", day_no)
-        .where(F.col("day_no").between(0, days - 1))
+        per_day.join(users.select("user_id", "signup_date"), "user_id")
+        .withColumn("day_no", F.datediff(day, "signup_date"))
+        .where(F.col("day_no").between(0, length - 1))
     )

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_index
-from holdfast.plans.retention.activity import active_periods, early_events, study_reports
+from holdfast.plans.retention.activity import active_days, active_periods, early_days
 from holdfast.policy import CUT_OFF
-from holdfast.schemas import DAILY_ACTIVITY
 from holdfast.sources import Sources
 
 
@@ -32,12 +31,12 @@ def cohort_retention(
         .groupBy(_cohort_month(), "day_no")
         .agg(F.count("*").alias("eligible_users"))
     )
-    reports = study_reports(sources["daily_activity"], as_of)
+    studied = active_days(sources["daily_activity"], as_of)
     retained = (
-        early_events(reports, DAILY_ACTIVITY, users, max(days) + 1)
+        early_days(studied, "activity_date", users, max(days) + 1)
         .where(F.col("day_no").isin(*days))
         .groupBy(_cohort_month(), "day_no")
-        .agg(F.count_distinct("user_id").alias("retained_users"))
+        .agg(F.count("*").alias("retained_users"))
     )
     return (
         eligible.join(retained, ["cohort_month", "day_no"], "left")
