@@ -109,7 +109,8 @@ def merge_user_history(warehouse: Warehouse, users: DataFrame, run_at: datetime)
     if changes := _if_any(changes, table):
         versions = merge_versions(stored, changes, "user_id", "user_sk", run_at)
         table.replace(
-            versions, check=lambda rows: require_unique(rows.where("is_current"), ["user_id"])
+            unshuffled_if_small(versions),
+            check=lambda rows: require_unique(rows.where("is_current"), ["user_id"]),
         )
 
 
@@ -153,7 +154,7 @@ def _upsert(
     changes = changed_rows(stored, source.select(key, *attributes), key, surrogate, compare)
     if changes := _if_any(changes, table):
         merged = upsert(stored, changes, key, surrogate)
-        table.replace(merged, check=lambda rows: require_unique(rows, [key]))
+        table.replace(unshuffled_if_small(merged), check=lambda rows: require_unique(rows, [key]))
 
 
 def _insert_values(

@@ -45,6 +45,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if name.startswith(prefix))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths under it that fit a glob pattern."""
+        found = self._files.globStatus(self._locate(f"{self.path}/{pattern}")) or []
+        return [entry.getPath().toString() for entry in found]
+
     def version(self) -> tuple[int, int]:
         """Its time of change and its size, which tell that it has been rewritten."""
         here = self._locate(self.path)

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition folder of a table is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A load runs the same few hundred small plans for every table and run.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets a longer method, which is far slower than Spark's fallback.

@@ -84,6 +84,10 @@ class Table:
         """The rows, or just those written under `tag`, for use until the table is next replaced."""
         return self._rows([commit for commit in self.commits() if tag in (None, commit.tag)])
 
+    def read_partitions(self, pattern: str) -> DataFrame:
+        """The rows of the partitions that fit a pattern like `day={1,2}`; no others are listed."""
+        return self._scan(self.commits(), pattern).drop("commit")
+
     def last_write(self) -> DataFrame:
         """The rows of the newest write. On a partitioned table, an empty append is no write."""
         return self._rows(self.commits()[-1:])
@@ -159,17 +163,18 @@ class Table:
     def _rows(self, commits: list[Commit]) -> DataFrame:
         return self._scan(commits).drop("commit")
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: list[Commit], pattern: str | None = None) -> DataFrame:
+        folders = [self._folder / c.name for c in commits if c.tag != CREATED or not self.schema]
+        paths = [path for f in folders for path in (f.matching(pattern) if pattern else [f.path])]
         reader = self.spark.read.option("basePath", self.path)
-        if not self.schema:
-            if not commits:
-                raise FileNotFoundError(f"No table at {self.path}")
-            return reader.parquet(*[f"{self.path}/{commit.name}" for commit in commits])
-        schema = StructType([*self.schema, StructField("commit", StringType())])
-        folders = [f"{self.path}/{commit.name}" for commit in commits if commit.tag != CREATED]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return reader.schema(schema).parquet(*folders).select(schema.names)
+        if self.schema:
+            schema = StructType([*self.schema, StructField("commit", StringType())])
+            if not paths:
+                return empty_frame(self.spark, schema)
+            return reader.schema(schema).parquet(*paths).select(schema.names)
+        if not paths:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return reader.parquet(*paths)
 
 
 class UpsertTable(Table):

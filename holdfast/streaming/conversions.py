@@ -66,7 +66,7 @@ def stream_notification_conversions(
             log.compact()
             stamps = {"batch_id": F.lit(batch_id), "event_date": day_of("happened_at")}
             log.append(batch.withColumns(stamps).hint("rebalance", "event_date"), tag)
-        matches = _first_sessions(materialize(to_rematch(log.read(), batch)))
+        matches = _first_sessions(materialize(_to_rematch(log, batch)))
         # A match is new or has changed exactly if its click or its session has just arrived.
         conversions.upsert(matches.where(F.greatest("click_batch", "session_batch") == batch_id))
 
@@ -88,7 +88,7 @@ def _slot() -> Column:
     return F.floor(seconds / CONVERSION_WINDOW.total_seconds())
 
 
-def to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
+def _to_rematch(log: Table, arrived: DataFrame) -> DataFrame:
     """The clicks in the slots that `arrived` can affect, with all the sessions those can match."""
     time, window = F.col("happened_at"), duration(CONVERSION_WINDOW)
     days = dates_in(arrived, time - window, time + window)
@@ -98,7 +98,7 @@ def to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
         for offset in offsets
     ]
     wanted = arrived.select("user_id", F.inline(F.array(*nearby))).distinct()
-    slotted = log.where(F.col("event_date").isin(days)).withColumn("slot", _slot())
+    slotted = log.read_partitions(f"event_date={days}").withColumn("slot", _slot())
     return slotted.join(wanted, wanted.columns, "left_semi")
 
 

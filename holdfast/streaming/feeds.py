@@ -1,7 +1,6 @@
 """Reading arriving files, and running a stream batch by batch from a checkpoint."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,10 @@ def arriving(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     return reader.parquet(f"{inbox}/{spec.name}")
 
 
-def dates_in(batch: DataFrame, *times: Column) -> list[date]:
-    """The dates on which these times of a batch fall, for reading only their partitions."""
+def dates_in(batch: DataFrame, *times: Column) -> str:
+    """The dates on which these times of a batch fall, as a pattern for reading partitions."""
     days = batch.select(F.explode(F.array(*times).cast("array<date>"))).distinct()
-    return [row[0] for row in days.collect()]
+    return "{" + ",".join(str(day) for (day,) in days.collect()) + "}"
 
 
 def run_batches(

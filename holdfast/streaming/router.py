@@ -39,7 +39,7 @@ def stream_landing_router(
         fresh = lines.dropDuplicates(["line_id"])
         if not table.is_unwritten():
             days = dates_in(lines, F.col("received_at"))
-            seen = table.read().where(F.col("received_on").isin(days))
+            seen = table.read_partitions(f"route=*/received_on={days}")
             fresh = fresh.join(seen, "line_id", "left_anti")
         table.append(with_route(fresh).withColumn("received_on", day_of("received_at")))
 
