@@ -81,9 +81,11 @@ def drop_near_duplicates(
     """
     _, leaders = _groups(docs, max_distance, shingle_words)
     rest = F.to_json(F.struct(*[docs[i] for i, name in enumerate(docs.columns) if name != "text"]))
-    rows = docs.select(_member().alias("leader"), F.struct("*").alias("row"), rest.alias("rest"))
+    # With the key in the leaders' own type, the grouping and the join share one shuffle.
+    key = _member().cast(leaders.schema["leader"].dataType)
+    rows = docs.select(key.alias("leader"), F.struct("*").alias("row"), rest.alias("rest"))
     once = rows.groupBy("leader").agg(F.min_by("row", "rest").alias("row"))
-    return once.join(leaders, "leader", "left_semi").select("row.*")
+    return once.join(leaders, "leader").select("row.*")
 
 
 def link_fingerprints(

@@ -10,7 +10,7 @@ import xxhash
 from holdfast.llm import simhash, tasks
 from holdfast.llm.components import component_roots
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, smallest_reachable
-from tests.support import data_dir, frame, read_rows, tuples_of
+from tests.support import data_dir, frame, plan_of, read_rows, tuples_of
 
 
 def plain_simhash(text: str | None) -> int:
@@ -101,6 +101,12 @@ def test_one_of_each_group_stays_when_a_third_are_copies(spark, any_size):
     assert [doc_id for (doc_id,) in tuples_of(kept, "doc_id")] == sorted(set(expected.values()))
 
 
+def test_texts_are_shuffled_once_to_drop_the_duplicates(spark, large):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    down_to_the_texts = plan_of(simhash.drop_near_duplicates(docs)).partition("FileScan")[0]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     groups = [1, 1, 1, 4, 5, 6, 7, 7, 7, None, 1, -(2**63)]
