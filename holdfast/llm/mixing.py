@@ -119,7 +119,7 @@ def plan_mix(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` as often as `mix` takes them, with their copies dealt apart.
+    """The rows of `docs` as often as `mix` takes them, with all their columns.
 
     Texts stay whole: the one document of a source in which its last block ends counts once more
     if at least half of it is taken. Repeated rows share their average number of copies.
@@ -134,7 +134,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     repeated = keyed.join(materialize(copies), "key").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), "copies"))
     )
-    return repeated.hint("rebalance", "key", "copy").select("row.*")
+    return repeated.select("row.*")
 
 
 def _key() -> Column:

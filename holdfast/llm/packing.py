@@ -11,6 +11,7 @@ rows pool by pool, and neither texts nor tokens are shuffled.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from holdfast.llm.tokenizer import Tokenizer
 
 POOL_EXAMPLES = 2048
 POOL_TOKENS = 2_000_000
+OPEN_POOLS = 4
 ID_BYTES = 4
 
 _PIECE = ("doc_id", "example_id", "start", "length", "offset", "doc_tokens", "loss_tokens")
@@ -93,8 +95,9 @@ def pack_sequences(
     `ids` holds little-endian unsigned 32-bit numbers. Every id lies in exactly one piece.
 
     Null texts and prompts are empty, and other columns are ignored. Every row is packed, whether
-    its `doc_id` is null or repeated; `example_id` tells such rows apart. Rows are sorted within
-    their task and ties go to the earlier one, so a task that runs again packs the same way.
+    its `doc_id` is null or repeated; `example_id` tells such rows apart, and up to `OPEN_POOLS`
+    copies of one id never share a sequence. Rows are sorted within their task and ties go to the
+    earlier one, so a task that runs again packs the same way.
     """
     examples = spread(docs).select(
         F.col("doc_id").cast("long"),
@@ -165,19 +168,27 @@ def pack(examples: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
 def _pack_task(
     tokenizer: Tokenizer, limits: Limits, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    pools, held = [[] for _ in range(OPEN_POOLS)], [0] * OPEN_POOLS
+    for _, copies in groupby(_examples(tokenizer, end_id, batches), lambda each: each.doc_id):
+        for example, turn in zip(copies, cycle(range(OPEN_POOLS))):
+            pools[turn].append(example)
+            held[turn] += len(example.ids)
+            if len(pools[turn]) >= POOL_EXAMPLES or held[turn] >= POOL_TOKENS:
+                yield _pack_pool(pools[turn], limits)
+                pools[turn], held[turn] = [], 0
+    yield from (_pack_pool(pool, limits) for pool in pools if pool)
+
+
+def _examples(
+    tokenizer: Tokenizer, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Example]:
     end = np.array([end_id], np.uint32)
-    pool, held = [], 0
     for batch in batches:
         for row in zip(*batch.columns):
             doc_id, prompt, text, example_id = (value.as_py() for value in row)
             opening = tokenizer.ids(prompt) if prompt else end[:0]
             ids = np.concatenate([opening, tokenizer.ids(text), end], dtype="<u4")
-            pool.append(Example(doc_id, example_id, ids, len(opening)))
-            held += len(ids)
-            if len(pool) >= POOL_EXAMPLES or held >= POOL_TOKENS:
-                yield _pack_pool(pool, limits)
-                pool, held = [], 0
-    yield _pack_pool(pool, limits)
+            yield Example(doc_id, example_id, ids, len(opening))
 
 
 def _pack_pool(pool: list[Example], limits: Limits) -> pa.RecordBatch:

@@ -97,6 +97,13 @@ def test_odd_rows_make_the_round_trip(spark):
         Limits(segments=0)
 
 
+def test_copies_of_a_document_never_share_a_sequence(spark):
+    rows = [(i, prose(i, 5 + i)) for i in range(60)] * 3
+    docs = frame(spark, rows, "doc_id long, text string").coalesce(1)
+    sequences = pack_sequences(docs, TOKENIZER).select("pieces.doc_id").collect()
+    assert sum(len(set(doc_ids)) for (doc_ids,) in sequences) == len(rows) > 5 * len(sequences)
+
+
 def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
     rows = [(i, prose(i, 40 + i % 3)) for i in range(100)]
     forward, backward = (
