@@ -32,7 +32,7 @@ QUOTATION = re.compile(
 )
 WINDOW_CHARACTERS = 160
 WINDOW_WORDS = 6
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 100_000
 
 
 class Hit(NamedTuple):
@@ -102,12 +102,15 @@ class Lexicon:
     def hits(self, text: str) -> list[Hit]:
         """Every match in the text, in order."""
         text = text.lower()
-        unknown = set(WORD.findall(text)) - self._harmless
-        matches = {word: match for word in unknown if (match := self.match(word))}
-        if len(self._harmless) < MAX_REMEMBERED:
-            self._harmless.update(unknown.difference(matches))
+        unknown = set(text.split()) - self._harmless
+        words = WORD.findall(" ".join(unknown))
+        matches = {word: match for word in words if (match := self.match(word))}
+        if not matches:
+            if len(self._harmless) < MAX_REMEMBERED:
+                self._harmless |= unknown
+            return []
         found = []
-        for word in WORD.finditer(text) if matches else ():
+        for word in WORD.finditer(text):
             if word[0] in matches:
                 edits, term = matches[word[0]]
                 context = context_score(text, *word.span())
