@@ -84,7 +84,7 @@ def fit_languages(docs: DataFrame, max_per_language: int = 5000, seed: int = 0)
     are skipped, copies count once, and other columns are ignored. No rows give a model that always
     says `und`. More than `MAX_LANGUAGES` values of `lang` are refused.
     """
-    labelled = docs.select("lang", whole_text("text").alias("text")).dropna()
+    labelled = docs.select("lang", whole_text("text").alias("text")).dropna(subset="lang")
     sample = materialize(_sample(labelled, max_per_language, seed))
     languages = list(_rows_by_language(sample))
     codewords = make_codewords(len(languages), seed)
