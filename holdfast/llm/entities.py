@@ -4,6 +4,7 @@ import ipaddress
 import re
 import unicodedata
 from collections.abc import Iterator
+from datetime import date
 from typing import NamedTuple
 
 import regex
@@ -51,8 +52,20 @@ PLACEHOLDERS = {
     "THAI": "T",
 }
 
+# Words for a street: English ones follow its name, German ones end it, and the others precede it.
+_STREET_AFTER = "street|avenue|ave|road|rd|lane|boulevard|blvd|drive"
+_STREET_ENDING = "straße|strasse|weg|platz|gasse|allee"
+_STREET_FRENCH = "rue|avenue|boulevard|impasse|chemin"
+_STREET_SPANISH = "calle|avenida|plaza|paseo"
+_OF = "de[ ]la|del|des|de|du"
+_STREET_NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
+_STREET_WORDS = re.compile(
+    rf"((?:\b(?:{_STREET_AFTER}|{_STREET_FRENCH}|{_STREET_SPANISH}|{_OF})|{_STREET_ENDING})\b)"
+)
+
 _SECRET_WORDS = ("passw", "secret", "token", "api_key", "api-key", "apikey")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_YEAR = r"(?:19|20)[0-9]{2}"
 _COUNTRY_CODE = r"\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})"
 
 # Each group is the part that gets replaced; country codes and the prefixes of keys stay.
@@ -72,7 +85,19 @@ _FORMATTED = re.compile(
             (?P<phone> (?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-]) [0-9]{{3}}[ .-][0-9]{{4}} ) \b
       | {_COUNTRY_CODE} (?P<phone_abroad> (?:\([0-9]{{1,4}}\)|[0-9]) (?:[ .-]?[0-9]){{5,11}} ) \b
       | (?P<national_id> [0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}} ) \b
-      | (?<![0-9]\.) (?P<card> [0-9]{{14,19}} | [0-9]{{4}}(?:[ -][0-9]{{4}}){{3}} ) \b
+      | (?<![0-9]\.) (?P<card> [0-9]{{14,19}} | [0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}
+            | 3[47][0-9]{{2}}[ -][0-9]{{6}}[ -][0-9]{{5}} ) \b
+      | (?i: born(?:[ ]on)? | birth(?:[ ]?date|day)? | dob | geboren(?:[ ]am)? | née?[ ]le
+            | nacid[ao][ ]el ) :?[ ]
+            (?P<birth_date> {_YEAR}-[0-9]{{2}}-[0-9]{{2}} | (?:[0-9]{{1,2}}[./]){{2}}{_YEAR} ) \b
+      | (?<![0-9][.,:]) (?P<street>
+            [1-9][0-9]{{0,4}} (?:[ ]{_STREET_NAME}){{1,2}} [ ](?=[A-Z])(?i:{_STREET_AFTER})
+          | [1-9][0-9]{{0,3}} ,?[ ](?i:{_STREET_FRENCH}) (?:[ ](?:{_OF}))?
+                (?:[ -]{_STREET_NAME}){{1,3}}
+          | (?: {_STREET_NAME}(?:{_STREET_ENDING})
+              | (?=[A-Z])(?i:{_STREET_SPANISH}) (?:[ ](?:{_OF}))? (?:[ ]{_STREET_NAME}){{1,3}} ,?
+            ) [ ][1-9][0-9]{{0,2}}[a-h]? (?![ .:-][0-9]{{3}}|[.:][0-9])
+        ) (?![\w.%+-]{{0,64}}@) \b
     )
     """,
     re.VERBOSE,
@@ -123,6 +148,16 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97
 
 
+def date_fields(written: str) -> dict[str, str]:
+    """A date's digits by field, as written. With slashes the month is first, if it can be."""
+    numbers = re.findall("[0-9]+", written)
+    if "-" in written:
+        return dict(zip(("year", "month", "day"), numbers))
+    if "." in written or int(numbers[0]) > 12:
+        return dict(zip(("day", "month", "year"), numbers))
+    return dict(zip(("month", "day", "year"), numbers))
+
+
 def _formatted(text: str) -> Iterator[Mention]:
     lowered = text.lower()
     if _SIGN_OF_FORMAT.search(text) or "IA" in text or any(w in lowered for w in _SECRET_WORDS):
@@ -131,6 +166,8 @@ def _formatted(text: str) -> Iterator[Mention]:
             kind, value = _KINDS.get(group, group), match[group].lower()
             if kind in ("card", "iban", "national_id", "phone", "secret"):
                 value = "".join(filter(str.isalnum, value))
+            elif kind == "birth_date":
+                value = "{year}-{month:0>2}-{day:0>2}".format(**date_fields(value))
             if shape := _shape(kind, value):
                 yield Mention(*match.span(group), kind, value, shape)
 
@@ -141,16 +178,21 @@ def _shape(kind: str, value: str) -> str | None:
         address, _, top_level = value.rpartition(".")
         return f"{_masked(address)}.{top_level}"
     if kind == "card":
-        is_valid = luhn_sum(value) == 0
-        shape = value[0] + _masked(value[1:-1]) + ("V" if is_valid else "W")
+        is_valid, network = luhn_sum(value) == 0, 2 if len(value) == 15 else 1
+        shape = value[:network] + _masked(value[network:-1]) + ("V" if is_valid else "W")
         return shape if is_valid or len(value) == 16 else None
     if kind == "iban":
         return value[:2] + _masked(value[2:]) if iban_remainder(value) == 1 else None
-    if kind == "ipv6":
-        try:
+    if kind == "street":
+        parts = _STREET_WORDS.split(value)
+        return "".join(part if place % 2 else _sounds(part) for place, part in enumerate(parts))
+    try:
+        if kind == "birth_date":
+            return "late" if date.fromisoformat(value).day > 12 else "early"
+        if kind == "ipv6":
             ipaddress.IPv6Address(value)
-        except ValueError:
-            return None
+    except ValueError:
+        return None
     if kind == "ipv6" or kind == "secret" and re.fullmatch(r"[0-9]*[a-f][0-9a-f]*", value):
         return re.sub(r"\w", "X", value)
     return _masked(value)
@@ -163,6 +205,13 @@ def _masked(value: str) -> str:
     return "".join(placeholder(symbol) if symbol.isalnum() else symbol for symbol in value)
 
 
+def _sounds(value: str) -> str:
+    """A shape that can be pronounced: E for a vowel, B for a consonant, P for a leading digit."""
+    value = re.sub("[aeiouà-æè-ïò-öø-ü]", "E", value)
+    value = re.sub("[a-zß-ÿ]", "B", value)
+    return re.sub("[0-9]+", lambda number: "P".ljust(len(number[0]), "D"), value)
+
+
 def _script(letter: str) -> str:
     return unicodedata.name(letter, "LATIN").split()[0]
 

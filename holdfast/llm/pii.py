@@ -32,9 +32,10 @@ def pseudonymise(docs: DataFrame, key: str, spans: str | None = None) -> DataFra
     """`docs` (doc_id, text, ...) with a surrogate for every entity in `text`.
 
     It finds e-mail and IP addresses, phone, card, bank account and social security numbers,
-    passwords and keys, and names that follow a title or a common given name. Surrogates keep the
-    script, case, punctuation and length of formatted values and whether their checksum is valid,
-    and the script and gender of names. They grow only where the corpus has used up a format.
+    passwords and keys, streets with a house number, numeric dates of birth, and names that follow
+    a title or a common given name. Surrogates keep the script, case, punctuation and length of
+    formatted values and whether their checksum is valid, the layout of dates, and the script and
+    gender of names. They grow, or reach further back, only where the corpus has used up a format.
 
     `spans` names a column, added or replaced, that lists each surrogate's kind, start and end in
     code points. A null text stays null and has no spans. All rows and all other columns are kept,

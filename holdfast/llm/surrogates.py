@@ -2,23 +2,27 @@
 
 import hashlib
 import hmac
+import re
 import string
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from holdfast.llm.entities import GIVEN_NAMES, iban_remainder, luhn_sum
+from holdfast.llm.entities import GIVEN_NAMES, date_fields, iban_remainder, luhn_sum
 
 # What each placeholder of a shape may become.
 ALPHABETS = {
     "A": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    "B": "bdfgklmnprstv",
     "C": "абвгдежзиклмнопрстуфхцчшэюя",
     "D": string.digits,
+    "E": "aeiou",
     "G": "αβγδεζηθικλμνξοπρτυφχψω",
     "H": "אבגדהוזחטיכלמנסעפצקרשת",
     "J": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
     "K": "가나다라마바사아자차카타파하민서준지현우",
     "L": string.ascii_lowercase,
     "N": "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह",
+    "P": "123456789",
     "Q": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
     "T": "กขคงจฉชซญดตถทธนบปผพฟภมยรลวสห",
     "X": "0123456789abcdef",
@@ -53,6 +57,7 @@ ENDINGS = {
 # After so many collisions a format counts as used up, and its surrogates start to grow.
 ATTEMPTS_IN_FORMAT = 32
 ATTEMPTS_FROM_LIST = 3
+BIRTH_YEARS = range(1930, 2010)
 
 Pick = Callable[[Sequence], object]
 
@@ -72,6 +77,8 @@ def surrogate(entity: bytes, kind: str, shape: str, attempt: int) -> str:
     if kind == "name":
         return _name(shape, attempt, pick)
     growth = attempt // ATTEMPTS_IN_FORMAT
+    if kind == "birth_date":
+        return _birth_date(shape, growth, pick)
     if kind == "ipv4":
         return _ipv4(shape, growth, pick)
     if kind == "ipv6" and growth:
@@ -91,6 +98,11 @@ def written_like(original: str, kind: str, value: str) -> str:
     """The value in the original's case, and with its punctuation if it has as many symbols."""
     if kind == "name":
         return value.upper() if original.isupper() else value.title()
+    if kind == "birth_date":
+        fields, drawn = date_fields(original), date_fields(value)
+        width = min(map(len, fields.values()))
+        numbers = (f"{int(drawn[name]):0{4 if name == 'year' else width}d}" for name in fields)
+        return re.sub("[0-9]+", lambda _: next(numbers), original)
     symbols = [symbol for symbol in reversed(value) if symbol.isalnum()]
     if kind != "ipv4" and len(symbols) == sum(map(str.isalnum, original)):
         poured = [symbols.pop() if old.isalnum() else old for old in original]
@@ -107,6 +119,13 @@ def _name(shape: str, attempt: int, pick: Pick) -> str:
     return "".join(syllables) + pick(ENDINGS[shape])
 
 
+def _birth_date(shape: str, growth: int, pick: Pick) -> str:
+    """A day on the original's side of the 12th, so that day and month are told apart alike."""
+    years = range(max(BIRTH_YEARS.start - growth * len(BIRTH_YEARS), 1), BIRTH_YEARS.stop)
+    days = range(13, 29) if shape == "late" else range(1, 13)
+    return f"{pick(years):04d}-{pick(range(1, 13)):02d}-{pick(days):02d}"
+
+
 def _ipv4(shape: str, growth: int, pick: Pick) -> str:
     """Octets as wide as the original's; failing that any octets; failing that an IPv6 address."""
     if growth > 1:
