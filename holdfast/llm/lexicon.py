@@ -2,18 +2,31 @@
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-# Letters and digits, with the symbols that people mask letters by. The second form is Java's.
-WORD = re.compile(r"[^\W_]+(?:[*@$]+[^\W_]+)*")
-JVM_WORD = r"[\p{L}\p{N}]++(?:[*@$]++[\p{L}\p{N}]++)*+"
+# Combining accents, and characters that show nothing.
+_UNSEEN = r"\u00ad\u0300-\u036f\u200b-\u200d\u2060\ufeff"
+
+# S.p.e.l.t letters, or letters and digits with what people mask them by. The second form is Java's.
+WORD = re.compile(rf"[^\W_](?:(?:[._-][^\W_]){{3,}}(?![^\W_])|[^\W_]*(?:[*@${_UNSEEN}]+[^\W_]+)*)")
+JVM_WORD = (
+    r"[\p{L}\p{N}](?:(?:[._-][\p{L}\p{N}](?![\p{L}\p{N}])){3,}+"
+    rf"|[\p{{L}}\p{{N}}]*+(?:[*@${_UNSEEN}]++[\p{{L}}\p{{N}}]++)*+)"
+)
+FILLER = re.compile(rf"[-._{_UNSEEN}]")
+STRETCHED = re.compile(r"(.)\1{2,}")
 
 # A term that ends in this is a stem, and matches however the word goes on.
 ANY_ENDING = "-"
 
-# Characters that stand in for a letter at no cost.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+# Digits, symbols, and Cyrillic and Greek letters that stand in for a Latin letter at no cost.
+LOOKALIKES = {
+    **{"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"},
+    **{"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i"},
+    **{"α": "a", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "υ": "u"},
+}
 
 # Words around a term that show how it is meant, in English, German, French and Spanish.
 REPORTING = frozenset(
@@ -85,16 +98,23 @@ class Lexicon:
     def __reduce__(self):
         return Lexicon, (self.terms, self.innocent)
 
+    def read(self, word: str) -> tuple[int, str] | None:
+        """The word's `match`. Failing one, three or more of a letter count as two, then as one."""
+        found = self.match(word)
+        if found or word in self.innocent or not STRETCHED.search(word):
+            return found
+        return self.match(STRETCHED.sub(r"\1\1", word)) or self.match(STRETCHED.sub(r"\1", word))
+
     def match(self, word: str) -> tuple[int, str] | None:
         """The edits and the term of the most trusted match; ties by edits, then by alphabet."""
-        if word in self.innocent:
-            return None
         state = self._start
         for letter in word:
             known = self._steps.get((state, letter))
             state = self._step(state, letter) if known is None else known
             if not state:
                 return None
+        if not self.innocent.isdisjoint((word, FILLER.sub("", word))):
+            return None
         ends = [(edits, node.term) for node, edits in state if node.term]
         allowed = sorted((edits, term) for edits, term in ends if edits < len(self.terms[term]))
         return max(allowed, key=lambda end: self.terms[end[1]][end[0]], default=None)
@@ -104,7 +124,7 @@ class Lexicon:
         text = text.lower()
         unknown = set(text.split()) - self._harmless
         words = WORD.findall(" ".join(unknown))
-        matches = {word: match for word in words if (match := self.match(word))}
+        matches = {word: match for word in words if (match := self.read(word))}
         if not matches:
             if len(self._harmless) < MAX_REMEMBERED:
                 self._harmless |= unknown
@@ -118,7 +138,9 @@ class Lexicon:
         return found
 
     def _step(self, state: State, letter: str) -> State:
-        readings = (letter, LOOKALIKES.get(letter))
+        if FILLER.match(letter):
+            return state
+        readings = (letter, LOOKALIKES.get(letter), unicodedata.normalize("NFKC", letter).lower())
         inserted = [(node, edits + (not node.term.endswith(ANY_ENDING))) for node, edits in state]
         advanced = [
             (child, edits + (label not in readings))

@@ -237,7 +237,7 @@ def _learn_misspellings(
     they stand for the innocent words that have not been seen at all.
     """
     generous = _with_misspellings(terms)
-    nearest = per_row(generous.match, "struct<edits: int, term: string>")
+    nearest = per_row(generous.read, "struct<edits: int, term: string>")
     matched = vocabulary.select("*", F.inline_outer(F.array(nearest("word"))))
     similar = materialize(matched.where(F.col("word") != F.col("term")))
     is_innocent = _support(toxic_share) < 0

@@ -6,8 +6,9 @@ import zlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from holdfast.llm.lexicon import Lexicon
+from holdfast.llm.lexicon import JVM_WORD, WORD, Lexicon
 from holdfast.llm.toxicity import (
     SEED_INNOCENTS,
     drop_toxic,
@@ -59,6 +60,31 @@ def test_misspelled_abuse_is_caught(spark):
     assert predictions(spark, untrained_model(), texts) == [1] * len(texts)
 
 
+DISGUISED = [
+    "you i.d.i.o.t!",
+    "you m-o-r-o-n",
+    "so stuuuupiiiid",
+    "you assssssshole",
+    "you mo\u200br\u00adon",
+    "du Arschlo\u0308ch",
+    "you \u0456d\u0456\u043et",
+    "you ｉｄｉｏｔ",
+]
+HARMLESS = ["an i.d.i.o.m", "a wiiiitch", "in the U.S.A.F. e.g. sooo good", "a-b-c-de x.y_z"]
+
+
+def test_disguises_are_seen_through(spark):
+    found = predictions(spark, untrained_model(), DISGUISED + HARMLESS)
+    assert found == [1] * len(DISGUISED) + [0] * len(HARMLESS)
+
+
+def test_learning_and_scoring_see_the_same_words(spark):
+    texts = [*DISGUISED, *HARMLESS, "a.b.c.d.ef", "a." * 100_000]
+    words = F.regexp_extract_all("text", F.lit(JVM_WORD), 0)
+    found = sorted(documents(spark, texts).select("doc_id", words).collect())
+    assert [row[1] for row in found] == list(map(WORD.findall, texts))
+
+
 def test_quotation_is_told_from_abuse(spark):
     mentions = [
         'The witness said "you are an idiot" was shouted.',
