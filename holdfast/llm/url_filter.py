@@ -31,6 +31,7 @@ PAGE_RULES = (
 )
 
 _URL = r"://([^/?#]*)([^?#]*)"
+_UNRESERVED_CODE = r"(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _OPENS, _POINT, _CLOSES = range(3)
 
 # Neither byte occurs in UTF-8, so one can end a host and the other sorts after every key.
@@ -39,19 +40,24 @@ _BEYOND = b"\xff"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", keep: Sequence[str] = ("page_id",)
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    keep: Sequence[str] = ("page_id",),
+    url: Column | str = "url",
 ) -> DataFrame:
     """For every row of `pages`: the `keep` columns, its url's host and path, rule and verdict.
 
     The host follows the first `://`, with A-Z in lower case, and the path runs to `?` or `#`. A
-    null url, or one without `://`, has both empty. Null and repeated ids keep their rows.
+    null url, or one without `://`, has both empty. Null and repeated ids keep their rows. Urls are
+    judged as written; pass `url=canonical_url("url")` where they may be spelt to evade a rule.
 
     A row of `rules` (host, path, verdict) fits its host and all subdomains, where the path starts
     with its own. The longest host and path together win, then the longer host, then `block`. An
     empty host fits every url and a null path is empty. Rules with a null host or another verdict
     are ignored. Without a fitting rule, `rule` is null and the verdict is `default`.
     """
-    url = whole_text("url")
+    url = whole_text(url)
     parsed = F.struct(
         F.monotonically_increasing_id().alias("number"),
         F.struct(*keep).alias("kept"),
@@ -87,6 +93,31 @@ def judge_urls(
     return judged.select("item.kept.*", "item.host", "item.path", "winner.rule", verdict)
 
 
+def canonical_url(url: Column | str) -> Column:
+    """The scheme, host and path that a url leads to, in one spelling. It is null without `://`.
+
+    User, port, final dots, query and fragment go. Escaped letters, digits and `-._~` are decoded,
+    repeated slashes merge, `.` and `..` are resolved, and an empty path becomes `/`.
+    """
+    url = whole_text(url)
+    scheme = _ascii_lower(F.substring_index(url, "://", 1))
+    authority, path = (_unescaped(F.regexp_extract(url, _URL, part)) for part in (1, 2))
+    host = F.regexp_replace(F.substring_index(authority, "@", -1), r":[0-9]*+\z", "")
+    host = _ascii_lower(F.rtrim(host, F.lit(".")))
+
+    # Read from the end, a segment stays if no `..` is waiting for it.
+    def step(so_far: Column, segment: Column) -> Column:
+        is_name, waiting = ~segment.isin("", ".", ".."), so_far["waiting"]
+        kept = F.when(is_name & (waiting == 0), F.concat(F.lit("/"), segment)).otherwise("")
+        change = (segment == "..").cast("int") - (is_name & (waiting > 0)).cast("int")
+        return record(path=F.concat(kept, so_far["path"]), waiting=waiting + change)
+
+    ending = F.when(F.substring_index(path, "/", -1).isin("", ".", ".."), "/").otherwise("")
+    start = record(path=ending, waiting=F.lit(0))
+    resolved = F.aggregate(F.reverse(F.split(path, "/")), start, step)["path"]
+    return F.when(url.contains("://"), F.concat(scheme, F.lit("://"), host, resolved))
+
+
 def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each `item` of `points` with the `labels` of the `prefixes` of its key, shortest first.
 
@@ -140,6 +171,11 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _unescaped(text: Column) -> Column:
+    guarded = F.regexp_replace(text, f"%(?!{_UNRESERVED_CODE})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
 def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")).cast("binary")
 
