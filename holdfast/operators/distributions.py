@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import clamp, finite, total
+from holdfast.operators.joins import lookup
 from holdfast.operators.ordered import running_total
-from holdfast.runtime import materialize
+from holdfast.runtime import fits_broadcast, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -46,8 +47,7 @@ def describe(
     """Per group of `value_counts`: n, mean, sample stddev, extremes and exact quantiles.
 
     Quantile p is the value at position p * (n - 1) in sorted order, interpolated linearly.
-    `by` has a fixed set of non-null values, such as column names or a flag: its totals are
-    broadcast.
+    Groups with a null in `by` are left out.
     """
     value, count, n = F.col("value").cast("double"), F.col("count"), F.col("n")
     totals = F.struct(
@@ -55,7 +55,7 @@ def describe(
     ).alias("_totals")
     ranked = running_total(counts, count, "_through", order_by=["value"], within=by, rescan=True)
     if by:
-        ranked = ranked.join(F.broadcast(counts.groupBy(*by).agg(totals)), list(by))
+        ranked = _with_summaries(ranked, counts.groupBy(*by).agg(totals), by, counts)
     else:
         ranked = ranked.withColumn("_totals", counts.agg(totals).scalar())
 
@@ -83,6 +83,16 @@ def describe(
     )
 
 
+def _with_summaries(
+    rows: DataFrame, summaries: DataFrame, by: Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """Join one row per group of `counts`. Unless those are small, the summaries are sized first."""
+    if fits_broadcast(counts):
+        return rows.join(F.broadcast(summaries), list(by))
+    stored = materialize(summaries)
+    return lookup(rows, stored, on=by, spread_by="value", how="inner", sample_from=counts)
+
+
 def median_split(rows: DataFrame, value: str, median: str, side: str) -> DataFrame:
     """Add the exact `median` of a column, and each row's `side`: high above it, else low."""
     middle = describe(value_counts(rows, value), quantiles={median: 0.5}).select(median)
@@ -93,15 +103,12 @@ def median_split(rows: DataFrame, value: str, median: str, side: str) -> DataFra
 
 
 def box_statistics(counts: DataFrame, by: str) -> DataFrame:
-    """Per group of `value_counts`: quartiles, Tukey's whiskers and the rows beyond them.
-
-    As in `describe`, `by` has a fixed set of values.
-    """
+    """Per group of `value_counts`: quartiles, Tukey's whiskers and the rows beyond them."""
     boxes = describe(counts, [by]).select(by, "n", *QUARTILES)
     reach = (F.col("q3") - F.col("q1")) * WHISKER_REACH
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        counts.join(F.broadcast(boxes), by)
+        _with_summaries(counts, boxes, [by], counts)
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import distributions, profile
-from tests.support import frame, rows_of, tuples_of
+from tests.support import frame, plan_of, rows_of, tuples_of
 
 
 def measures(spark, values):
@@ -38,6 +38,16 @@ def test_box_statistics(spark):
     assert tuples_of(box) == [("v", 6, 2.25, 3.5, 4.75, 1.0, 5.0, 1)]
 
 
+def test_groups_beyond_the_broadcast_limit_are_joined_without_one(spark, large):
+    values = [(group, group + v) for group in (*range(300), 0) for v in (1, 2, 3, 4, 100)]
+    rows = frame(spark, [*values, (None, 1)], "g int, v int")
+    box = distributions.box_statistics(distributions.value_counts(rows, "v", ["g"]), "g")
+    assert "Broadcast" not in plan_of(box)
+    assert tuples_of(box, "g", "median", "whisker_high", "outlier_count") == [
+        (group, group + 3, group + 4, 1 if group else 2) for group in range(300)
+    ]
+
+
 def test_median_split_puts_the_median_low(spark):
     rows = frame(spark, [(1,), (2,), (2,), (9,), (None,)], "v int")
     split = distributions.median_split(rows, "v", "median", "side")
