@@ -30,6 +30,7 @@ K_MEANS_STEPS = 12
 PILOT_QUERIES = 256
 MIN_BLOCK_ENTRIES = 256
 MAX_NUMBERS_PER_TASK = 2**21
+NUMBERS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -263,18 +264,34 @@ def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
         entries = entries.sort_by("cell")
         ids, cell = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
         vectors = _matrix(entries["vector"], len(entries["vector"][0]))
-        for query_id, query, cells in zip(visits["query_id"], visits["vector"], visits["cells"]):
+        # So many rows hold k different ids, however the block's repeated ids fall.
+        enough = k + len(ids) - len(np.unique(ids))
+        guests = zip(visits["query_id"].to_pylist(), visits["vector"], visits["cells"])
+        for query_id, query, cells in guests:
             wanted = cells.values.to_numpy()
             first = np.searchsorted(cell, wanted)
             _, rows = expand_ranges(first, np.searchsorted(cell, wanted, side="right") - first)
-            rows = rows[ids[rows] != query_id.as_py()]
-            scores = np.sqrt(np.square(vectors[rows] - query.values.to_numpy()).sum(axis=1))
+            rows = rows[ids[rows] != query_id]
+            scores = _distances(vectors, rows, query.values.to_numpy())
+            if len(rows) > enough:
+                close = scores <= np.partition(scores, enough - 1)[enough - 1]
+                rows, scores = rows[close], scores[close]
             order = np.lexsort((ids[rows], scores))
             best = order[np.sort(np.unique(ids[rows[order]], return_index=True)[1])[:k]]
-            found.append((np.full(len(best), query_id.as_py()), ids[rows[best]], scores[best]))
+            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
+def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The exact distances of these rows, a few at a time so that they stay in the CPU's cache."""
+    squares, step = np.empty(len(rows)), NUMBERS_AT_ONCE // len(query) + 1
+    for start in range(0, len(rows), step):
+        gaps = vectors.take(rows[start : start + step], axis=0)
+        gaps -= query
+        np.einsum("ij,ij->i", gaps, gaps, out=squares[start : start + step])
+    return np.sqrt(squares)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id divides by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -77,6 +77,13 @@ def test_full_recall_is_exact_with_a_crowded_cell_and_many_queries(spark, monkey
     assert tuples_of(found) == by_brute_force(vectors, 4)
 
 
+def test_an_id_repeated_next_to_the_query_crowds_out_no_other(spark):
+    near = [(1, [1.0 + copy / 100]) for copy in range(30)]
+    rows = frame(spark, [*near, *[(i, [float(i)]) for i in range(2, 40)]], VECTORS)
+    found = search(build_index(rows, recall=1), frame(spark, [(0, [1.0])], VECTORS))
+    assert tuples_of(found) == [(0, i, i, i - 1.0) for i in range(1, 11)]
+
+
 def test_odd_rows(spark):
     usable = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (3, [0.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
