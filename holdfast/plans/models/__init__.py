@@ -14,7 +14,7 @@ from holdfast.plans.models.effects import (
 from holdfast.plans.models.features import user_features_build
 from holdfast.plans.models.outlook import churn_early_warning, notification_uplift_targeting
 from holdfast.plans.models.segments import learner_segments
-from holdfast.plans.models.trials import notification_trial_readout
+from holdfast.plans.models.trials import notification_trial_readout, notification_trial_targeting
 
 __all__ = [
     "activity_decay_fit",
@@ -26,6 +26,7 @@ __all__ = [
     "learner_segments",
     "notification_streak_effect",
     "notification_trial_readout",
+    "notification_trial_targeting",
     "notification_uplift_targeting",
     "oversample_churn_classes",
     "user_features_build",

@@ -35,6 +35,7 @@ WEEK, MONTH, TWO_MONTHS, YEAR = 7, 30, 60, 360
 LAPSE_DAYS = CHURNED_AFTER_DAYS + 1
 # A notification on the day after a scoring day is judged by study on the days that follow it.
 RESPONSE_DAYS = 3
+UPLIFT_HORIZON = 1 + RESPONSE_DAYS
 
 # A session with a lower accuracy than this was a struggle.
 LOW_ACCURACY = 70
@@ -82,11 +83,16 @@ def recent_behaviour(sources: Sources, days: Sequence[date], horizon: int) -> Da
     mask `active_after` of the following `horizon` days, numbered back from the last of them.
     """
     last_day = max(days) + timedelta(horizon)
+    calendars = materialize(user_calendars(sources, last_day, (last_day - min(days)).days))
+    days_ago = F.explode(F.lit([(last_day - day).days for day in days]))
+    return behaviour_on_days(calendars.withColumn("days_ago", days_ago), last_day, horizon)
+
+
+def behaviour_on_days(calendars: DataFrame, last_day: date, horizon: int, *kept: str) -> DataFrame:
+    """The `recent_behaviour` of `user_calendars` that each name a scoring day by `days_ago`."""
     today = F.col("days_ago")
     return (
-        materialize(user_calendars(sources, last_day, (last_day - min(days)).days))
-        .withColumn("days_ago", F.explode(F.lit([(last_day - day).days for day in days])))
-        .withColumns(
+        calendars.withColumns(
             {
                 "scoring_day": F.date_sub(F.lit(last_day), today),
                 "studied": window_of("studied", today, TWO_MONTHS),
@@ -100,7 +106,7 @@ def recent_behaviour(sources: Sources, days: Sequence[date], horizon: int) -> Da
         )
         .where(days_from("studied", 0, MONTH) != 0)
         .withColumn("inputs", F.array(*_inputs()))
-        .select("user_id", "scoring_day", "inputs", "notified_next_day", "active_after")
+        .select("user_id", "scoring_day", "inputs", "notified_next_day", "active_after", *kept)
     )
 
 
@@ -186,11 +192,17 @@ def notification_uplift_targeting(
     The ranking goes to `uplift_targets`; no one is ranked unless `model_fitted`. A fifth of the
     users are held out, and `uplift_by_decile` compares their predicted and observed uplift.
     """
+    days = scoring_days(scoring_day, UPLIFT_HORIZON, training_periods)
+    examples = recent_behaviour(Sources(spark, data_dir), days, UPLIFT_HORIZON)
+    is_past = F.col("scoring_day") < scoring_day
+    return rank_by_uplift(examples.where(is_past), examples.where(~is_past), output)
+
+
+def rank_by_uplift(past: DataFrame, current: DataFrame, output: str | None) -> DataFrame:
+    """Learn from the `past` rows of `recent_behaviour`, and store and rank the `current` ones."""
+    spark = past.sparkSession
     output = output or scratch_folder(spark, "uplift")
-    horizon = 1 + RESPONSE_DAYS
-    days = scoring_days(scoring_day, horizon, training_periods)
-    examples = recent_behaviour(Sources(spark, data_dir), days, horizon)
-    examples = examples.withColumnRenamed("inputs", "behaviour")
+    past, current = (rows.withColumnRenamed("inputs", "behaviour") for rows in (past, current))
 
     def given(rows: DataFrame, notified: Column) -> DataFrame:
         behaviour = F.col("behaviour")
@@ -199,7 +211,7 @@ def notification_uplift_targeting(
         return rows.withColumn("inputs", F.concat(behaviour, products, treatment))
 
     responded = days_from("active_after", 0, RESPONSE_DAYS) != 0
-    past = examples.where(F.col("scoring_day") < scoring_day).withColumn("studied", responded)
+    past = past.withColumn("studied", responded)
     model = _fit(given(past.where(~is_test_user()), F.col("notified_next_day")), "studied")
 
     def with_uplift(rows: DataFrame, *kept: str) -> DataFrame:
@@ -214,7 +226,7 @@ def notification_uplift_targeting(
     tested = with_uplift(tested, "user_id", "scoring_day", "notified_next_day", "studied")
     output_table(spark, output, "uplift_by_decile").replace(_by_decile(tested))
 
-    users = with_uplift(examples.where(F.col("scoring_day") == scoring_day), "user_id")
+    users = with_uplift(current, "user_id")
     fitted = F.lit(model is not None)
     flagged = {"target_rank": F.when(fitted, F.col("target_rank")), "model_fitted": fitted}
     targets = output_table(spark, output, "uplift_targets")

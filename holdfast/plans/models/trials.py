@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.day_masks import DAYS_PER_MASK, all_days, day_bit
-from holdfast.plans.models.outlook import RESPONSE_DAYS
+from holdfast.plans.models.outlook import (
+    RESPONSE_DAYS,
+    UPLIFT_HORIZON,
+    behaviour_on_days,
+    rank_by_uplift,
+    user_calendars,
+)
 from holdfast.plans.retention.activity import study_reports
-from holdfast.policy import CUT_OFF
+from holdfast.policy import CUT_OFF, HISTORY_START
 from holdfast.runtime import materialize
 from holdfast.sources import Sources
 
@@ -87,3 +93,31 @@ def notification_trial_readout(
             F.when(F.count("*") > 1, error).alias("std_error"),
         )
     )
+
+
+def notification_trial_targeting(
+    spark: SparkSession, data_dir: str, output: str | None = None, scoring_day: date = CUT_OFF
+) -> DataFrame:
+    """Rank the active users by what a notification did for users like them in the hold-out.
+
+    The model and the stored tables are those of `notification_uplift_targeting`. But here a coin
+    decided who was notified, so whatever made the sender pick a user cannot pass for an effect.
+
+    It learns from every distinct trial of the history whose toss was recorded, whose three days
+    have passed by `scoring_day`, and whose user had studied in the month before.
+    """
+    sources, last_day = Sources(spark, data_dir), scoring_day + timedelta(UPLIFT_HORIZON)
+    span = (last_day - min(HISTORY_START, scoring_day)).days + 1
+    calendars = materialize(user_calendars(sources, last_day, span))
+
+    has_ended = F.col("trial_date").between(HISTORY_START, scoring_day - timedelta(RESPONSE_DAYS))
+    eve = F.datediff(F.lit(last_day), "trial_date") + 1
+    trials = sources["notification_trials"].where(has_ended & F.col("held_out").isNotNull())
+    # With repeats gone, no user has more trials in an arm than the history has days.
+    trials = trials.select("user_id", eve.alias("days_ago"), "held_out").distinct()
+    tried = calendars.join(trials, "user_id")
+    past = behaviour_on_days(tried, last_day, UPLIFT_HORIZON, "held_out")
+    past = materialize(past.withColumn("notified_next_day", ~F.col("held_out")))
+
+    today = calendars.withColumn("days_ago", F.lit(UPLIFT_HORIZON))
+    return rank_by_uplift(past, behaviour_on_days(today, last_day, UPLIFT_HORIZON), output)

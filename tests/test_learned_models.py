@@ -209,6 +209,53 @@ def test_uplift_finds_the_users_whom_notifications_help(spark, tmp_path):
     assert np.mean(observed[:5]) > 0.3 and abs(np.mean(observed[5:])) < 0.15
 
 
+def test_trials_tell_the_effect_of_a_message_from_that_of_being_picked(spark, tmp_path):
+    # Made-up histories: paying users are picked when they are about to study, whatever the coin
+    # says. Free users come back only if the message is sent.
+    rng = random.Random(7)
+    users = [{"user_id": n, "plus_subscribed": n % 2 == 0} for n in range(200)]
+    studied, trials = set(), []
+    for user in range(200):
+        for today in (CUT_OFF - timedelta(n) for n in range(200)):
+            if rng.random() < 0.08:
+                studied.add((user, today))
+            if rng.random() < 0.1:
+                held_out = rng.choice([True, False] * 5 + [None])
+                trials.append({"user_id": user, "trial_date": today, "held_out": held_out})
+                if (user % 2 == 0 or not held_out) and rng.random() < 0.8:
+                    studied.add((user, today + timedelta(3)))
+    activity = [{"user_id": u, "activity_date": d, "lessons_completed": 1} for u, d in studied]
+    folder = write_sources(
+        tmp_path, users=users, daily_activity=activity, notification_trials=trials + trials[::3]
+    )
+
+    output = str(tmp_path / "out")
+    targets = models.notification_trial_targeting(spark, folder, output)
+    user_ids, uplifts = map(np.array, zip(*tuples_of(targets, "user_id", "uplift")))
+    is_free = user_ids % 2 == 1
+    assert set(user_ids) == {user for user, day in studied if 0 <= (CUT_OFF - day).days < 30}
+    assert uplifts[is_free].mean() > 0.4 and abs(uplifts[~is_free].mean()) < 0.1
+
+    tested = [
+        held_out
+        for user, day, held_out in map(dict.values, trials)
+        if user % 5 == 0 and day <= CUT_OFF - timedelta(3) and held_out is not None
+        if any((user, day - timedelta(back)) in studied for back in range(1, 31))
+    ]
+    deciles = sorted(output_table(spark, output, "uplift_by_decile").read().collect())
+    assert sum(row.user_periods for row in deciles) == len(tested)
+    assert sum(row.notified for row in deciles) == tested.count(False)
+    observed = [row.observed_uplift for row in deciles]
+    assert np.mean(observed[:4]) > 0.4 and abs(np.mean(observed[6:])) < 0.15
+
+
+def test_trial_targeting_copes_with_awkward_and_empty_tables(spark, awkward, empty):
+    targets = models.notification_trial_targeting(spark, awkward).collect()
+    assert targets and all(-1 <= row.uplift <= 1 for row in targets)
+    with pytest.warns(UserWarning, match="No model"):
+        assert models.notification_trial_targeting(spark, empty).isEmpty()
+
+
 def test_no_one_is_targeted_without_a_model(spark, tmp_path):
     report = {"user_id": 1, "activity_date": CUT_OFF, "lessons_completed": 1}
     folder = write_sources(tmp_path, users=[{}], daily_activity=[report])
