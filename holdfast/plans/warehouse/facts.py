@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import date_id, day_of, moment, month_id
@@ -31,6 +31,8 @@ from holdfast.runtime import materialize
 from holdfast.schemas import DAILY_ACTIVITY, EVENT_TIMES, NOTIFICATIONS, SESSIONS, Field, TableSpec
 from holdfast.sources import Sources
 
+UNDATED_MONTH = 0
+
 
 @dataclass(frozen=True)
 class Run:
@@ -62,6 +64,7 @@ class Fact:
     `with_keys` adds the dimension keys to new events. `grain` is what a backfill looks for in
     the fact, and `details` are the columns of `read_resolved` that only this fact has. Events
     without a known user go to `rejects`; if there is none, they load with a null user key.
+    `fallback_time` names the column that stands in for a missing event time.
     """
 
     table: TableSpec
@@ -70,15 +73,28 @@ class Fact:
     grain: tuple[str, ...]
     details: tuple[str, ...]
     rejects: TableSpec | None = None
+    fallback_time: str | None = None
 
     @property
     def event_time(self) -> Field:
         return self.source.pick(EVENT_TIMES[self.source.name])[0]
 
+    def happened_since(self, since: datetime) -> Column:
+        """Whether an event is from `since` on, in comparisons that a scan can apply."""
+        time, bound = F.col(self.event_time.name), moment(since).cast(self.event_time.type)
+        if self.fallback_time:
+            return (time >= bound) | (time.isNull() & (F.col(self.fallback_time) >= bound))
+        return time >= bound
+
     def dated(self, events: DataFrame) -> DataFrame:
-        """Add the `date_id` and `month_id` of when each event happened."""
-        day = day_of(self.event_time.name)
-        return events.withColumns({"date_id": date_id(day), "month_id": month_id(day)})
+        """Add the `date_id` and `month_id` of when each event happened.
+
+        An event without any time has a null date and lies in `UNDATED_MONTH`. Backfills and
+        streams load it; no bookmark reaches it.
+        """
+        day = F.coalesce(*map(day_of, filter(None, (self.event_time.name, self.fallback_time))))
+        month = F.coalesce(month_id(day), F.lit(UNDATED_MONTH))
+        return events.withColumns({"date_id": date_id(day), "month_id": month})
 
 
 def _activity_keys(activity: DataFrame, run: Run) -> DataFrame:
@@ -118,6 +134,7 @@ SESSION_FACT = Fact(
     _session_keys,
     grain=("session_id",),
     details=("user_course_sk", *SESSION_MEASURES),
+    fallback_time="session_end",
 )
 NOTIFICATION_FACT = Fact(
     FACT_NOTIFICATION,
@@ -131,8 +148,7 @@ FACTS = (ACTIVITY_FACT, SESSION_FACT, NOTIFICATION_FACT)
 
 def append_since(run: Run, fact: Fact, since: datetime) -> None:
     """Append the events from `since` on whose ids are not loaded. Dates count from its day."""
-    bound = moment(since).cast(fact.event_time.type)
-    events = fact.dated(run.sources[fact.source.name].where(F.col(fact.event_time.name) >= bound))
+    events = fact.dated(run.sources[fact.source.name].where(fact.happened_since(since)))
     table = run.warehouse[fact.table]
     if not table.is_unwritten():
         recent = table.read().where(F.col("month_id") >= month_id(F.lit(since.date())))

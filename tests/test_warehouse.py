@@ -8,7 +8,15 @@ from holdfast.operators.constraints import ConstraintError
 from holdfast.plans import warehouse as jobs
 from holdfast.plans.warehouse import dimensions
 from holdfast.plans.warehouse.bookmarks import read_bookmarks, record_run
-from holdfast.plans.warehouse.facts import ACTIVITY_FACT, FACTS, NOTIFICATION_FACT, Run, backfill
+from holdfast.plans.warehouse.facts import (
+    ACTIVITY_FACT,
+    FACTS,
+    NOTIFICATION_FACT,
+    SESSION_FACT,
+    Run,
+    append_since,
+    backfill,
+)
 from holdfast.plans.warehouse.load import append_from_bookmarks, gold_load, simple_load
 from holdfast.plans.warehouse.publish import PUBLISHED_TABLES, publish
 from holdfast.plans.warehouse.star import (
@@ -121,6 +129,25 @@ def test_activity_meets_the_user_dimension_once(spark, awkward, large, written_p
     assert "_salt" in plans and not re.search("Broadcast|Cartesian|Python", plans)
 
 
+def test_a_session_without_a_start_is_dated_by_its_end(spark, tmp_path, written_plans):
+    since = datetime(2025, 6, 1, 12)
+    before, after = since - timedelta(microseconds=1), datetime(2025, 7, 2)
+    times = [(since, after), (None, since), (None, before), (before, after), (None, None)]
+    sessions = [{"session_start": start, "session_end": end} for start, end in times]
+    run = Run(Sources(spark, write_sources(tmp_path, sessions=sessions)), Warehouse(spark), READ_AT)
+
+    def loaded_by_two_runs(load, *args) -> list[tuple]:
+        for _ in range(2):
+            load(run, SESSION_FACT, *args)
+        return tuples_of(run.warehouse[SESSION_FACT.table].read(), "session_id", "date_id")
+
+    from_bookmark = loaded_by_two_runs(append_since, since)
+    backfilled = loaded_by_two_runs(backfill)
+    assert from_bookmark == [(1, 20250601), (2, 20250601)]
+    assert backfilled == [*from_bookmark, (3, 20250601), (4, 20250601), (5, None)]
+    assert "Or(GreaterThanOrEqual(session_start,2025-06-01T12:00)" in written_plans[0]
+
+
 def test_repeating_the_simple_load_changes_nothing(spark, awkward, tmp_path):
     sources = Sources(spark, awkward)
     before = contents(simple_load(sources, str(tmp_path), READ_AT))
