@@ -1,6 +1,7 @@
 """The corpus jobs on the command line: `python -m holdfast.llm JOB --data-dir ...`."""
 
 from holdfast import cli
+from holdfast.llm.fingerprints import document_sketches
 from holdfast.llm.language_id import language_predictions
 from holdfast.llm.mixing import source_mix
 from holdfast.llm.neighbours import nearest_embeddings
@@ -14,6 +15,7 @@ from holdfast.llm.url_filter import url_verdicts
 JOBS = {
     job.__name__: job
     for job in (
+        document_sketches,
         language_predictions,
         nearest_embeddings,
         packed_documents,

@@ -7,10 +7,11 @@ and the sketch of a union is the union of the sketches. Everything here runs in
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import words
+from holdfast.llm.corpus import read_table, words
+from holdfast.llm.tasks import spread
 from holdfast.operators.joins import lookup
 from holdfast.runtime import materialize
 
@@ -106,3 +107,9 @@ def _retained(hashes: Column, scale: int) -> Column:
 def _using(value: Column, function: Callable[[Column], Column]) -> Column:
     """`function(value)`, with `value` computed once however often the function mentions it."""
     return F.transform(F.array(value), function)[0]
+
+
+def document_sketches(spark: SparkSession, data_dir: str, scale: int = SCALE) -> DataFrame:
+    """Every document's sketch, as the array of hashes that `merge` and the estimates take."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", sketch("text", scale).alias("sketch"))
