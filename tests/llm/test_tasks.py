@@ -42,7 +42,7 @@ def test_tasks_carry_their_code_and_repeat_themselves(spark, shipped, name):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert list(map(sorted, tasks.collect())) == before and any(before)
 
-    assert bool(shipped) == (name != "source_mix")
+    assert bool(shipped) == (name not in ("document_sketches", "source_mix"))
     command = [sys.executable, "-c", LOAD_WITHOUT_THE_LIBRARY]
     subprocess.run(command, input=cloudpickle.dumps(shipped), cwd=os.sep, check=True)
 
