@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Each source's documents are laid end to end in a seeded order, lap after lap, and that stream is
-cut into blocks of equal size. A source bids `target / 1`, `target / 3`, `target / 5` and so on for
-its blocks. The highest quotients win, and fill the shards in their order, so that every shard has
-whole quotas and any run of first shards has the wanted mix. Then a seeded draw picks the blocks
-for each quota.
+cut into blocks of equal size up to the source's target. The remainder is one short last block, so
+no source is too small to be taken. A source bids `target / 1`, `target / 3`, `target / 5` and so on
+for its blocks. The quotients fill the shards from the highest down, so that every shard has whole
+quotas and any run of first shards has the wanted mix. Then a seeded draw picks the blocks for each
+quota.
 
 Only ids and sizes are shuffled, no source has to fit in a task, and no Python runs on executors.
 """
@@ -37,7 +38,8 @@ class Mix:
     """What a mix takes. A document is named by `key`: its id, source and a hash of its text."""
 
     documents: DataFrame
-    """key, size, source_no, source_size, target, and the document's `start` in its source."""
+    """key, size, source_no, source_size, target, that in whole tokens (`allotted`), and the
+    document's `start` in its source."""
     quotas: DataFrame
     """shard, source_no and `quota`, the number of blocks that the source gives to the shard."""
     blocks: DataFrame
@@ -47,15 +49,16 @@ class Mix:
     def pieces(self) -> DataFrame:
         """What fills each block: `length` tokens of a document from `offset`, on its `lap`."""
         size, block_size = F.col("size"), F.lit(self.block_size)
-        laps = F.floor((F.col("target") + block_size) / F.col("source_size"))
+        laps = quotient(F.col("allotted"), F.col("source_size"))
         begin = F.col("lap") * F.col("source_size") + F.col("start")
-        touched = F.sequence(quotient(begin, block_size), quotient(begin + size - 1, block_size))
+        used = F.least(size, F.col("allotted") - begin)
+        touched = F.sequence(quotient(begin, block_size), quotient(begin + used - 1, block_size))
         offset = F.greatest(F.col("block") * block_size - begin, F.lit(0))
-        end = F.least((F.col("block") + 1) * block_size - begin, size)
+        end = F.least((F.col("block") + 1) * block_size - begin, used)
         return (
             self.documents.where(size > 0)
             .withColumn("lap", F.explode(F.sequence(F.lit(0), laps)))
-            .where(begin < F.col("target") + block_size)
+            .where(used > 0)
             .withColumn("block", F.explode(touched))
             .join(self.blocks, ["source_no", "block"])
             .withColumns({"offset": offset, "length": end - offset})
@@ -83,8 +86,8 @@ def plan_mix(
 
     `weights` maps sources to weights, 0 if unlisted, or is a list that repeats over the sources in
     code point order. A null source is a source, and comes last. Targets stop at `max_repeats` times
-    their source's size, and the excess is shared anew. No source wins more than its target rounded
-    up to a block; equal quotients go to the earlier source.
+    their source's size, and the excess is shared anew. Every source gives its target rounded to a
+    whole token, whatever the block size; ties go to the earlier source.
 
     `size` defaults to the number of words; null and negative sizes are 0, and such documents are
     never taken. `block_size` defaults to at most 1024, and to less where a target is small. Every
@@ -94,12 +97,13 @@ def plan_mix(
     tokens = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0))
     sized = materialize(spread(docs).select(_key().alias("key"), tokens.alias("size")))
     sized = sized.withColumn("group", F.struct("key.source"))
-    sources = materialize(_targets(sized, weights, share, max_repeats))
+    targets = materialize(_targets(sized, weights, share, max_repeats))
+    sources = materialize(_allot(targets))
 
     wanted = sources.where(F.col("target") > 0)
     total, smallest = (value or 0 for value in wanted.agg(F.sum("target"), F.min("target")).first())
     block_size = block_size or _fitting_block_size(total, smallest)
-    seats = materialize(_apportion(wanted, round(total / block_size), block_size))
+    seats = materialize(_apportion(wanted, total, block_size))
     quotas = seats.groupBy(
         quotient(F.col("seat") - 1, blocks_per_shard).alias("shard"), "source_no"
     ).agg(F.count("*").alias("quota"), F.min("bid").alias("first_draw"))
@@ -112,6 +116,7 @@ def plan_mix(
         "source_no",
         "source_size",
         "target",
+        "allotted",
         (F.col("end") - F.col("size")).alias("start"),
     )
     blocks = _draw_blocks(seats, quotas, seed)
@@ -186,35 +191,49 @@ def _targets(sized: DataFrame, weights: Weights, share: float, max_repeats: int)
     return sources.withColumn("target", F.least(F.col("weight") * level, "cap"))
 
 
+def _allot(targets: DataFrame) -> DataFrame:
+    """Each target in whole tokens, `allotted`. The largest fractions round up, to keep the sum."""
+    whole = F.floor("target")
+    fraction = F.col("target") - whole
+    spare = targets.agg(F.round(F.sum(fraction))).scalar()
+    ranked = number_rows(targets, "rank", order_by=[-fraction, "source_no"], rescan=True)
+    return ranked.withColumn("allotted", whole + (F.col("rank") <= spare).cast("long")).drop("rank")
+
+
 def _fitting_block_size(total: float, smallest_target: float) -> int:
     fine_enough = max(smallest_target // BLOCKS_IN_SMALLEST_TARGET, total // MAX_SMALL_BLOCKS, 1)
     return int(min(fine_enough, MAX_BLOCK_SIZE))
 
 
-def _apportion(sources: DataFrame, house: int, block_size: int) -> DataFrame:
-    """The `house` highest quotients: each one's `seat`, source, and number among its `bid`s."""
-    most = F.least(F.ceil(F.col("target") / block_size), quotient(F.col("cap"), block_size))
+def _apportion(sources: DataFrame, total: float, block_size: int) -> DataFrame:
+    """Each block's `seat` by quotient, source, number among its `bid`s, and if it is `short`."""
+    most = quotient(F.col("allotted") + block_size - 1, block_size)
     last = F.least(F.col("first") + BIDS_PER_ROW - 1, "most")
     bids = (
-        sources.select("source_no", "target", most.alias("most"))
+        sources.select("source_no", "target", "allotted", most.alias("most"))
         .where(F.col("most") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "most", F.lit(BIDS_PER_ROW))))
-        .repartition(task_count(sources.sparkSession, house))
+        .repartition(task_count(sources.sparkSession, round(total / block_size)))
         .withColumn("bid", F.explode(F.sequence("first", last)))
-        .select("source_no", "bid", (F.col("target") / (2 * F.col("bid") - 1)).alias("quotient"))
+        .select(
+            "source_no",
+            "bid",
+            (F.col("bid") * block_size > F.col("allotted")).alias("short"),
+            (F.col("target") / (2 * F.col("bid") - 1)).alias("quotient"),
+        )
     )
     order = [-F.col("quotient"), "source_no", "bid"]
-    seats = number_rows(materialize(bids), "seat", order_by=order, rescan=True)
-    return seats.where(F.col("seat") <= house).drop("quotient")
+    return number_rows(materialize(bids), "seat", order_by=order, rescan=True).drop("quotient")
 
 
 def _draw_blocks(seats: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     """Fill the quotas in a seeded order from as many of a source's first blocks as it has won.
 
     Those blocks hold a random choice of documents, and repeat none before all have been used.
+    A short block is drawn last.
     """
-    pool = seats.select("source_no", (F.col("bid") - 1).alias("block"))
-    luck = [F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
+    pool = seats.select("source_no", "short", (F.col("bid") - 1).alias("block"))
+    luck = ["short", F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
     drawn = _running_total(pool, F.lit(1), "draw", luck, within="source_no")
     draws = F.sequence("first_draw", F.col("first_draw") + F.col("quota") - 1)
     slots = quotas.select("shard", "source_no", F.explode(draws).alias("draw"))

@@ -44,13 +44,20 @@ def test_targets_quotas_and_blocks_equal_brute_force(spark, rows, any_size):
     targets = reshared(sizes, weights, sizes.total())
     assert sum(targets[name] == 3 * sizes[name] for name in sizes) == 3
 
-    won, quotas = Counter(), Counter()
-    for seat in range(round(sizes.total() / 16)):
-        most = {name: min(math.ceil(targets[name] / 16), 3 * sizes[name] // 16) for name in weights}
+    allotted = {name: math.floor(targets[name]) for name in weights}
+    by_fraction = sorted(weights, key=lambda name: allotted[name] - targets[name])
+    for name in by_fraction[: sizes.total() - sum(allotted.values())]:
+        allotted[name] += 1
+    most = {name: math.ceil(allotted[name] / 16) for name in weights}
+
+    won, quotas, lengths = Counter(), Counter(), Counter()
+    for seat in range(sum(most.values())):
         bidders = [name for name in weights if won[name] < most[name]]
         winner = max(bidders, key=lambda name: targets[name] / (2 * won[name] + 1))
+        place = seat // 25, list(weights).index(winner) + 1
+        lengths[place, min(16, allotted[winner] - 16 * won[winner])] += 1
         won[winner] += 1
-        quotas[seat // 25, list(weights).index(winner) + 1] += 1
+        quotas[place] += 1
 
     mix = plan_mix(frame(spark, rows, DOCUMENTS), block_size=16, blocks_per_shard=25)
     assert {row[:2]: row.quota for row in mix.quotas.collect()} == quotas
@@ -60,7 +67,8 @@ def test_targets_quotas_and_blocks_equal_brute_force(spark, rows, any_size):
         blocks[piece.shard, piece.source_no, piece.block] += piece.length
         uses.update((piece.key.doc_id, piece.offset + i) for i in range(piece.length))
         taken[piece.key.doc_id] += piece.length
-    assert set(blocks.values()) == {16} and Counter(block[:2] for block in blocks) == quotas
+    assert Counter((block[:2], length) for block, length in blocks.items()) == lengths
+    assert blocks.total() == sizes.total() and Counter(block[:2] for block in blocks) == quotas
 
     repeats = defaultdict(set)
     for doc_id, text, _, source, _ in rows:
@@ -72,6 +80,16 @@ def test_targets_quotas_and_blocks_equal_brute_force(spark, rows, any_size):
     ]
 
 
+def test_sources_smaller_than_a_block_get_their_whole_targets(spark):
+    sized = [("tiny", 300), ("small", 600), *[("hot", 5000)] * 20]
+    docs = frame(spark, [(doc_id, "", "", *row) for doc_id, row in enumerate(sized)], DOCUMENTS)
+    mix = plan_mix(docs, size=F.col("n_chars"), block_size=1024)
+    taken = dict(mix.taken().groupBy("key.source").sum("taken").collect())
+    assert taken == {"tiny": 900, "small": 1800, "hot": 98_200}
+    copies = Counter(row.source for row in mixed_documents(docs, mix).collect())
+    assert copies == {"tiny": 3, "small": 3, "hot": 20}
+
+
 def test_the_seed_alone_decides_the_choice(spark, rows):
     def pieces(given, tasks, seed):
         docs = frame(spark, given, DOCUMENTS).repartition(tasks)
