@@ -143,10 +143,12 @@ def _rows_by_language(rows: DataFrame) -> dict[str, int]:
 
 
 def _sample(labelled: DataFrame, max_per_language: int, seed: int) -> DataFrame:
-    counts = [F.lit(part) for entry in _rows_by_language(labelled).items() for part in entry]
+    """Each language's rate comes from its distinct usable texts, so copies crowd out no others."""
+    luck, has_letter = F.xxhash64(F.lit(seed), "text"), F.col("text").rlike(r"\p{L}")
+    texts = labelled.where(has_letter).select("lang", luck).distinct()
+    counts = [F.lit(part) for entry in _rows_by_language(texts).items() for part in entry]
     own_count = F.try_element_at(F.create_map(*counts).cast("map<string, long>"), "lang")
-    drawn = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "text"), own_count) < max_per_language)
-    return drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
+    return labelled.where(F.pmod(luck, own_count) < max_per_language).where(has_letter).distinct()
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,18 @@ def test_twelve_languages_from_a_bounded_sample_and_ambiguous_texts(spark):
     assert unknown.ambiguous and max(mixed.score, unknown.score) < min(row.score for row in pure)
 
 
+@pytest.mark.parametrize("filler", ["'one text again'", "string(id)"], ids=["copies", "numbers"])
+def test_copies_and_texts_without_letters_do_not_crowd_out_a_language(spark, filler):
+    rows = [(i, invented(i % 2, i, 40), f"l{i % 2}") for i in range(60)]
+    crowd = spark.range(100_000).selectExpr("id", filler, "'l1'")
+    docs = frame(spark, rows, LABELLED).union(crowd)
+    sample = language_id._sample(docs.select("lang", "text"), 40, 0)
+    assert {text for _, text, _ in rows} <= {row.text for row in sample.collect()}
+    model = fit_languages(docs, max_per_language=40)
+    unseen = documents(spark, [invented(1, -1, 15)])
+    assert identify_languages(unseen, model).first().lang_pred == "l1"
+
+
 def test_a_long_text_gives_the_same_n_grams_in_pieces(monkeypatch):
     def buckets() -> list[int]:
         return sorted(np.concatenate(list(language_id._gram_buckets(invented(0, 0, 50)))))
