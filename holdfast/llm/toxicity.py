@@ -85,11 +85,13 @@ def fit_toxicity(
     """Learn from the `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
     At most `max_per_class` labels of each kind are used, chosen by a hash of the id, and the model
-    holds at most `max_terms` each of learned terms, stems and innocent words. Null ids and labels
-    are skipped; an id drawn with both labels is toxic. Without words of both classes the result is
-    the untrained model. Other columns are ignored.
+    holds at most `max_terms` each of learned terms, stems and innocent words. The threshold is
+    fitted to the share of each class among all labels. Null ids and labels are skipped, repeated
+    labels count once, and an id drawn with both labels is toxic. Without words of both classes the
+    result is the untrained model. Other columns are ignored.
     """
     seeds = list(seed_terms)
+    labels = materialize(_usable_labels(labels))
     sample = spread(materialize(_labelled_sample(docs, labels, max_per_class)))
     vocabulary = materialize(
         sample.select("toxic", F.explode(_words()).alias("word"))
@@ -105,7 +107,7 @@ def fit_toxicity(
     terms |= _learn_stems(vocabulary.where(~F.col("word").isin(*terms)), toxic_share, max_terms)
     lexicon, seen_once = _learn_misspellings(terms, vocabulary, toxic_share, max_terms)
     # While the curve is fitted, the innocent words seen once still match, as unseen ones will.
-    model = _calibrate(ToxicityModel(lexicon), sample)
+    model = _calibrate(ToxicityModel(lexicon), sample, _class_weights(labels, max_per_class))
     return replace(model, lexicon=Lexicon(lexicon.terms, lexicon.innocent | seen_once))
 
 
@@ -143,13 +145,24 @@ def _with_misspellings(trusts: Mapping[str, float]) -> Lexicon:
     return Lexicon(terms, set(SEED_INNOCENTS).difference(terms))
 
 
+def _usable_labels(labels: DataFrame) -> DataFrame:
+    label = F.col("toxic").cast("int")
+    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+    return usable.select("doc_id", (label == 1).alias("toxic")).distinct()
+
+
+def _class_weights(labels: DataFrame, max_per_class: int) -> dict[bool, float]:
+    """How many labels of its class each drawn label stands for."""
+    counts = labels.groupBy("toxic").count().collect()
+    return {toxic: count / min(count, max_per_class) for toxic, count in counts}
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
     drawn = union_all(
-        labels.where(F.col("doc_id").isNotNull() & (F.col("toxic").cast("int") == label))
-        .select("doc_id", F.lit(bool(label)).alias("toxic"))
+        labels.where(F.col("toxic") == label)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_per_class)
-        for label in (0, 1)
+        for label in (False, True)
     )
     bounded = F.broadcast(drawn.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     labelled = docs.select("doc_id", "text").join(bounded, "doc_id")
@@ -261,17 +274,22 @@ def _learn_misspellings(
     return Lexicon(trusts, generous.innocent | (times_seen.keys() - seen_once)), seen_once
 
 
-def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def _calibrate(
+    model: ToxicityModel, sample: DataFrame, class_weights: Mapping[bool, float]
+) -> ToxicityModel:
     """The likeliest curve on a grid. It stays near the present one where the labels allow."""
     level = F.round(F.log1p(model.assess("text")["evidence"]), 2)
     histogram = sample.select(level.alias("level"), "toxic").groupBy("level", "toxic").count()
     levels, toxic, counts = np.array(sorted(histogram.collect()), float).T
+    weights = counts * np.where(toxic, class_weights[True], class_weights[False])
+    # The classes regain their true shares, but the sample is no more evidence than it has rows.
+    weights *= counts.sum() / weights.sum()
 
     def cost(trial: ToxicityModel) -> float:
         agreement = np.tanh((2 * toxic - 1) * trial.log_odds(np.expm1(levels)) / 2)
         surprise = -np.log((1 + (1 - 2 * WRONG_LABELS) * agreement) / 2)
         moved = np.log([trial.midpoint / model.midpoint, trial.slope / model.slope])
-        return counts @ surprise + np.square(moved) @ (8, 2)
+        return weights @ surprise + np.square(moved) @ (8, 2)
 
     grid = [
         replace(model, midpoint=model.midpoint * 2 ** (i / 4), slope=model.slope * 2 ** (j / 2))

@@ -136,6 +136,18 @@ def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     assert predictions(spark, model, ["ba snorgelissimo ko", "ba snow ko"]) == [1, 0]
 
 
+def test_capping_the_classes_does_not_turn_borderline_texts_toxic(spark):
+    """The borderline text is clean four times in five, but commoner among the toxic ones."""
+    borderline = "he said idiot"
+    kinds = [("you idiot", 1, 50), (borderline, 1, 50), (borderline, 0, 200), ("hello", 0, 1800)]
+    rows = [(text, toxic) for text, toxic, count in kinds for _ in range(count)]
+    docs = documents(spark, [f"{text} {prose(n, 20)}" for n, (text, _) in enumerate(rows)])
+    labels = frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
+    for max_per_class in (10_000, 100):
+        model = fit_toxicity(docs, labels, max_per_class=max_per_class, max_terms=0)
+        assert predictions(spark, model, [borderline, "you idiot"]) == [0, 1]
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     labels = [(1, 1), (2, 0), (4, 1), (4, 0), (5, None), (None, 1), (6, 0), (7, 0), (7, 0), (99, 1)]
