@@ -3,6 +3,7 @@
 import math
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -39,10 +40,12 @@ REPORTING = frozenset(
 NEGATING = frozenset("not never isn aren nicht kein keine pas jamais nunca".split())
 ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres usted".split())
 
-QUOTATION = re.compile(
-    r"""(?<!\w)"(?=\S)[^"\n]*"|(?<!\w)'(?=\S).*?'(?!\w)|[“„][^“”\n]*[”“]|‘.*?’(?!\w)|«.*?»|^>.*""",
-    re.MULTILINE,
-)
+OPENING = re.compile(r"""(?<!\w)["'](?=\S)|[“„‘«]|^>""", re.MULTILINE)
+_PAIRS = {'"': '"', "'": r"'(?!\w)", "“": "[”“]", "„": "[”“]", "‘": r"’(?!\w)", "«": "»", ">": "$"}
+# What closes each opening mark, or else the end of its line.
+CLOSING = {mark: re.compile(f"({closing})|$", re.MULTILINE) for mark, closing in _PAIRS.items()}
+
+# How far from a term the words that show how it is meant may stand.
 WINDOW_CHARACTERS = 160
 WINDOW_WORDS = 6
 MAX_REMEMBERED = 100_000
@@ -129,11 +132,11 @@ class Lexicon:
             if len(self._harmless) < MAX_REMEMBERED:
                 self._harmless |= unknown
             return []
-        found = []
+        found, quotations = [], quotation_spans(text)
         for word in WORD.finditer(text):
             if word[0] in matches:
                 edits, term = matches[word[0]]
-                context = context_score(text, *word.span())
+                context = context_score(text, *word.span(), quotations)
                 found.append(Hit(word[0], term, edits, self.terms[term][edits], context))
         return found
 
@@ -167,16 +170,35 @@ def _with_omissions(offers: list[tuple[_Node, int]]) -> State:
     return frozenset(fewest.items())
 
 
-def context_score(text: str, start: int, end: int) -> float:
+def quotation_spans(text: str) -> list[tuple[int, int]]:
+    """The start and end of every `>` line, and of every quotation that closes on its line.
+
+    A mark found unclosed is passed over for the rest of that line, which keeps the work linear.
+    """
+    spans, unclosed_until, place = [], {}, 0
+    while opening := OPENING.search(text, place):
+        mark, place = opening[0], opening.end()
+        if place > unclosed_until.get(mark, 0):
+            closing = CLOSING[mark].search(text, place)
+            if closing[1] is None:
+                unclosed_until[mark] = closing.end()
+            else:
+                place = closing.end()
+                spans.append((opening.start(), place))
+    return spans
+
+
+def context_score(text: str, start: int, end: int, quotations: Sequence[tuple[int, int]]) -> float:
     """How likely the term at this place of a lower-cased text is abuse rather than a mention.
 
-    A bare term scores 0.92. Quotation marks, reporting words and negation lower that, and
-    addressing someone outside a quotation raises it.
+    A bare term scores 0.92. Standing in one of the text's `quotations`, reporting words and
+    negation lower that, and addressing someone outside a quotation raises it.
     """
     first, last = max(start - WINDOW_CHARACTERS, 0), end + WINDOW_CHARACTERS
     before = WORD.findall(text, first, start)[-WINDOW_WORDS:]
     around = before + WORD.findall(text, end, last)[:WINDOW_WORDS]
-    quoted = any(q.start() < start < q.end() for q in QUOTATION.finditer(text, first, last))
+    opened = bisect_left(quotations, (start,))
+    quoted = opened > 0 and start < quotations[opened - 1][1]
     log_odds = (
         2.5
         - 3.0 * quoted
