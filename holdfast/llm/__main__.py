@@ -1,6 +1,8 @@
 """The corpus jobs on the command line: `python -m holdfast.llm JOB --data-dir ...`."""
 
 from holdfast import cli
+from holdfast.llm.collocations import top_collocations
+from holdfast.llm.exact_dedup import exact_duplicate_groups
 from holdfast.llm.fingerprints import document_sketches
 from holdfast.llm.language_id import language_predictions
 from holdfast.llm.mixing import source_mix
@@ -11,11 +13,13 @@ from holdfast.llm.simhash import simhash_groups
 from holdfast.llm.token_counts import sentence_token_counts
 from holdfast.llm.toxicity import toxicity_scores
 from holdfast.llm.url_filter import url_verdicts
+from holdfast.llm.whitening import whitened_embeddings
 
 JOBS = {
     job.__name__: job
     for job in (
         document_sketches,
+        exact_duplicate_groups,
         language_predictions,
         nearest_embeddings,
         packed_documents,
@@ -23,8 +27,10 @@ JOBS = {
         sentence_token_counts,
         simhash_groups,
         source_mix,
+        top_collocations,
         toxicity_scores,
         url_verdicts,
+        whitened_embeddings,
     )
 }
 

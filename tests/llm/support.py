@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import tokenizers
@@ -20,6 +21,7 @@ CLASHING = """
     anchor block cell component_id copies count end entity fingerprint found group hash hits host
     ids item key label language leader member offset path prompt rank root row rule score sections
     size spans start taken target text_hash tokens toxic vector verdict word words _salt _slice
+    content full_hash group_size keep_id kept length own phrase shard survives weight x _bits _word
 """.split()
 
 SYLLABLES = "ba ko ri mu sen tal por gi nu vex".split()
@@ -65,6 +67,14 @@ def write_table(folder: Path, name: str, **columns: pa.Array | list) -> str:
     return str(folder)
 
 
+def run_corpus_sql(sql: str, folder: str) -> list[dict]:
+    """Run SQL on DuckDB, with the folder's documents as a view."""
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{folder}/documents.parquet"))
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def library_tokenizer(name: str | None = None) -> tokenizers.Tokenizer:
     file = default_file().with_name(name) if name else default_file()
     return tokenizers.Tokenizer.from_file(str(file))

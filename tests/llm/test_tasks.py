@@ -14,6 +14,8 @@ from tests.support import data_dir
 
 pytestmark = pytest.mark.filterwarnings("ignore:Set spark")
 
+WITHOUT_PYTHON = ("document_sketches", "exact_duplicate_groups", "source_mix")
+
 LOAD_WITHOUT_THE_LIBRARY = """
 import pickle, sys
 sys.modules["holdfast"] = None
@@ -36,13 +38,14 @@ def shipped(monkeypatch):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_tasks_carry_their_code_and_repeat_themselves(spark, shipped, name):
-    tasks = JOBS[name](spark, data_dir("sf0.001")).rdd.map(repr).glom()
+    options = {"min_count": 10} if name == "top_collocations" else {}
+    tasks = JOBS[name](spark, data_dir("sf0.001"), **options).rdd.map(repr).glom()
     before = list(map(sorted, tasks.collect()))
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert list(map(sorted, tasks.collect())) == before and any(before)
 
-    assert bool(shipped) == (name not in ("document_sketches", "source_mix"))
+    assert bool(shipped) == (name not in WITHOUT_PYTHON)
     command = [sys.executable, "-c", LOAD_WITHOUT_THE_LIBRARY]
     subprocess.run(command, input=cloudpickle.dumps(shipped), cwd=os.sep, check=True)
 
