@@ -12,14 +12,16 @@ import regex
 # Common given names by script and gender. They start a person's name, and serve as surrogates.
 GIVEN_NAMES = {
     ("LATIN", "female"): """
-        alice anna barbara camille carmen charlotte claire claudia elizabeth emily emma isabel jane
-        jennifer jessica julia laura linda lucía margaret maria marie mary maría monika olivia
-        patricia sabine sarah sophie susan ursula
+        aisha alice ananya anna barbara camille carmen charlotte chiara claire claudia elizabeth
+        emily emma fatima giulia ingrid isabel jane jennifer jessica julia katarzyna lakshmi laura
+        linda lucía margaret maria marie mary maría monika ngozi olivia patricia priya sabine sakura
+        sarah sophie susan ursula yasmin zainab zeynep
     """.split(),
     ("LATIN", "male"): """
-        andrew antonio carlos charles daniel david françois george jacques james javier jean john
-        joseph josé juan jürgen klaus louis lukas manuel mark matthew michael miguel paul peter
-        pierre richard robert william wolfgang
+        ahmed andrew antonio arjun carlos charles daniel david françois george giovanni hassan
+        hiroshi ibrahim jacques james javier jean john joseph josé joão juan jürgen klaus kwame
+        louis lukas manuel mark matthew mehmet michael miguel mohamed mohammed muhammad paul peter
+        pierre piotr rahul richard robert william wolfgang
     """.split(),
     ("CYRILLIC", "female"): "анна екатерина елена ирина мария наталья ольга татьяна".split(),
     ("CYRILLIC", "male"): "александр алексей андрей дмитрий иван михаил николай сергей".split(),
@@ -34,10 +36,26 @@ TITLES = {
     **dict.fromkeys("Mrs Ms Miss Frau Mme Madame Sra Señora Госпожа".split(), "female"),
     **dict.fromkeys("Dr Prof Mx".split(), "any"),
 }
+
+# Words that announce a name, and the small words that may stand inside one.
+NAME_CUES = [
+    *"my name is|name:|dear|signed by|written by|author:|attn:|patient:|regards,".split("|"),
+    *"sincerely,|mein name ist|ich heiße|je m'appelle|me llamo|mi nombre es|меня зовут".split("|"),
+]
+PARTICLES = "al bin da de del der di van von".split()
+
+# What letters are addressed to when they name no one.
+NOT_NAMES = frozenset("all colleagues customer friend friends madam reader sir team user".split())
+
+# Chinese and Japanese write these before and after a name, which has no capital to show it.
+HAN_CUES = "姓名： 姓名: 氏名： 我叫".split()
+HAN_TITLES = "先生 女士 小姐 さん 様".split()
+
 MALE_SURNAME_ENDINGS = ("ов", "ев", "ин", "ий", "ς")
 FEMALE_SURNAME_ENDINGS = ("ова", "ева", "ина", "ая", "ου", "η")
 
-# The capital that stands for a letter of each script in a shape. D is a digit, X a hex digit.
+# The capital that stands for a letter of each script in a shape.
+# D is a digit, X a hex digit and S a symbol in a password.
 PLACEHOLDERS = {
     "ARABIC": "A",
     "CJK": "Z",
@@ -63,6 +81,7 @@ _STREET_WORDS = re.compile(
     rf"((?:\b(?:{_STREET_AFTER}|{_STREET_FRENCH}|{_STREET_SPANISH}|{_OF})|{_STREET_ENDING})\b)"
 )
 
+SECRET_SEPARATORS = "[-_]"
 _SECRET_WORDS = ("passw", "secret", "token", "api_key", "api-key", "apikey")
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _YEAR = r"(?:19|20)[0-9]{2}"
@@ -82,7 +101,8 @@ _FORMATTED = re.compile(
       | (?<![0-9]\.) (?P<ipv4> (?:{_OCTET}\.){{3}} {_OCTET} ) (?!\w|\.[0-9])
       | (?<!:) (?P<ipv6> [0-9A-Fa-f]{{1,4}} (?:::?[0-9A-Fa-f]{{1,4}}){{2,7}} ) \b
       | (?:{_COUNTRY_CODE})?
-            (?P<phone> (?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-]) [0-9]{{3}}[ .-][0-9]{{4}} ) \b
+            (?P<phone> (?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-]) [0-9]{{3}}[ .-][0-9]{{4}}
+                | [0-9]{{3}}[ ][0-9]{{3}}[ -][0-9]{{4}} (?![ ][0-9]) ) \b
       | {_COUNTRY_CODE} (?P<phone_abroad> (?:\([0-9]{{1,4}}\)|[0-9]) (?:[ .-]?[0-9]){{5,11}} ) \b
       | (?P<national_id> [0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}} ) \b
       | (?<![0-9]\.) (?P<card> [0-9]{{14,19}} | [0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}
@@ -105,14 +125,33 @@ _FORMATTED = re.compile(
 _KINDS = {"phone_abroad": "phone", "access_key": "secret"}
 _SIGN_OF_FORMAT = re.compile(r"[0-9@_-]")
 
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]*(?:-\p{Lu}[\p{L}\p{M}]+)?"
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?"
+_INITIALS = r"(?:(?P<initial>\p{Lu})\.[ ]?)*+"
+_PART = rf"{_INITIALS}(?!\L<titles>\b)(?P<part>{_NAME})"
+_FURTHER = rf"[ ](?:\L<particles>[ ])*{_PART}"
+_SHOUTED = r"\p{Lu}[\p{Lu}\p{M}]++\b"
 _PERSON = regex.compile(
-    r"\b(?:(?P<title>\L<titles>)\.?|(?P<part>\L<given>))"
-    rf"(?: (?!\L<titles>\b)(?P<part>{_NAME})){{1,2}}",
+    rf"""
+    \b(?: (?P<title>\L<titles>) \.? (?:{_FURTHER})++
+        | (?P<part>\L<given>) (?:{_FURTHER})++
+        | (?i:\L<cues>) \s{{1,2}} {_PART} (?:{_FURTHER})*+
+        | (?P<family>{_NAME}) ,[ ] (?P<part>\L<given>) \b(?![ ]\p{{L}}{{2}})
+        | (?<!\p{{Lu}}{{2}}\W{{1,2}}) (?P<part>\L<shouted>) [ ]{_INITIALS} (?P<part>{_SHOUTED})
+            (?:[ ](?P<part>{_SHOUTED})){{0,2}}+ (?!\W{{1,2}}\p{{Lu}}{{2}})
+    )""",
+    regex.VERBOSE,
     titles=list(TITLES),
     given=[name.title() for name in GENDERS],
+    shouted=[name.upper() for name in GENDERS],
+    cues=NAME_CUES,
+    particles=PARTICLES,
+)
+_HAN_PERSON = regex.compile(
+    r"(?<=\L<cues> ?)\p{Han}{2,4}(?!\p{Han})|(?<!\p{Han})\p{Han}{2,4}(?=\L<titles>)",
+    cues=HAN_CUES,
+    titles=HAN_TITLES,
 )
-_STARTS_OF_NAMES = frozenset([*TITLES, *map(str.title, GENDERS)])
+_STARTS_OF_NAMES = frozenset([*TITLES, *map(str.title, GENDERS), *map(str.upper, GENDERS)])
 _CAPITALISED = re.compile(r"[A-ZΆ-ΩА-Я]\w+")
 _ANY_NAME = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?")
 
@@ -164,8 +203,10 @@ def _formatted(text: str) -> Iterator[Mention]:
         for match in _FORMATTED.finditer(text):
             group = match.lastgroup
             kind, value = _KINDS.get(group, group), match[group].lower()
-            if kind in ("card", "iban", "national_id", "phone", "secret"):
+            if kind in ("card", "iban", "national_id", "phone"):
                 value = "".join(filter(str.isalnum, value))
+            elif kind == "secret":
+                value = re.sub(SECRET_SEPARATORS, "", value)
             elif kind == "birth_date":
                 value = "{year}-{month:0>2}-{day:0>2}".format(**date_fields(value))
             if shape := _shape(kind, value):
@@ -176,7 +217,7 @@ def _shape(kind: str, value: str) -> str | None:
     """The value with placeholders for all that identifies someone; None for a false match."""
     if kind == "email":
         address, _, top_level = value.rpartition(".")
-        return f"{_masked(address)}.{top_level}"
+        return f"{_masked(address)}.{top_level}" if any(map(str.isalnum, address)) else None
     if kind == "card":
         is_valid, network = luhn_sum(value) == 0, 2 if len(value) == 15 else 1
         shape = value[:network] + _masked(value[network:-1]) + ("V" if is_valid else "W")
@@ -195,7 +236,7 @@ def _shape(kind: str, value: str) -> str | None:
         return None
     if kind == "ipv6" or kind == "secret" and re.fullmatch(r"[0-9]*[a-f][0-9a-f]*", value):
         return re.sub(r"\w", "X", value)
-    return _masked(value)
+    return re.sub(r"\W", "S", _masked(value)) if kind == "secret" else _masked(value)
 
 
 def _masked(value: str) -> str:
@@ -217,15 +258,28 @@ def _script(letter: str) -> str:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """The parts of names that follow a title or a known given name, wherever else they recur."""
+    """The parts of names that a title, a cue or a known given name gives away, wherever they recur.
+
+    Initials count only inside such a name. A name in capitals must stand among ordinary text.
+    """
+    if not text.isascii() and any(sign in text for sign in (*HAN_CUES, *HAN_TITLES)):
+        known = sorted(set(_HAN_PERSON.findall(text)), key=len, reverse=True)
+        for name in re.finditer("|".join(known), text) if known else ():
+            yield Mention(*name.span(), "name", name[0], PLACEHOLDERS["CJK"] * len(name[0]))
+    lowered = text.lower()
     if _STARTS_OF_NAMES.isdisjoint(_CAPITALISED.findall(text)):
-        return
+        if not any(cue in lowered for cue in NAME_CUES):
+            return
     shapes = {}
     for person in _PERSON.finditer(text):
-        parts = [part.lower() for part in person.captures("part")]
-        gender = GENDERS.get(parts[0]) or TITLES[person["title"]]
+        parts = [part.lower() for part in person.captures("part") + person.captures("family")]
+        if not NOT_NAMES.isdisjoint(parts) and not person["title"] and parts[0] not in GENDERS:
+            continue
+        gender = GENDERS.get(parts[0]) or TITLES.get(person["title"], "any")
         for part in parts:
             shapes.setdefault(part, _name_shape(part, part == parts[-1], gender))
+        for start, end in person.spans("initial"):
+            yield Mention(start, end, "initial", text[start].lower(), _masked(text[start]))
     for word in _ANY_NAME.finditer(text) if shapes else ():
         if shape := shapes.get(word[0].lower()):
             yield Mention(*word.span(), "name", word[0].lower(), shape)
@@ -235,6 +289,6 @@ def _name_shape(name: str, is_last: bool, gender: str) -> str:
     script = _script(name[0]) if _script(name[0]) in ("CYRILLIC", "GREEK") else "LATIN"
     if name in GENDERS or not is_last:
         return f"given {script} {GENDERS.get(name, gender)}"
-    if name.endswith(FEMALE_SURNAME_ENDINGS):
-        return f"family {script} female"
-    return f"family {script} {'male' if name.endswith(MALE_SURNAME_ENDINGS) else 'any'}"
+    if script == "LATIN" or not name.endswith(FEMALE_SURNAME_ENDINGS + MALE_SURNAME_ENDINGS):
+        return f"family {script} any"
+    return f"family {script} {'female' if name.endswith(FEMALE_SURNAME_ENDINGS) else 'male'}"

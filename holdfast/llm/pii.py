@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import read_table, whole_text
 from holdfast.llm.entities import find_mentions
-from holdfast.llm.surrogates import digest, surrogate, written_like
+from holdfast.llm.surrogates import digest, is_widened, surrogate, written_like
 from holdfast.llm.tasks import per_row, spread
 from holdfast.operators.frames import union_all
 from holdfast.operators.joins import lookup
@@ -23,23 +23,26 @@ from holdfast.runtime import materialize
 KEY_SETTING = "spark.holdfast.pii.secret"
 TRIAL_KEY = "for trials only"
 MAX_ATTEMPTS_AT_ONCE = 32
+MAX_ATTEMPTS = 1024
 
 _ENTITY = "struct<digest: binary, kind: string, shape: string>"
-_REWRITTEN = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
+_SPAN = "struct<kind: string, start: int, end: int, widened: boolean>"
+_REWRITTEN = f"struct<text: string, spans: array<{_SPAN}>>"
 
 
 def pseudonymise(docs: DataFrame, key: str, spans: str | None = None) -> DataFrame:
     """`docs` (doc_id, text, ...) with a surrogate for every entity in `text`.
 
     It finds e-mail and IP addresses, phone, card, bank account and social security numbers,
-    passwords and keys, streets with a house number, numeric dates of birth, and names that follow
-    a title or a common given name. Surrogates keep the script, case, punctuation and length of
-    formatted values and whether their checksum is valid, the layout of dates, and the script and
-    gender of names. They grow, or reach further back, only where the corpus has used up a format.
+    passwords and keys, streets with a house number, numeric dates of birth, and names that have
+    a title, a cue such as "my name is", or a common given name. Surrogates keep the kind, script,
+    case, punctuation and length of formatted values and whether their checksum is valid, the layout
+    of dates, and the script and gender of names. They are `widened`, growing or reaching further
+    back, only where the corpus has used up a format. Initials are too few to be kept distinct.
 
     `spans` names a column, added or replaced, that lists each surrogate's kind, start and end in
-    code points. A null text stays null and has no spans. All rows and all other columns are kept,
-    whatever their ids. The result depends only on `key` and on the set of entities.
+    code points, and `widened`. A null text stays null and has no spans. All rows and all other
+    columns are kept, whatever their ids. The result depends only on `key` and the set of entities.
     """
     if not key:
         raise ValueError("The key must not be empty")
@@ -75,7 +78,7 @@ def settle_collisions(entities: DataFrame, secret: bytes) -> DataFrame:
     taken, settled = [waiting.select(F.col("entity.digest").alias("claim"))], []
     claim_of = per_row(partial(_claim, secret), "binary")
     attempts = range(1)
-    while True:
+    while attempts.start < MAX_ATTEMPTS:
         tries = waiting.withColumn("attempt", F.explode(F.lit(list(attempts))))
         claims = tries.withColumn("claim", claim_of("entity", "attempt"))
         free = claims.join(union_all(taken), "claim", "left_anti")
@@ -87,6 +90,7 @@ def settle_collisions(entities: DataFrame, secret: bytes) -> DataFrame:
         waiting = materialize(waiting.join(won, "entity", "left_anti"))
         more = min(4 * len(attempts), MAX_ATTEMPTS_AT_ONCE)
         attempts = range(attempts.stop, attempts.stop + more)
+    raise RuntimeError(f"No free surrogate is left for a {waiting.first().entity.kind}")
 
 
 def session_key(spark: SparkSession) -> str:
@@ -103,7 +107,7 @@ def _first_by(key: Column | str, claims: DataFrame) -> DataFrame:
 
 
 def _entities(secret: bytes, text: str) -> list[tuple]:
-    found = {(mention.kind, mention.value, mention.shape) for mention in find_mentions(text)}
+    found = {mention[2:] for mention in find_mentions(text) if mention.kind != "initial"}
     return [(digest(secret, kind, value), kind, shape) for kind, value, shape in sorted(found)]
 
 
@@ -119,10 +123,12 @@ def _rewrite(secret: bytes, text: str | None, redrawn: list[dict] | None) -> tup
     parts, spans, position, shift = [], [], 0, 0
     for start, end, kind, value, shape in find_mentions(text):
         entity = digest(secret, kind, value)
-        drawn = surrogate(entity, kind, shape, attempts.get((entity, shape), 0))
+        attempt = attempts.get((entity, shape), 0)
+        while (drawn := surrogate(entity, kind, shape, attempt)) == value:
+            attempt += 1
         new = written_like(text[start:end], kind, drawn)
         parts += [text[position:start], new]
-        spans.append((kind, start + shift, start + shift + len(new)))
+        spans.append((kind, start + shift, start + shift + len(new), is_widened(shape, attempt)))
         position, shift = end, shift + len(new) - (end - start)
     return "".join([*parts, text[position:]]), spans
 
@@ -131,4 +137,5 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, their number and places."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rewritten = pseudonymise(docs, session_key(spark), spans="spans")
-    return rewritten.select("doc_id", "text", F.size("spans").alias("replaced"), "spans")
+    widened = F.size(F.filter("spans", lambda span: span["widened"])).alias("widened")
+    return rewritten.select("doc_id", "text", F.size("spans").alias("replaced"), "spans", widened)

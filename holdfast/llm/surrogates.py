@@ -7,7 +7,13 @@ import string
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from holdfast.llm.entities import GIVEN_NAMES, date_fields, iban_remainder, luhn_sum
+from holdfast.llm.entities import (
+    GIVEN_NAMES,
+    SECRET_SEPARATORS,
+    date_fields,
+    iban_remainder,
+    luhn_sum,
+)
 
 # What each placeholder of a shape may become.
 ALPHABETS = {
@@ -24,6 +30,7 @@ ALPHABETS = {
     "N": "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह",
     "P": "123456789",
     "Q": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+    "S": "!#$%&*+=?@^~",
     "T": "กขคงจฉชซญดตถทธนบปผพฟภมยรลวสห",
     "X": "0123456789abcdef",
     "Z": "王李张刘陈杨黄赵吴周明华文平志伟东海山林",
@@ -74,7 +81,7 @@ def surrogate(entity: bytes, kind: str, shape: str, attempt: int) -> str:
     def pick(options: Sequence):
         return options[int.from_bytes(next(draws), "big") % len(options)]
 
-    if kind == "name":
+    if shape in ENDINGS:
         return _name(shape, attempt, pick)
     growth = attempt // ATTEMPTS_IN_FORMAT
     if kind == "birth_date":
@@ -103,13 +110,23 @@ def written_like(original: str, kind: str, value: str) -> str:
         width = min(map(len, fields.values()))
         numbers = (f"{int(drawn[name]):0{4 if name == 'year' else width}d}" for name in fields)
         return re.sub("[0-9]+", lambda _: next(numbers), original)
-    symbols = [symbol for symbol in reversed(value) if symbol.isalnum()]
-    if kind != "ipv4" and len(symbols) == sum(map(str.isalnum, original)):
-        poured = [symbols.pop() if old.isalnum() else old for old in original]
+    is_drawn = _is_part_of_secret if kind == "secret" else str.isalnum
+    symbols = [symbol for symbol in reversed(value) if is_drawn(symbol)]
+    if kind != "ipv4" and len(symbols) == sum(map(is_drawn, original)):
+        poured = [symbols.pop() if is_drawn(old) else old for old in original]
         value = "".join(new.upper() if old.isupper() else new for old, new in zip(original, poured))
     return value.upper() if original.isupper() else value
 
 
+def is_widened(shape: str, attempt: int) -> bool:
+    """Whether this attempt draws from a wider format than the original's, which was used up."""
+    return attempt >= ATTEMPTS_IN_FORMAT and shape not in ENDINGS
+
+
+def _is_part_of_secret(symbol: str) -> bool:
+    return not re.match(SECRET_SEPARATORS, symbol)
+
+
 def _name(shape: str, attempt: int, pick: Pick) -> str:
     role, script, gender = shape.split()
     if role == "given" and gender != "any" and attempt < ATTEMPTS_FROM_LIST:
@@ -127,9 +144,7 @@ def _birth_date(shape: str, growth: int, pick: Pick) -> str:
 
 
 def _ipv4(shape: str, growth: int, pick: Pick) -> str:
-    """Octets as wide as the original's; failing that any octets; failing that an IPv6 address."""
-    if growth > 1:
-        return "2001:db8:" + ":".join(f"{pick(range(2**16)):x}" for _ in range(6))
+    """Octets as wide as the original's, or failing that any octets."""
     by_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
     return ".".join(
         str(pick(range(1, 255) if growth else by_width[len(octet)])) for octet in shape.split(".")
