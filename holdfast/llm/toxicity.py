@@ -42,7 +42,6 @@ TERM_PURITY = 0.95
 WRONG_LABELS = 0.01
 MISSPELLING_TRUST = (1.0, 0.85, 0.75)
 MIN_TRUST = 0.3
-MAX_TERM_LENGTH = 40
 
 _HIT = "struct<word: string, term: string, edits: int, trust: double, context: double>"
 
@@ -80,22 +79,22 @@ def fit_toxicity(
     labels: DataFrame,
     seed_terms: Iterable[str] = SEED_TERMS,
     max_per_class: int = 10_000,
-    max_terms: int = 20_000,
+    max_terms: int = 200_000,
 ) -> ToxicityModel:
     """Learn from the `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
-    At most `max_per_class` labels of each kind are used, chosen by a hash of the id, and the model
-    holds at most `max_terms` each of learned terms, stems and innocent words. The threshold is
-    fitted to the share of each class among all labels. Null ids and labels are skipped, repeated
-    labels count once, and an id drawn with both labels is toxic. Without words of both classes the
-    result is the untrained model. Other columns are ignored.
+    At most `max_per_class` labels of each kind are used, chosen by a hash of the id. The model
+    keeps every term, stem and innocent word that they teach; it travels with each task, so more
+    than `max_terms` of one kind raise `ValueError`. The threshold is fitted to the share of each
+    class among all labels. Null ids and labels are skipped, repeated labels count once, and an id
+    drawn with both labels is toxic. Without words of both classes the result is the untrained
+    model. Other columns are ignored.
     """
     seeds = list(seed_terms)
     labels = materialize(_usable_labels(labels))
     sample = spread(materialize(_labelled_sample(docs, labels, max_per_class)))
     vocabulary = materialize(
         sample.select("toxic", F.explode(_words()).alias("word"))
-        .where(F.length("word") <= MAX_TERM_LENGTH)
         .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
@@ -169,6 +168,12 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_per_class: int) ->
     return labelled.withColumn("text", whole_text("text"))
 
 
+def _no_more_than(max_terms: int, learned: DataFrame) -> DataFrame:
+    if (count := learned.count()) > max_terms:
+        raise ValueError(f"The labels teach {count} words of one kind; max_terms is {max_terms}")
+    return learned
+
+
 def _support(toxic_share: float) -> Column:
     """The log likelihood ratio of a word's counts: a toxic term against an ordinary word."""
     in_favour = math.log(TERM_PURITY / toxic_share)
@@ -182,7 +187,7 @@ def _learn_terms(
     """The trust in each word that is used again and again in toxic texts, and hardly elsewhere."""
     support = _support(toxic_share)
     enough = support > math.log(MIN_TRUST / (1 - MIN_TRUST)) - WORD_LOG_ODDS
-    candidates = vocabulary.where(enough).orderBy(support.desc(), "word").limit(max_terms)
+    candidates = _no_more_than(max_terms, vocabulary.where(enough))
 
     def neighbours(*steps: int) -> Column:
         return F.xxhash64(*[F.get("words", F.col("place") + step) for step in steps])
@@ -238,7 +243,7 @@ def _learn_stems(vocabulary: DataFrame, toxic_share: float, max_stems: int) -> d
         .withColumn("trust", chance * F.col("toxic") / (F.col("toxic") + F.col("clean") + 1))
         .where(F.col("trust") >= MIN_TRUST)
     )
-    return dict(stems.select("stem", "trust").orderBy(F.desc("trust"), "stem").take(max_stems))
+    return dict(sorted(_no_more_than(max_stems, stems).select("stem", "trust").collect()))
 
 
 def _learn_misspellings(
@@ -254,7 +259,7 @@ def _learn_misspellings(
     matched = vocabulary.select("*", F.inline_outer(F.array(nearest("word"))))
     similar = materialize(matched.where(F.col("word") != F.col("term")))
     is_innocent = _support(toxic_share) < 0
-    innocent = similar.where(is_innocent).orderBy(F.desc("clean"), "word").limit(max_innocent)
+    innocent = _no_more_than(max_innocent, similar.where(is_innocent))
     tallies = (
         similar.where(F.col("edits") > 0)
         .groupBy("term", "edits")

@@ -136,15 +136,35 @@ def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
     assert predictions(spark, model, ["ba snorgelissimo ko", "ba snow ko"]) == [1, 0]
 
 
-def test_capping_the_classes_does_not_turn_borderline_texts_toxic(spark):
+def test_a_very_long_word_is_learned_and_too_many_words_are_refused(spark):
+    long = "snorgel" * 9
+    texts = [f"{prose(n, 15)} {long * (n < 8)} {prose(-n, 15)}" for n in range(1, 80)]
+    labels = frame(spark, [(n, int(long in text)) for n, text in enumerate(texts)], LABELS)
+    assert long in fit_toxicity(documents(spark, texts), labels).lexicon.terms
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_toxicity(documents(spark, texts), labels, max_terms=0)
+
+
+def test_a_score_equals_its_formula(spark):
+    text, model = "you idiot, she said \"moron\" and stupld things", untrained_model()
+    hits = model.lexicon.hits(text)
+    evidence = sum((hit.trust * hit.context) ** 2 for hit in hits)
+    odds = ((1 + evidence) / (1 + model.midpoint)) ** model.slope
+    (row,) = score_toxicity(documents(spark, [text]), model).collect()
+    assert len(hits) == 3 and row.score == pytest.approx(odds / (1 + odds))
+
+
+def test_capping_the_classes_does_not_turn_borderline_texts_toxic(spark, monkeypatch):
     """The borderline text is clean four times in five, but commoner among the toxic ones."""
+    seeds_alone = untrained_model().lexicon, set()
+    monkeypatch.setattr("holdfast.llm.toxicity._learn_misspellings", lambda *_: seeds_alone)
     borderline = "he said idiot"
     kinds = [("you idiot", 1, 50), (borderline, 1, 50), (borderline, 0, 200), ("hello", 0, 1800)]
     rows = [(text, toxic) for text, toxic, count in kinds for _ in range(count)]
     docs = documents(spark, [f"{text} {prose(n, 20)}" for n, (text, _) in enumerate(rows)])
     labels = frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
     for max_per_class in (10_000, 100):
-        model = fit_toxicity(docs, labels, max_per_class=max_per_class, max_terms=0)
+        model = fit_toxicity(docs, labels, max_per_class=max_per_class)
         assert predictions(spark, model, [borderline, "you idiot"]) == [0, 1]
 
 
