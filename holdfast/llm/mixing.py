@@ -1,11 +1,13 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Each source's documents are laid end to end in a seeded order, lap after lap, and that stream is
-cut into blocks of equal size up to the source's target. The remainder is one short last block, so
-no source is too small to be taken. A source bids `target / 1`, `target / 3`, `target / 5` and so on
-for its blocks. The quotients fill the shards from the highest down, so that every shard has whole
-quotas and any run of first shards has the wanted mix. Then a seeded draw picks the blocks for each
-quota.
+cut into blocks of equal size. The budget pays for a fixed number of blocks. A source bids
+`target / 1`, `target / 3`, `target / 5` and so on for them, the highest quotients win, and the rest
+lose. The winners fill the shards from the highest down, so that every shard has whole quotas and
+any run of first shards has the wanted mix. Then a seeded draw picks the blocks for each quota.
+
+A source whose target could never be rounded up, being under one block or too near its cap, gets the
+remainder as a short block without bidding. So no source is too small to be taken.
 
 Only ids and sizes are shuffled, no source has to fit in a task, and no Python runs on executors.
 """
@@ -38,8 +40,8 @@ class Mix:
     """What a mix takes. A document is named by `key`: its id, source and a hash of its text."""
 
     documents: DataFrame
-    """key, size, source_no, source_size, target, that in whole tokens (`allotted`), and the
-    document's `start` in its source."""
+    """key, size, source_no, source_size, target, the tokens that its source has won (`allotted`),
+    and the document's `start` in its source."""
     quotas: DataFrame
     """shard, source_no and `quota`, the number of blocks that the source gives to the shard."""
     blocks: DataFrame
@@ -66,9 +68,11 @@ class Mix:
         )
 
     def taken(self) -> DataFrame:
-        """Every document with the tokens `taken` from it, repeats counted."""
-        sums = self.pieces().groupBy("key", "start").agg(F.sum("length").alias("taken"))
-        return self.documents.join(sums, ["key", "start"], "left").fillna({"taken": 0})
+        """Every document with the tokens `taken` from it, repeats counted, and their `shards`."""
+        shards = F.sort_array(F.collect_set("shard")).alias("shards")
+        sums = self.pieces().groupBy("key", "start").agg(F.sum("length").alias("taken"), shards)
+        joined = self.documents.join(sums, ["key", "start"], "left").fillna({"taken": 0})
+        return joined.withColumn("shards", F.coalesce("shards", F.array()))
 
 
 def plan_mix(
@@ -86,27 +90,28 @@ def plan_mix(
 
     `weights` maps sources to weights, 0 if unlisted, or is a list that repeats over the sources in
     code point order. A null source is a source, and comes last. Targets stop at `max_repeats` times
-    their source's size, and the excess is shared anew. Every source gives its target rounded to a
-    whole token, whatever the block size; ties go to the earlier source.
+    their source's size, and the excess is shared anew. Every source gives the blocks that it wins;
+    of equal quotients the earlier source's is the higher.
 
     `size` defaults to the number of words; null and negative sizes are 0, and such documents are
-    never taken. `block_size` defaults to at most 1024, and to less where a target is small. Every
-    row counts, whether its id is null or repeated. Other columns are ignored, and no rows give an
-    empty mix.
+    never taken. `block_size` defaults to at most 1024, and to less where a target is small; the mix
+    says which was used. Every row counts, whether its id is null or repeated. Other columns are
+    ignored, and no rows give an empty mix.
     """
     tokens = F.greatest(word_count("text") if size is None else size.cast("long"), F.lit(0))
     sized = materialize(spread(docs).select(_key().alias("key"), tokens.alias("size")))
     sized = sized.withColumn("group", F.struct("key.source"))
     targets = materialize(_targets(sized, weights, share, max_repeats))
-    sources = materialize(_allot(targets))
 
-    wanted = sources.where(F.col("target") > 0)
+    wanted = targets.where(F.col("target") > 0)
     total, smallest = (value or 0 for value in wanted.agg(F.sum("target"), F.min("target")).first())
     block_size = block_size or _fitting_block_size(total, smallest)
     seats = materialize(_apportion(wanted, total, block_size))
     quotas = seats.groupBy(
         quotient(F.col("seat") - 1, blocks_per_shard).alias("shard"), "source_no"
     ).agg(F.count("*").alias("quota"), F.min("bid").alias("first_draw"))
+    won = seats.groupBy("source_no").agg(F.sum("tokens").alias("allotted"))
+    sources = materialize(targets.join(won, "source_no", "left").fillna({"allotted": 0}))
 
     shuffled = [F.xxhash64(F.lit(seed), "key"), "key", "size"]
     laid_out = _running_total(sized, "size", "end", shuffled, within="group")
@@ -191,39 +196,52 @@ def _targets(sized: DataFrame, weights: Weights, share: float, max_repeats: int)
     return sources.withColumn("target", F.least(F.col("weight") * level, "cap"))
 
 
-def _allot(targets: DataFrame) -> DataFrame:
-    """Each target in whole tokens, `allotted`. The largest fractions round up, to keep the sum."""
-    whole = F.floor("target")
-    fraction = F.col("target") - whole
-    spare = targets.agg(F.round(F.sum(fraction))).scalar()
-    ranked = number_rows(targets, "rank", order_by=[-fraction, "source_no"], rescan=True)
-    return ranked.withColumn("allotted", whole + (F.col("rank") <= spare).cast("long")).drop("rank")
-
-
 def _fitting_block_size(total: float, smallest_target: float) -> int:
     fine_enough = max(smallest_target // BLOCKS_IN_SMALLEST_TARGET, total // MAX_SMALL_BLOCKS, 1)
     return int(min(fine_enough, MAX_BLOCK_SIZE))
 
 
+def divisor(bid: Column) -> Column:
+    """What a source's target is divided by for its first, second and later blocks: 1, 3, 5, ..."""
+    return 2 * bid - 1
+
+
 def _apportion(sources: DataFrame, total: float, block_size: int) -> DataFrame:
-    """Each block's `seat` by quotient, source, number among its `bid`s, and if it is `short`."""
-    most = quotient(F.col("allotted") + block_size - 1, block_size)
+    """Each block that is won: its `seat` by quotient, source, number (`bid`) and `tokens`."""
+    target = F.col("target")
+    rounded = F.round(target).cast("long")
+    is_stuck = (target < block_size) | (F.ceil(target / block_size) * block_size > F.col("cap"))
+    sources = sources.withColumn("short", F.when(is_stuck, rounded % block_size).otherwise(0))
+    source_count, unbid = sources.agg(F.count("*"), F.sum("short")).first()
+    seat_count = round((total - (unbid or 0)) / block_size)
+
+    # Rounding costs each other source at most half a seat, which bounds what one can win.
+    claim = target - F.col("short")
+    reach = F.ceil(claim / block_size * (1 + source_count / max(seat_count, 1))) + 1
+    most = F.least(reach, quotient(F.col("cap") - F.col("short"), block_size))
     last = F.least(F.col("first") + BIDS_PER_ROW - 1, "most")
     bids = (
-        sources.select("source_no", "target", "allotted", most.alias("most"))
+        sources.select("source_no", claim.alias("claim"), most.alias("most"))
         .where(F.col("most") > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(1), "most", F.lit(BIDS_PER_ROW))))
-        .repartition(task_count(sources.sparkSession, round(total / block_size)))
+        .repartition(task_count(sources.sparkSession, seat_count))
         .withColumn("bid", F.explode(F.sequence("first", last)))
-        .select(
-            "source_no",
-            "bid",
-            (F.col("bid") * block_size > F.col("allotted")).alias("short"),
-            (F.col("target") / (2 * F.col("bid") - 1)).alias("quotient"),
-        )
+        .select("source_no", "bid", (F.col("claim") / divisor(F.col("bid"))).alias("quotient"))
     )
     order = [-F.col("quotient"), "source_no", "bid"]
-    return number_rows(materialize(bids), "seat", order_by=order, rescan=True).drop("quotient")
+    whole = materialize(
+        number_rows(materialize(bids), "seat", order_by=order, rescan=True)
+        .where(F.col("seat") <= seat_count)
+        .select("seat", "source_no", "bid", F.lit(block_size).cast("long").alias("tokens"))
+    )
+
+    with_short = sources.where(F.col("short") > 0)
+    short = number_rows(with_short, "seat", order_by=["source_no"], rescan=True)
+    return whole.union(
+        short.join(whole.groupBy("source_no").count(), "source_no", "left").select(
+            F.col("seat") + max(seat_count, 0), "source_no", F.ifnull("count", F.lit(0)) + 1, "short"
+        )
+    )
 
 
 def _draw_blocks(seats: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
@@ -232,8 +250,8 @@ def _draw_blocks(seats: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     Those blocks hold a random choice of documents, and repeat none before all have been used.
     A short block is drawn last.
     """
-    pool = seats.select("source_no", "short", (F.col("bid") - 1).alias("block"))
-    luck = ["short", F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
+    pool = seats.select("source_no", "tokens", (F.col("bid") - 1).alias("block"))
+    luck = [-F.col("tokens"), F.xxhash64(F.lit(seed), "source_no", "block"), "block"]
     drawn = _running_total(pool, F.lit(1), "draw", luck, within="source_no")
     draws = F.sequence("first_draw", F.col("first_draw") + F.col("quota") - 1)
     slots = quotas.select("shard", "source_no", F.explode(draws).alias("draw"))
@@ -243,6 +261,7 @@ def _draw_blocks(seats: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The words that a mix weighted 5, 2, 1, 5, ... takes from each document."""
+    """The words that a mix weighted 5, 2, 1, 5, ... takes from each document, and its shards."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), seed=seed)
-    return mix.taken().select("key.doc_id", "size", "source_size", "target", "taken", "key.source")
+    columns = ["key.doc_id", "size", "source_size", "target", "taken", "key.source", "shards"]
+    return mix.taken().select(*columns, F.lit(mix.block_size).alias("block_size"))

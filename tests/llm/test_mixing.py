@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import mixing
 from holdfast.llm.mixing import mixed_documents, plan_mix, source_mix
-from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, write_table
 from tests.support import data_dir, frame, plan_of, read_rows, tuples_of
 
 
@@ -44,19 +46,19 @@ def test_targets_quotas_and_blocks_equal_brute_force(spark, rows, any_size):
     targets = reshared(sizes, weights, sizes.total())
     assert sum(targets[name] == 3 * sizes[name] for name in sizes) == 3
 
-    allotted = {name: math.floor(targets[name]) for name in weights}
-    by_fraction = sorted(weights, key=lambda name: allotted[name] - targets[name])
-    for name in by_fraction[: sizes.total() - sum(allotted.values())]:
-        allotted[name] += 1
-    most = {name: math.ceil(allotted[name] / 16) for name in weights}
-
-    won, quotas, lengths = Counter(), Counter(), Counter()
-    for seat in range(sum(most.values())):
-        bidders = [name for name in weights if won[name] < most[name]]
-        winner = max(bidders, key=lambda name: targets[name] / (2 * won[name] + 1))
-        place = seat // 25, list(weights).index(winner) + 1
-        lengths[place, min(16, allotted[winner] - 16 * won[winner])] += 1
+    caps = {name: 3 * size for name, size in sizes.items()}
+    stuck = [name for name in weights if 16 * math.ceil(targets[name] / 16) > caps[name]]
+    short = Counter({name: round(targets[name]) % 16 for name in stuck})
+    won, seats = Counter(), []
+    for _ in range(round((sizes.total() - short.total()) / 16)):
+        bidders = [name for name in weights if 16 * (won[name] + 1) + short[name] <= caps[name]]
+        winner = max(bidders, key=lambda name: (targets[name] - short[name]) / (2 * won[name] + 1))
         won[winner] += 1
+        seats.append((winner, 16))
+    quotas, lengths = Counter(), Counter()
+    for seat, (name, length) in enumerate([*seats, *(+short).items()]):
+        place = seat // 25, list(weights).index(name) + 1
+        lengths[place, length] += 1
         quotas[place] += 1
 
     mix = plan_mix(frame(spark, rows, DOCUMENTS), block_size=16, blocks_per_shard=25)
@@ -68,7 +70,8 @@ def test_targets_quotas_and_blocks_equal_brute_force(spark, rows, any_size):
         uses.update((piece.key.doc_id, piece.offset + i) for i in range(piece.length))
         taken[piece.key.doc_id] += piece.length
     assert Counter((block[:2], length) for block, length in blocks.items()) == lengths
-    assert blocks.total() == sizes.total() and Counter(block[:2] for block in blocks) == quotas
+    assert Counter(block[:2] for block in blocks) == quotas
+    assert abs(blocks.total() - sizes.total()) <= 16 / 2
 
     repeats = defaultdict(set)
     for doc_id, text, _, source, _ in rows:
@@ -85,11 +88,26 @@ def test_sources_smaller_than_a_block_get_their_whole_targets(spark):
     docs = frame(spark, [(doc_id, "", "", *row) for doc_id, row in enumerate(sized)], DOCUMENTS)
     mix = plan_mix(docs, size=F.col("n_chars"), block_size=1024)
     taken = dict(mix.taken().groupBy("key.source").sum("taken").collect())
-    assert taken == {"tiny": 900, "small": 1800, "hot": 98_200}
+    assert taken == {"tiny": 900, "small": 1800, "hot": 96 * 1024}
     copies = Counter(row.source for row in mixed_documents(docs, mix).collect())
     assert copies == {"tiny": 3, "small": 3, "hot": 20}
 
 
+@pytest.mark.parametrize(
+    ("divisor", "blocks"), [(mixing.divisor, [3, 2, 2]), (lambda bid: bid, [4, 2, 1])]
+)
+def test_the_divisors_decide_what_the_job_takes(spark, tmp_path, monkeypatch, divisor, blocks):
+    """Seven blocks for weights 53, 24 and 23. Dividing by 1, 2, 3 favours the largest."""
+    texts = [prose(0, words) for words in (30, 20, 20)]
+    folder = write_table(tmp_path, "documents", doc_id=[0, 1, 2], text=texts, source=list("abc"))
+    weighted = partial(plan_mix, weights=[53, 24, 23], block_size=10, blocks_per_shard=3)
+    monkeypatch.setattr(mixing, "plan_mix", weighted)
+    monkeypatch.setattr(mixing, "divisor", divisor)
+    mix = sorted(source_mix(spark, folder).collect())
+    assert [row.taken for row in mix] == [10 * count for count in blocks]
+    assert {shard for row in mix for shard in row.shards} == {0, 1, 2}
+
+
 def test_the_seed_alone_decides_the_choice(spark, rows):
     def pieces(given, tasks, seed):
         docs = frame(spark, given, DOCUMENTS).repartition(tasks)
@@ -112,7 +130,7 @@ def test_odd_rows_are_all_counted_and_repeated_whole(spark):
     mix = plan_mix(docs)
     taken = mix.taken().collect()
     assert Counter(row.key.doc_id for row in taken) == Counter(row[0] for row in ODD_ROWS)
-    assert sum(row.taken for row in taken) == sum(row.size for row in taken)
+    assert abs(sum(row.taken - row.size for row in taken)) <= mix.block_size / 2
     assert all(row.taken <= 3 * row.size for row in taken)
 
     mixed = mixed_documents(docs, mix)

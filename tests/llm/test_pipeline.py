@@ -72,6 +72,11 @@ def test_a_stage_gives_the_columns_of_documents_for_odd_rows(spark, folder, name
     assert {row.doc_id for row in result.collect()} == {row[0] for row in ODD_ROWS} - set(dropped)
 
 
+def test_packing_takes_every_odd_row(spark, folder):
+    pieces = STAGES["packing"](spark, odd_documents(spark), folder).where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(row[0] for row in ODD_ROWS)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_an_empty_table(spark, folder, name):
     assert STAGES[name](spark, documents(spark, []), folder).isEmpty()
