@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import read_table
 from holdfast.llm.tasks import expand_ranges, list_array
+from holdfast.operators.frames import union_all
+from holdfast.operators.joins import lookup
 from holdfast.runtime import materialize
 
 NEIGHBOURS = 10
@@ -76,28 +78,33 @@ class MultiIndex:
 
 
 def build_index(
-    vectors: DataFrame, recall: float = 0.98, sample_size: int = 20_000, seed: int = 0
+    vectors: DataFrame,
+    recall: float = 0.98,
+    sample_size: int = 20_000,
+    seed: int = 0,
+    max_centroids: int = MAX_CENTROIDS,
 ) -> MultiIndex:
-    """Index every usable row of `vectors` (vec_id, embedding).
+    """Index every usable row of `vectors` (vec_id, embedding), which must be of one length.
 
-    The centroids are fitted on at most `sample_size` rows. On that sample, queries are also
-    answered by brute force, to find how many cells must be visited to reach `recall`. A `recall`
-    of 1 visits all cells and is exact.
+    Up to `max_centroids` for each half are fitted on at most `sample_size` rows; tasks hold a count
+    for each pair of them. On that sample, queries are also answered by brute force, to find how
+    many cells must be visited to reach `recall`. A `recall` of 1 visits all cells and is exact.
 
-    Rows take no part if the id is null, or the vector is null, zero, holds a null or non-finite
-    number, or has another length than most (ties to the shorter). Other columns are ignored.
+    Rows take no part if the id is null, or the vector is null, zero, or holds a null or non-finite
+    number. Other columns are ignored.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("vector").alias("size")).count()
-    dimension, row_count = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimension)
+    lengths = usable.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
+    if len(lengths) > 1:
+        raise ValueError("An index holds vectors of one length; use nearest_neighbours for more")
+    ((dimension, row_count),) = lengths
 
     luck = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "vector"), F.lit(max(row_count, 1)))
     drawn = usable.where(luck < 2 * sample_size).distinct().orderBy(luck, "vec_id", "vector")
     sample = _matrix(drawn.limit(sample_size).toArrow()["vector"], dimension)
     if not len(sample):
         sample = np.zeros((1, dimension))
-    centroids = min(math.isqrt(row_count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
+    centroids = min(math.isqrt(row_count // ENTRIES_PER_CELL) + 1, max_centroids)
     random = np.random.default_rng(seed)
     halves = np.hsplit(sample, [dimension // 2])
     codebooks = Codebooks(*[_k_means(half, centroids, random) for half in halves])
@@ -119,8 +126,9 @@ def search(index: MultiIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     """The `k` nearest entries found for each query: query_id, rank, vec_id and exact `score`.
 
     `queries` has the columns of the indexed table, and the same rows take no part. A query never
-    finds its own id, and goes on to further cells until it has seen enough others. Ties go to the
-    smaller id. Rows that share an id count as one, at their least distance.
+    finds its own id or a vector of another length, and goes on to further cells until it has seen
+    enough others. Ties go to the smaller id. Rows that share an id count as one, at their least
+    distance.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     per_task = max(MAX_NUMBERS_PER_TASK // index.dimension, MIN_BLOCK_ENTRIES)
@@ -129,21 +137,27 @@ def search(index: MultiIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
 
     asked = _usable(queries).where(F.size("vector") == index.dimension)
     query_count = asked.count()
-    # Where there are more queries than a task can hold, they meet each block in several lanes.
-    lanes = query_count // per_task + 1
+    most_lanes = query_count // per_task + 1
     visit = partial(_visit, index.codebooks, layout, index.probes, k)
-    visits = (
-        asked.repartition(max(lanes, min(cores, query_count // 64)), "vec_id")
-        .mapInArrow(visit, "query_id long, vector array<double>, block long, cells array<int>")
-        .withColumn("lane", F.pmod(F.hash("query_id"), F.lit(lanes)))
+    visits = asked.repartition(max(most_lanes, min(cores, query_count // 64)), "vec_id").mapInArrow(
+        visit, "query_id long, vector array<double>, block long, cells array<int>"
     )
     block_of = F.arrow_udf(lambda cell, luck: pa.array(layout.block_of(cell, luck)), "long")
-    entries = index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id"))).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    )
-    tasks = min(layout.blocks * lanes, 100 * cores)
+    entries = index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
+
+    # A block is copied into lanes only as far as its own visitors are too many for one task.
+    lanes = F.lit(1)
+    if most_lanes > 1:
+        visits, lanes = materialize(visits), F.col("lanes")
+        needed = F.ceil(F.count("*") / per_task).cast("int").alias("lanes")
+        visited = materialize(visits.groupBy("block").agg(needed))
+        visits = lookup(visits, visited, on="block", spread_by="query_id")
+        entries = entries.join(visited, "block")
+    visits = visits.withColumn("lane", F.pmod(F.hash("query_id"), lanes))
+    entries = entries.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    tasks = min(layout.blocks * most_lanes, 100 * cores)
     sides = [
-        side.repartition(tasks, "block", "lane").groupBy("block", "lane")
+        side.drop("lanes").repartition(tasks, "block", "lane").groupBy("block", "lane")
         for side in (entries, visits)
     ]
     found = sides[0].cogroup(sides[1]).applyInArrow(
@@ -158,6 +172,15 @@ def search(index: MultiIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     )
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, **index_options
+) -> DataFrame:
+    """Index and `search` the vectors of each length that a query has, one length at a time."""
+    lengths = [row[0] for row in _usable(queries).select(F.size("vector")).distinct().collect()]
+    alike = [vectors.where(F.size("embedding") == length) for length in lengths or [0]]
+    return union_all(search(build_index(rows, **index_options), queries, k) for rows in alike)
+
+
 def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
     """The share of the `exact` neighbours that a search has `found`; None if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(True).alias("hit"))
@@ -295,4 +318,4 @@ def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.n
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of those whose id divides by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))

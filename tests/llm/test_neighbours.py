@@ -89,7 +89,7 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
     rows = frame(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, start=4)], VECTORS)
     rows = with_clashing_columns(rows)
-    assert tuples_of(search(build_index(rows), rows)) == [
+    assert tuples_of(neighbours.nearest_neighbours(rows, rows)) == [
         (1, 1, 2, 5.0),
         (1, 2, 3, 5.0),
         (2, 1, 3, 0.0),
@@ -99,6 +99,16 @@ def test_odd_rows(spark):
     ]
 
 
+def test_each_length_is_searched_among_its_own(spark):
+    given = [(1, [1.0]), (2, [3.0]), (3, [9.0]), (4, [3.0, 0.0]), (5, [0.0, 4.0])]
+    rows = frame(spark, given, VECTORS)
+    found = tuples_of(neighbours.nearest_neighbours(rows, rows, k=1), "query_id", "vec_id", "score")
+    assert found == [(1, 2, 2.0), (2, 1, 2.0), (3, 2, 6.0), (4, 5, 5.0), (5, 4, 5.0)]
+    assert neighbours.nearest_neighbours(rows, rows.limit(0)).isEmpty()
+    with pytest.raises(ValueError, match="one length"):
+        build_index(rows)
+
+
 @pytest.mark.parametrize("indexed", [[], [(1, [2.0])]])
 def test_nothing_to_find(spark, indexed):
     index = build_index(frame(spark, indexed, VECTORS))
