@@ -7,11 +7,12 @@ into the candidates, and a second pass counts every candidate exactly.
 The union grows with the corpus and is never in one place. Phrases travel as hash slots, in one
 packed row per shard and bucket of slots. A bucket drops the slots whose local counts cannot add up
 to `min_count`, and sends the others to the shards that may hold them. Phrases that share a slot can
-only add candidates, since the second pass counts by the words themselves.
+only add candidates, since the second pass counts by the words themselves. A task adds up the counts
+of all its shards before they, too, travel packed by bucket.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import quotient
@@ -40,6 +41,10 @@ RANKING_LANES = 256
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PACKETS = "shard int, bucket int, packed binary"
 _COUNTS = "lang string, phrase string, words int, count long"
+_PACKET_FIELDS = pa.schema({"shard": pa.int32(), "bucket": pa.int32(), "packed": pa.binary()})
+_COUNT_FIELDS = pa.schema(
+    {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "count": pa.int64()}
+)
 
 
 def frequent_phrases(
@@ -61,6 +66,10 @@ def frequent_phrases(
     miner = Miner(math.ceil(text_bytes / shard_bytes), min_count, max_words)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(miner.shards / SHARDS_PER_TASK), min(miner.shards, cores))
+    task = F.col("shard") % tasks
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(min(tasks, miner.buckets), "bucket").groupBy("bucket")
 
     # Copies of a text go to different shards, and repeated rows merge into one with a weight.
     shards = (
@@ -69,21 +78,19 @@ def frequent_phrases(
             F.coalesce(F.make_valid_utf8("lang"), F.lit("und")).alias("lang"),
             whole_text("text").cast("binary").alias("text"),
         )
-        .repartitionById(tasks, "shard")
-        .groupBy("shard", "lang", "text")
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard", "lang", "text")
         .agg(F.count("*").alias("weight"))
-        .groupBy("shard")
     )
-    local = shards.applyInArrow(lambda rows: miner.mine(rows), _PACKETS)
-    buckets = local.repartitionById(min(tasks, miner.buckets), "bucket").groupBy("bucket")
-    candidates = buckets.applyInArrow(lambda packets: miner.unite(packets), _PACKETS)
-    return (
-        shards.cogroup(candidates.repartitionById(tasks, "shard").groupBy("shard"))
-        .applyInArrow(lambda rows, packets: miner.count(rows, packets), _COUNTS)
-        .groupBy("lang", "phrase", "words")
-        .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= min_count) | (F.col("words") == 0))
+    local = shards.groupBy("task", "shard").applyInArrow(lambda rows: miner.mine(rows), _PACKETS)
+    candidates = by_bucket(local).applyInArrow(lambda packets: miner.unite(packets), _PACKETS)
+    counts = (
+        shards.groupBy("task")
+        .cogroup(candidates.withColumn("task", task).repartitionById(tasks, "task").groupBy("task"))
+        .applyInArrow(lambda rows, packets: miner.count_all(rows, packets), _PACKETS)
     )
+    return by_bucket(counts).applyInArrow(lambda packets: miner.total(packets), _COUNTS)
 
 
 def scored_collocations(phrases: DataFrame, absorbed_percent: int = 100) -> DataFrame:
@@ -174,11 +181,7 @@ class Miner:
         order = np.argsort(slots)
         buckets, slots = np.divmod(slots[order], SLOTS_PER_BUCKET)
         counts, shard = counts[order], rows["shard"][0].as_py()
-        bounds = [*np.flatnonzero(np.diff(buckets, prepend=-1)), len(slots)]
-        return _packets(
-            (shard, buckets[start], _pack(slots[start:end], counts[start:end]))
-            for start, end in zip(bounds, bounds[1:])
-        )
+        return _packets((shard, b, _pack(slots[own], counts[own])) for b, own in _runs(buckets))
 
     def unite(self, packets: pa.Table) -> pa.Table:
         """The candidates among a bucket's slots, in one packet for each shard that may hold any.
@@ -213,7 +216,28 @@ class Miner:
 
         words = _Words(rows)
         levels = [words.totals(), *words.phrases(self.max_words, is_candidate)]
-        return pa.concat_tables(words.spelled(level, length) for length, level in enumerate(levels))
+        counts = pa.concat_tables(map(words.spelled, levels, range(len(levels))))
+        slots = self._slots(np.concatenate([level.hashes for level in levels]))
+        return counts.append_column("bucket", [slots // SLOTS_PER_BUCKET])
+
+    def count_all(self, rows: pa.Table, packets: pa.Table) -> pa.Table:
+        """The sums of `count` over several shards, in one packet per bucket."""
+        if not len(rows):
+            return _packets(())
+        own = [pc.field("shard") == shard for shard in rows["shard"].unique()]
+        counts = pa.concat_tables(self.count(rows.filter(s), packets.filter(s)) for s in own)
+        sums = _summed(counts).sort_by("bucket").combine_chunks()
+        return _packets(
+            (None, bucket, batch[places].serialize().to_pybytes())
+            for batch in sums.select(_COUNT_FIELDS.names).to_batches()
+            for bucket, places in _runs(sums["bucket"].to_numpy())
+        )
+
+    def total(self, packets: pa.Table) -> pa.Table:
+        """A bucket's phrases that reach `min_count` over all shards, and its empty phrases."""
+        parts = [pa.ipc.read_record_batch(p, _COUNT_FIELDS) for p in packets["packed"].to_pylist()]
+        sums = _summed(pa.Table.from_batches(parts).combine_chunks())
+        return sums.filter((pc.field("count") >= self.min_count) | (pc.field("words") == 0))
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(self.buckets * SLOTS_PER_BUCKET)).astype(np.int64)
@@ -311,9 +335,21 @@ def _unpack(packed: pa.Buffer, columns: int) -> list[np.ndarray]:
     return [np.cumsum(gaps, dtype=np.uint32), *more]
 
 
-def _packets(rows: Iterator[tuple]) -> pa.Table:
-    fields = pa.schema({"shard": pa.int32(), "bucket": pa.int32(), "packed": pa.binary()})
-    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+def _packets(rows: Iterable[tuple]) -> pa.Table:
+    named = [dict(zip(_PACKET_FIELDS.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, _PACKET_FIELDS)
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of the sorted, non-negative values with the places that it takes."""
+    bounds = [*np.flatnonzero(np.diff(values, prepend=-1)).tolist(), len(values)]
+    return ((values[start], slice(start, end)) for start, end in zip(bounds, bounds[1:]))
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    keys = [name for name in counts.column_names if name != "count"]
+    sums = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns([*keys, "count"])
 
 
 def top_collocations(
