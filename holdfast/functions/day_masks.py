@@ -4,6 +4,8 @@ A mask aggregates with `bit_or`, which absorbs repeated days on the map side. Th
 extra shuffle of a distinct count and keeps the busiest user down to one value per task.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,29 @@ def day_bit(day: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), day)
 
 
+def block_of(day: Column | str) -> Column:
+    """The number of the mask that holds a date, if masks cover the calendar from 1970 on."""
+    return F.floor(F.unix_date(day) / DAYS_PER_MASK)
+
+
+def mask_of(day: Column | str) -> Column:
+    """The mask that holds only this date, within its `block_of`."""
+    return day_bit(F.pmod(F.unix_date(day), DAYS_PER_MASK))
+
+
+def last_day(block: str, mask: str) -> Column:
+    """The latest date in a block's mask that is not empty."""
+    days = F.col(block) * DAYS_PER_MASK + F.length(F.bin(mask)) - 1
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def days_through(block: str, mask: str, day: date) -> Column:
+    """A block's mask without the dates after `day`."""
+    own = F.col(mask).bitwiseAND((mask_of(F.lit(day)) - 1) * 2 + 1)
+    earlier = F.when(F.col(block) < block_of(F.lit(day)), F.col(mask))
+    return earlier.when(F.col(block) == block_of(F.lit(day)), own).otherwise(0)
+
+
 def all_days(mask: Column | str) -> Column:
     """Aggregate: the union of the masks, empty if there are none."""
     return F.coalesce(F.bit_or(mask), F.lit(0))
@@ -35,6 +60,16 @@ def longest_run_across(block: str, mask: str) -> Column:
 
     A group has each block once, so it holds six masks for each year of the calendar.
     """
+    return _longest_ones(_digits_across(block, mask))
+
+
+def last_run_across(block: str, mask: str) -> Column:
+    """Aggregate: the length of the run that ends on the latest day, as in `longest_run_across`."""
+    return F.length(F.regexp_extract(_digits_across(block, mask), "1+", 0))
+
+
+def _digits_across(block: str, mask: str) -> Column:
+    """Aggregate: a 1 or a 0 for each day, newest first, with a single 0 for missing blocks."""
     newest_first = F.sort_array(F.collect_list(F.struct(block, mask)), asc=False)
 
     def digits(entry: Column, i: Column) -> Column:
@@ -42,7 +77,7 @@ def longest_run_across(block: str, mask: str) -> Column:
         gap = F.when(follows_on, "").otherwise("0")
         return F.concat(gap, F.lpad(F.bin(entry[mask]), DAYS_PER_MASK, "0"))
 
-    return _longest_ones(F.array_join(F.transform(newest_first, digits), ""))
+    return F.array_join(F.transform(newest_first, digits), "")
 
 
 def _longest_ones(digits: Column) -> Column:

@@ -35,6 +35,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def typed_as(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns that `schema` names, in its order and with its types."""
+    return rows.selectExpr(*[f"`{name}`" for name in schema.names]).to(schema)
+
+
 def calendar_days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row per day from `first` through `last`."""
     offsets = spark.range(0, max((last - first).days + 1, 0), numPartitions=1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
+from holdfast.operators.bloom import FILTER_WORDS, KEYS_PER_WORD, likely_matches
 from holdfast.operators.ordered import IS_CUT, SLICE, so_far, with_slices
 from holdfast.runtime import fits_broadcast, unshuffled_if_small
 
@@ -24,6 +25,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     sample_from: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join many `rows` to `tables` that hold each key at most once.
 
@@ -31,7 +33,9 @@ def lookup(
     the heaviest keys (null among them) are salted by the hash of `spread_by`, and only those keys'
     table rows are repeated. All such tables share one shuffle of `rows`.
 
-    The heavy keys are found in `sample_from` if given: a cheaper frame with the same keys.
+    The heavy keys are found in `sample_from` if given: a cheaper frame with the same keys. Give
+    the `row_count` of a batch, and a table with more rows than that is first cut down to about the
+    batch's keys by a Bloom filter, so that the shuffle costs as much as the batch.
     """
     keys = [on] if isinstance(on, str) else list(on)
     large = []
@@ -44,11 +48,15 @@ def lookup(
         return rows
 
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(_heaviest_keys(sample_from or rows, keys, salts))
+    batch = sample_from or rows
+    is_hot = F.xxhash64(*keys).isin(_heaviest_keys(batch, keys, salts))
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    fits_filter = row_count is not None and row_count <= FILTER_WORDS * KEYS_PER_WORD
     rows = rows.withColumn("_salt", salt)
     for table in large:
+        if fits_filter and row_count < table.count():
+            table = likely_matches(table, batch, keys)
         rows = rows.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return rows.drop("_salt")
 

@@ -31,20 +31,22 @@ def partition_sizes(rows: DataFrame, partition_by: str) -> dict[int, int]:
 
 def assign_keys_by_file(
     new: DataFrame,
-    stored: DataFrame,
+    last_key: int,
     name: str,
     *,
     partition_by: str,
+    split_by: str,
     row_id: str,
     sizes: Mapping[int, int],
 ) -> DataFrame:
-    """Give `new` rows unique keys above the stored ones and lay them out for a partitioned write.
+    """Give `new` rows unique keys above `last_key` and lay them out for a partitioned write.
 
     Going by the `partition_sizes`, each partition is cut into files of about equal size, one per
     task. That avoids both a file per task and partition, and one task for the largest partition.
 
     Of n files, file f takes the keys f, f + n, f + 2n and so on. That leaves gaps, but no file
-    needs to know the size of another, so the shuffle for the write is the only one.
+    needs to know the size of another, so the shuffle for the write is the only one. A task's rows
+    make two files, by the flag `split_by`, and leave it sorted by that flag and their partition.
     """
     row_count = sum(sizes.values())
     rows_per_file = row_count / task_count(new.sparkSession, row_count)
@@ -56,12 +58,11 @@ def assign_keys_by_file(
         return F.expr(f"map({entries})")[F.col(partition_by)]
 
     file = per_partition(first_files) + F.pmod(F.hash(row_id), per_partition(pieces))
-    in_file = Window.partitionBy(partition_by, "_file").orderBy(row_id)
-    position = (F.row_number().over(in_file).cast("bigint") - 1) * file_count + F.col("_file") + 1
+    in_file = Window.partitionBy(split_by, partition_by, "_file").orderBy(row_id)
+    position = (F.row_number().over(in_file).cast("bigint") - 1) * file_count + F.col("_file")
     return (
         new.withColumn("_file", file)
         .repartitionById(file_count, "_file")
-        .withColumn(name, position)
-        .withColumn(name, F.col(name) + _last_key(stored, name))
+        .withColumn(name, 2 * position + F.col(split_by).cast("int") + last_key + 1)
         .drop("_file")
     )

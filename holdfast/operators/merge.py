@@ -20,22 +20,28 @@ def changed_rows(
     key: str,
     surrogate: str,
     compare: Callable[[Column], Column] = lambda row: row,
+    bring: Sequence[str] = (),
 ) -> DataFrame:
-    """The source rows that are new or differ, with their stored `surrogate`, null if new.
+    """The source rows that are new or differ, with the stored `surrogate` and `bring`, if any.
 
     `compare` maps a row, as a struct, to the part of it that counts as a change.
     """
     content = compare(F.struct(*source.columns))
-    known = stored.select(key, surrogate, content.alias("_stored"))
+    known = stored.select(key, surrogate, *bring, content.alias("_stored"))
     differs = F.col(surrogate).isNull() | ~content.eqNullSafe(F.col("_stored"))
     return source.join(known, key, "left").where(differs).drop("_stored")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str, surrogate: str) -> DataFrame:
-    """Type-1 merge of `changed_rows`: insert new keys and overwrite known ones, nulls included."""
+def upsert(
+    stored: DataFrame, changes: DataFrame, key: str, surrogate: str, within: Column
+) -> DataFrame:
+    """Type-1 merge of `changed_rows`: insert new keys and overwrite known ones, nulls included.
+
+    Of the stored rows it returns only those `within` a filter, which must hold all that change.
+    """
     is_new = F.col(surrogate).isNull()
     inserted = assign_keys(changes.where(is_new).drop(surrogate), stored, surrogate, order_by=[key])
-    untouched = stored.join(changes, key, "left_anti")
+    untouched = stored.where(within).join(changes, key, "left_anti")
     return untouched.unionByName(changes.where(~is_new)).unionByName(inserted)
 
 
@@ -51,23 +57,27 @@ def as_current_version(rows: DataFrame, opened_at: datetime) -> DataFrame:
 
 
 def merge_versions(
-    stored: DataFrame, changes: DataFrame, key: str, surrogate: str, run_at: datetime
+    current: DataFrame,
+    changes: DataFrame,
+    key: str,
+    surrogate: str,
+    within: Column,
+    run_at: datetime,
 ) -> DataFrame:
-    """Type-2 merge of the `changed_rows` of the current versions: open a version for each.
+    """Type-2 merge of the `changed_rows` of the `current` versions: open a version for each.
 
-    The version it replaces closes at the same instant, so a key's intervals leave no gap. Versions
-    that closed earlier take part in no join.
+    The version it replaces closes at the same instant, so a key's intervals leave no gap. `within`
+    is as in `upsert`. Versions that closed earlier are not needed, as the greatest key is current.
     """
-    opened = assign_keys(changes.drop(surrogate), stored, surrogate, order_by=[key])
+    opened = assign_keys(changes.drop(surrogate), current, surrogate, order_by=[key])
     closing = changes.select(key, moment(run_at).alias("effective_to"))
-    current = (
-        stored.where("is_current")
+    earlier = (
+        current.where(within)
         .drop("effective_to")
         .join(closing, key, "left")
         .withColumn("is_current", F.col("effective_to").isNull())
     )
-    closed = stored.where(~F.col("is_current"))
-    return closed.unionByName(current).unionByName(as_current_version(opened, run_at))
+    return earlier.unionByName(as_current_version(opened, run_at))
 
 
 def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -31,8 +31,9 @@ def erase_accounts(tables: Mapping[str, Table], accounts: DataFrame, output: str
     """Take the rows of `accounts` (user_id) out of `tables`, and count what went and what stayed.
 
     `output` is the record of one erasure. The accounts and their row counts are stored there first,
-    and a restart goes by them. No job deletes what another run wrote, so if such a folder holds an
-    erased row, this raises `ErasureIncomplete` until its owner has dealt with it.
+    and a restart goes by them; the `report` and the `leftover_folders` follow. No job deletes what
+    another run wrote, so if such a folder holds an erased row, this stores both and then raises
+    `ErasureIncomplete` until the folder's owner has dealt with it.
     """
     spark = accounts.sparkSession
     listed, planned = (output_table(spark, output, name) for name in ("accounts", "row_counts"))
@@ -43,22 +44,31 @@ def erase_accounts(tables: Mapping[str, Table], accounts: DataFrame, output: str
         counts = {name: _rows_to_erase(table.read(), erased) for name, table in tables.items()}
         planned.replace(union_labelled("table_name", counts))
 
-    def holds_erased(rows: DataFrame) -> bool:
-        return not rows.select("user_id").distinct().join(erased, "user_id").isEmpty()
-
-    def erase(table: Table) -> list[str]:
+    def erase(table: Table) -> DataFrame:
         table.settle()
-        if holds_erased(table.read()):
+        if not table.read().select("user_id").distinct().join(erased, "user_id").isEmpty():
             rows = table.read().withColumn("_content", F.xxhash64("*"))
             table.replace(lookup(rows, erased, on="user_id", spread_by="_content", how="left_anti"))
-        files = spark.read.schema(erased.schema).option("recursiveFileLookup", True)
-        return [f for f in (table.path, *table.unused_folders()) if holds_erased(files.parquet(f))]
+        return _folders_holding(table, erased)
 
-    if left := sum(concurrently(spark, [partial(erase, table) for table in tables.values()]), []):
-        raise ErasureIncomplete(left)
+    left = concurrently(spark, [partial(erase, table) for table in tables.values()])
     sizes = F.count("*").alias("rows_after"), F.count_distinct("user_id").alias("users_after")
     after = {name: table.read().agg(*sizes) for name, table in tables.items()}
-    return planned.read().join(union_labelled("table_name", after), "table_name")
+    report, leftovers = (output_table(spark, output, n) for n in ("report", "leftover_folders"))
+    report.replace(planned.read().join(union_labelled("table_name", after), "table_name"))
+    leftovers.replace(union_labelled("table_name", dict(zip(tables, left))))
+    if folders := sorted(row.folder for row in leftovers.read().collect()):
+        raise ErasureIncomplete(folders)
+    return report.read()
+
+
+def _folders_holding(table: Table, accounts: DataFrame) -> DataFrame:
+    """Each `folder` of a table, hidden or not, with a file that holds a row of the accounts."""
+    files = table.spark.read.schema(accounts.schema).option("recursiveFileLookup", True)
+    hidden = F.regexp_extract("_metadata.file_path", "/_(replaced|unfinished)/write=[^/]+", 0)
+    rows = files.parquet(table.path, *table.unused_folders())
+    users = rows.select("user_id", F.concat(F.lit(table.path), hidden).alias("folder")).distinct()
+    return users.join(accounts, "user_id").select("folder").distinct()
 
 
 def deleted_user_erasure(

@@ -86,7 +86,7 @@ def churn_label_repair(
     table = output_table(spark, output, CHURN_LABELS.name)
     if not table.exists():
         table.replace(sources["churn_labels"])
-    if table.commits()[-1].tag != REPAIRED:
+    if not table.has(REPAIRED):
         table.replace(repair_labels(table.read(), sources["users"], as_of), REPAIRED)
     return table.read()
 

@@ -1,6 +1,7 @@
 """The star schema: its dimensions, its facts and the loads that fill them."""
 
 from holdfast.plans.warehouse.archive import archive_old_sessions
+from holdfast.plans.warehouse.cold_storage import warehouse_cold_storage
 from holdfast.plans.warehouse.dimension_replays import (
     load_dim_course,
     load_dim_device,
@@ -10,6 +11,7 @@ from holdfast.plans.warehouse.dimension_replays import (
     load_dim_user_history,
     load_dim_user_overwrite,
 )
+from holdfast.plans.warehouse.drills import warehouse_load_restart, warehouse_reader_isolation
 from holdfast.plans.warehouse.fact_replays import (
     assign_session_keys,
     backfill_fact_daily_activity,
@@ -25,9 +27,9 @@ from holdfast.plans.warehouse.history import (
     user_net_changes,
 )
 from holdfast.plans.warehouse.load_replays import (
+    late_user_key_repair,
     warehouse_bootstrap,
     warehouse_gold_load,
-    warehouse_load_restart,
     warehouse_look_back_load,
     warehouse_simple_load,
 )
@@ -41,6 +43,7 @@ __all__ = [
     "backfill_fact_notification",
     "backfill_fact_session",
     "catalog_net_changes",
+    "late_user_key_repair",
     "load_dim_course",
     "load_dim_device",
     "load_dim_language",
@@ -55,9 +58,11 @@ __all__ = [
     "source_change_replication",
     "user_net_changes",
     "warehouse_bootstrap",
+    "warehouse_cold_storage",
     "warehouse_gold_load",
     "warehouse_load_restart",
     "warehouse_look_back_load",
     "warehouse_publish",
+    "warehouse_reader_isolation",
     "warehouse_simple_load",
 ]

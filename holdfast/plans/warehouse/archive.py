@@ -10,6 +10,7 @@ from holdfast.functions.dates import day_of, month_id
 from holdfast.functions.numbers import total
 from holdfast.operators.constraints import ConstraintError, require_unique
 from holdfast.operators.frames import union_labelled
+from holdfast.operators.reconcile import checksums
 from holdfast.runtime import concurrently, scratch_folder
 from holdfast.schemas import INT, SESSIONS, Field
 from holdfast.sources import Sources, Table
@@ -35,11 +36,11 @@ def archive_months(live: Table, archive: Table, row_id: str, first_live_month: i
         return
     is_moving = F.col("month_id").isin(months)
     archived = archive.read().where(is_moving).unionByName(old)
-    expected = _checksums(archived, old.columns)
+    expected = checksums(archived, "month_id", old.columns)
     require_unique(archived, [row_id])
 
     live.move_partitions([f"month_id={month}" for month in months], archive)
-    if _checksums(archive.read().where(is_moving), old.columns) != expected:
+    if checksums(archive.read().where(is_moving), "month_id", old.columns) != expected:
         raise ConstraintError(f"The archive does not hold what was moved of {months}")
 
 
@@ -65,7 +66,7 @@ def archive_old_sessions(
     sessions, stored = Sources(spark, data_dir)["sessions"], both_tiers()
     sessions = sessions.withColumn("month_id", month_id(day_of("session_start")))
     offered, held = concurrently(
-        spark, [partial(_checksums, rows, ["session_id"]) for rows in (sessions, stored)]
+        spark, [partial(checksums, rows, "month_id", ["session_id"]) for rows in (sessions, stored)]
     )
     if changed := [month for month in offered if offered[month] != held.get(month)]:
         differs = F.col("month_id").isin(changed)
@@ -82,9 +83,3 @@ def archive_old_sessions(
             total("exercises_completed").alias("exercises"),
         )
     )
-
-
-def _checksums(rows: DataFrame, columns: list[str]) -> dict[int, tuple]:
-    """Each month's row count and the sum of its rows' hashes. Only these sums are shuffled."""
-    hashes = F.sum(F.xxhash64(*columns).cast("decimal(19,0)"))
-    return {row[0]: row[1:] for row in rows.groupBy("month_id").agg(F.count("*"), hashes).collect()}

@@ -1,23 +1,55 @@
-"""Where each load got to: one row per job and table in `etl_metadata`."""
+"""Where each load got to: one row per job in `etl_metadata`, committed with the job's rows."""
 
-from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
-from holdfast.operators.frames import literal_frame, record, union_all
-from holdfast.plans.warehouse.facts import Fact, Run
 from holdfast.plans.warehouse.star import ETL_METADATA, Warehouse
+from holdfast.runtime import unshuffled_if_small
+from holdfast.sources.table_group import PART, Change
 
 # The bookmark of a fact that has never been loaded.
 NEVER_LOADED = datetime(1900, 1, 1)
 
 
-def job_name(fact: Fact) -> str:
-    """The name under which a fact's bookmark is kept."""
-    return f"load_{fact.table.name}"
+class Bookmark(NamedTuple):
+    """A job's last run, the rows that it added, its greatest key, and a stream's last batch."""
+
+    job_name: str
+    table_name: str
+    last_load_ts: datetime = NEVER_LOADED
+    last_rows_processed: int = 0
+    last_key: int = 0
+    last_batch_id: int | None = None
+
+    def at(self, run_at: datetime, batch_id: int | None = None) -> "Bookmark":
+        """The bookmark of a run that has added nothing yet. A repeated run goes on counting."""
+        if (run_at, batch_id) == (self.last_load_ts, self.last_batch_id):
+            return self
+        return self._replace(last_load_ts=run_at, last_rows_processed=0, last_batch_id=batch_id)
+
+    def store(self, change: Change, new_keys: DataFrame | None = None) -> None:
+        """Write the bookmark as part of `change`, counting the rows with these `new_keys` too."""
+        keys = change.spark.range(0) if new_keys is None else new_keys.toDF("id")
+        row = unshuffled_if_small(keys).agg(
+            F.lit(self.job_name),
+            F.lit(self.table_name),
+            moment(self.last_load_ts),
+            F.count("*") + self.last_rows_processed,
+            F.coalesce(F.max("id"), F.lit(self.last_key)),
+            F.lit(self.last_batch_id),
+        )
+        change.replace(ETL_METADATA, row.toDF(*self._fields), part=self.job_name)
+
+
+def read_bookmark(warehouse: Warehouse, job_name: str, table_name: str) -> Bookmark:
+    """A job's bookmark, or that of a job that has never run."""
+    own = warehouse[ETL_METADATA].placed().where(F.col(PART) == job_name)
+    rows = own.select(ETL_METADATA.columns).collect()
+    return Bookmark(*rows[0]) if rows else Bookmark(job_name, table_name)
 
 
 def read_bookmarks(warehouse: Warehouse) -> dict[str, datetime]:
@@ -25,27 +57,7 @@ def read_bookmarks(warehouse: Warehouse) -> dict[str, datetime]:
     return dict(warehouse[ETL_METADATA].read().select("job_name", "last_load_ts").collect())
 
 
-def record_run(run: Run, facts: Iterable[Fact], marker: str | None = None) -> None:
-    """Move the facts' bookmarks to the run's time, and stamp the `marker` of a finished run.
-
-    Call it after the rows are written. Each fact's count is of the rows stored under the run's
-    tag, so it also covers a try that crashed before getting here.
-    """
-
-    def entry(job: str, table: str, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {"job_name": F.lit(job), "table_name": F.lit(table), "last_load_ts": moment(run.at)}
-        )
-
-    entries = {}
-    for fact in facts:
-        added = run.warehouse[fact.table].read(run.tag)
-        count = added.agg(F.count("*").alias("last_rows_processed"))
-        entries[job_name(fact)] = entry(job_name(fact), fact.source.name, count)
-    if marker:
-        no_rows = literal_frame(run.warehouse.spark, [record(last_rows_processed=0)])
-        entries[marker] = entry(marker, "run", no_rows)
-
-    table = run.warehouse[ETL_METADATA]
-    others = table.read().where(~F.col("job_name").isin(*entries))
-    table.replace(union_all([others, *entries.values()]))
+def mark_run(warehouse: Warehouse, marker: str, run_at: datetime) -> None:
+    """Record that a whole load has finished."""
+    with warehouse.change() as change:
+        Bookmark(marker, "run", run_at).store(change)

@@ -1,7 +1,12 @@
-"""One merge step for each dimension. Repeating a step with the same source writes nothing."""
+"""One merge step for each dimension. Repeating a step with the same source writes nothing.
+
+A dimension's current rows lie in parts by their first surrogate key, and a merge rewrites only the
+parts in which a row changes. Closed versions are appended beside them and never touched again.
+"""
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +28,7 @@ from holdfast.plans.warehouse.star import (
 )
 from holdfast.runtime import materialize, unshuffled_if_small
 from holdfast.schemas import LANGUAGES, STRING, USERS, TableSpec
-from holdfast.sources import Table
+from holdfast.sources.table_group import PART, TIER, GroupedTable, gathered
 
 CALENDAR_RANGE = (date(2020, 1, 1), date(2030, 12, 31))
 
@@ -53,8 +58,8 @@ def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
 def fill_calendar(warehouse: Warehouse) -> None:
     """Fill the date dimension if it is empty."""
     table = warehouse[DIM_DATE]
-    if table.is_unwritten():
-        table.replace(date_dimension(warehouse.spark, *CALENDAR_RANGE))
+    if not table.exists():
+        table.append(date_dimension(warehouse.spark, *CALENDAR_RANGE))
 
 
 def merge_languages(warehouse: Warehouse, languages: DataFrame, only_changed: bool = True) -> None:
@@ -68,7 +73,7 @@ def merge_languages(warehouse: Warehouse, languages: DataFrame, only_changed: bo
             ]
         )
 
-    _upsert(warehouse, DIM_LANGUAGE, languages, attributes if only_changed else lambda row: row)
+    _merge(warehouse, DIM_LANGUAGE, languages, attributes if only_changed else lambda row: row)
 
 
 def merge_courses(warehouse: Warehouse, courses: DataFrame) -> None:
@@ -76,7 +81,7 @@ def merge_courses(warehouse: Warehouse, courses: DataFrame) -> None:
     languages = warehouse[DIM_LANGUAGE].read()
     for role in ("target", "base"):
         courses = courses.join(language_keys(languages, role), f"{role}_language_id", "left")
-    _upsert(warehouse, DIM_COURSE, courses)
+    _merge(warehouse, DIM_COURSE, courses)
 
 
 def language_keys(languages: DataFrame, role: str) -> DataFrame:
@@ -101,17 +106,8 @@ def merge_user_history(warehouse: Warehouse, users: DataFrame, run_at: datetime)
 
     Nothing is published unless every user is left with one current version.
     """
-    table = warehouse[DIM_USER]
-    stored = table.read()
-    changes = changed_rows(
-        stored.where("is_current"), _hashed(users), "user_id", "user_sk", _record_hash
-    )
-    if changes := _if_any(changes, table):
-        versions = merge_versions(stored, changes, "user_id", "user_sk", run_at)
-        table.replace(
-            unshuffled_if_small(versions),
-            check=lambda rows: require_unique(rows.where("is_current"), ["user_id"]),
-        )
+    versions = as_current_version(_hashed(users), run_at)
+    _merge(warehouse, DIM_USER, versions, _record_hash, partial(merge_versions, run_at=run_at))
 
 
 def overwrite_users(
@@ -122,7 +118,7 @@ def overwrite_users(
     filled = _hashed(users).withColumn(
         "signup_date", F.ifnull("signup_date", F.lit(unknown_signup))
     )
-    _upsert(warehouse, DIM_USER, as_current_version(filled, run_at), _record_hash)
+    _merge(warehouse, DIM_USER, as_current_version(filled, run_at), _record_hash)
 
 
 def _hashed(users: DataFrame) -> DataFrame:
@@ -133,28 +129,46 @@ def _record_hash(row: Column) -> Column:
     return row["record_hash"]
 
 
-def _if_any(changes: DataFrame, table: Table) -> DataFrame | None:
-    """The changes, stored so that a few of them can be broadcast; None if nothing is to write."""
-    if table.is_unwritten():
-        return changes
-    table.settle()
-    changes = materialize(changes)
-    return None if changes.isEmpty() else changes
+def _part_of_key(surrogate: str) -> Column:
+    """The part for a new row. Both the number of parts and their size grow with the dimension.
+
+    A thousand rows make 6 parts, and a billion make 500 of up to six million rows.
+    """
+    return F.format_string("%06d", F.floor(F.cbrt(surrogate) / 2))
 
 
-def _upsert(
+def _merge(
     warehouse: Warehouse,
     spec: TableSpec,
     source: DataFrame,
     compare: Callable[[Column], Column] = lambda row: row,
+    apply: Callable[..., DataFrame] = upsert,
 ) -> None:
     surrogate, key, *attributes = spec.columns
     table = warehouse[spec]
-    stored = table.read()
-    changes = changed_rows(stored, source.select(key, *attributes), key, surrogate, compare)
-    if changes := _if_any(changes, table):
-        merged = upsert(stored, changes, key, surrogate)
-        table.replace(unshuffled_if_small(merged), check=lambda rows: require_unique(rows, [key]))
+    is_current = F.col("is_current") if "is_current" in attributes else F.lit(True)
+    current = table.placed().where(is_current)
+    source = source.select(key, *attributes)
+    changes, touched = changed_rows(current, source, key, surrogate, compare, [PART]), set()
+    if table.exists():
+        changes = materialize(changes)
+        touched = {row[0] for row in unshuffled_if_small(changes).select(PART).distinct().collect()}
+        if not touched:
+            return
+    if None in touched:
+        touched.add(_last_part(table))
+
+    merged = apply(current.drop(TIER), changes, key, surrogate, F.col(PART).isin(*touched))
+    with warehouse.change() as change:
+        home = F.coalesce(PART, _part_of_key(surrogate))
+        part = F.when(is_current, home).otherwise(f"closed-{change.new_part}")
+        written = change.write(spec, gathered(merged.withColumn(PART, part), spec))
+        require_unique(written.where(is_current), [key])
+
+
+def _last_part(table: GroupedTable) -> str:
+    """The part that the next new rows may still fall into."""
+    return max(partition.part for partition in table.partitions() if partition.part.isdigit())
 
 
 def _insert_values(
@@ -165,6 +179,5 @@ def _insert_values(
     table = warehouse[spec]
     stored = table.read()
     unseen = unshuffled_if_small(values).dropna().distinct().join(stored, key, "left_anti")
-    if unseen := _if_any(unseen, table):
-        keyed = assign_keys(unseen, stored, surrogate, order_by=[key])
-        table.append(keyed.withColumn("first_seen_at", moment(run_at)))
+    keyed = assign_keys(unseen, stored, surrogate, order_by=[key])
+    table.append(keyed.withColumn("first_seen_at", moment(run_at)))

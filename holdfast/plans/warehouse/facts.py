@@ -1,20 +1,26 @@
 """Appending events to the three facts.
 
-There are two ways to find what to append. `append_since` takes the events from a bookmark on and
-reads only the newest months of the fact, but misses older rows that arrive late. `backfill`
-compares the whole source with the whole fact and misses nothing. Either can be repeated safely.
+There are three ways to find what to append. `append_since` takes the events from a bookmark on and
+reads only the newest months of the fact, but misses older rows that arrive late. `append_untaken`
+and `backfill` compare each day's checksums of the source and the fact, and miss nothing. All can be
+repeated safely: a fact's new rows, its rejects and its bookmark are committed as one change.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import date_id, day_of, moment, month_id
+from holdfast.operators.bloom import likely_matches
+from holdfast.operators.frames import union_all
 from holdfast.operators.joins import lookup
 from holdfast.operators.keys import assign_keys_by_file, partition_sizes
+from holdfast.operators.reconcile import missing_rows
+from holdfast.plans.warehouse.bookmarks import Bookmark, read_bookmark
 from holdfast.plans.warehouse.star import (
     ACTIVITY_MEASURES,
     DIM_NOTIFICATION_TYPE,
@@ -25,33 +31,28 @@ from holdfast.plans.warehouse.star import (
     NOTIFICATION_MEASURES,
     REJECTED_ACTIVITY,
     SESSION_MEASURES,
+    SUPERSEDED_ACTIVITY,
     Warehouse,
 )
 from holdfast.runtime import materialize
 from holdfast.schemas import DAILY_ACTIVITY, EVENT_TIMES, NOTIFICATIONS, SESSIONS, Field, TableSpec
 from holdfast.sources import Sources
+from holdfast.sources.table_group import Change
+
+Lookup = Callable[..., DataFrame]
 
 UNDATED_MONTH = 0
 
 
 @dataclass(frozen=True)
 class Run:
-    """One load: what it reads, where it writes and the time that it stamps on its rows.
-
-    Its writes are tagged with that time, or with `batch_id` if it is a batch of a stream.
-    """
+    """One load or batch of a stream: what it reads, where it writes and the time it stamps."""
 
     sources: Sources
     warehouse: Warehouse
     at: datetime
     batch_id: int | None = None
 
-    @property
-    def tag(self) -> str:
-        if self.batch_id is None:
-            return f"run-{self.at:%Y%m%dT%H%M%S%f}"
-        return f"batch-{self.batch_id}"
-
     def current_users(self) -> DataFrame:
         """The key of each user's current version."""
         return self.warehouse[DIM_USER].read().where("is_current").select("user_id", "user_sk")
@@ -61,20 +62,29 @@ class Run:
 class Fact:
     """How one event table becomes a fact.
 
-    `with_keys` adds the dimension keys to new events. `grain` is what a backfill looks for in
-    the fact, and `details` are the columns of `read_resolved` that only this fact has. Events
-    without a known user go to `rejects`; if there is none, they load with a null user key.
-    `fallback_time` names the column that stands in for a missing event time.
+    `with_keys` adds the dimension keys to new events, and `details` are the columns of
+    `read_resolved` that only this fact has. Events without a known user go to `rejects`; if there
+    is none, they load with a null user key. With a `superseded` table, a backfill takes each
+    user's day only once and lists the later reports there. `fallback_time` names the column that
+    stands in for a missing event time.
     """
 
     table: TableSpec
     source: TableSpec
-    with_keys: Callable[[DataFrame, Run], DataFrame]
-    grain: tuple[str, ...]
+    with_keys: Callable[[DataFrame, Run, Lookup], DataFrame]
     details: tuple[str, ...]
     rejects: TableSpec | None = None
+    superseded: TableSpec | None = None
     fallback_time: str | None = None
 
+    @property
+    def job_name(self) -> str:
+        """The name under which the fact's bookmark is kept."""
+        return f"load_{self.table.name}"
+
+    def bookmark(self, warehouse: Warehouse) -> Bookmark:
+        return read_bookmark(warehouse, self.job_name, self.source.name)
+
     @property
     def event_time(self) -> Field:
         return self.source.pick(EVENT_TIMES[self.source.name])[0]
@@ -97,42 +107,37 @@ class Fact:
         return events.withColumns({"date_id": date_id(day), "month_id": month})
 
 
-def _activity_keys(activity: DataFrame, run: Run) -> DataFrame:
+def _activity_keys(activity: DataFrame, run: Run, look_up: Lookup) -> DataFrame:
     flags = run.sources["churn_labels"].select("user_id", "churn_flag")
-    return lookup(activity, run.current_users(), flags, on="user_id", spread_by="activity_id")
+    return look_up(activity, run.current_users(), flags, on="user_id")
 
 
-def _session_keys(sessions: DataFrame, run: Run) -> DataFrame:
+def _session_keys(sessions: DataFrame, run: Run, look_up: Lookup) -> DataFrame:
     enrolments = run.sources["user_courses"].select(
         "user_course_id", F.col("user_course_id").alias("user_course_sk")
     )
-    keyed = lookup(sessions, run.current_users(), on="user_id", spread_by="session_id")
-    return lookup(
-        keyed, enrolments, on="user_course_id", spread_by="session_id", sample_from=sessions
-    )
+    keyed = look_up(sessions, run.current_users(), on="user_id")
+    return look_up(keyed, enrolments, on="user_course_id")
 
 
-def _notification_keys(sent: DataFrame, run: Run) -> DataFrame:
+def _notification_keys(sent: DataFrame, run: Run, look_up: Lookup) -> DataFrame:
     types = run.warehouse[DIM_NOTIFICATION_TYPE].read().drop("first_seen_at")
-    keyed = lookup(sent, run.current_users(), on="user_id", spread_by="notification_id")
-    return lookup(
-        keyed, types, on="notification_type", spread_by="notification_id", sample_from=sent
-    )
+    keyed = look_up(sent, run.current_users(), on="user_id")
+    return look_up(keyed, types, on="notification_type")
 
 
 ACTIVITY_FACT = Fact(
     FACT_DAILY_ACTIVITY,
     DAILY_ACTIVITY,
     _activity_keys,
-    grain=("user_id", "date_id"),
     details=(*ACTIVITY_MEASURES, "churn_flag"),
     rejects=REJECTED_ACTIVITY,
+    superseded=SUPERSEDED_ACTIVITY,
 )
 SESSION_FACT = Fact(
     FACT_SESSION,
     SESSIONS,
     _session_keys,
-    grain=("session_id",),
     details=("user_course_sk", *SESSION_MEASURES),
     fallback_time="session_end",
 )
@@ -140,70 +145,127 @@ NOTIFICATION_FACT = Fact(
     FACT_NOTIFICATION,
     NOTIFICATIONS,
     _notification_keys,
-    grain=("notification_id",),
     details=("notification_type_sk", "notification_type", *NOTIFICATION_MEASURES),
 )
 FACTS = (ACTIVITY_FACT, SESSION_FACT, NOTIFICATION_FACT)
 
 
-def append_since(run: Run, fact: Fact, since: datetime) -> None:
+def append_since(run: Run, fact: Fact, since: datetime, bookmark: Bookmark | None = None) -> None:
     """Append the events from `since` on whose ids are not loaded. Dates count from its day."""
     events = fact.dated(run.sources[fact.source.name].where(fact.happened_since(since)))
     table = run.warehouse[fact.table]
-    if not table.is_unwritten():
+    if table.exists():
         recent = table.read().where(F.col("month_id") >= month_id(F.lit(since.date())))
         events = materialize(events.join(recent, fact.source.key, "left_anti"))
-    append_events(run, fact, events)
+    with run.warehouse.change() as change:
+        add_events(change, run, fact, events, bookmark)
 
 
-def backfill(run: Run, fact: Fact) -> None:
-    """Append every event whose grain the fact lacks, however late it came.
+def append_untaken(run: Run, fact: Fact) -> None:
+    """Append every event whose id the fact lacks, however late it came.
 
-    Rejected rows are tried again by every backfill, but are quarantined only once.
+    A rejected event is quarantined once, and taken again when its user is known.
     """
-    events = fact.dated(run.sources[fact.source.name])
+    with run.warehouse.change() as change:
+        add_events(change, run, fact, _untaken(run, fact), quarantine_once=True)
+
+
+def backfill(run: Run, fact: Fact) -> None:
+    """Like `append_untaken`, but pass over reports on a user's day that the fact already has."""
     table = run.warehouse[fact.table]
-    if not table.is_unwritten():
-        loaded = table.read().select(*fact.grain)
-        if fact.source.key in fact.grain:
-            missing = events.join(loaded, list(fact.grain), "left_anti")
-        else:
-            missing = lookup(
-                events, loaded.distinct(), on=fact.grain, spread_by=fact.source.key, how="left_anti"
-            )
-        events = materialize(missing)
-    append_events(run, fact, events, quarantine_once=True)
-
-
-def append_events(run: Run, fact: Fact, events: DataFrame, quarantine_once: bool = False) -> None:
-    """Key `dated` events that the fact does not hold yet and append them, all or none."""
+    if not (fact.superseded and table.exists()):
+        return append_untaken(run, fact)
+    events, grain = _untaken(run, fact), ["user_id", "date_id"]
+    sizes = partition_sizes(events, "month_id")
+    nearby = table.read().where(F.col("month_id").isin(*sizes)).select(grain)
+    loaded = likely_matches(nearby, events, grain).distinct().withColumn("is_loaded", F.lit(True))
+    events = lookup(events, materialize(loaded), on=grain, spread_by=fact.source.key)
+    with run.warehouse.change() as change:
+        change.write(fact.superseded, events.where("is_loaded"))
+        new = events.where(F.col("is_loaded").isNull())
+        add_events(change, run, fact, new, quarantine_once=True)
+
+
+def _untaken(run: Run, fact: Fact) -> DataFrame:
+    """The `dated` events that are not loaded, passed over, or still waiting for their user."""
+    events, key = fact.dated(run.sources[fact.source.name]), fact.source.key
+    if not run.warehouse[fact.table].exists():
+        return events
+    columns = [key, "month_id", "date_id"]
+    taken = [run.warehouse[spec].read() for spec in (fact.table, fact.superseded) if spec]
+    if fact.rejects:
+        rejected = fact.dated(run.warehouse[fact.rejects].read())
+        users = run.current_users()
+        waiting = lookup(rejected, users, on="user_id", spread_by=key, how="left_anti")
+        taken.append(waiting.select(columns).distinct())
+    held = union_all(rows.select(columns) for rows in taken)
+    return materialize(missing_rows(events, held, key, by=columns[1:], arrival="arrived_at"))
+
+
+def add_events(
+    change: Change,
+    run: Run,
+    fact: Fact,
+    events: DataFrame,
+    bookmark: Bookmark | None = None,
+    quarantine_once: bool = False,
+) -> None:
+    """Key `dated` events that the fact does not hold yet, and write them with the new bookmark."""
+    stored = bookmark or fact.bookmark(run.warehouse)
+    bookmark = stored.at(run.at, run.batch_id)
     sizes = partition_sizes(events, "month_id")
     if not sizes:
+        if bookmark != stored:
+            bookmark.store(change)
         return
-    rows = fact.with_keys(events, run)
+    batch = {"spread_by": fact.source.key, "sample_from": events, "row_count": sum(sizes.values())}
+    rows = fact.with_keys(events, run, partial(lookup, **batch))
     if fact.rejects:
         looked_up, is_known = materialize(rows), F.col("user_sk").isNotNull()
-        # Rejects come first: after a crash between the two writes, no row is in neither place.
-        _quarantine(run, fact, looked_up.where(~is_known), quarantine_once)
+        _quarantine(change, run, fact, looked_up.where(~is_known), quarantine_once)
         rows = looked_up.where(is_known)
-    table = run.warehouse[fact.table]
-    # Keys only grow, so the newest write holds the greatest.
+    add_rows(change, fact, rows.withColumn("created_at", moment(run.at)), sizes, run.at, bookmark)
+
+
+def add_rows(
+    change: Change,
+    fact: Fact,
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    run_at: datetime,
+    bookmark: Bookmark,
+) -> None:
+    """Number rows that have their dimension keys, about `sizes` by month, and write them."""
     keyed = assign_keys_by_file(
-        rows.withColumn("created_at", moment(run.at)),
-        table.last_write(),
+        with_key_stamps(rows, run_at),
+        bookmark.last_key,
         fact.table.key,
         partition_by="month_id",
+        split_by="awaits_user",
         row_id=fact.source.key,
         sizes=sizes,
     )
-    table.append(keyed, run.tag)
+    bookmark.store(change, change.write(fact.table, keyed).select(fact.table.key))
+
+
+def with_key_stamps(rows: DataFrame, run_at: datetime) -> DataFrame:
+    """Add or renew `keyed_at` and `awaits_user` on rows whose user has just been looked up."""
+    is_keyed = F.col("user_sk").isNotNull()
+    return rows.withColumns(
+        {
+            "keyed_at": F.when(is_keyed, moment(run_at)),
+            "awaits_user": ~is_keyed & F.col("user_id").isNotNull(),
+        }
+    )
 
 
-def _quarantine(run: Run, fact: Fact, unknown: DataFrame, once: bool) -> None:
-    quarantine = run.warehouse[fact.rejects]
-    logged = quarantine.read(tag=None if once else run.tag)
-    rejected = unknown.join(logged, fact.source.key, "left_anti")
-    quarantine.append(rejected.withColumn("rejected_at", moment(run.at)), run.tag)
+def _quarantine(change: Change, run: Run, fact: Fact, unknown: DataFrame, once: bool) -> None:
+    logged = run.warehouse[fact.rejects].read()
+    if not once:
+        logged = logged.where(F.col("rejected_at") == moment(run.at))
+    if run.batch_id is None:
+        unknown = unknown.join(logged, fact.source.key, "left_anti")
+    change.write(fact.rejects, unknown.withColumn("rejected_at", moment(run.at)))
 
 
 def read_resolved(warehouse: Warehouse, fact: Fact) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The two ways to load the warehouse. Pick one per warehouse and run it on a schedule.
+"""The ways to load the warehouse. Run one on a schedule; the two that keep history can be mixed.
 
-A load that fails is simply started again with the same arguments. Every write is atomic, the
-facts skip what they hold, and bookmarks move only after their rows are stored.
+A load that fails is simply started again with the same arguments. Every change is atomic, the
+facts skip what they hold, and a bookmark moves in the same change as its rows. Missing tables are
+created by their first write.
 """
 
 from collections.abc import Iterable
@@ -9,14 +10,16 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from holdfast.plans.warehouse import dimensions
-from holdfast.plans.warehouse.bookmarks import NEVER_LOADED, job_name, read_bookmarks, record_run
-from holdfast.plans.warehouse.facts import FACTS, Fact, Run, append_since, backfill
+from holdfast.plans.warehouse.bookmarks import NEVER_LOADED, mark_run, read_bookmarks
+from holdfast.plans.warehouse.facts import FACTS, Fact, Run, append_since, append_untaken, backfill
+from holdfast.plans.warehouse.repair import repair_user_keys
 from holdfast.plans.warehouse.star import Warehouse
 from holdfast.runtime import concurrently, utc_now
 from holdfast.sources import Sources
 
 GOLD_MARKER = "run_gold_load"
 SIMPLE_MARKER = "run_simple_load"
+CATCH_UP_MARKER = "run_catch_up_load"
 
 
 def gold_load(
@@ -30,7 +33,7 @@ def gold_load(
     run = _begin(sources, location, run_at, GOLD_MARKER)
     merge_dimensions(run, keep_history=True)
     append_from_bookmarks(run, FACTS, look_back)
-    record_run(run, FACTS, GOLD_MARKER)
+    mark_run(run.warehouse, GOLD_MARKER, run.at)
     return run.warehouse
 
 
@@ -39,10 +42,33 @@ def simple_load(sources: Sources, location: str, run_at: datetime | None = None)
     run = _begin(sources, location, run_at or utc_now(), SIMPLE_MARKER)
     merge_dimensions(run, keep_history=False)
     concurrently(sources.spark, [partial(backfill, run, fact) for fact in FACTS])
-    record_run(run, [], SIMPLE_MARKER)
+    mark_run(run.warehouse, SIMPLE_MARKER, run.at)
     return run.warehouse
 
 
+def catch_up_load(sources: Sources, location: str, run_at: datetime) -> Warehouse:
+    """The load that misses nothing: late events are taken, and those of late users get their key.
+
+    User history is kept. Of the dimensions, only the two that the facts refer to are merged.
+    """
+    run = _begin(sources, location, run_at, CATCH_UP_MARKER)
+    merge_fact_dimensions(run)
+    repair_user_keys(run.warehouse, sources["churn_labels"], run.at)
+    concurrently(sources.spark, [partial(append_untaken, run, fact) for fact in FACTS])
+    mark_run(run.warehouse, CATCH_UP_MARKER, run.at)
+    return run.warehouse
+
+
+def merge_fact_dimensions(run: Run) -> None:
+    """Bring the user history and the notification types up to date."""
+    sources, warehouse = run.sources, run.warehouse
+    steps = [
+        partial(dimensions.merge_user_history, warehouse, sources["users"], run.at),
+        partial(dimensions.merge_notification_types, warehouse, sources["notifications"], run.at),
+    ]
+    concurrently(warehouse.spark, steps)
+
+
 def merge_dimensions(run: Run, keep_history: bool) -> None:
     """Bring all six dimensions up to date. Only courses wait, for their languages."""
     sources, warehouse = run.sources, run.warehouse
@@ -65,22 +91,21 @@ def merge_dimensions(run: Run, keep_history: bool) -> None:
 def append_from_bookmarks(
     run: Run, facts: Iterable[Fact], look_back: timedelta = timedelta(0)
 ) -> None:
-    """Append to each fact from its stored bookmark on. `record_run` then moves the bookmarks."""
-    bookmarks = read_bookmarks(run.warehouse)
+    """Append to each fact from its stored bookmark on, and move that to the run's time."""
 
     def append(fact: Fact) -> None:
-        bookmark = bookmarks.get(job_name(fact))
-        append_since(run, fact, bookmark - look_back if bookmark else NEVER_LOADED)
+        bookmark = fact.bookmark(run.warehouse)
+        append_since(run, fact, max(bookmark.last_load_ts - look_back, NEVER_LOADED), bookmark)
 
     concurrently(run.warehouse.spark, [partial(append, fact) for fact in facts])
 
 
 def _begin(sources: Sources, location: str, run_at: datetime, marker: str) -> Run:
-    """Create what is missing, and refuse a run that would corrupt the user dimension."""
+    """Refuse a run that would corrupt the user dimension."""
     warehouse = Warehouse(sources.spark, location)
-    warehouse.create()
     bookmarks = read_bookmarks(warehouse)
-    if bookmarks.keys() & ({GOLD_MARKER, SIMPLE_MARKER} - {marker}):
+    other_kind = {GOLD_MARKER, CATCH_UP_MARKER} if marker == SIMPLE_MARKER else {SIMPLE_MARKER}
+    if bookmarks.keys() & other_kind:
         raise ValueError(f"{location} is filled by the other kind of load")
     if run_at < bookmarks.get(marker, NEVER_LOADED):
         raise ValueError(f"{location} was last loaded at {bookmarks[marker]}, after {run_at}")

@@ -1,42 +1,31 @@
 """Offering the star schema to other readers by name."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.frames import union_labelled
 from holdfast.plans.warehouse.load import gold_load
 from holdfast.plans.warehouse.replay import last_two_runs
-from holdfast.plans.warehouse.star import DIMENSIONS, ETL_METADATA, FACT_TABLES, Warehouse
+from holdfast.plans.warehouse.star import FACT_TABLES, Warehouse
 from holdfast.sources import output_table
 
-PUBLISHED_TABLES = (*DIMENSIONS, *FACT_TABLES, ETL_METADATA)
 FACT_COUNTS = dict(zip(("activity_rows", "session_rows", "notification_rows"), FACT_TABLES))
 
 
 def publish(spark: SparkSession, location: str, namespace: str) -> None:
     """Let every session of the catalog query the warehouse's tables as `<namespace>.<table>`.
 
-    The names are permanent views of the folders. They show each later load without a refresh, and
-    dropping them drops no data.
+    The namespace and its tables are created if absent. They show each later commit whole and
+    without a refresh, and dropping them drops no data.
     """
-    warehouse, schema = Warehouse(spark, location), _quoted(namespace)
-    warehouse.create()
-    home = f"{location}/_namespace"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {{home}}", home=home)
-    for spec in PUBLISHED_TABLES:
-        table = warehouse[spec]
-        table.settle()
-        rows = f"SELECT {', '.join(map(_quoted, spec.columns))} FROM parquet.{_quoted(table.path)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{spec.name} AS {rows}")
+    Warehouse(spark, location).publish(namespace)
 
 
 def rows_by_month_and_plan(spark: SparkSession, namespace: str) -> DataFrame:
     """Count the published facts and their users by month, 0 if off the calendar, and by plan."""
 
     def named(table: str) -> DataFrame:
-        return spark.table(f"{_quoted(namespace)}.{table}")
+        return spark.table(f"`{namespace}`.{table}")
 
     facts = {n: named(spec.name).select("date_id", "user_sk") for n, spec in FACT_COUNTS.items()}
     month = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
@@ -60,10 +49,10 @@ def warehouse_publish(
 
     Without a `namespace`, a new one is made up.
     """
-    namespace = namespace or f"star_{uuid.uuid4().hex}"
     reader = spark.newSession()
     runs = last_two_runs(spark, data_dir, output)
     location = runs[-1].warehouse.folder
+    namespace = namespace or runs[-1].warehouse.default_namespace()
     reports = output_table(spark, location, "published_counts")
     for run_no, run in enumerate(runs, start=1):
         gold_load(run.sources, location, run.at)
@@ -71,7 +60,3 @@ def warehouse_publish(
         seen = rows_by_month_and_plan(reader, namespace)
         reports.append(seen.select(F.lit(run_no).alias("run_no"), "*"))
     return reports.read()
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

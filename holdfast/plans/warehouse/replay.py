@@ -3,14 +3,15 @@
 A replay builds its tables from nothing, so its `output` folder must not hold a warehouse yet.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
 from holdfast.plans.warehouse.facts import Run
-from holdfast.plans.warehouse.star import ALL_TABLES, Warehouse
+from holdfast.plans.warehouse.star import Warehouse
 from holdfast.policy import PREVIOUS_LOAD_AT, READ_AT
 from holdfast.sources import Sources
 from holdfast.sources.files import DIMENSION_SOURCES
@@ -29,8 +30,24 @@ def last_two_runs(
     snapshots: Iterable[str] = DIMENSION_SOURCES,
 ) -> list[Run]:
     """The previous run, which sees these tables' snapshots and what had arrived, and this one."""
+    return runs_at(spark, data_dir, output, PREVIOUS_LOAD_AT, snapshots=snapshots)
+
+
+def runs_at(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    *times: datetime,
+    snapshots: Iterable[str] = DIMENSION_SOURCES,
+) -> list[Run]:
+    """A run at each of these past times, like the first of `last_two_runs`, and then this one."""
     sources = Sources(spark, data_dir)
-    return _runs(sources, output, [sources.as_of(PREVIOUS_LOAD_AT, snapshots)])
+    return _runs(sources, output, [sources.as_of(time, snapshots) for time in times])
+
+
+def number_among(runs: Sequence[Run], stamp: str) -> Column:
+    """Which of the runs, from 1, a timestamp column points to; null for null."""
+    return F.array_position(F.array(*[moment(run.at) for run in runs]), F.col(stamp)).cast("int")
 
 
 def run_number(stamp: str) -> Column:
@@ -40,7 +57,7 @@ def run_number(stamp: str) -> Column:
 
 def _runs(sources: Sources, output: str | None, past: Iterable[Sources]) -> list[Run]:
     warehouse = Warehouse(sources.spark, output)
-    if output and not all(warehouse[spec].is_unwritten() for spec in ALL_TABLES):
+    if warehouse.versions():
         raise FileExistsError(f"{output} already holds a warehouse; a replay needs a new folder")
     earlier = [Run(then, warehouse, then.seen_at) for then in past]
     return [*earlier, Run(sources, warehouse, READ_AT)]

@@ -1,9 +1,12 @@
 """A log of every changed value in a table, and a replica that is kept current from it alone.
 
-A write's tag is the time of the newest change in it. So the position of the log and that of the
-replica are stored in the same step as their rows, and either step can be repeated safely.
+The position of the log and that of the replica are committed with their rows, so either step can
+be repeated safely. The replica lies in buckets, and only those with a changed row are rewritten.
 """
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -11,11 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
+from holdfast.operators.bloom import likely_matches
 from holdfast.operators.constraints import ConstraintError
-from holdfast.operators.frames import record, union_labelled
+from holdfast.operators.frames import literal_frame, record, union_labelled
 from holdfast.operators.merge import net_changes
 from holdfast.policy import READ_AT
-from holdfast.runtime import concurrently, scratch_folder, unshuffled_if_small
+from holdfast.runtime import (
+    concurrently,
+    fits_broadcast,
+    input_bytes,
+    materialize,
+    scratch_folder,
+    unshuffled_if_small,
+)
 from holdfast.schemas import (
     BIGINT,
     DOUBLE,
@@ -26,7 +37,8 @@ from holdfast.schemas import (
     Field,
     TableSpec,
 )
-from holdfast.sources import Sources, Table
+from holdfast.sources import Sources, TableGroup
+from holdfast.sources.table_group import PART, Change, gathered
 
 CHANGE_LOG = TableSpec(
     "change_log",
@@ -39,7 +51,7 @@ CHANGE_LOG = TableSpec(
         Field("new_double", DOUBLE),
     ),
 )
-_POSITION = "through-%Y%m%dT%H%M%S%f"
+POSITIONS = TableSpec("positions", (Field("step", STRING), Field("reached", TIMESTAMP)))
 
 
 class Replication:
@@ -47,12 +59,14 @@ class Replication:
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spec = spec
-        self.log = Table(spark, f"{folder}/{CHANGE_LOG.name}/{spec.name}", CHANGE_LOG.schema)
-        self.replica = Table.of(spark, f"{folder}/replica", spec)
+        self.tables = TableGroup(spark, f"{folder}/{spec.name}")
+        self.log, self.replica = self.tables[CHANGE_LOG], self.tables[spec]
+        self.positions = dict.fromkeys(("logged", "applied"), datetime.min)
+        self.positions.update(self.tables[POSITIONS].read().collect())
 
     def capture(self, before: DataFrame, after: DataFrame, at: datetime) -> None:
         """Log each value that differs, unless the log has reached `at`. No row means all null."""
-        if at <= _position(self.log):
+        if at <= self.positions["logged"]:
             return
         old, new = F.col("old"), F.col("new")
         operation = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
@@ -78,12 +92,12 @@ class Replication:
             .where("differs")
             .withColumns({"captured_at": moment(at), "operation": operation})
         )
-        self.log.compact()
-        self.log.append(changes, at.strftime(_POSITION))
+        with self._advancing("logged", at) as capture:
+            capture.replace(CHANGE_LOG, changes, _log_part(at))
 
     def apply(self) -> None:
         """Bring the replica to the end of the log, however many captures it is behind."""
-        applied, logged = _position(self.replica), _position(self.log)
+        applied, logged = self.positions["applied"], self.positions["logged"]
         if applied >= logged:
             return
 
@@ -97,14 +111,30 @@ class Replication:
             changed = F.when(change.isNotNull(), change["value"].cast(field.type))
             return changed.otherwise(F.col(field.name)).alias(field.name)
 
-        rows = (
-            unshuffled_if_small(self.log.read().where(F.col("captured_at") > moment(applied)))
-            .groupBy(F.col("row_id").alias(self.spec.key))
+        key, stored = self.spec.key, self.replica.placed()
+        unapplied = self.log.placed().where(F.col(PART) > _log_part(applied))
+        changes = (
+            unshuffled_if_small(unapplied)
+            .groupBy(F.col("row_id").alias(key))
             .agg(F.struct(*map(last_change, self.spec.fields)).alias("changes"))
-            .join(unshuffled_if_small(self.replica.read()), self.spec.key, "full")
-            .select(*map(value, self.spec.fields))
         )
-        self.replica.replace(rows.dropna(subset=self.spec.key), logged.strftime(_POSITION))
+        homes = stored.select(key, PART)
+        if not fits_broadcast(homes):
+            homes = likely_matches(homes, unapplied.withColumnRenamed("row_id", key), [key])
+        size = input_bytes(stored if self.replica.exists() else unapplied)
+        bucket = F.coalesce(PART, _bucket_for_new_row(key, size))
+        changes = materialize(changes.join(homes, key, "left").withColumn(PART, bucket))
+
+        touched = self.replica.partitions_of(unshuffled_if_small(changes))
+        neighbours = stored.where(self.replica.partition_name().isin(touched))
+        rows = (
+            unshuffled_if_small(changes)
+            .join(unshuffled_if_small(neighbours), [key, PART], "full")
+            .select(*map(value, self.spec.fields), PART)
+            .dropna(subset=key)
+        )
+        with self._advancing("applied", logged) as change:
+            change.write(self.spec, gathered(rows, self.spec), replacing=touched)
 
     def verify(self, present: DataFrame) -> None:
         """Raise `ConstraintError` unless the replica equals `present`."""
@@ -112,6 +142,15 @@ class Replication:
         if difference:
             raise ConstraintError(f"The replica of {self.spec.name} differs in row {difference[0]}")
 
+    @contextmanager
+    def _advancing(self, step: str, reached: datetime) -> Iterator[Change]:
+        """A change that also moves the position of `step`."""
+        with self.tables.change() as change:
+            yield change
+            position = literal_frame(change.spark, [record(step=step, reached=moment(reached))])
+            change.replace(POSITIONS, position, part=step)
+        self.positions[step] = reached
+
 
 def source_change_replication(
     spark: SparkSession, data_dir: str, output: str | None = None, read_at: datetime = READ_AT
@@ -138,6 +177,12 @@ def source_change_replication(
     return union_labelled("table_name", dict(zip(SNAPSHOTS, logs)))
 
 
-def _position(table: Table) -> datetime:
-    commits = table.commits()
-    return datetime.strptime(commits[-1].tag, _POSITION) if commits else datetime.min
+def _log_part(at: datetime) -> str:
+    """The name of a capture's part of the log. The names sort like the times."""
+    return f"at-{at.year:04d}{at:%m%dT%H%M%S%f}"
+
+
+def _bucket_for_new_row(key: str, table_bytes: int) -> Column:
+    """One of 4 buckets for 30 kB, or of 580 for 100 GB. Stored rows stay where they are."""
+    buckets = max(math.ceil(table_bytes ** (1 / 3) / 8), 1)
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")

@@ -1,8 +1,11 @@
 """The tables of the star schema, and the folder that holds them."""
 
+import uuid
+from functools import cache, partial
+
 from pyspark.sql import SparkSession
 
-from holdfast.runtime import concurrently, scratch_folder
+from holdfast.runtime import scratch_folder
 from holdfast.schemas import (
     BIGINT,
     BOOLEAN,
@@ -19,7 +22,8 @@ from holdfast.schemas import (
     Field,
     TableSpec,
 )
-from holdfast.sources import Table
+from holdfast.sources import TableGroup
+from holdfast.sources.catalog import Namespace, published_names
 
 # The source columns that the warehouse carries unchanged.
 COURSE_ATTRIBUTES = (
@@ -80,6 +84,7 @@ DIM_USER = TableSpec(
         Field("is_current", BOOLEAN),
         Field("record_hash", STRING),
     ),
+    partition_by=("is_current",),
 )
 
 DIM_DEVICE = TableSpec(
@@ -98,17 +103,23 @@ DIM_NOTIFICATION_TYPE = TableSpec(
 
 
 def _fact(name: str, key: str, source: TableSpec, *fields: Field) -> TableSpec:
-    """A fact keeps its source's id, so a load can tell which rows it already has."""
+    """A fact keeps its source's ids, so a load can tell which rows it has and whose they are.
+
+    `created_at` is when an event was taken, and `keyed_at` when it got its user key. Rows whose
+    user may yet turn up lie apart, so giving them their key rewrites no other row.
+    """
     keys = (Field(key, BIGINT), source.fields[0], Field("date_id", INT), Field("user_sk", BIGINT))
-    stamps = (Field("created_at", TIMESTAMP), Field("month_id", INT))
-    return TableSpec(name, (*keys, *fields, *stamps), partition_by=("month_id",))
+    stamps = (Field("created_at", TIMESTAMP), Field("keyed_at", TIMESTAMP))
+    places = (Field("awaits_user", BOOLEAN), Field("month_id", INT))
+    columns = (*keys, *source.pick("user_id"), *fields, *stamps, *places)
+    return TableSpec(name, columns, partition_by=("awaits_user", "month_id"))
 
 
 FACT_DAILY_ACTIVITY = _fact(
     "fact_daily_activity",
     "fact_sk",
     DAILY_ACTIVITY,
-    *DAILY_ACTIVITY.pick("user_id", *ACTIVITY_MEASURES),
+    *DAILY_ACTIVITY.pick(*ACTIVITY_MEASURES),
     Field("churn_flag", BOOLEAN),
 )
 
@@ -132,6 +143,11 @@ REJECTED_ACTIVITY = TableSpec(
     "rejected_daily_activity", (*DAILY_ACTIVITY.fields, Field("rejected_at", TIMESTAMP))
 )
 
+# Reports that a backfill passed over, because the fact already had their user and day.
+SUPERSEDED_ACTIVITY = TableSpec(
+    "superseded_daily_activity", FACT_DAILY_ACTIVITY.pick("activity_id", "date_id", "month_id")
+)
+
 ETL_METADATA = TableSpec(
     "etl_metadata",
     (
@@ -139,33 +155,45 @@ ETL_METADATA = TableSpec(
         Field("table_name", STRING),
         Field("last_load_ts", TIMESTAMP),
         Field("last_rows_processed", BIGINT),
+        Field("last_key", BIGINT),
+        Field("last_batch_id", BIGINT),
     ),
 )
 
 DIMENSIONS = (DIM_DATE, DIM_LANGUAGE, DIM_COURSE, DIM_USER, DIM_DEVICE, DIM_NOTIFICATION_TYPE)
 FACT_TABLES = (FACT_DAILY_ACTIVITY, FACT_SESSION, FACT_NOTIFICATION)
-ALL_TABLES = (*DIMENSIONS, *FACT_TABLES, REJECTED_ACTIVITY, ETL_METADATA)
+PUBLISHED_TABLES = (*DIMENSIONS, *FACT_TABLES, ETL_METADATA)
+ALL_TABLES = (*PUBLISHED_TABLES, REJECTED_ACTIVITY, SUPERSEDED_ACTIVITY)
 
 
-class Warehouse:
+class Warehouse(TableGroup):
     """A star schema in a folder, by default a fresh one in shared scratch space.
 
     All that a load knows, it reads from the tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = folder or scratch_folder(spark, "warehouse")
-        self._tables: dict[str, Table] = {}
-
-    def __getitem__(self, spec: TableSpec) -> Table:
-        if spec.name not in self._tables:
-            self._tables[spec.name] = Table.of(self.spark, self.folder, spec)
-        return self._tables[spec.name]
-
-    def create(self) -> None:
-        """Create the folder and whichever tables are absent, empty and typed."""
-        concurrently(self.spark, [self[spec].create for spec in ALL_TABLES])
+        super().__init__(spark, folder or scratch_folder(spark, "warehouse"))
+        self._namespace = cache(partial(Namespace, self, PUBLISHED_TABLES))
+
+    def publish(self, namespace: str) -> None:
+        """Let every session of the catalog query the tables as `<namespace>.<table>`.
+
+        The names follow each later commit of a job that uses this catalog.
+        """
+        self._namespace(namespace.lower()).create()
+
+    def namespaces(self) -> list[Namespace]:
+        """The namespaces of the session's catalog that show this warehouse."""
+        return list(filter(Namespace.exists, map(self._namespace, published_names(self))))
+
+    def default_namespace(self) -> str:
+        """A name that depends on the folder alone."""
+        return f"star_{uuid.uuid5(uuid.NAMESPACE_URL, self.home.address()).hex}"
+
+    def announce(self) -> None:
+        for namespace in self.namespaces():
+            namespace.switch()
 
     def register_views(self) -> None:
         """Let `spark.sql` query the tables, as they stand now, under their own names."""

@@ -6,9 +6,10 @@ from datetime import date, datetime
 HISTORY_START = date(2023, 9, 1)
 CUT_OFF = date(2025, 8, 31)
 
-# When the source tables were read, and when the warehouse load before that one ran.
+# When the source tables were read, and when the two warehouse loads before that one ran.
 READ_AT = datetime(2025, 9, 1, 12)
 PREVIOUS_LOAD_AT = datetime(2025, 6, 1, 12)
+EARLIER_LOAD_AT = datetime(2025, 3, 1, 12)
 
 # A learner who is idle for longer than this is dormant, and then churned.
 DORMANT_AFTER_DAYS = 7

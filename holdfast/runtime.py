@@ -45,10 +45,20 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if name.startswith(prefix))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths under it that fit a glob pattern."""
-        found = self._files.globStatus(self._locate(f"{self.path}/{pattern}")) or []
-        return [entry.getPath().toString() for entry in found]
+    def partition_names(self, depth: int) -> list[str]:
+        """The paths like `year=2025/month=1` that lie under it, `depth` levels deep."""
+        found = self._files.globStatus(self._locate(self.path + "/*=*" * depth)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def address(self) -> str:
+        """Its absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._locate(self.path)).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._locate(self.path))
+
+    def make(self) -> None:
+        self._files.mkdirs(self._locate(self.path))
 
     def version(self) -> tuple[int, int]:
         """Its time of change and its size, which tell that it has been rewritten."""
@@ -148,9 +158,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= ONE_TASK_BYTES
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads is small enough for one task."""
+    return input_bytes(rows) <= ONE_TASK_BYTES
+
+
 def unshuffled_if_small(rows: DataFrame) -> DataFrame:
     """Compute `rows` in one task if all that it reads is small, so grouping needs no shuffle."""
-    return rows.coalesce(1) if input_bytes(rows) <= ONE_TASK_BYTES else rows
+    return rows.coalesce(1) if reads_little(rows) else rows
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:

@@ -1,6 +1,7 @@
 """Reading the source tables and writing results."""
 
 from holdfast.sources.files import Sources
-from holdfast.sources.table import Table, UpsertTable, output_table
+from holdfast.sources.table import Table, output_table
+from holdfast.sources.table_group import TableGroup
 
-__all__ = ["Sources", "Table", "UpsertTable", "output_table"]
+__all__ = ["Sources", "Table", "TableGroup", "output_table"]

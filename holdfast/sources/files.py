@@ -50,5 +50,6 @@ class Sources:
         return sorted(row.snapshot_at for row in times.distinct().collect())
 
     def _read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SOURCE_TABLES[name].schema)
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        spec = SOURCE_TABLES[name]
+        files = self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{name}.parquet")
+        return files.selectExpr(*spec.columns)

@@ -1,42 +1,22 @@
-"""Parquet outputs that change all at once or not at all.
+"""Parquet outputs that are written to a hidden folder and renamed into place once complete.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append can leave
-half a job behind. Here a write goes to a hidden folder, which is renamed once it is complete:
-
-    <path>/commit=<number>-<since>-<random>.<tag>/part-*.parquet
-
-It takes the place of the commits from number `since` on. So a job may read the table that it
-replaces, a crash leaves the table as it was, a tag tells a restarted job whether its write has
-landed, and any Parquet reader of `<path>` sees each row once. Each table has one writer at a time.
+half a job behind. Here a job may read the table that it replaces, a crash leaves the table as it
+was, and no Parquet reader of the folder sees a row twice. Each table has one writer at a time.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from holdfast.operators.frames import empty_frame
+from holdfast.operators.frames import empty_frame, typed_as
 from holdfast.runtime import Folder, scratch_folder
 from holdfast.schemas import TableSpec
 
 Check = Callable[[DataFrame], None]
 
-CREATED = "created"
-MERGED_AT_ONCE = 16
-
-
-class Commit(NamedTuple):
-    """One finished write, and the `name` of its folder."""
-
-    number: int
-    since: int
-    tag: str
-    name: str
-
 
 class Table:
     """A stored table. Without a `schema` it takes the columns of whatever is written to it."""
@@ -53,6 +33,7 @@ class Table:
         self.schema = schema
         self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
+        self._ready = self._folder / "_ready"
         self._written_here: set[str] = set()
 
     @classmethod
@@ -60,140 +41,77 @@ class Table:
         """The table that `spec` describes, under its own name in `folder`."""
         return cls(spark, f"{folder}/{spec.name}", spec.schema, spec.partition_by)
 
-    def commits(self) -> list[Commit]:
-        """The writes that make up the table, oldest first."""
-        live = []
-        for name in sorted(self._folder.names("commit="), reverse=True):
-            number, since, tag = re.fullmatch(r"commit=(\d+)-(\d+)-\w+\.(.*)", name).groups()
-            if not live or int(number) < live[-1].since:
-                live.append(Commit(int(number), int(since), tag, name))
-        return live[::-1]
-
     def exists(self) -> bool:
-        return bool(self.commits())
+        return any(self._home().names("write="))
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has landed. Merged commits keep their newest tag."""
-        return any(commit.tag == tag for commit in self.commits())
-
-    def is_unwritten(self) -> bool:
-        """Whether the table is absent, or was created and has not been written to since."""
-        return all(commit.tag == CREATED for commit in self.commits())
+        """Whether the table holds a write with this tag."""
+        return any(name.endswith(f".{tag}") for name in self._home().names("write="))
 
-    def read(self, tag: str | None = None) -> DataFrame:
-        """The rows, or just those written under `tag`, for use until the table is next replaced."""
-        return self._rows([commit for commit in self.commits() if tag in (None, commit.tag)])
-
-    def read_partitions(self, pattern: str) -> DataFrame:
-        """The rows of the partitions that fit a pattern like `day={1,2}`; no others are listed."""
-        return self._scan(self.commits(), pattern).drop("commit")
-
-    def last_write(self) -> DataFrame:
-        """The rows of the newest write. On a partitioned table, an empty append is no write."""
-        return self._rows(self.commits()[-1:])
+    def read(self) -> DataFrame:
+        """The rows, for use until the table is next replaced."""
+        if not self.exists():
+            if not self.schema:
+                raise FileNotFoundError(f"No table at {self.path}")
+            return empty_frame(self.spark, self.schema)
+        if not self.schema:
+            return self.spark.read.parquet(self._home().path).drop("write")
+        schema = StructType([*self.schema, StructField("write", StringType())])
+        return self.spark.read.schema(schema).parquet(self._home().path).select(self.schema.names)
 
     def create(self) -> None:
         """Store the table as empty and typed, unless it exists."""
         if not self.exists():
-            self._write(empty_frame(self.spark, self.schema), self._next(CREATED, since=0))
+            self.append(empty_frame(self.spark, self.schema))
 
     def replace(self, rows: DataFrame, tag: str = "untagged", check: Check | None = None) -> None:
         """Make `rows` the contents. `check` sees them as written; if it raises, nothing changes."""
-        self._write(rows, self._next(tag, since=0), check)
+        self._write(rows, self._ready, tag, check)
+        self.settle()
 
     def append(self, rows: DataFrame, tag: str = "untagged", check: Check | None = None) -> None:
         """Add `rows`, checked as in `replace`."""
-        self._write(rows, self._next(tag), check, even_if_empty=not self.partition_by)
-
-    def compact(self) -> None:
-        """Merge the newest commits once enough are alike, so a row is rewritten log(n) times."""
-        while len(newest := self.commits()[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE:
-            first, last = newest[0], newest[-1]
-            if first.number - first.since > 2 * (last.number - last.since):
-                return
-            merged = self._rows(newest).hint("rebalance", *self.partition_by)
-            self._write(merged, self._next(last.tag, first.since))
+        self._write(rows, self._folder, tag, check)
 
     def move_partitions(self, partitions: Sequence[str], target: "Table") -> None:
         """Rename partitions such as `month_id=202401` into a table on the same file system."""
-        for commit in self.commits():
-            source, destination = self._folder / commit.name, target._folder / target._next("moved")
+        for name in self._folder.names("write="):
+            source = self._folder / name
             for partition in sorted(set(partitions).intersection(source.names())):
-                (source / partition).move_to(destination / partition)
+                (source / partition).move_to(target._folder / name / partition)
 
     def settle(self) -> None:
-        """Hide the replaced commits. Those of this object go; all others stay, in `_replaced`."""
-        for name in set(self._folder.names("commit=")) - {c.name for c in self.commits()}:
-            if name in self._written_here:
-                self._written_here.remove(name)
-                (self._folder / name).delete()
-            else:
-                (self._folder / name).move_to(self._folder / "_replaced" / name)
+        """Put a finished replacement in place. What other runs wrote is kept, in `_replaced`."""
+        for replacement in self._ready.names("write="):
+            for name in self._folder.names("write="):
+                if name in self._written_here:
+                    (self._folder / name).delete()
+                else:
+                    (self._folder / name).move_to(self._folder / "_replaced" / name)
+            (self._ready / replacement).move_to(self._folder / replacement)
 
     def unused_folders(self) -> list[str]:
-        """The earlier versions and unfinished writes that other runs have left. None is read."""
+        """The earlier contents and unfinished writes that other runs have left. None is read."""
         parents = (self._folder / "_replaced", self._folder / "_unfinished")
         return sorted((parent / name).path for parent in parents for name in parent.names())
 
-    def _next(self, tag: str, since: int | None = None) -> str:
-        commits = self.commits()
-        number = commits[-1].number + 1 if commits else 1
-        if since is None:
-            since = 0 if commits and commits[-1].tag == CREATED else number
-        return f"commit={number:09d}-{since}-{uuid.uuid4().hex[:8]}.{tag}"
+    def _home(self) -> Folder:
+        """Where the rows are: a job may have stopped before it could `settle` its replacement."""
+        return self._ready if any(self._ready.names("write=")) else self._folder
 
-    def _write(
-        self, rows: DataFrame, name: str, check: Check | None = None, even_if_empty: bool = True
-    ) -> None:
+    def _write(self, rows: DataFrame, into: Folder, tag: str, check: Check | None) -> None:
         self.schema = (self.schema or rows.schema).toNullable()
-        typed = rows.selectExpr(*[f"`{column}`" for column in self.schema.names]).to(self.schema)
+        name = f"write={uuid.uuid4().hex}.{tag}"
         draft = self._folder / "_unfinished" / name
-        partition_by = [] if name.endswith(f".{CREATED}") else self.partition_by
         try:
-            typed.write.parquet(draft.path, partitionBy=partition_by)
+            typed_as(rows, self.schema).write.parquet(draft.path, partitionBy=self.partition_by)
             if check:
                 check(self.spark.read.schema(self.schema).parquet(draft.path))
-            if even_if_empty or any(draft.names(f"{partition_by[0]}=")):
-                draft.move_to(self._folder / name)
-                self._written_here.add(name)
+            self.settle()
+            draft.move_to(into / name)
+            self._written_here.add(name)
         finally:
             draft.delete()
-        self.settle()
-
-    def _rows(self, commits: list[Commit]) -> DataFrame:
-        return self._scan(commits).drop("commit")
-
-    def _scan(self, commits: list[Commit], pattern: str | None = None) -> DataFrame:
-        folders = [self._folder / c.name for c in commits if c.tag != CREATED or not self.schema]
-        paths = [path for f in folders for path in (f.matching(pattern) if pattern else [f.path])]
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema:
-            schema = StructType([*self.schema, StructField("commit", StringType())])
-            if not paths:
-                return empty_frame(self.spark, schema)
-            return reader.schema(schema).parquet(*paths).select(schema.names)
-        if not paths:
-            raise FileNotFoundError(f"No table at {self.path}")
-        return reader.parquet(*paths)
-
-
-class UpsertTable(Table):
-    """One row per key, for streams: an upsert writes only its rows, and `read` takes the newest."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite `rows`, which hold each key once. Doing so twice is harmless."""
-        self.compact()
-        self.append(rows)
-
-    def _rows(self, commits: list[Commit]) -> DataFrame:
-        if len(commits) < 2:
-            return super()._rows(commits)
-        newest = F.max_by(F.struct(*self.schema.names), "commit").alias("newest")
-        return self._scan(commits).groupBy(self.key).agg(newest).select("newest.*")
 
 
 def output_table(spark: SparkSession, output: str | None, name: str) -> Table:

@@ -3,6 +3,8 @@
 A job takes what has arrived, stops, and returns its stored result. Run it again with the same
 `output` and it resumes from its checkpoint there. Pass `every` to keep it running instead. No job
 uses a watermark, because events come months late and none may be dropped.
+
+Results are kept by Spark's file sink and state store; the facts go to a warehouse.
 """
 
 from holdfast.streaming.conversions import stream_notification_conversions

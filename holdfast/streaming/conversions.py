@@ -1,31 +1,45 @@
 """Matching clicked notifications with the sessions that follow them.
 
 A stream-stream join would have to keep both streams in state forever, and would pair every click
-of a busy account with every one of its sessions. Instead each batch is added to a narrow log,
-partitioned by date, and only the clicks that it could affect are matched afresh.
+of a busy account with every one of its sessions. Three short streams do the work instead:
+
+1. Clicks and sessions are appended to one narrow log, partitioned by month.
+2. For each addition, the clicks that it can affect are matched afresh against the log.
+3. The state store keeps each click's earliest match. So a late, earlier session takes over, and a
+   match that the second stream wrote twice counts once.
 """
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.dates import day_of, duration, moment
+from holdfast.functions.dates import day_of, duration, moment, month_id
 from holdfast.operators.frames import record
 from holdfast.operators.joins import asof_join
-from holdfast.runtime import materialize
+from holdfast.runtime import Folder, materialize
 from holdfast.schemas import (
     BIGINT,
     BOOLEAN,
     DATE,
+    INT,
     NOTIFICATIONS,
     SESSIONS,
     TIMESTAMP,
     Field,
     TableSpec,
 )
-from holdfast.sources import Table, UpsertTable
-from holdfast.streaming.feeds import arriving, dates_in, run_batches
+from holdfast.streaming.feeds import (
+    arriving,
+    read_files,
+    read_state,
+    run_streams,
+    to_batches,
+    to_files,
+    to_state,
+)
 
 CONVERSION_WINDOW = timedelta(hours=1)
 
@@ -36,50 +50,64 @@ EVENT_LOG = TableSpec(
         Field("user_id", BIGINT),
         Field("happened_at", TIMESTAMP),
         Field("is_click", BOOLEAN),
-        Field("batch_id", BIGINT),
         Field("event_date", DATE),
+        Field("month_id", INT),
     ),
-    partition_by=("event_date",),
+    partition_by=("month_id",),
 )
 
-CONVERSIONS = TableSpec(
-    "conversions",
+# With the session first, so that the smallest of a click's matches is the one that counts.
+MATCHES = TableSpec(
+    "matches",
     (
+        *SESSIONS.pick("session_start", "session_id"),
         *NOTIFICATIONS.pick("notification_id", "user_id", "sent_date"),
-        *SESSIONS.pick("session_id", "session_start"),
     ),
 )
+CONVERSIONS = TableSpec("conversions", (NOTIFICATIONS.fields[0], Field("match", MATCHES.schema)))
 
 
 def stream_notification_conversions(
     spark: SparkSession, inbox: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Find each clicked notification's earliest session within the hour, whichever comes first."""
-    log = Table.of(spark, output, EVENT_LOG)
-    conversions = UpsertTable(
-        spark, f"{output}/{CONVERSIONS.name}", CONVERSIONS.schema, [CONVERSIONS.key]
-    )
+    matches = Folder(spark, f"{output}/{MATCHES.name}")
+
+    def match(arrived: DataFrame, _: int) -> None:
+        log = read_files(spark, output, EVENT_LOG)
+        found = _first_sessions(materialize(_to_rematch(log, arrived)))
+        found.select(MATCHES.columns).write.parquet(matches.path, mode="append")
+
+    def streams() -> Iterator[tuple[TableSpec, DataStreamWriter]]:
+        yield EVENT_LOG, to_files(_events(spark, inbox), output, EVENT_LOG)
+        matches.make()
+        yield MATCHES, to_batches(arriving(spark, output, EVENT_LOG), match)
+        by_click = arriving(spark, output, MATCHES).groupBy("notification_id")
+        yield CONVERSIONS, to_state(by_click.agg(F.min(F.struct(*MATCHES.columns))))
+
+    run_streams(output, every, streams())
+    return stored_conversions(spark, output)
+
+
+def stored_conversions(spark: SparkSession, output: str) -> DataFrame:
+    """The conversions that `stream_notification_conversions` keeps in `output`."""
+    best = read_state(spark, output, CONVERSIONS).select("match.*")
+    return best.select("notification_id", "user_id", "sent_date", "session_id", "session_start")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if not log.has(tag):
-            log.compact()
-            stamps = {"batch_id": F.lit(batch_id), "event_date": day_of("happened_at")}
-            log.append(batch.withColumns(stamps).hint("rebalance", "event_date"), tag)
-        matches = _first_sessions(materialize(_to_rematch(log, batch)))
-        # A match is new or has changed exactly if its click or its session has just arrived.
-        conversions.upsert(matches.where(F.greatest("click_batch", "session_batch") == batch_id))
 
+def _events(spark: SparkSession, inbox: str) -> DataFrame:
+    """Both streams as one. A task gets a range of time, so its files are few and easy to skip."""
     clicks = arriving(spark, inbox, NOTIFICATIONS).where("clicked")
     sessions = arriving(spark, inbox, SESSIONS)
-    events = (
+    day = day_of("happened_at")
+    return (
         clicks.select("notification_id", "user_id", "sent_date", F.lit(True))
         .union(sessions.select("session_id", "user_id", "session_start", F.lit(False)))
         .toDF("event_id", "user_id", "happened_at", "is_click")
-        .where(F.col("user_id").isNotNull())
+        .where(F.col("user_id").isNotNull() & F.col("happened_at").isNotNull())
+        .repartitionByRange("happened_at", "event_id")
+        .withColumns({"event_date": day, "month_id": month_id(day)})
     )
-    run_batches(events, match, output, CONVERSIONS.name, every)
-    return conversions.read()
 
 
 def _slot() -> Column:
@@ -88,28 +116,31 @@ def _slot() -> Column:
     return F.floor(seconds / CONVERSION_WINDOW.total_seconds())
 
 
-def _to_rematch(log: Table, arrived: DataFrame) -> DataFrame:
+def _to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
     """The clicks in the slots that `arrived` can affect, with all the sessions those can match."""
     time, window = F.col("happened_at"), duration(CONVERSION_WINDOW)
-    days = dates_in(arrived, time - window, time + window)
+    reach = F.array(time - window, time + window).cast("array<date>")
+    days = [day for (day,) in arrived.select(F.explode(reach)).distinct().collect()]
+    in_months = F.col("month_id").isin({day.year * 100 + day.month for day in days})
+    on_days = F.col("event_date").isin(days)
     nearby = [
         record(is_click=is_click, slot=_slot() + offset)
         for is_click, offsets in ((True, (-1, 0)), (False, (-1, 0, 1)))
         for offset in offsets
     ]
     wanted = arrived.select("user_id", F.inline(F.array(*nearby))).distinct()
-    slotted = log.read_partitions(f"event_date={days}").withColumn("slot", _slot())
+    slotted = log.where(in_months & on_days).withColumn("slot", _slot())
     return slotted.join(wanted, wanted.columns, "left_semi")
 
 
 def _first_sessions(events: DataFrame) -> DataFrame:
     def side(is_click: bool, *names: str) -> DataFrame:
         rows = events.where(F.col("is_click") == is_click)
-        return rows.select("event_id", "user_id", "happened_at", "batch_id").toDF(*names)
+        return rows.select("event_id", "user_id", "happened_at").toDF(*names)
 
     following = asof_join(
-        side(True, "notification_id", "user_id", "sent_date", "click_batch"),
-        side(False, "session_id", "user_id", "session_start", "session_batch"),
+        side(True, "notification_id", "user_id", "sent_date"),
+        side(False, "session_id", "user_id", "session_start"),
         on="user_id",
         left_time="sent_date",
         right_time="session_start",

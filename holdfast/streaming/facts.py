@@ -1,5 +1,8 @@
 """Filling the facts continuously. A checkpoint replaces the bookmark, so late rows load too.
 
+A batch's rows, its rejects and its id are committed as one change, so a batch that is offered again
+is skipped. A large dimension is cut down to the batch's keys before it is joined.
+
 The other tables come from `data_dir`, and the users are merged again whenever their files change.
 `output` is a warehouse of the streams' own: do not run the scheduled loads on it as well.
 """
@@ -13,13 +16,13 @@ from holdfast.plans.warehouse.facts import (
     SESSION_FACT,
     Fact,
     Run,
-    append_events,
+    add_events,
     read_resolved,
 )
 from holdfast.plans.warehouse.star import Warehouse
 from holdfast.runtime import utc_now
 from holdfast.sources import Sources
-from holdfast.streaming.feeds import arriving, run_batches
+from holdfast.streaming.feeds import arriving, run_streams, to_batches
 
 
 def stream_fact(
@@ -31,19 +34,19 @@ def stream_fact(
 
     def append(events: DataFrame, batch_id: int) -> None:
         nonlocal merged_users
-        run = Run(sources, warehouse, utc_now(), batch_id)
-        if warehouse[fact.table].has(run.tag):
+        run, bookmark = Run(sources, warehouse, utc_now(), batch_id), fact.bookmark(warehouse)
+        if bookmark.last_batch_id == batch_id:
             return
-        for spec in filter(None, (fact.table, fact.rejects)):
-            warehouse[spec].compact()
         if (version := sources.version("users")) != merged_users:
             dimensions.overwrite_users(warehouse, sources["users"], run.at)
             merged_users = version
         if fact is NOTIFICATION_FACT:
             dimensions.merge_notification_types(warehouse, events, run.at)
-        append_events(run, fact, fact.dated(events))
+        with warehouse.change() as change:
+            add_events(change, run, fact, fact.dated(events), bookmark)
 
-    run_batches(arriving(sources.spark, inbox, fact.source), append, output, fact.table.name, every)
+    events = arriving(sources.spark, inbox, fact.source)
+    run_streams(output, every, [(fact.table, to_batches(events, append))])
     return read_resolved(warehouse, fact)
 
 

@@ -1,13 +1,15 @@
-"""Reading arriving files, and running a stream batch by batch from a checkpoint."""
+"""Reading arriving files, and running streams from their checkpoints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from holdfast.runtime import short_lived_stages
+from holdfast.operators.frames import empty_frame
+from holdfast.runtime import Folder, short_lived_stages
 from holdfast.schemas import TableSpec
-from holdfast.sources import UpsertTable
 
 # A backlog is worked off in batches of this size, so a failure loses no more work than that.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -19,42 +21,63 @@ def arriving(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     return reader.parquet(f"{inbox}/{spec.name}")
 
 
-def dates_in(batch: DataFrame, *times: Column) -> str:
-    """The dates on which these times of a batch fall, as a pattern for reading partitions."""
-    days = batch.select(F.explode(F.array(*times).cast("array<date>"))).distinct()
-    return "{" + ",".join(str(day) for (day,) in days.collect()) + "}"
+def to_files(rows: DataFrame, output: str, spec: TableSpec) -> DataStreamWriter:
+    """Append a stream to `<output>/<table>/` exactly once, by Spark's file sink."""
+    writer = rows.select(spec.columns).writeStream.format("parquet").partitionBy(*spec.partition_by)
+    return writer.option("path", f"{output}/{spec.name}")
 
 
-def run_batches(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    output: str,
-    name: str,
-    every: str | None = None,
+def read_files(spark: SparkSession, output: str, spec: TableSpec) -> DataFrame:
+    """The finished batches of `to_files`."""
+    return spark.read.schema(spec.schema).parquet(f"{output}/{spec.name}")
+
+
+def to_state(aggregate: DataFrame) -> DataStreamWriter:
+    """Keep a streaming aggregate as a table in Spark's state store, for `read_state`.
+
+    A batch then writes only the keys that it changes. Each aggregate must be its own running value,
+    as a count, minimum, maximum or `bit_or` is and an average is not.
+    """
+    return aggregate.writeStream.outputMode("update").format("noop")
+
+
+def read_state(spark: SparkSession, output: str, spec: TableSpec) -> DataFrame:
+    """The table of `to_state` after its last finished batch. Any session can read it."""
+    checkpoint = _checkpoint(output, spec.name)
+    if not any(map(str.isdigit, Folder(spark, f"{checkpoint}/commits").names())):
+        return empty_frame(spark, spec.schema)
+    state = spark.read.format("statestore").load(checkpoint)
+    # Spark names each value after its function, so they are told apart by position.
+    values = StructType(spec.schema.fields[len(state.schema["key"].dataType) :])
+    named = state.withColumn("value", state["value"].cast(values))
+    return named.select("key.*", "value.*").toDF(*spec.columns)
+
+
+def to_batches(rows: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch and its id to `write_batch`. After a failure it is handed over again."""
+    return rows.writeStream.foreachBatch(short_lived_stages()(write_batch))
+
+
+def run_streams(
+    output: str, every: str | None, streams: Iterable[tuple[TableSpec, DataStreamWriter]]
 ) -> None:
-    """Feed the stream's changes to `write_batch`, until none are left or `every` so often.
+    """Run the streams that fill these tables, with their checkpoints in `output`.
 
-    After a failure Spark offers the same batch again under the same id, so `write_batch` must be
-    safe to repeat. The checkpoint lies in `output`, beside the tables that it accounts for.
+    Each takes what has arrived and stops before the next is asked for, so one may feed another.
+    With `every` they all keep running at that interval, until one is stopped or fails.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(short_lived_stages()(write_batch))
-        .option("checkpointLocation", f"{output}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def upsert_changes(
-    aggregate: DataFrame, key: Sequence[str], output: str, name: str, every: str | None = None
-) -> DataFrame:
-    """Keep the table `name` equal to a streaming aggregate, writing only the keys that change."""
-    table = UpsertTable(aggregate.sparkSession, f"{output}/{name}", aggregate.schema, key)
-    run_batches(aggregate, lambda changed, _: table.upsert(changed), output, name, every)
-    return table.read()
+    with ExitStack() as cleanup:
+        running = []
+        for spec, writer in streams:
+            writer = writer.option("checkpointLocation", _checkpoint(output, spec.name))
+            running.append(writer.trigger(**trigger).start())
+            cleanup.callback(running[-1].stop)
+            if not every:
+                running[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in running):
+            pass
+
+
+def _checkpoint(output: str, name: str) -> str:
+    return f"{output}/_checkpoints/{name}"

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import day_of
 from holdfast.plans.ingest.payloads import TARGETS, with_documents
-from holdfast.schemas import DATE, LANDING_ROWS, STRING, Field, TableSpec
-from holdfast.sources import Table
-from holdfast.streaming.feeds import arriving, dates_in, run_batches
+from holdfast.schemas import LANDING_ROWS, STRING, Field, TableSpec
+from holdfast.streaming.feeds import arriving, read_files, run_streams, to_files
 
 ROUTED_LINES = TableSpec(
-    "routed_lines",
-    (*LANDING_ROWS.fields, Field("route", STRING), Field("received_on", DATE)),
-    partition_by=("route", "received_on"),
+    "routed_lines", (*LANDING_ROWS.fields, Field("route", STRING)), partition_by=("route",)
 )
 
 
@@ -28,20 +24,10 @@ def stream_landing_router(
 ) -> DataFrame:
     """Drop redelivered messages and write each line once, to its table's folder or to quarantine.
 
-    The stored lines are the memory of what has been seen, so a copy is caught however late it
-    comes and the stream holds no state. A copy keeps its `received_at`, so the check reads only
-    the days that the batch's own lines were received on.
+    The state store keeps the id of every line and nothing else of it, so a copy is caught however
+    late it comes, and a batch never reads what earlier ones wrote.
     """
-    table = Table.of(spark, output, ROUTED_LINES)
-
-    def route(lines: DataFrame, _: int) -> None:
-        table.compact()
-        fresh = lines.dropDuplicates(["line_id"])
-        if not table.is_unwritten():
-            days = dates_in(lines, F.col("received_at"))
-            seen = table.read_partitions(f"route=*/received_on={days}")
-            fresh = fresh.join(seen, "line_id", "left_anti")
-        table.append(with_route(fresh).withColumn("received_on", day_of("received_at")))
-
-    run_batches(arriving(spark, inbox, LANDING_ROWS), route, output, ROUTED_LINES.name, every)
-    return table.read().select("line_id", "route", "user_id", "received_at", "payload")
+    lines = with_route(arriving(spark, inbox, LANDING_ROWS).dropDuplicates(["line_id"]))
+    run_streams(output, every, [(ROUTED_LINES, to_files(lines, output, ROUTED_LINES))])
+    routed = read_files(spark, output, ROUTED_LINES)
+    return routed.select("line_id", "route", "user_id", "received_at", "payload")

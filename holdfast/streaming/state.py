@@ -1,5 +1,8 @@
 """Tables kept current by streaming aggregation.
 
+Each lives in Spark's state store, which upserts the keys that a batch changes and commits them
+with the batch. The `stored_` functions read them, from any session and while the stream runs.
+
 Each aggregate gives the same result in any order of arrival, and combines on the map side, so a
 busy key sends one value per task to the state store.
 """
@@ -10,11 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import day_of
-from holdfast.plans.engagement.notifications import funnel_counts
+from holdfast.functions.day_masks import block_of, days_through, last_day, last_run_across, mask_of
 from holdfast.plans.retention.activity import study_reports
 from holdfast.policy import CHURNED_AFTER_DAYS, CUT_OFF
-from holdfast.schemas import DAILY_ACTIVITY, NOTIFICATIONS, SNAPSHOTS, USERS
-from holdfast.streaming.feeds import arriving, upsert_changes
+from holdfast.schemas import (
+    BIGINT,
+    DAILY_ACTIVITY,
+    DATE,
+    NOTIFICATIONS,
+    SNAPSHOT_AT,
+    SNAPSHOTS,
+    STRING,
+    TIMESTAMP,
+    USERS,
+    Field,
+    TableSpec,
+)
+from holdfast.streaming.feeds import arriving, read_state, run_streams, to_state
+
+_DATED_PROFILE = TableSpec("dated_profile", (SNAPSHOT_AT, *USERS.fields[1:]))
+_FUNNEL_COUNTS = [Field(f"{n}_count", BIGINT) for n in ("sent", "opened", "clicked", "tracked")]
+
+USER_PROFILES = TableSpec(
+    "user_profiles",
+    (USERS.fields[0], Field("first_seen_at", TIMESTAMP), Field("newest", _DATED_PROFILE.schema)),
+)
+DAILY_FUNNEL = TableSpec(
+    "daily_funnel", (Field("sent_day", DATE), Field("channel", STRING), *_FUNNEL_COUNTS)
+)
+LEARNER_DAYS = TableSpec(
+    "learner_days", (USERS.fields[0], Field("block", BIGINT), Field("days", BIGINT))
+)
 
 
 def stream_user_profiles(
@@ -24,14 +53,20 @@ def stream_user_profiles(
     profiles = (
         arriving(spark, inbox, SNAPSHOTS[USERS.name])
         .groupBy("user_id")
-        .agg(
-            F.max_by(F.struct(*USERS.columns[1:]), "snapshot_at").alias("profile"),
-            F.min("snapshot_at").alias("first_seen_at"),
-            F.max("snapshot_at").alias("last_seen_at"),
-        )
-        .select("user_id", "profile.*", "first_seen_at", "last_seen_at")
+        .agg(F.min("snapshot_at"), F.max(F.struct(*_DATED_PROFILE.columns)))
+    )
+    run_streams(output, every, [(USER_PROFILES, to_state(profiles))])
+    return stored_user_profiles(spark, output)
+
+
+def stored_user_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """The profiles that `stream_user_profiles` keeps in `output`."""
+    return read_state(spark, output, USER_PROFILES).select(
+        "user_id",
+        *[f"newest.{name}" for name in USERS.columns[1:]],
+        "first_seen_at",
+        F.col("newest.snapshot_at").alias("last_seen_at"),
     )
-    return upsert_changes(profiles, ["user_id"], output, "user_profiles", every)
 
 
 def stream_daily_notification_funnel(
@@ -42,9 +77,17 @@ def stream_daily_notification_funnel(
         arriving(spark, inbox, NOTIFICATIONS)
         .where(F.col("channel").isNotNull())
         .groupBy(day_of("sent_date").alias("sent_day"), "channel")
-        .agg(*funnel_counts())
+        .agg(F.count("*"), F.count_if("opened"), F.count_if("clicked"), F.count("opened"))
     )
-    return upsert_changes(funnel, ["sent_day", "channel"], output, "daily_funnel", every)
+    run_streams(output, every, [(DAILY_FUNNEL, to_state(funnel))])
+    return stored_daily_funnel(spark, output)
+
+
+def stored_daily_funnel(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that `stream_daily_notification_funnel` keeps in `output`, and the open rate."""
+    counts = read_state(spark, output, DAILY_FUNNEL)
+    open_rate = F.try_divide("opened_count", "tracked_count")
+    return counts.withColumn("open_rate", open_rate).drop("tracked_count")
 
 
 def stream_user_churn_state(
@@ -52,27 +95,31 @@ def stream_user_churn_state(
 ) -> DataFrame:
     """Track each learner's last study day, streak and churn status as activity arrives.
 
-    A user's state is their set of active days, which is no larger than the calendar. Nothing less
-    would do, because a late report can fill a gap and join two streaks. All days are kept, and
-    `as_of` applies only on reading, so a stream may be resumed with a later one.
+    A user's state is their set of active days, at one bit each. Nothing less would do, because a
+    late report can fill a gap and join two streaks. All days are kept, and `as_of` applies only on
+    reading, so a stream may be resumed with a later one.
     """
     learners = (
         study_reports(arriving(spark, inbox, DAILY_ACTIVITY))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_set("activity_date"), asc=False).alias("days"))
+        .groupBy("user_id", block_of("activity_date").alias("block"))
+        .agg(F.bit_or(mask_of("activity_date")))
     )
-    days, latest = F.col("days"), F.col("days")[0]
-    # Counting back from the latest day, the streak lasts while the i-th day is i days earlier.
-    streak = F.size(F.filter(days, lambda day, i: F.datediff(latest, day) == i))
+    run_streams(output, every, [(LEARNER_DAYS, to_state(learners))])
+    return stored_churn_state(spark, output, as_of)
+
+
+def stored_churn_state(spark: SparkSession, output: str, as_of: date = CUT_OFF) -> DataFrame:
+    """Each learner's standing on `as_of`, from the days that `stream_user_churn_state` keeps."""
+    latest = F.max(last_day("block", "days"))
     return (
-        upsert_changes(learners, ["user_id"], output, "learner_days", every)
-        .withColumn("days", F.filter(days, lambda day: day <= F.lit(as_of)))
-        .where(F.size(days) > 0)
-        .select(
-            "user_id",
-            F.size(days).cast("bigint").alias("active_days"),
+        read_state(spark, output, LEARNER_DAYS)
+        .withColumn("days", days_through("block", "days", as_of))
+        .where(F.col("days") != 0)
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.bit_count("days")).alias("active_days"),
             latest.alias("last_active_date"),
-            streak.alias("last_streak"),
+            last_run_across("block", "days").alias("last_streak"),
             (F.datediff(F.lit(as_of), latest) > CHURNED_AFTER_DAYS).alias("churn_flag"),
         )
     )

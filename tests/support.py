@@ -3,6 +3,7 @@
 import inspect
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -66,6 +67,32 @@ def largest_share(rows: DataFrame) -> float:
     return max(Counter(partitions).values()) / len(partitions)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(stages.lastStageAttempt(stage).shuffleWriteRecords())
+
+
+def data_files(folder: Path) -> set[Path]:
+    """All Parquet files under a folder, hidden ones included."""
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Deliberately corrupt files, so that a job that reads them fails."""
+    assert [file.write_bytes(b"unreadable") for file in files]
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """The rows as a table of the spec's types. Omitted ids count up from 1."""
     required = {f.name: FILLERS.get(f.type) for f in spec.fields if f.required}

@@ -1,4 +1,3 @@
-import re
 from datetime import date, datetime
 
 import pytest
@@ -96,11 +95,3 @@ def test_a_merge_without_changes_writes_nothing(spark, tmp_path, merge):
     files = sorted(tmp_path.rglob("*"))
     merge(Warehouse(spark, str(tmp_path)), users, SECOND)
     assert sorted(tmp_path.rglob("*")) == files
-
-
-def test_closed_versions_pass_through_a_merge_unshuffled(spark, large, written_plans):
-    warehouse = Warehouse(spark)
-    for run_at, age in ((FIRST, 20), (SECOND, 21)):
-        dimensions.merge_user_history(warehouse, table(spark, USERS, {"age": age}), run_at)
-    closed_rows = re.search(r"Union\n(.*?FileScan)", written_plans[-1], re.DOTALL)[1]
-    assert "NOT is_current" in closed_rows and not re.search("Exchange|Join|Sort", closed_rows)

@@ -12,23 +12,29 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast import streaming
+from holdfast.plans.warehouse import dimensions
+from holdfast.plans.warehouse.facts import SESSION_FACT, Run, add_events
 from holdfast.plans.warehouse.star import FACT_SESSION, REJECTED_ACTIVITY, Warehouse
 from holdfast.policy import CUT_OFF
 from holdfast.schemas import SOURCE_TABLES
-from holdfast.sources import Table
+from holdfast.sources import Sources
+from holdfast.streaming.state import stored_daily_funnel
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    data_files,
     read_rows,
     rows_of,
     run_sql,
+    shuffled_rows,
+    spoil,
     tuples_of,
     write_sources,
 )
@@ -60,15 +66,18 @@ def deliver(tmp_path):
     return add
 
 
-@pytest.fixture
-def stream(spark, awkward, inbox, deliver, output, monkeypatch):
-    def crash_after(write_batch: Callable) -> Callable:
-        def write_then_crash(rows, batch_id):
-            write_batch(rows, batch_id)
-            raise OSError("power cut")
+def forget_the_last_batch(output: str) -> None:
+    """Leave each checkpoint as a crash does that comes just before the batch is recorded."""
+    logs = list(Path(output).glob("_checkpoints/*/commits"))
+    assert logs
+    for log in logs:
+        last = max(int(file.name) for file in log.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (log / name).unlink()
 
-        return write_then_crash
 
+@pytest.fixture
+def stream(spark, awkward, inbox, deliver, output):
     def run(job: Callable, *tables: str) -> list[dict]:
         start = partial(job, spark, inbox=inbox, output=output)
         for wave in range(WAVES):
@@ -77,13 +86,8 @@ def stream(spark, awkward, inbox, deliver, output, monkeypatch):
                 random.Random(5).shuffle(rows)
                 deliver(name, rows[wave::WAVES])
             if wave == 0:
-                sound = DataStreamWriter.foreachBatch
-                with monkeypatch.context() as broken:
-                    broken.setattr(
-                        DataStreamWriter, "foreachBatch", lambda w, f: sound(w, crash_after(f))
-                    )
-                    with pytest.raises(StreamingQueryException, match="power cut"):
-                        start()
+                start()
+                forget_the_last_batch(output)
         return rows_of(start())
 
     return run
@@ -206,11 +210,6 @@ def test_a_late_earlier_session_takes_over_a_conversion(stream, awkward, any_siz
     assert_same_rows(rows, run_sql(expected, awkward))
 
 
-def spoil(files) -> None:
-    """Deliberately corrupt files, so that a job that reads them fails."""
-    assert [file.write_bytes(b"unreadable") for file in files]
-
-
 def test_a_very_late_row_reads_and_rewrites_only_what_it_touches(
     spark, inbox, deliver, output, tmp_path
 ):
@@ -223,15 +222,16 @@ def test_a_very_late_row_reads_and_rewrites_only_what_it_touches(
     deliver("sessions", [session(n, at + 30 * minute) for n, at in enumerate(sent, start=1)])
     streaming.stream_notification_conversions(spark, inbox, output)
 
-    spoil(tmp_path.glob("output/**/event_date=2025-03-01/*.parquet"))
+    spoil(tmp_path.glob("output/**/month_id=202503/*.parquet"))
+    before = data_files(tmp_path / "output" / "matches")
     deliver("sessions", [session(4, sent[0] + 20 * minute), session(5, sent[2] + 40 * minute)])
     matches = streaming.stream_notification_conversions(spark, inbox, output)
     assert tuples_of(matches, "notification_id", "session_id") == [(1, 4), (2, 2), (3, 3)]
-    rewritten = Table(spark, f"{output}/conversions").last_write()
-    assert tuples_of(rewritten, "notification_id") == [(1,)]
+    rematched = spark.read.parquet(*map(str, data_files(tmp_path / "output" / "matches") - before))
+    assert tuples_of(rematched, "notification_id") == [(1,), (3,)]
 
 
-def test_the_router_reads_only_the_days_of_its_batch(spark, inbox, deliver, output, tmp_path):
+def test_the_router_reads_nothing_that_it_has_written(spark, inbox, deliver, output, tmp_path):
     # A made-up payload with a repeated key.
     line = {"target_table": "users", "payload": '{"x": 1, "x": {"y": 1, "y": 2}}'}
     lines = [line | {"line_id": n, "received_at": datetime(2025, 9, n)} for n in (1, 2, 3)]
@@ -239,25 +239,59 @@ def test_the_router_reads_only_the_days_of_its_batch(spark, inbox, deliver, outp
     deliver("landing_rows", lines[:2])
     streaming.stream_landing_router(session, inbox, output)
 
-    spoil(tmp_path.glob("output/**/received_on=2025-09-02/*.parquet"))
+    before = data_files(tmp_path / "output")
+    spoil(before)
     deliver("landing_rows", lines[::2])
     streaming.stream_landing_router(session, inbox, output)
-    added = Table(spark, f"{output}/routed_lines").last_write()
-    assert tuples_of(added, "line_id", "route") == [(3, "users")]
+    (added,) = data_files(tmp_path / "output") - before
+    assert added.parent.name == "route=users" and pq.read_table(added)["line_id"].to_pylist() == [3]
+
+
+@pytest.mark.parametrize("name", [n for n in streaming.__all__ if not n.startswith("stream_fact")])
+def test_a_stream_with_nothing_to_take_gives_an_empty_table(spark, inbox, output, name):
+    for table in SOURCE_TABLES:
+        Path(inbox, table).mkdir(parents=True)
+    assert getattr(streaming, name)(spark, inbox, output).isEmpty()
+
+
+def test_a_fact_batch_that_fails_before_its_commit_is_loaded_once(
+    spark, inbox, deliver, output, tmp_path, monkeypatch
+):
+    folder = write_sources(tmp_path / "in", users=[{}])
+    start = partial(streaming.stream_fact_daily_activity, spark, folder, inbox, output)
+    deliver("daily_activity", [{"user_id": 1}])
+    start()
+    deliver("daily_activity", [{"activity_id": 2, "user_id": 1}, {"activity_id": 3, "user_id": 9}])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="by zero"):
+        broken.setattr(Warehouse, "commit", lambda *_: 1 / 0)
+        start()
+    assert tuples_of(start(), "activity_id") == [(1,), (2,)]
+    assert tuples_of(Warehouse(spark, output)[REJECTED_ACTIVITY].read(), "activity_id") == [(3,)]
+
+
+def test_a_fact_batch_shuffles_only_its_own_users_and_enrolments(spark, tmp_path, large):
+    sessions = [{"user_id": 7, "user_course_id": 9}, {"user_id": 99_999}]
+    folder = write_sources(tmp_path, users=[{}] * 5000, user_courses=[{}] * 5000, sessions=sessions)
+    run = Run(Sources(spark, folder), Warehouse(spark), datetime(2025, 9, 1), batch_id=0)
+    dimensions.overwrite_users(run.warehouse, run.sources["users"], run.at)
+    with shuffled_rows(spark) as counts, run.warehouse.change() as change:
+        add_events(change, run, SESSION_FACT, SESSION_FACT.dated(run.sources["sessions"]))
+    keys = tuples_of(run.warehouse[FACT_SESSION].read(), "session_id", "user_sk", "user_course_sk")
+    assert keys == [(1, 7, 9), (2, None, None)] and sum(counts) < 100
 
 
 @contextmanager
-def kept_running(spark, job: Callable):
+def kept_running(spark, job: Callable, streams: int = 1):
     """Run a job with an interval; give a function that waits for it, and its eventual result."""
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job, every="1 second")
-        while not (spark.streams.active or running.done()):
+        while len(queries := spark.streams.active) < streams and not running.done():
             time.sleep(0.1)
-        (query,) = spark.streams.active
         try:
-            yield query.processAllAvailable, running
+            yield lambda: [query.processAllAvailable() for query in queries * streams], running
         finally:
-            query.stop()
+            queries[0].stop()
+    assert not spark.streams.active
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, inbox, deliver, output):
@@ -265,11 +299,22 @@ def test_a_stream_with_an_interval_keeps_running(spark, inbox, deliver, output):
     job = partial(streaming.stream_daily_notification_funnel, spark, inbox, output)
     with kept_running(spark, job) as (catch_up, running):
         catch_up()
+        assert tuples_of(stored_daily_funnel(spark.newSession(), output), "sent_count") == [(1,)]
         deliver("notifications", [{"channel": "a"}])
         catch_up()
     assert tuples_of(running.result(), "channel", "sent_count") == [("a", 2)]
 
 
+def test_chained_streams_keep_running_together(spark, inbox, deliver, output):
+    deliver("notifications", [{"user_id": 1, "clicked": True}])
+    deliver("sessions", [])
+    job = partial(streaming.stream_notification_conversions, spark, inbox, output)
+    with kept_running(spark, job, streams=3) as (catch_up, running):
+        deliver("sessions", [{"session_id": 5, "user_id": 1}])
+        catch_up()
+    assert tuples_of(running.result(), "notification_id", "session_id") == [(1, 5)]
+
+
 def test_a_running_fact_stream_sees_new_users(spark, inbox, deliver, output, tmp_path):
     folder = write_sources(tmp_path / "in", users=[{}])
     deliver("sessions", [{"session_id": 1, "user_id": 1}])

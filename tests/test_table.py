@@ -3,8 +3,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.sources import Table, UpsertTable
-from holdfast.sources import table as tables
+from holdfast.runtime import Folder
+from holdfast.sources import Table
 from tests.support import frame, tuples_of
 
 SCHEMA = "id bigint, month int"
@@ -16,12 +16,12 @@ def open_table(spark, tmp_path):
     return lambda: Table(spark, str(tmp_path / "table"), StructType.fromDDL(SCHEMA), ["month"])
 
 
-def test_an_absent_or_created_table_reads_as_empty_and_typed(open_table):
+def test_an_absent_or_created_table_reads_as_empty_and_typed(open_table, tmp_path):
     table = open_table()
     assert not table.exists() and table.read().dtypes == [("id", "bigint"), ("month", "int")]
     table.create()
     table.create()
-    assert len(table.commits()) == 1 and table.is_unwritten() and table.read().isEmpty()
+    assert len(list(tmp_path.glob("table/write=*"))) == 1 and table.read().isEmpty()
 
 
 def test_a_job_can_replace_the_table_it_reads(spark, open_table):
@@ -29,7 +29,7 @@ def test_a_job_can_replace_the_table_it_reads(spark, open_table):
     table.append(frame(spark, [(1, 1)], SCHEMA))
     table.append(frame(spark, [(2, 2)], SCHEMA), tag="second")
     before = table.read()
-    assert table.has("second") and tuples_of(table.read("second")) == [(2, 2)]
+    assert table.has("second") and not table.has("first")
 
     table.replace(before.withColumn("id", F.col("id") * 10))
     assert tuples_of(open_table().read()) == [(10, 1), (20, 2)]
@@ -38,25 +38,29 @@ def test_a_job_can_replace_the_table_it_reads(spark, open_table):
 
 
 def test_an_earlier_runs_version_is_kept_but_hidden_from_plain_reads(spark, open_table, tmp_path):
-    open_table().create()
     open_table().append(frame(spark, [(1, 1)], SCHEMA))
     (tmp_path / "table" / "_notes.txt").write_text("someone else's")
     table = open_table()
     table.replace(frame(spark, [(2, 1)], SCHEMA))
     assert tuples_of(spark.read.parquet(table.path), "id") == [(2,)]
-    assert [tuples_of(spark.read.parquet(f), "id") for f in table.unused_folders()] == [[], [(1,)]]
+    assert [tuples_of(spark.read.parquet(f), "id") for f in table.unused_folders()] == [[(1,)]]
     assert (tmp_path / "table" / "_notes.txt").exists()
 
 
-def test_a_stop_before_the_old_version_is_hidden(spark, open_table, monkeypatch):
-    open_table().replace(frame(spark, [(1, 1)], SCHEMA))
-    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(Table, "settle", lambda _: 1 / 0)
-        open_table().replace(frame(spark, [(2, 1)], SCHEMA))
-    table = open_table()
-    assert tuples_of(table.read()) == [(2, 1)]
-    table.append(frame(spark, [(3, 1)], SCHEMA))
-    assert tuples_of(spark.read.parquet(table.path), "id") == [(2,), (3,)]
+@pytest.mark.parametrize("renames", range(4))
+def test_a_replacement_can_stop_between_any_two_renames(spark, open_table, monkeypatch, renames):
+    for row in ((1, 1), (2, 1)):
+        open_table().append(frame(spark, [row], SCHEMA))
+    move, allowed = Folder.move_to, iter(range(renames))
+    with monkeypatch.context() as broken, pytest.raises(StopIteration):
+        broken.setattr(Folder, "move_to", lambda *folders: (next(allowed), move(*folders)))
+        open_table().replace(frame(spark, [(2, 1), (3, 1)], SCHEMA))
+    table, expected = open_table(), [(2,), (3,)] if renames else [(1,), (2,)]
+    assert tuples_of(table.read(), "id") == expected
+    plain = tuples_of(spark.read.schema("id bigint").parquet(table.path), "id")
+    assert len(plain) == len(set(plain))
+    table.append(frame(spark, [(4, 1)], SCHEMA))
+    assert tuples_of(spark.read.parquet(table.path), "id") == [*expected, (4,)]
 
 
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, open_table):
@@ -73,13 +77,6 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, open_table):
     assert tuples_of(open_table().read()) == [(1, 1), (3, 1)]
 
 
-def test_an_empty_append_does_not_hide_the_last_write(spark, open_table):
-    table = open_table()
-    table.append(frame(spark, [(1, 1)], SCHEMA))
-    table.append(frame(spark, [], SCHEMA))
-    assert tuples_of(table.last_write()) == [(1, 1)]
-
-
 def test_partitions_of_any_run_move_to_another_table(spark, open_table, tmp_path):
     open_table().append(frame(spark, [(1, 1), (2, 5)], SCHEMA))
     table, target = open_table(), Table(spark, str(tmp_path / "target"))
@@ -92,31 +89,11 @@ def test_partitions_of_any_run_move_to_another_table(spark, open_table, tmp_path
     assert tuples_of(table.read(), "id") == [(2,), (5,)]
 
 
-def test_the_listing_stays_short_over_hundreds_of_batches(spark, tmp_path):
-    table, longest = Table(spark, str(tmp_path)), 0
-    for batch in range(260):
-        table.compact()
-        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
-        longest = max(longest, len(list(tmp_path.glob("commit=*"))))
-    assert longest < 2 * tables.MERGED_AT_ONCE and len(table.commits()) == 5
-    assert table.has("batch-259") and table.unused_folders() == []
-    assert tuples_of(spark.read.parquet(table.path), "id") == [(n,) for n in range(260)]
-
-
 def test_a_table_can_be_read_by_its_path_alone(spark, open_table):
     table = open_table()
     with pytest.raises(FileNotFoundError):
         Table(spark, table.path).read()
-    table.create()
-    assert Table(spark, table.path).read().columns == ["id", "month"]
+    Table(spark, f"{table.path}-flat", table.schema).create()
+    assert Table(spark, f"{table.path}-flat").read().columns == ["id", "month"]
     table.append(frame(spark, [(1, 1), (2, 5)], SCHEMA))
     assert tuples_of(Table(spark, table.path).read()) == [(1, 1), (2, 5)]
-
-
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 3)
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["id"])
-    for rows in ([(1, 1), (2, 1)], [(2, None)], [(3, 3)], [(1, 4)]):
-        table.upsert(frame(spark, rows, SCHEMA))
-    assert tuples_of(table.read()) == [(1, 4), (2, None), (3, 3)]
-    assert len(table.commits()) == 2

@@ -3,11 +3,13 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from holdfast.operators.constraints import ConstraintError
 from holdfast.plans import warehouse as jobs
 from holdfast.plans.warehouse import dimensions
-from holdfast.plans.warehouse.bookmarks import read_bookmarks, record_run
+from holdfast.plans.warehouse.bookmarks import read_bookmarks
+from holdfast.plans.warehouse.drills import published_state
 from holdfast.plans.warehouse.facts import (
     ACTIVITY_FACT,
     FACTS,
@@ -18,19 +20,20 @@ from holdfast.plans.warehouse.facts import (
     backfill,
 )
 from holdfast.plans.warehouse.load import append_from_bookmarks, gold_load, simple_load
-from holdfast.plans.warehouse.publish import PUBLISHED_TABLES, publish
+from holdfast.plans.warehouse.publish import publish
 from holdfast.plans.warehouse.star import (
     ALL_TABLES,
     DIM_USER,
     ETL_METADATA,
     FACT_DAILY_ACTIVITY,
     FACT_NOTIFICATION,
+    PUBLISHED_TABLES,
     REJECTED_ACTIVITY,
     Warehouse,
 )
 from holdfast.policy import PREVIOUS_LOAD_AT, READ_AT
 from holdfast.runtime import Folder, concurrently
-from holdfast.sources import Sources, Table
+from holdfast.sources import Sources
 from tests.support import assert_same_rows, rows_of, run_sql, sql_beside, tuples_of, write_sources
 
 
@@ -49,18 +52,18 @@ def gold(spark, awkward, tmp_path_factory):
     """A warehouse loaded twice, whose second load lost one fact's write and was started again."""
     sources, location = Sources(spark, awkward), str(tmp_path_factory.mktemp("gold"))
     gold_load(sources.as_of(PREVIOUS_LOAD_AT), location, PREVIOUS_LOAD_AT)
-    append = Table.append
+    commit = Warehouse.commit
 
-    def lose_the_activity(table, rows, tag="untagged"):
-        def power_cut(_):
+    def lose_the_activity(warehouse, change):
+        if FACT_DAILY_ACTIVITY.name in change.tables:
             raise OSError("power cut")
-
-        append(table, rows, tag, check=power_cut if "fact_daily" in table.path else None)
+        commit(warehouse, change)
 
     with pytest.MonkeyPatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(Table, "append", lose_the_activity)
+        broken.setattr(Warehouse, "commit", lose_the_activity)
         gold_load(sources, location, READ_AT)
-    assert set(read_bookmarks(Warehouse(spark, location)).values()) == {PREVIOUS_LOAD_AT}
+    bookmarks = read_bookmarks(Warehouse(spark, location))
+    assert bookmarks[ACTIVITY_FACT.job_name] == bookmarks["run_gold_load"] == PREVIOUS_LOAD_AT
     return gold_load(sources, location, READ_AT)
 
 
@@ -70,11 +73,12 @@ def test_a_restarted_load_equals_an_unbroken_one(gold, awkward):
     }
     stored = contents(gold)
     for bookmark in stored[ETL_METADATA.name]:
-        assert bookmark.items() <= expected[bookmark["job_name"]].items()
+        assert list(bookmark.items())[:4] == list(expected[bookmark["job_name"]].items())[:4]
     for fact in FACTS:
         rows, size = stored[fact.table.name], expected[f"load_{fact.table.name}"]["fact_rows"]
         for key in (fact.table.key, fact.source.key):
             assert len({row[key] for row in rows}) == len(rows) == size
+        assert fact.bookmark(gold).last_key == max(row[fact.table.key] for row in rows)
     rejections = [
         (row["activity_id"], row["rejected_at"]) for row in stored[REJECTED_ACTIVITY.name]
     ]
@@ -119,13 +123,44 @@ def test_published_names_follow_later_loads_in_another_session(spark, tmp_path):
         assert reader.table(f"learning.{spec.name}").schema == spec.schema
 
 
+def test_a_reader_sees_whole_tables_at_every_step_of_a_load(spark, tmp_path, monkeypatch):
+    def load(count: int, run_at: datetime) -> None:
+        events = [{"user_id": 1, "session_start": READ_AT}] * count
+        sources = Sources(spark, write_sources(tmp_path, users=[{"age": count}], sessions=events))
+        run = Run(sources, Warehouse(spark, str(tmp_path / "star")), run_at)
+        dimensions.merge_user_history(run.warehouse, sources["users"], run_at)
+        append_from_bookmarks(run, [SESSION_FACT])
+
+    def look() -> None:
+        state = {row[0]: row[1:] for row in published_state(reader, "watched").collect()}
+        seen.append((state["dim_user"][:2], state["fact_session"]))
+
+    def sql_then_look(session, statement, **values):
+        result = sql(session, statement, **values)
+        if re.match(r"ALTER (VIEW|TABLE \S+(dim_user|fact_session))", statement):
+            look()
+        return result
+
+    load(1, PREVIOUS_LOAD_AT)
+    publish(spark, str(tmp_path / "star"), "watched")
+    reader, seen, sql, move = spark.newSession(), [], SparkSession.sql, Folder.move_to
+    begun_before = reader.table("watched.dim_user")
+    monkeypatch.setattr(SparkSession, "sql", sql_then_look)
+    monkeypatch.setattr(Folder, "move_to", lambda *folders: (look(), move(*folders), look()))
+    load(3, READ_AT)
+
+    old, new = (1, 1, PREVIOUS_LOAD_AT, 1), (3, 3, READ_AT, 2)
+    assert list(dict.fromkeys(seen)) == [((1, 1), old), ((2, 1), old), ((2, 1), new)]
+    assert tuples_of(begun_before, "age", "is_current") == [(1, True)]
+
+
 def test_activity_meets_the_user_dimension_once(spark, awkward, large, written_plans):
     run = Run(Sources(spark, awkward), Warehouse(spark), READ_AT)
     dimensions.merge_user_history(run.warehouse, run.sources["users"], run.at)
     written_plans.clear()
     append_from_bookmarks(run, [ACTIVITY_FACT])
     plans = "\n".join(written_plans)
-    assert len(re.findall(r"FileScan.*/dim_user/", plans)) == 1
+    assert len(re.findall(r"FileScan.*=dim_user/", plans)) == 1
     assert "_salt" in plans and not re.search("Broadcast|Cartesian|Python", plans)
 
 
@@ -157,7 +192,9 @@ def test_repeating_the_simple_load_changes_nothing(spark, awkward, tmp_path):
 def test_bootstrapping_twice_writes_nothing_more(spark, empty, tmp_path):
     jobs.warehouse_bootstrap(spark, empty, str(tmp_path))
     files = sorted(tmp_path.rglob("*"))
-    assert {path.name for path in tmp_path.iterdir()} == {spec.name for spec in ALL_TABLES}
+    namespace = Warehouse(spark, str(tmp_path)).default_namespace()
+    for spec in PUBLISHED_TABLES:
+        assert spark.table(f"{namespace}.{spec.name}").schema == spec.schema
     assert jobs.warehouse_bootstrap(spark, empty, str(tmp_path)).count() == 4018
     assert sorted(tmp_path.rglob("*")) == files
 
@@ -171,7 +208,9 @@ def test_a_bookmark_counts_from_its_day_for_dates_and_can_look_back(spark, tmp_p
     )
     run = Run(Sources(spark, folder), Warehouse(spark), datetime(2025, 8, 30, 12))
     dimensions.merge_user_history(run.warehouse, run.sources["users"], run.at)
-    record_run(run, FACTS)
+    for fact in FACTS:
+        with run.warehouse.change() as change:
+            fact.bookmark(run.warehouse).at(run.at).store(change)
 
     append_from_bookmarks(run, FACTS)
     assert tuples_of(run.warehouse[FACT_DAILY_ACTIVITY].read(), "activity_id") == [(2,)]
