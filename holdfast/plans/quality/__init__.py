@@ -1,5 +1,7 @@
-"""Audits of the source tables: rules, keys, lateness and agreement between tables."""
+"""Auditing and cleaning the source tables: rules, keys, spellings, lateness and agreement."""
 
+from holdfast.plans.quality.categories import category_spelling_merge
+from holdfast.plans.quality.cleaning import clean_source_tables
 from holdfast.plans.quality.consistency import activity_session_reconciliation, late_arrival_audit
 from holdfast.plans.quality.erasure import deleted_user_erasure
 from holdfast.plans.quality.integrity import (
@@ -10,6 +12,8 @@ from holdfast.plans.quality.integrity import (
 
 __all__ = [
     "activity_session_reconciliation",
+    "category_spelling_merge",
+    "clean_source_tables",
     "deleted_user_erasure",
     "foreign_key_audit",
     "late_arrival_audit",
