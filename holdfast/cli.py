@@ -12,9 +12,10 @@ from holdfast import streaming
 from holdfast.plans import engagement, exploration, ingest, models, quality, retention, warehouse
 from holdfast.plans.ingest.extract import extract_churn_tables
 from holdfast.plans.ingest.reload import guarded_reload
-from holdfast.plans.warehouse import load
+from holdfast.plans.models import feature_refresh
+from holdfast.plans.warehouse import cold_storage, load, repair
 from holdfast.plans.warehouse.publish import publish
-from holdfast.plans.warehouse.star import ETL_METADATA
+from holdfast.plans.warehouse.star import ALL_TABLES, ETL_METADATA, Warehouse
 from holdfast.runtime import utc_now
 from holdfast.schemas import USERS
 from holdfast.session import build_session
@@ -42,6 +43,48 @@ def simple_load(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return load.simple_load(Sources(spark, data_dir), output)[ETL_METADATA].read()
 
 
+def catch_up_load(
+    spark: SparkSession, data_dir: str, output: str, run_at: datetime | None = None
+) -> DataFrame:
+    """Load every event that the warehouse in `output` lacks, and key those of late users."""
+    loaded = load.catch_up_load(Sources(spark, data_dir), output, run_at or utc_now())
+    return loaded[ETL_METADATA].read()
+
+
+def tiered_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    cold_output: str,
+    first_live_month: int,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Catch up, move the months before a yyyyMM to cold storage, and list each month's tier."""
+    sources, run_at = Sources(spark, data_dir), run_at or utc_now()
+    loaded = cold_storage.tiered_load(sources, output, cold_output, run_at, first_live_month)
+    return cold_storage.months_by_tier(loaded, run_at)
+
+
+def repair_user_keys(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Key the waiting events of the warehouse in `output`. Of the sources only labels are read."""
+    stored = Warehouse(spark, output)
+    repair.repair_user_keys(stored, Sources(spark, data_dir)["churn_labels"], utc_now())
+    return stored[ETL_METADATA].read()
+
+
+def unused_warehouse_folders(spark: SparkSession, output: str) -> DataFrame:
+    """List the folders of the warehouse in `output` that no new query reads. None is removed."""
+    folders = Warehouse(spark, output).unused_folders(ALL_TABLES)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
+def refresh_features(
+    spark: SparkSession, data_dir: str, output: str, run_at: datetime | None = None
+) -> DataFrame:
+    """Bring the user features in `output` up to date from the events that have arrived since."""
+    return feature_refresh.refresh_features(Sources(spark, data_dir), output, run_at or utc_now())
+
+
 def publish_warehouse(spark: SparkSession, output: str, namespace: str) -> DataFrame:
     """Publish the warehouse in `output` under a catalog namespace, and show its bookmarks."""
     publish(spark, output, namespace)
@@ -64,8 +107,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     packages = (ingest, quality, warehouse, exploration, engagement, retention, models, streaming)
     packaged = [getattr(package, name) for package in packages for name in package.__all__]
-    scheduled = [gold_load, simple_load, publish_warehouse, reload_users, extract_database]
-    return {job.__name__: job for job in (*scheduled, *packaged)}
+    loads = [gold_load, simple_load, catch_up_load, tiered_load, refresh_features, reload_users]
+    upkeep = [repair_user_keys, publish_warehouse, unused_warehouse_folders, extract_database]
+    return {job.__name__: job for job in (*loads, *upkeep, *packaged)}
 
 
 def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:

@@ -11,6 +11,7 @@ from holdfast.plans.models.effects import (
     churn_odds_model,
     notification_streak_effect,
 )
+from holdfast.plans.models.feature_refresh import user_features_refresh
 from holdfast.plans.models.features import user_features_build
 from holdfast.plans.models.outlook import churn_early_warning, notification_uplift_targeting
 from holdfast.plans.models.segments import learner_segments
@@ -30,4 +31,5 @@ __all__ = [
     "notification_uplift_targeting",
     "oversample_churn_classes",
     "user_features_build",
+    "user_features_refresh",
 ]
