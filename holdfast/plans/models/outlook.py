@@ -131,10 +131,12 @@ def _inputs() -> list[Column]:
     return [*map(F.log1p, counts), indicator("plus_subscribed"), indicator("email_verified")]
 
 
-def scoring_days(last: date, step: int, periods: int | None = None) -> list[date]:
-    """`last` and the days `step` apart before it: so many `periods`, or all in the history."""
+def scoring_days(
+    last: date, step: int, periods: int | None = None, since: date = HISTORY_START
+) -> list[date]:
+    """`last` and the days `step` apart before it: so many `periods`, or all from `since` on."""
     if periods is None:
-        periods = max((last - HISTORY_START).days // step, 0)
+        periods = max((last - since).days // step, 0)
     return [last - timedelta(step * back) for back in range(periods + 1)]
 
 
@@ -152,15 +154,16 @@ def churn_early_warning(
     output: str | None = None,
     scoring_day: date = CUT_OFF - timedelta(LAPSE_DAYS),
     training_periods: int | None = None,
+    since: date = HISTORY_START,
 ) -> DataFrame:
     """Give each currently active user's risk of not studying in the next 31 days.
 
-    The model learns from all earlier 31-day periods, the last of which ends on the scoring day, or
-    from just the latest `training_periods`. `lapsed` is what the data shows afterwards; it serves
-    only for the AUC in `lapse_model_quality`, which also says whether a model could be fitted.
+    The model learns from all 31-day periods between `since` and the scoring day, or from just the
+    latest `training_periods`. `lapsed` is what the data shows afterwards; it serves only for the
+    AUC in `lapse_model_quality`, which also says whether a model could be fitted.
     """
     output = output or scratch_folder(spark, "early-warning")
-    days = scoring_days(scoring_day, LAPSE_DAYS, training_periods)
+    days = scoring_days(scoring_day, LAPSE_DAYS, training_periods, since)
     behaviour = recent_behaviour(Sources(spark, data_dir), days, LAPSE_DAYS)
     examples = behaviour.withColumn("lapsed", F.col("active_after") == 0)
     model = _fit(examples.where(F.col("scoring_day") < scoring_day), "lapsed")
@@ -181,18 +184,20 @@ def notification_uplift_targeting(
     output: str | None = None,
     scoring_day: date = CUT_OFF,
     training_periods: int | None = None,
+    since: date = HISTORY_START,
 ) -> DataFrame:
     """Rank the active users by how much a notification tomorrow would raise their chance of study.
 
     One model of studying in the three days after a notification, or the lack of one, learns from
-    all past four-day periods, or from just the latest `training_periods`. Its terms are the user's
-    recent behaviour, the notification and their products. `uplift` is the difference between its
-    two predictions for a user. It is causal as far as recent behaviour explains who was notified.
+    all four-day periods from `since` on, or from just the latest `training_periods`. Its terms are
+    the user's recent behaviour, the notification and their products. `uplift` is the difference
+    between its two predictions for a user. It is causal as far as recent behaviour explains who was
+    notified.
 
     The ranking goes to `uplift_targets`; no one is ranked unless `model_fitted`. A fifth of the
     users are held out, and `uplift_by_decile` compares their predicted and observed uplift.
     """
-    days = scoring_days(scoring_day, UPLIFT_HORIZON, training_periods)
+    days = scoring_days(scoring_day, UPLIFT_HORIZON, training_periods, since)
     examples = recent_behaviour(Sources(spark, data_dir), days, UPLIFT_HORIZON)
     is_past = F.col("scoring_day") < scoring_day
     return rank_by_uplift(examples.where(is_past), examples.where(~is_past), output)

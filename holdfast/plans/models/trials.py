@@ -14,7 +14,7 @@ from holdfast.plans.models.outlook import (
     user_calendars,
 )
 from holdfast.plans.retention.activity import study_reports
-from holdfast.policy import CUT_OFF, HISTORY_START
+from holdfast.policy import CUT_OFF
 from holdfast.runtime import materialize
 from holdfast.sources import Sources
 
@@ -96,21 +96,27 @@ def notification_trial_readout(
 
 
 def notification_trial_targeting(
-    spark: SparkSession, data_dir: str, output: str | None = None, scoring_day: date = CUT_OFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring_day: date = CUT_OFF,
+    since: date | None = None,
 ) -> DataFrame:
     """Rank the active users by what a notification did for users like them in the hold-out.
 
     The model and the stored tables are those of `notification_uplift_targeting`. But here a coin
     decided who was notified, so whatever made the sender pick a user cannot pass for an effect.
 
-    It learns from every distinct trial of the history whose toss was recorded, whose three days
-    have passed by `scoring_day`, and whose user had studied in the month before.
+    It learns from every distinct trial, or those from `since` on, whose toss was recorded, whose
+    three days have passed by `scoring_day`, and whose user had studied in the month before.
     """
     sources, last_day = Sources(spark, data_dir), scoring_day + timedelta(UPLIFT_HORIZON)
-    span = (last_day - min(HISTORY_START, scoring_day)).days + 1
+    first_trial = sources["notification_trials"].agg(F.min("trial_date"))
+    since = since or first_trial.first()[0] or scoring_day
+    span = (last_day - min(since, scoring_day)).days + 1
     calendars = materialize(user_calendars(sources, last_day, span))
 
-    has_ended = F.col("trial_date").between(HISTORY_START, scoring_day - timedelta(RESPONSE_DAYS))
+    has_ended = F.col("trial_date").between(since, scoring_day - timedelta(RESPONSE_DAYS))
     eve = F.datediff(F.lit(last_day), "trial_date") + 1
     trials = sources["notification_trials"].where(has_ended & F.col("held_out").isNotNull())
     # With repeats gone, no user has more trials in an arm than the history has days.
