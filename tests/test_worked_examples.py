@@ -258,3 +258,166 @@ def test_warehouse_look_back_load(run):
         ("fact_session", 1, 20250525, 1, PREVIOUS_LOAD_AT, None, None),
         ("fact_session", 2, 20250525, 2, READ_AT, None, 1),
     ]
+
+
+def sent(user_id: int | None, text: str, **more) -> dict:
+    return {"user_id": user_id, "sent_date": at(text), **more}
+
+
+def studying(user_id: int | None, text: str, **more) -> dict:
+    return {"user_id": user_id, "session_start": at(text), **more}
+
+
+def test_user_features(run):
+    activity = [
+        report(1, "2025-08-27", 2, xp_gained=10, time_spent_minutes=1.5, daily_goal_met=True),
+        report(1, "2025-08-28", time_spent_minutes=math.inf, daily_goal_met=False),
+        report(1, "2025-08-28", xp_gained=-3),
+        report(1, "2025-08-31", 0),
+        report(1, "2025-09-01", 9),
+    ]
+    sessions = [
+        studying(1, "2025-08-31 23:59:59", session_end=at("2025-09-01 00:04:59")),
+        studying(1, "2025-08-01 10:00", session_end=at("2025-08-01 09:59"), accuracy_percentage=80),
+        studying(1, "2025-08-02", accuracy_percentage=math.nan),
+        studying(1, "2025-09-01"),
+    ]
+    assert run(
+        models.user_features_build,
+        users=signups("2025-08-21", "2025-09-02"),
+        daily_activity=activity,
+        sessions=sessions,
+        notifications=[sent(1, "2025-08-01", opened=True, response_time_seconds=7)] * 2,
+        user_courses=[{"user_id": 1, "course_id": course} for course in (5, 5, None)],
+    ) == [
+        (1, 10, 3, 2, 2, 4, 7, 1.5, 0.5, 3, 2.0, 80.0, 2, 1.0, None, 7.0, 1),
+        (2, -2, None, 0, 0, 0, 0, 0.0, None, 0, None, None, 0, None, None, None, 0),
+    ]
+
+
+def test_the_last_notification_within_a_day_gets_the_credit(run):
+    notifications = [
+        *[sent(1, "2025-03-01 09:00", channel=channel) for channel in ("push", "email")],
+        sent(1, "2025-03-01 08:00"),
+        sent(None, "2025-03-01 09:00"),
+    ]
+    starts = ["03-01 09:00", "03-01 08:59:59.9", "03-02 09:00", "03-02 09:00:00.000001", "03-01"]
+    sessions = [*[studying(1, f"2025-{s}") for s in starts], studying(None, "2025-03-01 10:00")]
+    assert run(
+        engagement.notification_session_attribution, notifications=notifications, sessions=sessions
+    ) == [(1, 1, 2, None, "email", 0), (2, 1, 3, None, None, 3599), (3, 1, 2, None, "email", 86400)]
+
+
+def test_a_session_gets_the_profile_known_at_its_start(run):
+    march, june = at("2025-03-01 12:00"), PREVIOUS_LOAD_AT
+    copies = [
+        *[{"user_id": 1, "snapshot_at": march, "country": "Peru", "plus_subscribed": True}] * 2,
+        {"user_id": 1, "snapshot_at": june, "device_type": "web"},
+    ]
+    starts = ["2025-03-01 11:59:59", "2025-03-01 12:00", "2025-07-01"]
+    sessions = [*[studying(1, start) for start in starts], studying(None, "2025-07-01")]
+    found = run(warehouse.sessions_with_profile_at_start, user_snapshots=copies, sessions=sessions)
+    assert found == [
+        (1, 1, None, None, None, None),
+        (2, 1, march, "Peru", None, True),
+        (3, 1, june, None, "web", None),
+        (4, None, None, None, None, None),
+    ]
+
+
+def test_days_on_which_reports_and_sessions_disagree(run):
+    activity = [
+        *[report(1, "2025-03-01", lessons) for lessons in (0, 1)],
+        *[report(1, "2025-03-03", lessons) for lessons in (0, None)],
+        report(1, "2025-03-04"),
+        report(1, "2025-03-05", 0),
+        report(None, "2025-03-06"),
+    ]
+    starts = ["2025-03-02", "2025-03-02 23:59:59", "2025-03-03", "2025-03-04"]
+    sessions = [studying(1, start) for start in starts]
+    found = run(quality.activity_session_reconciliation, daily_activity=activity, sessions=sessions)
+    assert found == [
+        (1, day("2025-03-01"), "no_sessions", 2, 0),
+        (1, day("2025-03-02"), "no_report", 0, 2),
+        (1, day("2025-03-03"), "no_lessons", 2, 1),
+    ]
+
+
+def test_labels_that_disagree_with_activity(run):
+    last_days = ["2025-08-01", "2025-07-31", "2025-08-01", "2025-06-30", "2025-09-01"]
+    assert run(
+        retention.churn_label_audit,
+        users=signups(*["2025-07-01"] * 4, "2025-09-01"),
+        daily_activity=[report(user, text) for user, text in enumerate(last_days, start=1)],
+        churn_labels=[{"churn_flag": flag} for flag in (True, False, False, None)],
+    ) == [
+        (1, "false_churn", True, False, 30),
+        (2, "missed_churn", False, True, 31),
+        (4, "null_flag", None, True, 61),
+        (5, "no_label", None, False, -1),
+    ]
+
+
+def test_streaks_that_end_today_without_a_lesson(run):
+    days = {1: [27, 29, 30, 30], 2: [30, 31], 3: [30], 4: [29], 9: [30]}
+    activity = [report(user, f"2025-08-{n}") for user, own in days.items() for n in own]
+    assert run(
+        retention.streaks_at_risk,
+        users=signups(*["2025-08-30"] * 4),
+        daily_activity=[*activity, report(3, "2025-08-31", 0)],
+        notifications=[sent(1, "2025-08-31"), sent(1, "2025-09-01"), sent(3, "2025-09-01")],
+    ) == [(1, 2, at("2025-08-31"), True), (3, 1, None, False)]
+
+
+def test_engagement_by_churn_reason(run):
+    kinds = [(True, None, 3), (True, None, None), (True, "", None), (None, "price", 1)]
+    names = ("churn_flag", "churn_reason_category", "reactivation_attempts")
+    activity = [
+        report(1, "2025-03-01", 3, xp_gained=10, time_spent_minutes=5.0, streak_days=4),
+        report(1, "2025-03-01", None, time_spent_minutes=math.nan),
+        report(4, "2025-03-01"),
+    ]
+    assert run(
+        exploration.engagement_by_churn_reason,
+        churn_labels=[dict(zip(names, kind)) for kind in kinds],
+        daily_activity=activity,
+    ) == [(True, "", 1, None, 0.0, 0.0, 0.0, None), (True, "(none)", 2, 3.0, 1.5, 5.0, 2.5, 4.0)]
+
+
+def test_notification_funnel(run):
+    kinds = [("a", True, True), ("a", False, True), ("a", None, False), ("A", None, None)]
+    rows = [dict(zip(("channel", "opened", "clicked"), kind)) for kind in kinds]
+    typed = {"notification_type": "", "opened": False}
+    assert run(engagement.notification_funnel, notifications=[*rows, typed]) == [
+        ("channel", "A", 1, 0, 0, None, None, None),
+        ("channel", "a", 3, 1, 2, 0.5, pytest.approx(2 / 3), 2.0),
+        ("notification_type", "", 1, 0, 0, 0.0, None, None),
+    ]
+
+
+@pytest.mark.parametrize(("free_days", "lift"), [(20, 0.5), (0, None)])
+def test_premium_retention_lift(run, free_days, lift):
+    kinds = [(True, 20), (True, 40), (True, None), (False, free_days), (None, 900)]
+    assert run(
+        exploration.premium_retention_lift,
+        users=[{"plus_subscribed": plus} for plus, _ in kinds],
+        churn_labels=[{"retention_days": days} for _, days in kinds],
+    ) == [(2, 1, 30.0, free_days, lift)]
+
+
+def test_published_facts_keep_the_plan_that_they_were_loaded_under(run):
+    early, late = {"arrived_at": PREVIOUS_LOAD_AT}, {"arrived_at": READ_AT}
+    assert run(
+        warehouse.warehouse_publish,
+        user_snapshots=[{"user_id": 1, "snapshot_at": PREVIOUS_LOAD_AT}],
+        users=[{"plus_subscribed": True}],
+        daily_activity=[report(1, "2025-06-01", **late), report(9, "2025-05-01", **early)],
+        sessions=[studying(1, "2025-05-31", **early), studying(1, "2025-06-01 11:59", **late)],
+        notifications=[sent(9, "2019-01-01", **early)],
+    ) == [
+        (1, 0, "unknown", 0, 0, 1, 0),
+        (1, 202505, "free", 0, 1, 0, 1),
+        (2, 0, "unknown", 0, 0, 1, 0),
+        (2, 202505, "free", 0, 1, 0, 1),
+        (2, 202506, "plus", 1, 0, 0, 1),
+    ]
