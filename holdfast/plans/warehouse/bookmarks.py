@@ -31,14 +31,14 @@ class Bookmark(NamedTuple):
             return self
         return self._replace(last_load_ts=run_at, last_rows_processed=0, last_batch_id=batch_id)
 
-    def store(self, change: Change, new_keys: DataFrame | None = None) -> None:
-        """Write the bookmark as part of `change`, counting the rows with these `new_keys` too."""
+    def store(self, change: Change, new_keys: DataFrame | None = None, count: bool = True) -> None:
+        """Write the bookmark as part of `change`, past these `new_keys`, and `count` their rows."""
         keys = change.spark.range(0) if new_keys is None else new_keys.toDF("id")
         row = unshuffled_if_small(keys).agg(
             F.lit(self.job_name),
             F.lit(self.table_name),
             moment(self.last_load_ts),
-            F.count("*") + self.last_rows_processed,
+            F.count_if(F.lit(count)) + self.last_rows_processed,
             F.coalesce(F.max("id"), F.lit(self.last_key)),
             F.lit(self.last_batch_id),
         )

@@ -224,28 +224,24 @@ def add_events(
         looked_up, is_known = materialize(rows), F.col("user_sk").isNotNull()
         _quarantine(change, run, fact, looked_up.where(~is_known), quarantine_once)
         rows = looked_up.where(is_known)
-    add_rows(change, fact, rows.withColumn("created_at", moment(run.at)), sizes, run.at, bookmark)
+    stamped = with_key_stamps(rows.withColumn("created_at", moment(run.at)), run.at)
+    bookmark.store(change, add_rows(change, fact, stamped, sizes, bookmark.last_key))
 
 
 def add_rows(
-    change: Change,
-    fact: Fact,
-    rows: DataFrame,
-    sizes: Mapping[int, int],
-    run_at: datetime,
-    bookmark: Bookmark,
-) -> None:
-    """Number rows that have their dimension keys, about `sizes` by month, and write them."""
+    change: Change, fact: Fact, rows: DataFrame, sizes: Mapping[int, int], last_key: int
+) -> DataFrame:
+    """Number and write finished rows, of which each month has about `sizes`. Gives their keys."""
     keyed = assign_keys_by_file(
-        with_key_stamps(rows, run_at),
-        bookmark.last_key,
+        rows,
+        last_key,
         fact.table.key,
         partition_by="month_id",
         split_by="awaits_user",
         row_id=fact.source.key,
         sizes=sizes,
     )
-    bookmark.store(change, change.write(fact.table, keyed).select(fact.table.key))
+    return change.write(fact.table, keyed).select(fact.table.key)
 
 
 def with_key_stamps(rows: DataFrame, run_at: datetime) -> DataFrame:

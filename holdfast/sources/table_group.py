@@ -58,6 +58,7 @@ class TableGroup:
         self.folder = folder
         self.home = Folder(spark, folder)
         self.made_here: set[int] = set()
+        self._versions: dict[int, Folder] = {}
         self._tables: dict[str, GroupedTable] = {}
         self._committing = Lock()
 
@@ -67,7 +68,8 @@ class TableGroup:
     @contextmanager
     def change(self, tier: str | None = None) -> Iterator["Change"]:
         """Commit what the block writes, unless it raises. `tier` is a folder on any file system."""
-        change = Change(self.spark, tier or self.folder)
+        place = Folder(self.spark, Folder(self.spark, tier).address()) if tier else self.home
+        change = Change(self.spark, place)
         try:
             yield change
             if change.tables:
@@ -80,10 +82,12 @@ class TableGroup:
     def commit(self, change: "Change") -> None:
         """Make a finished change the next version."""
         with self._committing:
-            if change.tier.path != self.folder:
-                (self.home / "_tiers" / quote(change.tier.address(), safe="")).make()
-            version = max(self.versions(), default=0) + 1
+            if change.tier is not self.home:
+                (self.home / "_tiers" / quote(change.tier.path, safe="")).make()
+            earlier = self.versions()
+            version = max(earlier, default=0) + 1
             change.draft.move_to(change.tier / f"version={version}")
+            self._versions = {**earlier, version: change.tier}
             self.made_here.add(version)
             self.announce()
 
@@ -98,13 +102,16 @@ class TableGroup:
         return [self.home, *others]
 
     def versions(self) -> dict[int, Folder]:
-        """The tier of each version, oldest first."""
-        found = {
-            int(name.removeprefix("version=")): tier
-            for tier in self.tiers()
-            for name in tier.names("version=")
-        }
-        return dict(sorted(found.items()))
+        """The tier of each version, oldest first. They are listed again only if there is a next."""
+        tiers, following = self.tiers(), f"version={max(self._versions, default=0) + 1}"
+        if not self._versions or any((tier / following).exists() for tier in tiers):
+            found = {
+                int(name.removeprefix("version=")): tier
+                for tier in tiers
+                for name in tier.names("version=")
+            }
+            self._versions = dict(sorted(found.items()))
+        return self._versions
 
     def unused_folders(self, specs: Iterable[TableSpec]) -> list[str]:
         """The replaced partitions and the drafts of stopped jobs. No new query reads them."""
@@ -192,9 +199,9 @@ class GroupedTable:
 class Change:
     """Writes that no one sees until all are committed. Each table is written at most once."""
 
-    def __init__(self, spark: SparkSession, tier: str):
+    def __init__(self, spark: SparkSession, tier: Folder):
         self.spark = spark
-        self.tier = Folder(spark, tier)
+        self.tier = tier
         self.new_part = uuid.uuid4().hex[:16]
         self.draft = self.tier / "_unfinished" / self.new_part
         self.tables: set[str] = set()

@@ -36,7 +36,7 @@ def stream_fact(
         nonlocal merged_users
         run, bookmark = Run(sources, warehouse, utc_now(), batch_id), fact.bookmark(warehouse)
         if bookmark.last_batch_id == batch_id:
-            return
+            return warehouse.announce()
         if (version := sources.version("users")) != merged_users:
             dimensions.overwrite_users(warehouse, sources["users"], run.at)
             merged_users = version
