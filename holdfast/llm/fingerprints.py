@@ -23,20 +23,15 @@ MAX_HASH = 2**63 - 1
 def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The ascending distinct hashes of the text's word shingles that lie below the threshold.
 
-    Case and the kind of white space don't matter. A text shorter than a shingle is one shingle;
-    a null or wordless one has an empty sketch. A text with no hash below the threshold keeps its
-    smallest, so that short texts can still be told apart.
+    Case and the kind of white space don't matter. A text shorter than a shingle is one shingle.
+    A null or wordless text has an empty sketch, and so may a short one: see `smallest_hash`.
     """
+    return _retained(_shingle_hashes(text, shingle_words), scale)
 
-    def hashes(tokens: Column) -> Column:
-        def at(start: Column) -> Column:
-            shingle = [F.get(tokens, start + i) for i in range(shingle_words)]
-            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - shingle_words, F.lit(0)))
-        return F.when(F.size(tokens) > 0, F.transform(starts, at)).otherwise(F.array())
-
-    return _retained(_using(words(F.lower(text)), hashes), scale)
+def smallest_hash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """What still tells texts apart whose sketches are empty. It is null for a wordless text."""
+    return F.array_min(_shingle_hashes(text, shingle_words))
 
 
 def merge(*sketches: Column | str, scale: int = SCALE) -> Column:
@@ -45,20 +40,17 @@ def merge(*sketches: Column | str, scale: int = SCALE) -> Column:
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles; 1 if neither has a word."""
+    """The estimated Jaccard similarity of two texts' shingles; null if both sketches are empty."""
     shared, either = F.array_intersect(first, second), F.array_union(first, second)
-    return F.when(F.size(first) + F.size(second) == 0, 1.0).otherwise(
-        F.size(shared) / F.size(either)
-    )
+    return F.try_divide(F.size(shared), F.size(either))
 
 
-def containment(part: Column | str, whole: Column | str, scale: int = SCALE) -> Column:
+def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of `part`'s shingles in `whole`, however much longer that is.
 
-    It is null if `part` has no hash below the threshold.
+    It is null if the sketch of `part` is empty.
     """
-    sampled = F.filter(part, lambda value: _is_sampled(value, scale))
-    return F.try_divide(F.size(F.array_intersect(sampled, whole)), F.size(sampled))
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def as_hex(hashes: Column | str) -> Column:
@@ -72,8 +64,7 @@ def corpus_sketch(docs: DataFrame, scale: int = SCALE) -> DataFrame:
 
     Two of these merge by `union` and `distinct`.
     """
-    hashes = docs.select(F.explode(sketch("text", scale)).alias("hash"))
-    return hashes.where(_is_sampled(F.col("hash"), scale)).distinct()
+    return docs.select(F.explode(sketch("text", scale)).alias("hash")).distinct()
 
 
 def containment_in_corpus(docs: DataFrame, merged: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -85,23 +76,27 @@ def containment_in_corpus(docs: DataFrame, merged: DataFrame, scale: int = SCALE
     hashes = docs.select("doc_id", F.explode_outer(sketch("text", scale)).alias("hash"))
     found = merged.select("hash", F.lit(True).alias("found"))
     met = lookup(materialize(hashes.distinct()), found, on="hash", spread_by="doc_id")
-    sampled = F.count_if(_is_sampled(F.col("hash"), scale))
+    sampled = F.count("hash")
     return met.groupBy("doc_id").agg(
         sampled.alias("sampled"), F.try_divide(F.count("found"), sampled).alias("containment")
     )
 
 
-def _is_sampled(value: Column, scale: int) -> Column:
-    return value <= MAX_HASH // scale
+def _shingle_hashes(text: Column | str, shingle_words: int) -> Column:
+    def hashes(tokens: Column) -> Column:
+        def at(start: Column) -> Column:
+            shingle = [F.get(tokens, start + i) for i in range(shingle_words)]
+            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - shingle_words, F.lit(0)))
+        return F.when(F.size(tokens) > 0, F.transform(starts, at)).otherwise(F.array())
 
+    return _using(words(F.lower(text)), hashes)
 
-def _retained(hashes: Column, scale: int) -> Column:
-    def retain(values: Column) -> Column:
-        sampled = F.filter(values, lambda value: _is_sampled(value, scale))
-        smallest = F.array_compact(F.array(F.array_min(values)))
-        return F.sort_array(F.array_union(sampled, smallest))
 
-    return _using(hashes, retain)
+def _retained(hashes: Column, scale: int) -> Column:
+    sampled = F.filter(hashes, lambda value: value <= MAX_HASH // scale)
+    return F.sort_array(F.array_distinct(sampled))
 
 
 def _using(value: Column, function: Callable[[Column], Column]) -> Column:
