@@ -2,6 +2,7 @@
 
 from holdfast import cli
 from holdfast.llm.collocations import top_collocations
+from holdfast.llm.conversations import conversation_token_counts, packed_conversations
 from holdfast.llm.exact_dedup import exact_duplicate_groups
 from holdfast.llm.fingerprints import document_sketches
 from holdfast.llm.language_id import language_predictions
@@ -18,10 +19,12 @@ from holdfast.llm.whitening import whitened_embeddings
 JOBS = {
     job.__name__: job
     for job in (
+        conversation_token_counts,
         document_sketches,
         exact_duplicate_groups,
         language_predictions,
         nearest_embeddings,
+        packed_conversations,
         packed_documents,
         pseudonymised_documents,
         sentence_token_counts,
