@@ -40,7 +40,7 @@ def brute_force(rows: list[tuple]) -> Counter:
 @pytest.mark.parametrize("filter_words", [1, 2**20])
 def test_groups_equal_brute_force_even_with_a_full_filter(spark, any_size, filter_words):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("abé \n ", k=rng.randint(0, 7))) for _ in range(600)]
+    texts = ["".join(rng.choices("abé \n\u00a0", k=rng.randint(0, 7))) for _ in range(600)]
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
     docs = frame(spark, rows, DOCUMENTS)
     found = exact_duplicates(docs, without_white_space, prefix_bytes=2, filter_words=filter_words)

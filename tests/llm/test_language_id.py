@@ -120,3 +120,39 @@ def test_held_out_accuracy_on_the_sample_without_held_out_labels(spark, tmp_path
     assert "leak" not in {name for row in predicted for name in (row.lang_pred, row.runner_up)}
     right = [row.lang_pred == doc["lang"] for row, doc in zip(predicted, docs) if row.held_out]
     assert np.mean(right) >= 0.99
+
+
+def test_predictions_equal_a_plain_refit(spark):
+    def counts(text: str) -> np.ndarray:
+        letters, found = f" {text} ".encode(), np.zeros(2**language_id.BUCKET_BITS)
+        for start in range(len(letters)):
+            for end in range(start + 1, min(start + 4, len(letters)) + 1):
+                mixed = int.from_bytes(letters[start:end], "big") * 0x9E3779B1 % 2**32
+                found[mixed >> (32 - language_id.BUCKET_BITS)] += 1
+        return found
+
+    texts = [[invented(lang, seed, 12) for seed in range(9 - lang)] for lang in range(3)]
+    totals, code = [sum(map(counts, own)) for own in texts], make_codewords(3)
+    shares, unseen = np.array([t / t.sum() for t in totals]), 0.5 / min(map(sum, totals))
+    classifiers = []
+    for bit in code.T:
+        ones, others = shares[bit > 0].mean(axis=0), shares[bit < 0].mean(axis=0)
+        ratios = np.log((ones + unseen) / (others + unseen))
+        classifiers.append(2 * ratios / ((ones - others) @ ratios))
+
+    def margins(text: str) -> np.ndarray:
+        grams = counts(text)
+        return np.clip(np.array(classifiers) @ grams / (grams.sum() + language_id.DOUBT), -1, 1)
+
+    right = np.array([1 + sum(margins(t) * c > 0 for t in own) for own, c in zip(texts, code)])
+    probes = [f"{invented(n % 3, -n, 3)} {invented(n % 2, -n, n % 4 + 1)}" for n in range(1, 13)]
+    expected = []
+    for probe in probes:
+        losses = (right * np.exp(-code * margins(probe))).sum(axis=1) / right.sum(axis=1)
+        odds = np.exp(-language_id.SHARPNESS * losses)
+        expected.append((str(losses.argmin()), pytest.approx(odds.max() / odds.sum(), abs=1e-4)))
+
+    rows = [(0, text, str(lang)) for lang, own in enumerate(texts) for text in own]
+    model = fit_languages(frame(spark, rows, LABELLED))
+    found = identify_languages(documents(spark, probes), model)
+    assert [(row.lang_pred, row.score) for row in sorted(found.collect())] == expected

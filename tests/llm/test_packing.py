@@ -128,3 +128,24 @@ def test_the_sample_is_covered_without_gaps_and_with_little_padding(spark):
         filled[piece.sequence_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) == 1024 and filled.total() > 0.995 * 1024 * len(filled)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_choices_equal_a_plain_dot_product_packer(seed):
+    capacity, rng = (100, 6, 70), np.random.default_rng(seed)
+    pool = examples(*rng.integers(1, 30, size=(80, 2)).tolist())
+    waiting = {piece: (piece.length, 1, piece.loss_tokens) for piece in pool}
+    scarcity = [sum(need) / size for need, size in zip(zip(*waiting.values()), capacity)]
+
+    def product(piece: Piece) -> float:
+        terms = zip(scarcity, waiting[piece], room, capacity)
+        return sum(weight * (need / size) * (left / size) for weight, need, left, size in terms)
+
+    expected = []
+    while waiting:
+        expected.append([])
+        room = capacity
+        while fitting := [p for p in waiting if all(n <= r for n, r in zip(waiting[p], room))]:
+            expected[-1].append(best := max(fitting, key=product))
+            room = [left - need for left, need in zip(room, waiting.pop(best))]
+    assert list(pack(pool, Limits(*capacity))) == expected
