@@ -14,11 +14,14 @@ from holdfast.schemas import TableSpec
 # A backlog is worked off in batches of this size, so a failure loses no more work than that.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# By default Spark skips a file that was written a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def arriving(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
     """The files that arrive in `<inbox>/<table>/`, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(spec.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(f"{inbox}/{spec.name}")
+    limits = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(spec.schema).options(**limits).parquet(f"{inbox}/{spec.name}")
 
 
 def to_files(rows: DataFrame, output: str, spec: TableSpec) -> DataStreamWriter:

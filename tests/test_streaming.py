@@ -3,6 +3,7 @@
 The crash comes after a batch is stored and before Spark records it, so the batch is replayed.
 """
 
+import os
 import random
 import time
 from collections import defaultdict
@@ -254,6 +255,15 @@ def test_a_stream_with_nothing_to_take_gives_an_empty_table(spark, inbox, output
     assert getattr(streaming, name)(spark, inbox, output).isEmpty()
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, inbox, deliver, output):
+    deliver("notifications", [{"channel": "a"}])
+    streaming.stream_daily_notification_funnel(spark, inbox, output)
+    deliver("notifications", [{"channel": "a"}])
+    os.utime(f"{inbox}/notifications/1.parquet", (1e9, 1e9))
+    counts = streaming.stream_daily_notification_funnel(spark, inbox, output)
+    assert tuples_of(counts, "sent_count") == [(2,)]
+
+
 def test_a_fact_batch_that_fails_before_its_commit_is_loaded_once(
     spark, inbox, deliver, output, tmp_path, monkeypatch
 ):
