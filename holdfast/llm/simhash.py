@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.components import EDGES, component_roots, stars
 from holdfast.llm.corpus import read_table
 from holdfast.llm.tasks import expand_ranges, per_row, spread, whole_groups
+from holdfast.operators.bloom import with_match_flag
 from holdfast.operators.joins import lookup
 from holdfast.runtime import materialize, task_count
 
@@ -77,15 +78,22 @@ def drop_near_duplicates(
     """One row of each of the `near_duplicate_groups`, with all its columns.
 
     It is the one with the smallest id, null last. Equal ids are decided by a hash of the text, and
-    then by the order of the rows' values, so a repeated row stays once.
+    then by the order of the rows' values, so a repeated row stays once. A Bloom filter lets the
+    texts that are alone in their group pass without a shuffle.
     """
-    _, leaders = _groups(docs, max_distance, shingle_words)
+    members, leaders = _groups(docs, max_distance, shingle_words)
+    leaders = materialize(leaders)
+    shared = leaders.where(F.col("size") > 1).select("root")
+    grouped = lookup(members, shared, on="root", spread_by="member", how="left_semi")
     rest = F.to_json(F.struct(*[docs[i] for i, name in enumerate(docs.columns) if name != "text"]))
     # With the key in the leaders' own type, the grouping and the join share one shuffle.
     key = _member().cast(leaders.schema["leader"].dataType)
-    rows = docs.select(key.alias("leader"), F.struct("*").alias("row"), rest.alias("rest"))
-    once = rows.groupBy("leader").agg(F.min_by("row", "rest").alias("row"))
-    return once.join(leaders, "leader").select("row.*")
+    rows = docs.select("doc_id", key, F.struct("*"), rest).toDF("doc_id", "leader", "row", "rest")
+    suspects = materialize(grouped.select("member.doc_id"))
+    rows = with_match_flag(rows, suspects, ["doc_id"], "suspect")
+    once = rows.where("suspect").groupBy("leader").agg(F.min_by("row", "rest").alias("row"))
+    alone = rows.where(~F.col("suspect"))
+    return alone.select("row.*").union(once.join(leaders, "leader").select("row.*"))
 
 
 def link_fingerprints(
