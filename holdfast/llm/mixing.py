@@ -213,7 +213,7 @@ def _apportion(sources: DataFrame, total: float, block_size: int) -> DataFrame:
     is_stuck = (target < block_size) | (F.ceil(target / block_size) * block_size > F.col("cap"))
     sources = sources.withColumn("short", F.when(is_stuck, rounded % block_size).otherwise(0))
     source_count, unbid = sources.agg(F.count("*"), F.sum("short")).first()
-    seat_count = round((total - (unbid or 0)) / block_size)
+    seat_count = max(round((total - (unbid or 0)) / block_size), 0)
 
     # Rounding costs each other source at most half a seat, which bounds what one can win.
     claim = target - F.col("short")
@@ -237,11 +237,9 @@ def _apportion(sources: DataFrame, total: float, block_size: int) -> DataFrame:
 
     with_short = sources.where(F.col("short") > 0)
     short = number_rows(with_short, "seat", order_by=["source_no"], rescan=True)
-    return whole.union(
-        short.join(whole.groupBy("source_no").count(), "source_no", "left").select(
-            F.col("seat") + max(seat_count, 0), "source_no", F.ifnull("count", F.lit(0)) + 1, "short"
-        )
-    )
+    short = short.join(whole.groupBy("source_no").count(), "source_no", "left")
+    next_bid = F.ifnull("count", F.lit(0)) + 1
+    return whole.union(short.select(F.col("seat") + seat_count, "source_no", next_bid, "short"))
 
 
 def _draw_blocks(seats: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
