@@ -67,9 +67,11 @@ class Folder:
         return changed_at, self._files.getContentSummary(here).getLength()
 
     def move_to(self, target: "Folder") -> None:
-        there = self._locate(target.path)
+        here, there = self._locate(self.path), self._locate(target.path)
         self._files.mkdirs(there.getParent())
-        if self._files.exists(there) or not self._files.rename(self._locate(self.path), there):
+        # If someone else has just made the target, the rename moves this folder into it.
+        inside = target / here.getName()
+        if target.exists() or not self._files.rename(here, there) or inside.exists():
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
     def delete(self, at_exit: bool = False) -> None:

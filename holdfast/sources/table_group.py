@@ -8,7 +8,7 @@ the next version:
 A partition is read from the newest version that has it. That is Spark's dynamic partition
 overwrite, except that it is all or nothing and leaves the old files to whoever is reading them.
 Every table is first partitioned by `part`, so to append is to write a part with a new name.
-A group has one writing job at a time.
+One application at a time writes to a group.
 """
 
 import uuid
@@ -28,6 +28,8 @@ from holdfast.schemas import STRING, TableSpec
 PART = "part"
 TIER = "tier"
 
+_COMMITTING = Lock()
+
 
 class Partition(NamedTuple):
     """A partition's `name`, such as `part=7/month_id=202501`, and where one version of it lies."""
@@ -60,7 +62,6 @@ class TableGroup:
         self.made_here: set[int] = set()
         self._versions: dict[int, Folder] = {}
         self._tables: dict[str, GroupedTable] = {}
-        self._committing = Lock()
 
     def __getitem__(self, spec: TableSpec) -> "GroupedTable":
         return self._tables.setdefault(spec.name, GroupedTable(self, spec))
@@ -81,8 +82,10 @@ class TableGroup:
 
     def commit(self, change: "Change") -> None:
         """Make a finished change the next version."""
-        with self._committing:
-            if change.tier is not self.home:
+        with _COMMITTING:
+            if change.tier.path not in [tier.path for tier in self.tiers()]:
+                if any(change.tier.names("version=")):
+                    raise FileExistsError(f"{change.tier.path} holds the tables of another group")
                 (self.home / "_tiers" / quote(change.tier.path, safe="")).make()
             earlier = self.versions()
             version = max(earlier, default=0) + 1

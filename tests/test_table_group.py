@@ -1,6 +1,9 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.runtime import concurrently
 from holdfast.schemas import BIGINT, INT, Field, TableSpec
 from holdfast.sources import TableGroup
 from holdfast.sources.catalog import Namespace, published_names
@@ -79,6 +82,19 @@ def test_a_tier_is_remembered_and_missed_when_it_is_gone(open_group, add, tmp_pa
         open_group()[EVENTS].read()
 
 
+def test_another_groups_tier_is_refused(spark, add, tmp_path):
+    add("a", (1, 1), tier=str(tmp_path / "far"))
+    other = TableGroup(spark, str(tmp_path / "other"))
+    with pytest.raises(FileExistsError):
+        add("a", (2, 1), tier=str(tmp_path / "far"), group=other)
+    assert not other[EVENTS].exists()
+
+
+def test_changes_from_several_threads_all_land(spark, open_group, add):
+    concurrently(spark, [partial(add, str(n), (n, 1)) for n in range(6)])
+    assert tuples_of(open_group()[EVENTS].read(), "id") == [(n,) for n in range(6)]
+
+
 def test_names_move_together_and_only_when_switched(spark, open_group, add):
     def seen() -> list[tuple]:
         return tuples_of(reader.sql("SELECT id, (SELECT * FROM moving.totals) FROM moving.events"))
