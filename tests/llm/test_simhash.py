@@ -101,10 +101,11 @@ def test_one_of_each_group_stays_when_a_third_are_copies(spark, any_size):
     assert [doc_id for (doc_id,) in tuples_of(kept, "doc_id")] == sorted(set(expected.values()))
 
 
-def test_texts_are_shuffled_once_to_drop_the_duplicates(spark, large):
+def test_only_texts_with_a_duplicate_are_shuffled_and_only_once(spark, large):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
-    down_to_the_texts = plan_of(simhash.drop_near_duplicates(docs)).partition("FileScan")[0]
-    assert down_to_the_texts.count("Exchange") == 1
+    branches = plan_of(simhash.drop_near_duplicates(docs)).split("\n   +- ")
+    down_to_the_texts = [branch.partition("FileScan")[0] for branch in branches]
+    assert [steps.count("Exchange") for steps in down_to_the_texts] == [0, 1]
 
 
 def test_odd_rows(spark):
