@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
+from holdfast.operators.bloom import likely_matches
 from holdfast.operators.keys import assign_keys
+from holdfast.runtime import fits_broadcast
 
 
 def changed_rows(
@@ -24,10 +26,13 @@ def changed_rows(
 ) -> DataFrame:
     """The source rows that are new or differ, with the stored `surrogate` and `bring`, if any.
 
-    `compare` maps a row, as a struct, to the part of it that counts as a change.
+    `compare` maps a row, as a struct, to the part of it that counts as a change. A small source,
+    such as a feed of changes, shuffles only its own keys of a large dimension.
     """
     content = compare(F.struct(*source.columns))
     known = stored.select(key, surrogate, *bring, content.alias("_stored"))
+    if fits_broadcast(source.select(key)) and not fits_broadcast(known):
+        known = likely_matches(known, source, [key])
     differs = F.col(surrogate).isNull() | ~content.eqNullSafe(F.col("_stored"))
     return source.join(known, key, "left").where(differs).drop("_stored")
 

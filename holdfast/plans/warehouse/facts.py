@@ -256,10 +256,11 @@ def with_key_stamps(rows: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def _quarantine(change: Change, run: Run, fact: Fact, unknown: DataFrame, once: bool) -> None:
-    logged = run.warehouse[fact.rejects].read()
-    if not once:
-        logged = logged.where(F.col("rejected_at") == moment(run.at))
+    """Log rejected rows once for each run, or `once` for all. A stream offers no row twice."""
     if run.batch_id is None:
+        logged = run.warehouse[fact.rejects].read()
+        if not once:
+            logged = logged.where(F.col("rejected_at") == moment(run.at))
         unknown = unknown.join(logged, fact.source.key, "left_anti")
     change.write(fact.rejects, unknown.withColumn("rejected_at", moment(run.at)))
 

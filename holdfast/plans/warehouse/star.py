@@ -160,10 +160,13 @@ ETL_METADATA = TableSpec(
     ),
 )
 
+# The files of `users` that a stream last merged into the dimension.
+MERGED_USERS = TableSpec("merged_users", (Field("source_version", STRING),))
+
 DIMENSIONS = (DIM_DATE, DIM_LANGUAGE, DIM_COURSE, DIM_USER, DIM_DEVICE, DIM_NOTIFICATION_TYPE)
 FACT_TABLES = (FACT_DAILY_ACTIVITY, FACT_SESSION, FACT_NOTIFICATION)
 PUBLISHED_TABLES = (*DIMENSIONS, *FACT_TABLES, ETL_METADATA)
-ALL_TABLES = (*PUBLISHED_TABLES, REJECTED_ACTIVITY, SUPERSEDED_ACTIVITY)
+ALL_TABLES = (*PUBLISHED_TABLES, REJECTED_ACTIVITY, SUPERSEDED_ACTIVITY, MERGED_USERS)
 
 
 class Warehouse(TableGroup):

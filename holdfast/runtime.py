@@ -60,6 +60,10 @@ class Folder:
     def make(self) -> None:
         self._files.mkdirs(self._locate(self.path))
 
+    def touch(self) -> None:
+        """Leave an empty file here. Unlike an empty folder, that survives any copy."""
+        self._files.createNewFile(self._locate(self.path))
+
     def version(self) -> tuple[int, int]:
         """Its time of change and its size, which tell that it has been rewritten."""
         here = self._locate(self.path)

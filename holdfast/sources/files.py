@@ -1,5 +1,6 @@
 """The source tables as Parquet files, now or as an earlier load saw them."""
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -40,9 +41,11 @@ class Sources:
         """The sources as they were: the events that had arrived, and these tables' snapshots."""
         return replace(self, seen_at=seen_at, from_snapshots=tuple(snapshots))
 
-    def version(self, name: str) -> tuple[int, int]:
-        """A value that changes when the table's files do."""
-        return Folder(self.spark, f"{self.folder}/{name}.parquet").version()
+    def version(self, name: str) -> str:
+        """A digest that changes when the table's files do. No file is opened for it."""
+        stamp = Folder(self.spark, f"{self.folder}/{name}.parquet").version()
+        listing = repr((stamp, sorted(self._read(name).inputFiles())))
+        return hashlib.sha256(listing.encode()).hexdigest()
 
     def snapshot_times(self, *names: str) -> list[datetime]:
         """When any of the named tables was copied, oldest first: one entry per past load."""

@@ -86,7 +86,7 @@ class TableGroup:
             if change.tier.path not in [tier.path for tier in self.tiers()]:
                 if any(change.tier.names("version=")):
                     raise FileExistsError(f"{change.tier.path} holds the tables of another group")
-                (self.home / "_tiers" / quote(change.tier.path, safe="")).make()
+                (self.home / "_tiers" / quote(change.tier.path, safe="")).touch()
             earlier = self.versions()
             version = max(earlier, default=0) + 1
             change.draft.move_to(change.tier / f"version={version}")
@@ -227,9 +227,10 @@ class Change:
             # Rows that come sorted by their partition columns are then not sorted again.
             writer = typed_as(rows, spec.schema).write.options(**options)
             writer.parquet(f"{table.path}/{PART}={self.new_part}", partitionBy=levels[1:])
-        for name in replacing:
-            (table / name).make()
-        if table.partition_names(len(levels)):
+        filled = table.partition_names(len(levels))
+        for name in (emptied := set(replacing).difference(filled)):
+            (table / name / "_EMPTIED").touch()
+        if filled or emptied:
             self.tables.add(spec.name)
         return self.spark.read.schema(schema).parquet(table.path).selectExpr(*spec.columns)
 

@@ -9,6 +9,7 @@ The other tables come from `data_dir`, and the users are merged again whenever t
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.frames import literal_frame, record
 from holdfast.plans.warehouse import dimensions
 from holdfast.plans.warehouse.facts import (
     ACTIVITY_FACT,
@@ -19,7 +20,7 @@ from holdfast.plans.warehouse.facts import (
     add_events,
     read_resolved,
 )
-from holdfast.plans.warehouse.star import Warehouse
+from holdfast.plans.warehouse.star import MERGED_USERS, Warehouse
 from holdfast.runtime import utc_now
 from holdfast.sources import Sources
 from holdfast.streaming.feeds import arriving, run_streams, to_batches
@@ -30,16 +31,12 @@ def stream_fact(
 ) -> DataFrame:
     """Append arriving events to their fact exactly once, and return it with its keys resolved."""
     warehouse = Warehouse(sources.spark, output)
-    merged_users = None
 
     def append(events: DataFrame, batch_id: int) -> None:
-        nonlocal merged_users
         run, bookmark = Run(sources, warehouse, utc_now(), batch_id), fact.bookmark(warehouse)
         if bookmark.last_batch_id == batch_id:
             return warehouse.announce()
-        if (version := sources.version("users")) != merged_users:
-            dimensions.overwrite_users(warehouse, sources["users"], run.at)
-            merged_users = version
+        _merge_users_if_changed(run)
         if fact is NOTIFICATION_FACT:
             dimensions.merge_notification_types(warehouse, events, run.at)
         with warehouse.change() as change:
@@ -50,6 +47,16 @@ def stream_fact(
     return read_resolved(warehouse, fact)
 
 
+def _merge_users_if_changed(run: Run) -> None:
+    """Compare the users with the dimension only if their files have changed, even across starts."""
+    version = run.sources.version("users")
+    if run.warehouse[MERGED_USERS].read().collect() != [(version,)]:
+        dimensions.overwrite_users(run.warehouse, run.sources["users"], run.at)
+        with run.warehouse.change() as change:
+            merged = literal_frame(change.spark, [record(source_version=version)])
+            change.replace(MERGED_USERS, merged)
+
+
 def stream_fact_daily_activity(
     spark: SparkSession, data_dir: str, inbox: str, output: str, every: str | None = None
 ) -> DataFrame:

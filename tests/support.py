@@ -3,7 +3,6 @@
 import inspect
 import math
 import os
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -70,17 +69,13 @@ def largest_share(rows: DataFrame) -> float:
 @contextmanager
 def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, after the block, holds how many rows each of its stages wrote to a shuffle."""
-    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield counts
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        counts.append(stages.lastStageAttempt(stage).shuffleWriteRecords())
+    tracker, context, counts = spark.sparkContext.statusTracker(), spark._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
 
 
 def data_files(folder: Path) -> set[Path]:

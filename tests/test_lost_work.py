@@ -16,8 +16,9 @@ def numbered(events):
 
 
 def keyed(events):
-    sizes, stored = partition_sizes(events, "user"), events.select(F.col("id").alias("sk"))
-    return assign_keys_by_file(events, stored, "sk", partition_by="user", row_id="id", sizes=sizes)
+    layout = {"partition_by": "user", "split_by": "odd", "sizes": partition_sizes(events, "user")}
+    flagged = events.withColumn("odd", F.col("id") % 2 == 1)
+    return assign_keys_by_file(flagged, 100, "sk", row_id="id", **layout)
 
 
 def salted(events):

@@ -20,12 +20,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast import streaming
-from holdfast.plans.warehouse import dimensions
-from holdfast.plans.warehouse.facts import SESSION_FACT, Run, add_events
+from holdfast.plans.warehouse.facts import FACTS
 from holdfast.plans.warehouse.star import FACT_SESSION, REJECTED_ACTIVITY, Warehouse
 from holdfast.policy import CUT_OFF
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.sources import Sources
+from holdfast.streaming.facts import stream_fact
 from holdfast.streaming.state import stored_daily_funnel
 from tests.support import (
     arrow_table,
@@ -279,15 +279,17 @@ def test_a_fact_batch_that_fails_before_its_commit_is_loaded_once(
     assert tuples_of(Warehouse(spark, output)[REJECTED_ACTIVITY].read(), "activity_id") == [(3,)]
 
 
-def test_a_fact_batch_shuffles_only_its_own_users_and_enrolments(spark, tmp_path, large):
-    sessions = [{"user_id": 7, "user_course_id": 9}, {"user_id": 99_999}]
-    folder = write_sources(tmp_path, users=[{}] * 5000, user_courses=[{}] * 5000, sessions=sessions)
-    run = Run(Sources(spark, folder), Warehouse(spark), datetime(2025, 9, 1), batch_id=0)
-    dimensions.overwrite_users(run.warehouse, run.sources["users"], run.at)
-    with shuffled_rows(spark) as counts, run.warehouse.change() as change:
-        add_events(change, run, SESSION_FACT, SESSION_FACT.dated(run.sources["sessions"]))
-    keys = tuples_of(run.warehouse[FACT_SESSION].read(), "session_id", "user_sk", "user_course_sk")
-    assert keys == [(1, 7, 9), (2, None, None)] and sum(counts) < 100
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.table.name)
+def test_a_resumed_fact_stream_shuffles_only_its_batchs_users(
+    spark, inbox, deliver, output, tmp_path, large, fact
+):
+    many = dict.fromkeys(("users", "user_courses", "churn_labels"), [{}] * 5000)
+    sources = Sources(spark, write_sources(tmp_path / "in", **many))
+    for number, user_id in enumerate((99_999, 7)):
+        deliver(fact.source.name, [{fact.source.key: number, "user_id": user_id}])
+        with shuffled_rows(spark) as counts:
+            loaded = stream_fact(sources, fact, inbox, output)
+    assert tuples_of(loaded, fact.source.key, "user_id")[-1] == (1, 7) and 0 < sum(counts) < 100
 
 
 @contextmanager

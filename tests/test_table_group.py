@@ -1,3 +1,4 @@
+import shutil
 from functools import partial
 
 import pytest
@@ -110,6 +111,20 @@ def test_names_move_together_and_only_when_switched(spark, open_group, add):
         assert seen() == expected
 
 
+def test_the_owner_may_remove_every_unused_folder(spark, open_group, add):
+    names = Namespace(open_group(), SPECS, "tidied")
+    add("a", (1, 1), (2, 2), (3, 3))
+    names.create()
+    add("a", (4, 2), replacing=["part=a/month=3"])
+    names.switch()
+    for folder in open_group().unused_folders(SPECS):
+        shutil.rmtree(folder.removeprefix("file:"))
+    for _ in range(2):
+        assert tuples_of(spark.table("tidied.events")) == [(1, 1), (4, 2)]
+        Namespace(open_group(), SPECS, "tidied").switch()
+    assert tuples_of(open_group()[EVENTS].read()) == [(1, 1), (4, 2)]
+
+
 def test_a_named_table_prunes_partitions_and_columns(spark, open_group, add, tmp_path):
     add("a", (1, 1), (2, 2))
     Namespace(open_group(), SPECS, "pruning").create()
