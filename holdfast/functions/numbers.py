@@ -1,6 +1,7 @@
 """Numeric expressions that keep nulls null and never raise under ANSI mode."""
 
 import math
+from collections.abc import Set
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +37,9 @@ def indicator(condition: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division toward zero, exact where a double would not be."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def among(name: str, values: Set[int | None]) -> Column:
+    """Whether an integer column has one of the values. Unlike `isin`, quick to build for many."""
+    listed = F.expr(f"`{name}` IN ({', '.join(map(str, sorted(values - {None}))) or 'NULL'})")
+    return listed | F.col(name).isNull() if None in values else listed

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.runtime import materialize
+from holdfast.functions.numbers import among
+from holdfast.runtime import fits_broadcast, materialize
 
 
 def checksum(*columns: str) -> Column:
@@ -24,10 +25,13 @@ def missing_rows(
 ) -> DataFrame:
     """The `offered` rows whose `key` is not `held`: an anti join that costs as much as it finds.
 
-    Both sides are first reduced to one checksum of their keys for each group of the integer columns
-    `by`, such as each day. Keys are compared only in the groups that differ, and whole rows are
-    taken only from there, and from the earliest `arrival` of a missing key on.
+    Unless the held keys can be broadcast, both sides are first reduced to one checksum of their
+    keys for each group of the integer columns `by`, such as each day. Keys are compared only in the
+    groups that differ, and whole rows are taken only from there, and from the earliest `arrival` of
+    a missing key on.
     """
+    if fits_broadcast(held.select(key)):
+        return offered.join(held.select(key), key, "left_anti")
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*by, F.xxhash64(key).alias("hash"), F.lit(sign).alias("sign"))
@@ -40,7 +44,7 @@ def missing_rows(
     if not uneven:
         return offered.limit(0)
 
-    differs = reduce(Column.__and__, [_among(name, {row[name] for row in uneven}) for name in by])
+    differs = reduce(Column.__and__, [among(name, {row[name] for row in uneven}) for name in by])
     suspects = offered.where(differs)
     keys = materialize(suspects.select(key, arrival).join(held.where(differs), key, "left_anti"))
     found, dated, earliest = keys.agg(F.count("*"), F.count(arrival), F.min(arrival)).first()
@@ -50,8 +54,3 @@ def missing_rows(
         bound = F.lit(str(earliest)).cast(offered.schema[arrival].dataType)
         suspects = suspects.where(F.col(arrival) >= bound)
     return suspects.join(keys.select(key), key, "left_semi")
-
-
-def _among(name: str, values: set) -> Column:
-    listed = F.expr(f"`{name}` IN ({', '.join(map(repr, sorted(values - {None}))) or 'NULL'})")
-    return listed | F.col(name).isNull() if None in values else listed

@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.dates import day_of, duration, moment, month_id
-from holdfast.operators.frames import record
+from holdfast.functions.dates import date_id, day_of, duration, moment, month_id
+from holdfast.functions.numbers import among
+from holdfast.operators.bloom import likely_matches
 from holdfast.operators.joins import asof_join
 from holdfast.runtime import Folder, materialize
 from holdfast.schemas import (
     BIGINT,
     BOOLEAN,
-    DATE,
     INT,
     NOTIFICATIONS,
     SESSIONS,
@@ -50,7 +50,7 @@ EVENT_LOG = TableSpec(
         Field("user_id", BIGINT),
         Field("happened_at", TIMESTAMP),
         Field("is_click", BOOLEAN),
-        Field("event_date", DATE),
+        Field("date_id", INT),
         Field("month_id", INT),
     ),
     partition_by=("month_id",),
@@ -106,7 +106,7 @@ def _events(spark: SparkSession, inbox: str) -> DataFrame:
         .toDF("event_id", "user_id", "happened_at", "is_click")
         .where(F.col("user_id").isNotNull() & F.col("happened_at").isNotNull())
         .repartitionByRange("happened_at", "event_id")
-        .withColumns({"event_date": day, "month_id": month_id(day)})
+        .withColumns({"date_id": date_id(day), "month_id": month_id(day)})
     )
 
 
@@ -117,20 +117,24 @@ def _slot() -> Column:
 
 
 def _to_rematch(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The clicks in the slots that `arrived` can affect, with all the sessions those can match."""
+    """The clicks that `arrived` can affect, with all the sessions those can match.
+
+    Only the batch's days are read, and Bloom filters pick the rows before any is shuffled. A
+    click that is picked by chance is matched as it was before.
+    """
     time, window = F.col("happened_at"), duration(CONVERSION_WINDOW)
-    reach = F.array(time - window, time + window).cast("array<date>")
-    days = [day for (day,) in arrived.select(F.explode(reach)).distinct().collect()]
-    in_months = F.col("month_id").isin({day.year * 100 + day.month for day in days})
-    on_days = F.col("event_date").isin(days)
-    nearby = [
-        record(is_click=is_click, slot=_slot() + offset)
-        for is_click, offsets in ((True, (-1, 0)), (False, (-1, 0, 1)))
-        for offset in offsets
-    ]
-    wanted = arrived.select("user_id", F.inline(F.array(*nearby))).distinct()
-    slotted = log.where(in_months & on_days).withColumn("slot", _slot())
-    return slotted.join(wanted, wanted.columns, "left_semi")
+    reach = arrived.select(F.explode(F.array(time - window, time + window)).alias("time"))
+    days = {day for (day,) in reach.select(date_id(day_of("time"))).distinct().collect()}
+    is_near = among("month_id", {day // 100 for day in days}) & among("date_id", days)
+    nearby, key = log.where(is_near), ["user_id", "slot"]
+
+    def in_slots(events: DataFrame, count: int) -> DataFrame:
+        return events.withColumn("slot", F.explode(F.sequence(_slot(), _slot() + count - 1)))
+
+    picked = likely_matches(in_slots(nearby.where("is_click"), 2), in_slots(arrived, 1), key)
+    clicks = picked.drop("slot").distinct()
+    sessions = in_slots(nearby.where(~F.col("is_click")), 1)
+    return clicks.union(likely_matches(sessions, in_slots(clicks, 2), key).drop("slot"))
 
 
 def _first_sessions(events: DataFrame) -> DataFrame:
