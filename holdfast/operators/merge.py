@@ -7,12 +7,11 @@ that finds. No merge deletes a row or changes a surrogate key.
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
 from holdfast.operators.bloom import likely_matches
-from holdfast.operators.keys import assign_keys
 from holdfast.runtime import fits_broadcast
 
 
@@ -31,23 +30,16 @@ def changed_rows(
     """
     content = compare(F.struct(*source.columns))
     known = stored.select(key, surrogate, *bring, content.alias("_stored"))
-    if fits_broadcast(source.select(key)) and not fits_broadcast(known):
+    if not fits_broadcast(known) and fits_broadcast(source.select(key)):
         known = likely_matches(known, source, [key])
     differs = F.col(surrogate).isNull() | ~content.eqNullSafe(F.col("_stored"))
     return source.join(known, key, "left").where(differs).drop("_stored")
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, key: str, surrogate: str, within: Column
-) -> DataFrame:
-    """Type-1 merge of `changed_rows`: insert new keys and overwrite known ones, nulls included.
-
-    Of the stored rows it returns only those `within` a filter, which must hold all that change.
-    """
-    is_new = F.col(surrogate).isNull()
-    inserted = assign_keys(changes.where(is_new).drop(surrogate), stored, surrogate, order_by=[key])
-    untouched = stored.where(within).join(changes, key, "left_anti")
-    return untouched.unionByName(changes.where(~is_new)).unionByName(inserted)
+def overwrite_rows(rows: DataFrame, same_key: WindowSpec) -> DataFrame:
+    """Type-1 merge of stored rows and those marked `is_change`, which replace them whole."""
+    replaced = rows.withColumn("_replaced", _is_replaced(same_key))
+    return replaced.where(~F.col("_replaced")).drop("_replaced")
 
 
 def as_current_version(rows: DataFrame, opened_at: datetime) -> DataFrame:
@@ -61,28 +53,17 @@ def as_current_version(rows: DataFrame, opened_at: datetime) -> DataFrame:
     )
 
 
-def merge_versions(
-    current: DataFrame,
-    changes: DataFrame,
-    key: str,
-    surrogate: str,
-    within: Column,
-    run_at: datetime,
-) -> DataFrame:
-    """Type-2 merge of the `changed_rows` of the `current` versions: open a version for each.
+def close_versions(rows: DataFrame, same_key: WindowSpec, run_at: datetime) -> DataFrame:
+    """Type-2 merge of current versions and those marked `is_change`, which open at `run_at`.
 
-    The version it replaces closes at the same instant, so a key's intervals leave no gap. `within`
-    is as in `upsert`. Versions that closed earlier are not needed, as the greatest key is current.
+    The version that one replaces closes at the same instant, so a key's intervals leave no gap.
     """
-    opened = assign_keys(changes.drop(surrogate), current, surrogate, order_by=[key])
-    closing = changes.select(key, moment(run_at).alias("effective_to"))
-    earlier = (
-        current.where(within)
-        .drop("effective_to")
-        .join(closing, key, "left")
-        .withColumn("is_current", F.col("effective_to").isNull())
-    )
-    return earlier.unionByName(as_current_version(opened, run_at))
+    closed = rows.withColumn("effective_to", F.when(_is_replaced(same_key), moment(run_at)))
+    return closed.withColumn("is_current", F.col("effective_to").isNull())
+
+
+def _is_replaced(same_key: WindowSpec) -> Column:
+    return ~F.col("is_change") & F.max("is_change").over(same_key)
 
 
 def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,9 +6,8 @@ parts in which a row changes. Closed versions are appended beside them and never
 
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import date_id, is_weekend, moment
@@ -16,7 +15,12 @@ from holdfast.functions.text import row_hash, upper
 from holdfast.operators.constraints import require_unique
 from holdfast.operators.frames import calendar_days
 from holdfast.operators.keys import assign_keys
-from holdfast.operators.merge import as_current_version, changed_rows, merge_versions, upsert
+from holdfast.operators.merge import (
+    as_current_version,
+    changed_rows,
+    close_versions,
+    overwrite_rows,
+)
 from holdfast.plans.warehouse.star import (
     DIM_COURSE,
     DIM_DATE,
@@ -26,9 +30,9 @@ from holdfast.plans.warehouse.star import (
     DIM_USER,
     Warehouse,
 )
-from holdfast.runtime import materialize, unshuffled_if_small
+from holdfast.runtime import materialize, reads_little, unshuffled_if_small
 from holdfast.schemas import LANGUAGES, STRING, USERS, TableSpec
-from holdfast.sources.table_group import PART, TIER, GroupedTable, gathered
+from holdfast.sources.table_group import PART, TIER, GroupedTable
 
 CALENDAR_RANGE = (date(2020, 1, 1), date(2030, 12, 31))
 
@@ -107,7 +111,7 @@ def merge_user_history(warehouse: Warehouse, users: DataFrame, run_at: datetime)
     Nothing is published unless every user is left with one current version.
     """
     versions = as_current_version(_hashed(users), run_at)
-    _merge(warehouse, DIM_USER, versions, _record_hash, partial(merge_versions, run_at=run_at))
+    _merge(warehouse, DIM_USER, versions, _record_hash, versioned_at=run_at)
 
 
 def overwrite_users(
@@ -142,13 +146,14 @@ def _merge(
     spec: TableSpec,
     source: DataFrame,
     compare: Callable[[Column], Column] = lambda row: row,
-    apply: Callable[..., DataFrame] = upsert,
+    versioned_at: datetime | None = None,
 ) -> None:
+    """Overwrite the rows that have changed, or with `versioned_at` open new versions of them."""
     surrogate, key, *attributes = spec.columns
     table = warehouse[spec]
     is_current = F.col("is_current") if "is_current" in attributes else F.lit(True)
-    current = table.placed().where(is_current)
-    source = source.select(key, *attributes)
+    current = table.placed().where(is_current).drop(TIER)
+    source = source.selectExpr(key, *attributes)
     changes, touched = changed_rows(current, source, key, surrogate, compare, [PART]), set()
     if table.exists():
         changes = materialize(changes)
@@ -158,12 +163,23 @@ def _merge(
     if None in touched:
         touched.add(_last_part(table))
 
-    merged = apply(current.drop(TIER), changes, key, surrogate, F.col(PART).isin(*touched))
+    needs_key = F.lit(True) if versioned_at else F.col(surrogate).isNull()
+    keyed = assign_keys(changes.where(needs_key), current, surrogate, order_by=[key])
+    incoming = keyed.unionByName(changes.where(~needs_key)).withColumns(
+        {PART: F.coalesce(PART, _part_of_key(surrogate)), "is_change": F.lit(True)}
+    )
+    neighbours = current.where(F.col(PART).isin(*touched)).withColumn("is_change", F.lit(False))
+
+    # One shuffle by part brings each change to the row that it replaces, and lays out the files.
+    rows, same_key = neighbours.unionByName(incoming), Window.partitionBy(PART, key)
+    rows = rows.coalesce(1) if reads_little(rows) else rows.repartition(PART)
     with warehouse.change() as change:
-        home = F.coalesce(PART, _part_of_key(surrogate))
-        part = F.when(is_current, home).otherwise(f"closed-{change.new_part}")
-        written = change.write(spec, gathered(merged.withColumn(PART, part), spec))
-        require_unique(written.where(is_current), [key])
+        if versioned_at:
+            part = F.when(is_current, F.col(PART)).otherwise(f"closed-{change.new_part}")
+            merged = close_versions(rows, same_key, versioned_at).withColumn(PART, part)
+        else:
+            merged = overwrite_rows(rows, same_key)
+        require_unique(change.write(spec, merged).where(is_current), [key])
 
 
 def _last_part(table: GroupedTable) -> str:

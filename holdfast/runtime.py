@@ -149,7 +149,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` reads, whatever is then filtered or pruned."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 

@@ -136,7 +136,7 @@ class GroupedTable:
 
     def read(self) -> DataFrame:
         """The rows. Later changes do not disturb the frame."""
-        return self.placed().select(self.spec.columns)
+        return self.placed().drop(PART, TIER)
 
     def placed(self) -> DataFrame:
         """The rows with their `PART` and `TIER`. Spark prunes by filters on either."""
@@ -240,10 +240,15 @@ class Change:
 
 
 def gathered(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Bring the rows of each partition together, so that it gets few files of an even size."""
+    """Bring the rows of each partition together, so that it gets few files of an even size.
+
+    If they are few, opening the files is most of the work, and all cores share that.
+    """
+    levels = [PART, *spec.partition_by]
     if reads_little(rows):
-        return rows.coalesce(1)
-    return rows.hint("rebalance", PART, *spec.partition_by)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores, *levels)
+    return rows.hint("rebalance", *levels)
 
 
 def _newest(written: list[Partition]) -> list[Partition]:
