@@ -5,7 +5,7 @@ query walks the cells in the order of their two summed distances, with a heap, a
 a visited cell is reranked by its exact Euclidean distance.
 
 The cells are laid end to end and cut into even blocks, which splits a crowded cell and gathers
-sparse ones. A query travels only to the blocks that hold its cells.
+sparse ones. A query travels only to the blocks that hold its cells, with one bit for each cell.
 """
 
 import heapq
@@ -30,6 +30,7 @@ ENTRIES_PER_CELL = 8
 MAX_CENTROIDS = 1024
 K_MEANS_STEPS = 12
 PILOT_QUERIES = 256
+FIRST_RUN = 16
 MIN_BLOCK_ENTRIES = 256
 MAX_NUMBERS_PER_TASK = 2**21
 NUMBERS_AT_ONCE = 2**15
@@ -51,19 +52,52 @@ class Codebooks:
         front, back = self.distances(vectors)
         return front.argmin(axis=1) * len(self.second) + back.argmin(axis=1)
 
-    def walk(self, vector: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first. The heap holds only the edge of what has been visited."""
+    def walk(self, vector: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All cells with their summed distances, in runs that come in the order of their nearest.
+
+        The heap holds only the edge of what has been visited. A run shares its first centroid and
+        is twice as long as the one before it, so K x K cells take about K log K steps.
+        """
         front, back = (half[0] for half in self.distances(vector[None]))
-        rows, columns = (half.argsort(kind="stable").tolist() for half in (front, back))
-        front, back = front[rows].tolist(), back[columns].tolist()
+        rows, columns = (half.argsort(kind="stable") for half in (front, back))
+        front, back = front[rows], back[columns]
         edge = [(front[0] + back[0], 0, 0)]
         while edge:
             _, i, j = heapq.heappop(edge)
-            yield rows[i] * len(back) + columns[j]
+            end = 2 * j + FIRST_RUN
+            yield rows[i] * len(back) + columns[j:end], front[i] + back[j:end]
             if j == 0 and i + 1 < len(front):
                 heapq.heappush(edge, (front[i + 1] + back[0], i + 1, 0))
-            if j + 1 < len(back):
-                heapq.heappush(edge, (front[i] + back[j + 1], i, j + 1))
+            if end < len(back):
+                heapq.heappush(edge, (front[i] + back[end], i, end))
+
+    def nearest_cells(
+        self, vector: np.ndarray, count: int, cell_sizes: np.ndarray, entries: int
+    ) -> np.ndarray:
+        """The `count` nearest cells in order, and further ones until they hold so many `entries`.
+
+        Once the walk has met enough of both, the farthest cell that is needed among those bounds
+        the distance, and the walk stops at the first run that begins beyond it.
+        """
+        runs, cells_met, entries_met, bound = [], 0, 0, None
+
+        def needed() -> tuple[np.ndarray, np.ndarray]:
+            cells, distances = map(np.concatenate, zip(*runs))
+            order = distances.argsort(kind="stable")
+            filled = np.searchsorted(np.cumsum(cell_sizes[cells[order]]), entries) + 1
+            order = order[: max(count, filled)]
+            return cells[order], distances[order]
+
+        for cells, distances in self.walk(vector):
+            if bound is not None and distances[0] > bound:
+                break
+            runs.append((cells, distances))
+            if bound is None:
+                cells_met += len(cells)
+                entries_met += cell_sizes[cells].sum()
+                if cells_met >= count and entries_met >= entries:
+                    bound = needed()[1][-1]
+        return needed()[0]
 
 
 @dataclass(frozen=True)
@@ -79,7 +113,7 @@ class MultiIndex:
 
 def build_index(
     vectors: DataFrame,
-    recall: float = 0.98,
+    recall: float = 0.96,
     sample_size: int = 20_000,
     seed: int = 0,
     max_centroids: int = MAX_CENTROIDS,
@@ -87,8 +121,9 @@ def build_index(
     """Index every usable row of `vectors` (vec_id, embedding), which must be of one length.
 
     Up to `max_centroids` for each half are fitted on at most `sample_size` rows; tasks hold a count
-    for each pair of them. On that sample, queries are also answered by brute force, to find how
-    many cells must be visited to reach `recall`. A `recall` of 1 visits all cells and is exact.
+    for each pair of them. Up to `PILOT_QUERIES` other rows are answered by brute force over all
+    rows, to find how many cells must be visited to reach `recall`. A `recall` of 1 visits all cells
+    and is exact.
 
     Rows take no part if the id is null, or the vector is null, zero, or holds a null or non-finite
     number. Other columns are ignored.
@@ -100,10 +135,14 @@ def build_index(
     ((dimension, row_count),) = lengths
 
     luck = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "vector"), F.lit(max(row_count, 1)))
-    drawn = usable.where(luck < 2 * sample_size).distinct().orderBy(luck, "vec_id", "vector")
-    sample = _matrix(drawn.limit(sample_size).toArrow()["vector"], dimension)
+    wanted = sample_size + PILOT_QUERIES
+    drawn = usable.where(luck < 2 * wanted).distinct().orderBy(luck, "vec_id", "vector")
+    sample = _matrix(drawn.limit(wanted).toArrow()["vector"], dimension)
     if not len(sample):
         sample = np.zeros((1, dimension))
+    # Rows that the centroids were fitted on would need fewer cells than other queries do.
+    held_out = min(PILOT_QUERIES, len(sample) // 2)
+    pilots, sample = np.unique(sample[: held_out or 1], axis=0), sample[held_out:][:sample_size]
     centroids = min(math.isqrt(row_count // ENTRIES_PER_CELL) + 1, max_centroids)
     random = np.random.default_rng(seed)
     halves = np.hsplit(sample, [dimension // 2])
@@ -118,7 +157,7 @@ def build_index(
     counted = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    probes = len(cell_sizes) if recall >= 1 else _probes_for(recall, codebooks, sample)
+    probes = len(cell_sizes) if recall >= 1 else _probes_for(recall, codebooks, pilots, entries)
     return MultiIndex(entries, dimension, codebooks, cell_sizes, probes)
 
 
@@ -140,7 +179,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
     most_lanes = query_count // per_task + 1
     visit = partial(_visit, index.codebooks, layout, index.probes, k)
     visits = asked.repartition(max(most_lanes, min(cores, query_count // 64)), "vec_id").mapInArrow(
-        visit, "query_id long, vector array<double>, block long, cells array<int>"
+        visit, "query_id long, vector array<double>, block long, first_cell long, cell_bits binary"
     )
     block_of = F.arrow_udf(lambda cell, luck: pa.array(layout.block_of(cell, luck)), "long")
     entries = index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
@@ -245,37 +284,54 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
     return centres
 
 
-def _probes_for(recall: float, codebooks: Codebooks, sample: np.ndarray) -> int:
-    """How far sampled queries must walk to meet this share of their true sampled neighbours."""
-    rows, columns = np.divmod(codebooks.cells(sample), len(codebooks.second))
-    pilots, walks = sample[:PILOT_QUERIES], [1]
-    for gaps, front, back in zip(_remoteness(pilots, sample), *codebooks.distances(pilots)):
-        nearest = gaps.argsort()[1 : NEIGHBOURS + 1]
-        reached_at = front[rows[nearest]] + back[columns[nearest]]
+def _probes_for(recall: float, codebooks: Codebooks, pilots: np.ndarray, entries: DataFrame) -> int:
+    """How far the pilot queries must walk to meet this share of their true neighbours."""
+    closest = entries.select("vector", "cell").mapInArrow(
+        partial(_closest_to, pilots), "pilot long, remoteness double, cell long"
+    )
+    # A pilot's first neighbour is itself.
+    rank = F.row_number().over(Window.partitionBy("pilot").orderBy("remoteness", "cell"))
+    nearest = closest.withColumn("rank", rank).where(F.col("rank").between(2, NEIGHBOURS + 1))
+    fronts, backs = codebooks.distances(pilots)
+    walks = [1]
+    for pilot, cells in nearest.groupBy("pilot").agg(F.collect_list("cell")).collect():
+        front, back = fronts[pilot], backs[pilot]
+        rows, columns = np.divmod(cells, len(back))
+        reached_at = front[rows] + back[columns]
         walks += list(np.searchsorted(np.sort(back), reached_at[:, None] - front).sum(axis=1) + 1)
     return int(np.quantile(walks, recall, method="higher"))
 
 
+def _closest_to(pilots: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of a task's `NEIGHBOURS` + 1 entries nearest to each pilot."""
+    gaps, cells = np.empty((len(pilots), 0)), np.empty((len(pilots), 0), np.int64)
+    for part in (batch[at : at + 1024] for batch in batches for at in range(0, len(batch), 1024)):
+        gaps = np.hstack([gaps, _remoteness(pilots, _matrix(part["vector"], pilots.shape[1]))])
+        cells = np.hstack([cells, np.tile(part["cell"].to_numpy(), (len(pilots), 1))])
+        if gaps.shape[1] > NEIGHBOURS:
+            best = gaps.argpartition(NEIGHBOURS)[:, : NEIGHBOURS + 1]
+            gaps, cells = (np.take_along_axis(values, best, axis=1) for values in (gaps, cells))
+    owners = np.repeat(np.arange(len(pilots)), gaps.shape[1])
+    yield pa.record_batch({"pilot": owners, "remoteness": gaps.ravel(), "cell": cells.ravel()})
+
+
 def _visit(
     codebooks: Codebooks, layout: _Layout, probes: int, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sizes = layout.sizes.tolist()
     for batch in batches:
         for query_id, vector in zip(*batch.columns):
-            vector, cells, seen = np.array(vector.as_py(), np.float64), [], 0
-            for cell in codebooks.walk(vector):
-                cells.append(cell)
-                seen += sizes[cell]
-                if len(cells) >= probes and seen > 4 * k:
-                    break
-            if seen:
-                blocks, own_cells = layout.by_block(np.array(cells, np.int32))
+            vector = np.array(vector.as_py(), np.float64)
+            cells = codebooks.nearest_cells(vector, probes, layout.sizes, 4 * k + 1)
+            blocks, own_cells = layout.by_block(cells)
+            if len(blocks):
+                bits = [np.packbits(np.bincount(own - own[0])).tobytes() for own in own_cells]
                 yield pa.record_batch(
                     {
                         "query_id": pa.repeat(query_id, len(blocks)),
                         "vector": list_array([vector] * len(blocks)),
                         "block": blocks,
-                        "cells": list_array(own_cells),
+                        "first_cell": np.array([own[0] for own in own_cells], np.int64),
+                        "cell_bits": pa.array(bits, pa.binary()),
                     }
                 )
 
@@ -289,11 +345,11 @@ def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
         vectors = _matrix(entries["vector"], len(entries["vector"][0]))
         # So many rows hold k different ids, however the block's repeated ids fall.
         enough = k + len(ids) - len(np.unique(ids))
-        guests = zip(visits["query_id"].to_pylist(), visits["vector"], visits["cells"])
-        for query_id, query, cells in guests:
-            wanted = cells.values.to_numpy()
-            first = np.searchsorted(cell, wanted)
-            _, rows = expand_ranges(first, np.searchsorted(cell, wanted, side="right") - first)
+        guests = [visits[name].to_pylist() for name in ("query_id", "first_cell", "cell_bits")]
+        for query, query_id, first_cell, bits in zip(visits["vector"], *guests):
+            is_wanted = np.unpackbits(np.frombuffer(bits, np.uint8))
+            start, end = np.searchsorted(cell, [first_cell, first_cell + len(is_wanted)])
+            rows = start + np.flatnonzero(is_wanted[cell[start:end] - first_cell])
             rows = rows[ids[rows] != query_id]
             scores = _distances(vectors, rows, query.values.to_numpy())
             if len(rows) > enough:

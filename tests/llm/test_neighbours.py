@@ -1,3 +1,4 @@
+import heapq
 import math
 
 import numpy as np
@@ -40,11 +41,43 @@ def test_the_heap_walks_all_cells_by_summed_distance():
     centres = np.array([[*front, *back] for front in codebooks.first for back in codebooks.second])
     for vector in rng.normal(size=(20, 5)):
         expected = np.square(centres - vector).sum(axis=1).argsort().tolist()
-        assert list(codebooks.walk(vector)) == expected
+        assert codebooks.nearest_cells(vector, 35, np.ones(35, int), 1).tolist() == expected
         assert codebooks.cells(vector[None]).tolist() == expected[:1]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize(("count", "entries"), [(1, 1), (3, 200), (900, 1), (1, 10**6)])
+def test_a_bounded_walk_ends_with_exactly_the_nearest_cells(count, entries):
+    rng = np.random.default_rng(3)
+    codebooks = Codebooks(rng.normal(size=(60, 2)), rng.normal(size=(130, 3)))
+    centres = np.array([[*front, *back] for front in codebooks.first for back in codebooks.second])
+    sizes = rng.integers(3, size=len(centres))
+    for vector in rng.normal(size=(10, 5)):
+        expected, held = [], 0
+        for cell in np.square(centres - vector).sum(axis=1).argsort():
+            if len(expected) < count or held < entries:
+                expected.append(cell)
+                held += sizes[cell]
+        assert codebooks.nearest_cells(vector, count, sizes, entries).tolist() == expected
+
+
+@pytest.mark.parametrize(("count", "most_steps"), [(50, 200), (1024**2, 8 * 1024)])
+def test_a_walk_among_a_million_cells_takes_few_steps(monkeypatch, count, most_steps):
+    rng, steps, pop = np.random.default_rng(4), [], heapq.heappop
+    monkeypatch.setattr(heapq, "heappop", lambda edge: steps.append(1) or pop(edge))
+    codebooks = Codebooks(*rng.normal(size=(2, 1024, 8)))
+    cells = codebooks.nearest_cells(rng.normal(size=16), count, np.ones(1024**2, int), 1)
+    assert len(np.unique(cells)) == count and len(steps) < most_steps
+
+
+def test_recall_is_calibrated_on_all_rows_however_small_the_sample(spark):
+    vectors = np.random.default_rng(5).normal(size=(12_000, 8))
+    rows = table(spark, vectors)
+    index = build_index(rows, recall=0.95, sample_size=200)
+    found = tuples_of(search(index, rows.where("vec_id % 50 = 0")))
+    assert recall(found, by_brute_force(vectors, 50)) == pytest.approx(0.95, abs=0.025)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_recall_and_exact_scores_on_the_samples(spark, scale):
     vectors = np.array([row["embedding"] for row in read_rows(data_dir(scale), "embeddings")])
     found = tuples_of(nearest_embeddings(spark, data_dir(scale)))
