@@ -9,7 +9,8 @@ any run of first shards has the wanted mix. Then a seeded draw picks the blocks
 A source whose target could never be rounded up, being under one block or too near its cap, gets the
 remainder as a short block without bidding. So no source is too small to be taken.
 
-Only ids and sizes are shuffled, no source has to fit in a task, and no Python runs on executors.
+Planning shuffles only ids and sizes, no source has to fit in a task, and no Python runs on
+executors.
 """
 
 import math
@@ -33,6 +34,7 @@ MAX_BLOCK_SIZE = 1024
 BLOCKS_IN_SMALLEST_TARGET = 128
 MAX_SMALL_BLOCKS = 2**20
 BIDS_PER_ROW = 4096
+TOKENS_PER_TASK = 2**22
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,8 @@ class Mix:
     blocks: DataFrame
     """shard, source_no and the number of each chosen `block` in its source's stream."""
     block_size: int
+    budget: float
+    """The sum of all targets."""
 
     def pieces(self) -> DataFrame:
         """What fills each block: `length` tokens of a document from `offset`, on its `lap`."""
@@ -74,6 +78,17 @@ class Mix:
         joined = self.documents.join(sums, ["key", "start"], "left").fillna({"taken": 0})
         return joined.withColumn("shards", F.coalesce("shards", F.array()))
 
+    def whole_copies(self) -> DataFrame:
+        """key and `shards`: for each whole copy of a document, the shard of its first token."""
+        opening = F.min(F.when(F.col("offset") == 0, F.col("shard"))).alias("shard")
+        laps = self.pieces().groupBy("key", "lap").agg(F.sum("length").alias("taken"), opening)
+        by_lap = F.sort_array(F.collect_list(F.struct("lap", "shard")))["shard"].alias("shards")
+        taken = laps.groupBy("key").agg(F.sum("taken").alias("taken"), by_lap)
+        sizes = self.documents.groupBy("key").agg(F.sum("size").alias("size"))
+        copies = F.round(F.try_divide("taken", "size")).cast("int")
+        chosen = taken.join(sizes.hint("merge"), "key").where(copies > 0)
+        return chosen.select("key", F.slice("shards", 1, copies).alias("shards"))
+
 
 def plan_mix(
     docs: DataFrame,
@@ -125,26 +140,33 @@ def plan_mix(
         (F.col("end") - F.col("size")).alias("start"),
     )
     blocks = _draw_blocks(seats, quotas, seed)
-    return Mix(materialize(documents), quotas.drop("first_draw"), blocks, block_size)
+    return Mix(materialize(documents), quotas.drop("first_draw"), blocks, block_size, total)
+
 
+def mixed_documents(docs: DataFrame, mix: Mix, shard_column: str | None = None) -> DataFrame:
+    """The rows of `docs` as often as `mix` takes them, with all their columns, shard by shard.
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` as often as `mix` takes them, with all their columns.
+    A partition holds whole shards, each in a seeded order, so every file written has the wanted
+    mix. Only a partition that is far too large is cut. The number of each row's shard is put in
+    `shard_column` if that is given, in place of any column of that name.
 
-    Texts stay whole: the one document of a source in which its last block ends counts once more
-    if at least half of it is taken. Repeated rows share their average number of copies.
+    Texts stay whole: a copy goes to the shard of its first token, and the one document of a source
+    in which its last block ends counts once more if at least half of it is taken. Repeated rows
+    share their shards and their average number of copies.
     """
-    copies = (
-        mix.taken()
-        .groupBy("key")
-        .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies"))
-        .where(F.col("copies") > 0)
-    )
     keyed = docs.select(_key().alias("key"), F.struct("*").alias("row"))
-    repeated = keyed.join(materialize(copies), "key").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    copies = keyed.join(materialize(mix.whole_copies()), "key").select(
+        "row", F.xxhash64("key").alias("key"), F.posexplode("shards").alias("lap", "shard")
+    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(mix.budget / TOKENS_PER_TASK), cores)
+    laid_out = copies.hint("rebalance", tasks, "shard").sortWithinPartitions(
+        "shard", F.xxhash64("shard", "key", "lap")
     )
-    return repeated.select("row.*")
+    if shard_column is None:
+        return laid_out.select("row.*")
+    numbered = F.col("row").withField(shard_column, F.col("shard"))
+    return laid_out.select(numbered.alias("row")).select("row.*")
 
 
 def _key() -> Column:

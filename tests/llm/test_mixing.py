@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,18 @@ def test_the_divisors_decide_what_the_job_takes(spark, tmp_path, monkeypatch, di
     assert {shard for row in mix for shard in row.shards} == {0, 1, 2}
 
 
+def test_mixed_documents_fill_the_quotas_of_shards_that_lie_together(spark, any_size):
+    """Every document is one block, and the sources come one after the other."""
+    given = [(i, prose(i, 10), "abc"[i // 80], "clashing") for i in range(240)]
+    docs = frame(spark, given, "doc_id long, text string, source string, shard string")
+    mix = plan_mix(docs, block_size=10, blocks_per_shard=16)
+    mixed = mixed_documents(docs, mix, "shard").withColumn("task", F.spark_partition_id()).collect()
+    quotas = {(shard, name): n for shard in range(15) for name, n in zip("abc", (10, 4, 2))}
+    assert Counter((row.shard, row.source) for row in mixed) == quotas
+    assert len(list(groupby((row.task, row.shard) for row in mixed))) == 15
+    assert len(list(groupby(row.source for row in mixed))) > 2 * len(quotas)
+
+
 def test_the_seed_alone_decides_the_choice(spark, rows):
     def pieces(given, tasks, seed):
         docs = frame(spark, given, DOCUMENTS).repartition(tasks)
