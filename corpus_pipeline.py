@@ -33,7 +33,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document 0 to 3 times, under its own id, so that sources meet their weights.
 
-    Texts without words are left out.
+    The rows come shard by shard, so each task of the packing stage reads the wanted mix. Texts
+    without words are left out.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return mixing.mixed_documents(docs, mixing.plan_mix(docs))
