@@ -29,10 +29,13 @@ def parse_json(array: Column, levels: int) -> Column:
     """The text of a JSON array as a variant, or null if it is not valid.
 
     If it is too deep for the parser, the arrays and objects below its first `levels` are emptied.
+    Only a text that was refused, and has enough brackets to be that deep, is parsed again.
     """
     skipped = F.concat(F.lit('{"skipped":'), array, F.lit(',"reached":true}'))
     is_valid = F.from_json(skipped, "reached boolean", _STRICT_AT_ANY_DEPTH)["reached"]
-    shallow = F.when((F.length(array) > _DEEPEST) & is_valid, _emptied_below(array, levels))
+    without_openers = F.replace(F.replace(array, F.lit("[")), F.lit("{"))
+    may_be_deep = F.octet_length(array) - F.octet_length(without_openers) > _DEEPEST
+    shallow = F.when(may_be_deep & is_valid, _emptied_below(array, levels))
     return F.coalesce(F.try_parse_json(array), F.try_parse_json(shallow))
 
 

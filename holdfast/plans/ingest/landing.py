@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.constraints import conform, row_rules
 from holdfast.operators.frames import union_all, union_labelled
 from holdfast.operators.keys import assign_keys
-from holdfast.plans.ingest.payloads import TARGETS, read_payloads
+from holdfast.plans.ingest.payloads import TARGETS, allow_repeated_keys, read_payloads
 from holdfast.runtime import concurrently, materialize, scratch_folder
 from holdfast.schemas import BIGINT, LANDING_ROWS, STRING, USERS, Field, TableSpec
 from holdfast.sources import Sources, Table
@@ -119,6 +119,7 @@ def source_tables_ingest(
     Returns each line's outcome: `loaded`, or the first that applies of `unknown_table`,
     `malformed`, `bad_type`, `missing_required`, `too_long`, `age_range` and `duplicate_key`.
     """
+    allow_repeated_keys(spark)
     sources = Sources(spark, data_dir)
     store = LandingStore(spark, output or scratch_folder(spark, "ingest"))
     store.create(sources)

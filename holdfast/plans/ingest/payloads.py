@@ -26,6 +26,7 @@ from holdfast.schemas import (
     Field,
     TableSpec,
 )
+from holdfast.session import REPEATED_JSON_KEYS
 from holdfast.sources import Sources
 
 TARGETS = {spec.name: spec for spec in (USERS, DAILY_ACTIVITY, SESSIONS, NOTIFICATIONS)}
@@ -40,13 +41,19 @@ def payload_fields(spec: TableSpec) -> list[Field]:
     return [field for field in spec.fields[1:] if field.name not in ("user_id", "arrived_at")]
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Set up a session for `with_documents`. Every job that reads payloads begins with this."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+
+
 def with_documents(lines: DataFrame) -> DataFrame:
     """Add `document`: the parsed payload, or null unless it is exactly one JSON object.
 
-    Of a repeated key the last value counts. Spark allows that only by a setting, which this turns
-    on for the session of `lines`.
+    Of a repeated key the last value counts. Spark allows that only by a setting. A session without
+    it would take sound lines for malformed ones, and is refused.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if lines.sparkSession.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        raise ValueError(f"Reading payloads needs {REPEATED_JSON_KEYS}; call allow_repeated_keys")
     # The parser stops after the first value. Reaching a seal placed behind the payload proves
     # that nothing else followed the object.
     seal = F.xxhash64("payload")
@@ -99,6 +106,7 @@ def _objects(landing: DataFrame, *tables: TableSpec) -> DataFrame:
 
 def conform_landed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw activity messages that have a date and fit the table's types into rows."""
+    allow_repeated_keys(spark)
     lines = read_payloads(Sources(spark, data_dir)["landing_rows"], DAILY_ACTIVITY)
     names = [field.name for field in payload_fields(DAILY_ACTIVITY)]
     conforms = F.col("fault").isNull() & F.col("activity_date").isNotNull()
@@ -120,6 +128,7 @@ def landed_user_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             return json_string("document", field.name)
         return F.when(has_value("document", field.name), True)
 
+    allow_repeated_keys(spark)
     signups = _objects(Sources(spark, data_dir)["landing_rows"], USERS)
     sent = signups.withColumns({field.name: as_sent(field) for field in payload_fields(USERS)})
     return violations(sent, USERS.fields, "line_id").distinct()
@@ -131,6 +140,7 @@ def clean_landed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(spec: TableSpec, name: str) -> Column:
         return F.when(F.col("target_table") == spec.name, json_number("document", name)).alias(name)
 
+    allow_repeated_keys(spark)
     lines = _objects(Sources(spark, data_dir)["landing_rows"], USERS, DAILY_ACTIVITY, SESSIONS)
     country = F.when(F.col("target_table") == USERS.name, json_string("document", "country"))
     sent = lines.select(

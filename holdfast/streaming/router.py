@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.plans.ingest.payloads import TARGETS, with_documents
+from holdfast.plans.ingest.payloads import TARGETS, allow_repeated_keys, with_documents
 from holdfast.schemas import LANDING_ROWS, STRING, Field, TableSpec
 from holdfast.streaming.feeds import arriving, read_files, run_streams, to_files
 
@@ -27,6 +27,7 @@ def stream_landing_router(
     The state store keeps the id of every line and nothing else of it, so a copy is caught however
     late it comes, and a batch never reads what earlier ones wrote.
     """
+    allow_repeated_keys(spark)
     lines = with_route(arriving(spark, inbox, LANDING_ROWS).dropDuplicates(["line_id"]))
     run_streams(output, every, [(ROUTED_LINES, to_files(lines, output, ROUTED_LINES))])
     routed = read_files(spark, output, ROUTED_LINES)

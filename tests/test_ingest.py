@@ -10,6 +10,7 @@ from holdfast.plans.ingest.landing import LandingStore
 from holdfast.plans.ingest.payloads import clean_values, with_documents
 from holdfast.plans.ingest.reload import guarded_reload
 from holdfast.schemas import USERS
+from holdfast.session import REPEATED_JSON_KEYS
 from holdfast.sources import Table
 from holdfast.sources.jdbc import SETTING_PREFIX, Database
 from tests.support import arrow_table, frame, tuples_of, write_sources
@@ -94,6 +95,20 @@ def test_only_one_whole_object_is_a_document(spark):
     ]
 
 
+def test_parsing_refuses_a_session_that_would_lose_lines_and_leaves_it_unchanged(spark):
+    session = spark.newSession()
+    session.conf.set(REPEATED_JSON_KEYS, "false")
+    with pytest.raises(ValueError, match=REPEATED_JSON_KEYS):
+        with_documents(session.sql("SELECT '{}' AS payload"))
+    assert session.conf.get(REPEATED_JSON_KEYS) == "false"
+
+
+def test_an_object_is_a_document_on_both_sides_of_the_parsers_depth(spark):
+    texts = [('{"x":' + "[" * depth + "]" * depth + "}",) for depth in range(995, 1005)]
+    lines = with_documents(frame(spark, texts, "payload string"))
+    assert lines.where("document IS NOT NULL").count() == len(texts)
+
+
 def test_cleaning_is_half_to_even_and_settles(spark):
     rows = [(28.5, "é" * 60, 101.0), (29.5, "", 3.0), (1e300, None, None), (None, " a ", 75.5)]
     cleaned = clean_values(
@@ -147,7 +162,9 @@ def test_repeated_keys_and_deep_unknown_fields_lose_no_line(spark, tmp_path, ext
     folder = write_sources(tmp_path, landing_rows=lines)
 
     def result(job, *columns):
-        return tuples_of(job(spark.newSession(), folder), "line_id", *columns)
+        session = spark.newSession()
+        session.conf.set(REPEATED_JSON_KEYS, "false")
+        return tuples_of(job(session, folder), "line_id", *columns)
 
     assert result(ingest.conform_landed_activity, "xp_gained") == [(1, 2)]
     assert result(ingest.landed_user_violations, "rule_name") == [(2, "range")]
