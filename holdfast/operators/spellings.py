@@ -27,8 +27,30 @@ def with_representatives(
     the representative, which is plain text.
     """
     keyed = spellings.withColumn("_category", loosely(text))
-    commonest = F.min(F.struct(-F.col(rows), text))[text]
     categories = keyed.groupBy(*within, "_category").agg(
-        commonest.alias("representative"), F.sum(rows).alias("category_rows")
+        _commonest(text, rows).alias("representative"), F.sum(rows).alias("category_rows")
     )
     return keyed.join(categories, [*within, "_category"]).drop("_category")
+
+
+def unseen_categories(rows: DataFrame, known: DataFrame, text: str) -> DataFrame:
+    """The representative of each category in `rows` of which `known` has no spelling."""
+    spellings = rows.dropna(subset=text).groupBy(text).count()
+    stored = known.select(loosely(text).alias("_known"))
+    unseen = spellings.join(stored, loosely(text) == F.col("_known"), "left_anti")
+    commonest = _commonest(text, "count").alias(text)
+    return unseen.groupBy(loosely(text).alias("_category")).agg(commonest).select(text)
+
+
+def keys_of_spellings(rows: DataFrame, dimension: DataFrame, text: str, key: str) -> DataFrame:
+    """Each spelling in `rows` once, with the smallest `key` that its category has in `dimension`.
+
+    The rows can then be joined by their exact text, so the collation is applied once per spelling.
+    """
+    categories = dimension.groupBy(loosely(text).alias("_category")).agg(F.min(key).alias(key))
+    spellings = rows.select(text).distinct()
+    return spellings.join(categories, loosely(text) == F.col("_category")).select(text, key)
+
+
+def _commonest(text: str, rows: str) -> Column:
+    return F.min(F.struct(-F.col(rows), text))[text]

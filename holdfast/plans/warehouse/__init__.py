@@ -20,6 +20,7 @@ from holdfast.plans.warehouse.fact_replays import (
     load_fact_daily_activity,
     load_fact_notification,
     load_fact_session,
+    load_merged_notification_types,
 )
 from holdfast.plans.warehouse.history import (
     catalog_net_changes,
@@ -54,6 +55,7 @@ __all__ = [
     "load_fact_daily_activity",
     "load_fact_notification",
     "load_fact_session",
+    "load_merged_notification_types",
     "sessions_with_profile_at_start",
     "source_change_replication",
     "user_net_changes",

@@ -21,6 +21,7 @@ from holdfast.operators.merge import (
     close_versions,
     overwrite_rows,
 )
+from holdfast.operators.spellings import unseen_categories
 from holdfast.plans.warehouse.star import (
     DIM_COURSE,
     DIM_DATE,
@@ -100,9 +101,16 @@ def merge_devices(warehouse: Warehouse, users: DataFrame, run_at: datetime) -> N
     _insert_values(warehouse, DIM_DEVICE, devices, run_at)
 
 
-def merge_notification_types(warehouse: Warehouse, sent: DataFrame, run_at: datetime) -> None:
-    """Insert the notification types that have not been seen, exactly as spelled."""
-    _insert_values(warehouse, DIM_NOTIFICATION_TYPE, sent.select("notification_type"), run_at)
+def merge_notification_types(
+    warehouse: Warehouse, sent: DataFrame, run_at: datetime, merge_spellings: bool = False
+) -> None:
+    """Insert the notification types that have not been seen, exactly as spelled.
+
+    With `merge_spellings`, case and trailing spaces make no new type. A type is then named by its
+    commonest spelling in the run that first sees it, and keeps that name.
+    """
+    types = sent.select("notification_type")
+    _insert_values(warehouse, DIM_NOTIFICATION_TYPE, types, run_at, merge_spellings)
 
 
 def merge_user_history(warehouse: Warehouse, users: DataFrame, run_at: datetime) -> None:
@@ -188,12 +196,19 @@ def _last_part(table: GroupedTable) -> str:
 
 
 def _insert_values(
-    warehouse: Warehouse, spec: TableSpec, values: DataFrame, run_at: datetime
+    warehouse: Warehouse,
+    spec: TableSpec,
+    values: DataFrame,
+    run_at: datetime,
+    merge_spellings: bool = False,
 ) -> None:
     """Append the unseen values. Nothing stored changes, so nothing is rewritten."""
     surrogate, key, _ = spec.columns
     table = warehouse[spec]
-    stored = table.read()
-    unseen = unshuffled_if_small(values).dropna().distinct().join(stored, key, "left_anti")
+    stored, values = table.read(), unshuffled_if_small(values)
+    if merge_spellings:
+        unseen = unseen_categories(values, stored, key)
+    else:
+        unseen = values.dropna().distinct().join(stored, key, "left_anti")
     keyed = assign_keys(unseen, stored, surrogate, order_by=[key])
     table.append(keyed.withColumn("first_seen_at", moment(run_at)))

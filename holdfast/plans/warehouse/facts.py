@@ -20,6 +20,7 @@ from holdfast.operators.frames import union_all
 from holdfast.operators.joins import lookup
 from holdfast.operators.keys import assign_keys_by_file, partition_sizes
 from holdfast.operators.reconcile import missing_rows
+from holdfast.operators.spellings import keys_of_spellings
 from holdfast.plans.warehouse.bookmarks import Bookmark, read_bookmark
 from holdfast.plans.warehouse.star import (
     ACTIVITY_MEASURES,
@@ -46,12 +47,16 @@ UNDATED_MONTH = 0
 
 @dataclass(frozen=True)
 class Run:
-    """One load or batch of a stream: what it reads, where it writes and the time it stamps."""
+    """One load or batch of a stream: what it reads, where it writes and the time it stamps.
+
+    With `merge_spellings`, notification types that differ in case or trailing spaces share a key.
+    """
 
     sources: Sources
     warehouse: Warehouse
     at: datetime
     batch_id: int | None = None
+    merge_spellings: bool = False
 
     def current_users(self) -> DataFrame:
         """The key of each user's current version."""
@@ -122,6 +127,9 @@ def _session_keys(sessions: DataFrame, run: Run, look_up: Lookup) -> DataFrame:
 
 def _notification_keys(sent: DataFrame, run: Run, look_up: Lookup) -> DataFrame:
     types = run.warehouse[DIM_NOTIFICATION_TYPE].read().drop("first_seen_at")
+    if run.merge_spellings:
+        spelled = keys_of_spellings(sent, types, "notification_type", "notification_type_sk")
+        types = materialize(spelled)
     keyed = look_up(sent, run.current_users(), on="user_id")
     return look_up(keyed, types, on="notification_type")
 

@@ -3,6 +3,9 @@
 A load that fails is simply started again with the same arguments. Every change is atomic, the
 facts skip what they hold, and a bookmark moves in the same change as its rows. Missing tables are
 created by their first write.
+
+Text is compared exactly. With `merge_spellings`, a load gives notification types that differ only
+in case or trailing spaces one key. It can be turned on at any time; stored keys never change.
 """
 
 from collections.abc import Iterable
@@ -23,35 +26,43 @@ CATCH_UP_MARKER = "run_catch_up_load"
 
 
 def gold_load(
-    sources: Sources, location: str, run_at: datetime, look_back: timedelta = timedelta(0)
+    sources: Sources,
+    location: str,
+    run_at: datetime,
+    look_back: timedelta = timedelta(0),
+    merge_spellings: bool = False,
 ) -> Warehouse:
     """The full load: user history is kept, and each fact continues from its bookmark.
 
     An event that arrives after the bookmark has passed its time is missed, unless `look_back`
     reaches it. `late_arrival_audit` shows how far that needs to be.
     """
-    run = _begin(sources, location, run_at, GOLD_MARKER)
+    run = _begin(sources, location, run_at, GOLD_MARKER, merge_spellings)
     merge_dimensions(run, keep_history=True)
     append_from_bookmarks(run, FACTS, look_back)
     mark_run(run.warehouse, GOLD_MARKER, run.at)
     return run.warehouse
 
 
-def simple_load(sources: Sources, location: str, run_at: datetime | None = None) -> Warehouse:
+def simple_load(
+    sources: Sources, location: str, run_at: datetime | None = None, merge_spellings: bool = False
+) -> Warehouse:
     """The simplified load: dimensions are overwritten, and facts get whatever they lack."""
-    run = _begin(sources, location, run_at or utc_now(), SIMPLE_MARKER)
+    run = _begin(sources, location, run_at or utc_now(), SIMPLE_MARKER, merge_spellings)
     merge_dimensions(run, keep_history=False)
     concurrently(sources.spark, [partial(backfill, run, fact) for fact in FACTS])
     mark_run(run.warehouse, SIMPLE_MARKER, run.at)
     return run.warehouse
 
 
-def catch_up_load(sources: Sources, location: str, run_at: datetime) -> Warehouse:
+def catch_up_load(
+    sources: Sources, location: str, run_at: datetime, merge_spellings: bool = False
+) -> Warehouse:
     """The load that misses nothing: late events are taken, and those of late users get their key.
 
     User history is kept. Of the dimensions, only the two that the facts refer to are merged.
     """
-    run = _begin(sources, location, run_at, CATCH_UP_MARKER)
+    run = _begin(sources, location, run_at, CATCH_UP_MARKER, merge_spellings)
     merge_fact_dimensions(run)
     repair_user_keys(run.warehouse, sources["churn_labels"], run.at)
     concurrently(sources.spark, [partial(append_untaken, run, fact) for fact in FACTS])
@@ -59,12 +70,18 @@ def catch_up_load(sources: Sources, location: str, run_at: datetime) -> Warehous
     return run.warehouse
 
 
+def merge_types(run: Run) -> None:
+    """Bring the notification types up to date."""
+    sent = run.sources["notifications"]
+    dimensions.merge_notification_types(run.warehouse, sent, run.at, run.merge_spellings)
+
+
 def merge_fact_dimensions(run: Run) -> None:
     """Bring the user history and the notification types up to date."""
     sources, warehouse = run.sources, run.warehouse
     steps = [
         partial(dimensions.merge_user_history, warehouse, sources["users"], run.at),
-        partial(dimensions.merge_notification_types, warehouse, sources["notifications"], run.at),
+        partial(merge_types, run),
     ]
     concurrently(warehouse.spark, steps)
 
@@ -82,7 +99,7 @@ def merge_dimensions(run: Run, keep_history: bool) -> None:
         merge_catalog,
         partial(merge_users, warehouse, sources["users"], run.at),
         partial(dimensions.merge_devices, warehouse, sources["users"], run.at),
-        partial(dimensions.merge_notification_types, warehouse, sources["notifications"], run.at),
+        partial(merge_types, run),
         partial(dimensions.fill_calendar, warehouse),
     ]
     concurrently(warehouse.spark, steps)
@@ -100,7 +117,9 @@ def append_from_bookmarks(
     concurrently(run.warehouse.spark, [partial(append, fact) for fact in facts])
 
 
-def _begin(sources: Sources, location: str, run_at: datetime, marker: str) -> Run:
+def _begin(
+    sources: Sources, location: str, run_at: datetime, marker: str, merge_spellings: bool
+) -> Run:
     """Refuse a run that would corrupt the user dimension."""
     warehouse = Warehouse(sources.spark, location)
     bookmarks = read_bookmarks(warehouse)
@@ -109,4 +128,4 @@ def _begin(sources: Sources, location: str, run_at: datetime, marker: str) -> Ru
         raise ValueError(f"{location} is filled by the other kind of load")
     if run_at < bookmarks.get(marker, NEVER_LOADED):
         raise ValueError(f"{location} was last loaded at {bookmarks[marker]}, after {run_at}")
-    return Run(sources, warehouse, run_at)
+    return Run(sources, warehouse, run_at, merge_spellings=merge_spellings)
