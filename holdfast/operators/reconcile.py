@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import among
+from holdfast.operators.bloom import likely_matches
 from holdfast.runtime import fits_broadcast, materialize
 
 
@@ -21,36 +22,66 @@ def checksums(rows: DataFrame, by: str, columns: Sequence[str]) -> dict[object,
 
 
 def missing_rows(
-    offered: DataFrame, held: DataFrame, key: str, *, by: Sequence[str], arrival: str
+    offered: DataFrame,
+    held: DataFrame,
+    key: str,
+    *,
+    by: Sequence[str],
+    arrival: str,
+    held_through: object = None,
 ) -> DataFrame:
-    """The `offered` rows whose `key` is not `held`: an anti join that costs as much as it finds.
+    """The `offered` rows whose unique `key` is not `held`: an anti join that costs what it finds.
 
-    Unless the held keys can be broadcast, both sides are first reduced to one checksum of their
-    keys for each group of the integer columns `by`, such as each day. Keys are compared only in the
-    groups that differ, and whole rows are taken only from there, and from the earliest `arrival` of
-    a missing key on.
+    Unless the held keys can be broadcast, the rows whose `arrival` is after `held_through` are
+    presumed missing and all others held. One checksum of keys for each group of the integer columns
+    `by`, such as each day, puts that to the test, so a wrong `held_through` costs only time.
+
+    Keys are joined only in the groups that fail the test and are still offered. Held rows that have
+    moved, or that their source has aged out, pass through a Bloom filter and are not shuffled.
     """
     if fits_broadcast(held.select(key)):
         return offered.join(held.select(key), key, "left_anti")
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*by, F.xxhash64(key).alias("hash"), F.lit(sign).alias("sign"))
+    def bound(value: object) -> Column:
+        return F.lit(str(value)).cast(offered.schema[arrival].dataType)
 
-    # The halves of a hash are summed apart, since longs add up much faster than decimals.
-    terms = [1, F.shiftright("hash", 32), F.shiftright(F.shiftleft("hash", 32), 32)]
-    balance = F.array(*[F.try_sum(F.col("sign") * term) for term in terms]).alias("balance")
-    groups = signed(offered, 1).union(signed(held, -1)).groupBy(*by).agg(balance)
-    uneven = groups.where(F.exists("balance", lambda total: ~total.eqNullSafe(0))).collect()
+    def within(groups: list[Row]) -> Column:
+        return reduce(Column.__and__, [among(name, {row[name] for row in groups}) for name in by])
+
+    is_recent = F.lit(False) if held_through is None else F.col(arrival) > bound(held_through)
+    recent, older = offered.where(is_recent), offered.where(~is_recent.eqNullSafe(True))
+    uneven = _uneven_groups(older, held, key, by)
     if not uneven:
-        return offered.limit(0)
+        return recent
 
-    differs = reduce(Column.__and__, [among(name, {row[name] for row in uneven}) for name in by])
-    suspects = offered.where(differs)
-    keys = materialize(suspects.select(key, arrival).join(held.where(differs), key, "left_anti"))
+    differs = within([group for group in uneven if group.is_offered])
+    absent = older.where(differs).select(key, arrival).join(held.where(differs), key, "left_anti")
+    presumed = materialize(absent.union(recent.select(key, arrival)))
+    held_after_all = likely_matches(held.where(within(uneven)).select(key), presumed, [key])
+    keys = materialize(presumed.join(held_after_all, key, "left_anti"))
     found, dated, earliest = keys.agg(F.count("*"), F.count(arrival), F.min(arrival)).first()
     if not found:
         return offered.limit(0)
+    suspects = offered.where(differs | is_recent)
     if dated == found:
-        bound = F.lit(str(earliest)).cast(offered.schema[arrival].dataType)
-        suspects = suspects.where(F.col(arrival) >= bound)
+        suspects = suspects.where(F.col(arrival) >= bound(earliest))
     return suspects.join(keys.select(key), key, "left_semi")
+
+
+def _uneven_groups(offered: DataFrame, held: DataFrame, key: str, by: Sequence[str]) -> list[Row]:
+    """The groups whose keys differ between the sides, and whether any row of each `is_offered`."""
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*by, F.xxhash64(key).alias("hash"), F.lit(sign).alias("sign"))
+
+    # The halves of a hash are summed apart, since longs add up much faster than decimals.
+    terms = [1, F.shiftright("hash", 32), F.shiftright(F.shiftleft("hash", 32), 32)]
+    balance = F.array(*[F.try_sum(F.col("sign") * term) for term in terms]).alias("balance")
+    return (
+        signed(offered, 1)
+        .union(signed(held, -1))
+        .groupBy(*by)
+        .agg(balance, (F.max("sign") > 0).alias("is_offered"))
+        .where(F.exists("balance", lambda total: ~total.eqNullSafe(0)))
+        .collect()
+    )

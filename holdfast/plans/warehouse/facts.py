@@ -2,8 +2,9 @@
 
 There are three ways to find what to append. `append_since` takes the events from a bookmark on and
 reads only the newest months of the fact, but misses older rows that arrive late. `append_untaken`
-and `backfill` compare each day's checksums of the source and the fact, and miss nothing. All can be
-repeated safely: a fact's new rows, its rejects and its bookmark are committed as one change.
+and `backfill` take what has arrived since the bookmark, and prove by each day's checksums that
+nothing else is missing. All can be repeated safely: a fact's new rows, its rejects and its bookmark
+are committed as one change.
 """
 
 from collections.abc import Callable, Mapping
@@ -174,8 +175,9 @@ def append_untaken(run: Run, fact: Fact) -> None:
 
     A rejected event is quarantined once, and taken again when its user is known.
     """
+    bookmark = fact.bookmark(run.warehouse)
     with run.warehouse.change() as change:
-        add_events(change, run, fact, _untaken(run, fact), quarantine_once=True)
+        add_events(change, run, fact, _untaken(run, fact, bookmark), bookmark, quarantine_once=True)
 
 
 def backfill(run: Run, fact: Fact) -> None:
@@ -183,7 +185,8 @@ def backfill(run: Run, fact: Fact) -> None:
     table = run.warehouse[fact.table]
     if not (fact.superseded and table.exists()):
         return append_untaken(run, fact)
-    events, grain = _untaken(run, fact), ["user_id", "date_id"]
+    bookmark = fact.bookmark(run.warehouse)
+    events, grain = _untaken(run, fact, bookmark), ["user_id", "date_id"]
     sizes = partition_sizes(events, "month_id")
     nearby = table.read().where(F.col("month_id").isin(*sizes)).select(grain)
     loaded = likely_matches(nearby, events, grain).distinct().withColumn("is_loaded", F.lit(True))
@@ -191,10 +194,10 @@ def backfill(run: Run, fact: Fact) -> None:
     with run.warehouse.change() as change:
         change.write(fact.superseded, events.where("is_loaded"))
         new = events.where(F.col("is_loaded").isNull())
-        add_events(change, run, fact, new, quarantine_once=True)
+        add_events(change, run, fact, new, bookmark, quarantine_once=True)
 
 
-def _untaken(run: Run, fact: Fact) -> DataFrame:
+def _untaken(run: Run, fact: Fact, bookmark: Bookmark) -> DataFrame:
     """The `dated` events that are not loaded, passed over, or still waiting for their user."""
     events, key = fact.dated(run.sources[fact.source.name]), fact.source.key
     if not run.warehouse[fact.table].exists():
@@ -207,7 +210,10 @@ def _untaken(run: Run, fact: Fact) -> DataFrame:
         waiting = lookup(rejected, users, on="user_id", spread_by=key, how="left_anti")
         taken.append(waiting.select(columns).distinct())
     held = union_all(rows.select(columns) for rows in taken)
-    return materialize(missing_rows(events, held, key, by=columns[1:], arrival="arrived_at"))
+    missing = missing_rows(
+        events, held, key, by=columns[1:], arrival="arrived_at", held_through=bookmark.last_load_ts
+    )
+    return materialize(missing)
 
 
 def add_events(

@@ -11,9 +11,9 @@ from tests.support import frame, shuffled_rows, tuples_of
 ROWS = "id bigint, day int, arrival int"
 
 
-def missing(spark, offered: list[tuple], held: list[tuple]) -> list[tuple]:
+def missing(spark, offered: list[tuple], held: list[tuple], **options) -> list[tuple]:
     sides = frame(spark, offered, ROWS), frame(spark, held, ROWS)
-    return tuples_of(missing_rows(*sides, "id", by=["day"], arrival="arrival"))
+    return tuples_of(missing_rows(*sides, "id", by=["day"], arrival="arrival", **options))
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -25,7 +25,30 @@ def test_missing_rows_equal_an_anti_join(spark, any_size, seed):
     assert missing(spark, offered, held) == [row for row in offered if row not in held]
 
 
-def test_swapped_and_moved_rows_are_told_apart(spark):
+@pytest.mark.parametrize("held_through", [-1, 4, 9])
+def test_a_wrong_time_of_the_last_load_changes_no_result(spark, large, held_through):
+    rng = random.Random(3)
+    days, arrivals = [None, *range(30)], [None, *range(9)]
+    offered = [(n, rng.choice(days), rng.choice(arrivals)) for n in range(200)]
+    moved = [(n, rng.choice([7, 99]), 0) for n in range(10)]
+    held = moved + rng.sample(offered[10:], 170)
+    expected = [row for row in offered[10:] if row not in held]
+    assert missing(spark, offered, held, held_through=held_through) == expected
+
+
+@pytest.mark.parametrize("first_day_offered", [0, 15])
+def test_late_rows_on_every_day_and_aged_out_days_shuffle_no_held_keys(
+    spark, large, first_day_offered
+):
+    held = [(n, n % 20, 1) for n in range(20_000)]
+    late = [(20_000 + day, day, 2) for day in range(20)]
+    offered = [row for row in held if row[1] >= first_day_offered] + late
+    with shuffled_rows(spark) as counts:
+        assert missing(spark, offered, held, held_through=1) == late
+    assert sum(counts) < 500
+
+
+def test_swapped_and_moved_rows_are_told_apart(spark, any_size):
     assert missing(spark, [(1, 5, 0), (3, 6, 0)], [(2, 5, 0), (3, 7, 0)]) == [(1, 5, 0)]
     assert missing(spark, [(1, 5, 0)], [(1, 5, 0)]) == missing(spark, [], [(1, 5, 0)]) == []
 
