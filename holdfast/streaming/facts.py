@@ -27,18 +27,28 @@ from holdfast.streaming.feeds import arriving, run_streams, to_batches
 
 
 def stream_fact(
-    sources: Sources, fact: Fact, inbox: str, output: str, every: str | None = None
+    sources: Sources,
+    fact: Fact,
+    inbox: str,
+    output: str,
+    every: str | None = None,
+    merge_spellings: bool = False,
 ) -> DataFrame:
-    """Append arriving events to their fact exactly once, and return it with its keys resolved."""
+    """Append arriving events to their fact exactly once, and return it with its keys resolved.
+
+    With `merge_spellings`, notification types that differ in case or trailing spaces share a key,
+    under the commonest spelling of the batch that first has one of them.
+    """
     warehouse = Warehouse(sources.spark, output)
 
     def append(events: DataFrame, batch_id: int) -> None:
-        run, bookmark = Run(sources, warehouse, utc_now(), batch_id), fact.bookmark(warehouse)
+        run = Run(sources, warehouse, utc_now(), batch_id, merge_spellings)
+        bookmark = fact.bookmark(warehouse)
         if bookmark.last_batch_id == batch_id:
             return warehouse.announce()
         _merge_users_if_changed(run)
         if fact is NOTIFICATION_FACT:
-            dimensions.merge_notification_types(warehouse, events, run.at)
+            dimensions.merge_notification_types(warehouse, events, run.at, merge_spellings)
         with warehouse.change() as change:
             add_events(change, run, fact, fact.dated(events), bookmark)
 

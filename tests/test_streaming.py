@@ -20,7 +20,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast import streaming
-from holdfast.plans.warehouse.facts import FACTS
+from holdfast.plans.warehouse.facts import FACTS, NOTIFICATION_FACT
 from holdfast.plans.warehouse.star import FACT_SESSION, REJECTED_ACTIVITY, Warehouse
 from holdfast.policy import CUT_OFF
 from holdfast.schemas import SOURCE_TABLES
@@ -337,3 +337,15 @@ def test_a_running_fact_stream_sees_new_users(spark, inbox, deliver, output, tmp
         deliver("sessions", [{"session_id": 2, "user_id": 2}])
         catch_up()
     assert tuples_of(running.result(), "session_id", "user_id") == [(1, 1), (2, 2)]
+
+
+def test_a_stream_can_merge_spellings_across_batches_and_restarts(
+    spark, empty, inbox, deliver, output
+):
+    for spellings in (["tip", "tip", "Tip ", None], ["TIP", "TIP", " tip"]):
+        deliver("notifications", [{"notification_type": spelling} for spelling in spellings])
+        sources = Sources(spark, empty)
+        loaded = stream_fact(sources, NOTIFICATION_FACT, inbox, output, merge_spellings=True)
+        forget_the_last_batch(output)
+    types = tuples_of(loaded, "notification_type_sk", "notification_type")
+    assert types == [(None, None), *[(1, "tip")] * 5, (2, " tip")]
