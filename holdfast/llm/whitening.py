@@ -35,6 +35,11 @@ NEARLY_ORTHONORMAL = 0.5
 QUANTUM = 64
 OFFSET = 1_000_000
 
+_STORED_SPACES = (
+    "length int, count long, mean array<double>, components array<double>, "
+    "variances array<double>, total_variance double"
+)
+
 
 @dataclass(frozen=True)
 class Space:
@@ -57,6 +62,23 @@ class Whitening:
 
     spaces: Mapping[int, Space]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit exactly, as Parquet in a new folder, so that later jobs whiten alike."""
+        rows = []
+        for length, space in self.spaces.items():
+            arrays = [a.ravel().tolist() for a in (space.mean, space.components, space.variances)]
+            rows.append((length, space.count, *arrays, space.total_variance))
+        spark.createDataFrame(rows, _STORED_SPACES).coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that `save` stored."""
+        spaces, rows = {}, spark.read.schema(_STORED_SPACES).parquet(folder).collect()
+        for length, count, mean, components, variances, total_variance in rows:
+            matrices = [np.reshape(entries, (-1, length)) for entries in (mean, components)]
+            spaces[length] = Space(count, *matrices, np.array(variances), total_variance)
+        return cls(spaces)
+
     def transform(self, vector: Column | str) -> Column:
         """A vector's whitened coordinates; null if it is not usable or of an unknown length."""
         spaces = self.spaces

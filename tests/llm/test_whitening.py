@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm import whitening
-from holdfast.llm.whitening import fit_whitening, solve_triangular, whitened_embeddings
+from holdfast.llm.whitening import Whitening, fit_whitening, solve_triangular, whitened_embeddings
 from tests.llm.support import with_clashing_columns, write_table
 from tests.support import data_dir, frame, read_rows, tuples_of
 
@@ -80,6 +80,22 @@ def test_odd_vectors_take_no_part_and_each_length_is_whitened_apart(spark):
     assert fit_whitening(vectors(spark, [])).spaces == {}
 
 
+def test_a_stored_fit_whitens_later_vectors_alike(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    fitted = fit_whitening(vectors(spark, [*rng.normal(size=(40, 6)) + 1e9, [1.0]]), components=3)
+    fitted.save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+    later = vectors(spark, [rng.normal(size=6) + 1e9, [2.0], [1.0, 2.0], None])
+    before, after = (
+        tuples_of(later.select("vec_id", fit.transform("embedding"))) for fit in (fitted, loaded)
+    )
+    assert after == before and len(after[0][1]) == 3
+    assert after[1:] == [(1, []), (2, None), (3, None)]
+
+    Whitening({}).save(spark, str(tmp_path / "empty"))
+    assert Whitening.load(spark, str(tmp_path / "empty")).spaces == {}
+
+
 def test_the_job_equals_brute_force(spark):
     folder = data_dir("sf0.01")
     given = sorted(read_rows(folder, "embeddings"), key=lambda row: row["vec_id"])
