@@ -22,7 +22,13 @@ from holdfast.session import build_session
 from holdfast.sources import Sources, Table
 from holdfast.sources.jdbc import Database
 
-_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_OPTION_KINDS = {
+    str: {"type": str},
+    int: {"type": int},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+    bool: {"action": argparse.BooleanOptionalAction},
+}
 
 
 def gold_load(
@@ -31,24 +37,32 @@ def gold_load(
     output: str,
     run_at: datetime | None = None,
     look_back_days: int = 0,
+    merge_spellings: bool = False,
 ) -> DataFrame:
     """Run one full load of the warehouse in `output`, and return its bookmarks."""
-    look_back = timedelta(days=look_back_days)
-    loaded = load.gold_load(Sources(spark, data_dir), output, run_at or utc_now(), look_back)
+    sources, look_back = Sources(spark, data_dir), timedelta(days=look_back_days)
+    loaded = load.gold_load(sources, output, run_at or utc_now(), look_back, merge_spellings)
     return loaded[ETL_METADATA].read()
 
 
-def simple_load(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def simple_load(
+    spark: SparkSession, data_dir: str, output: str, merge_spellings: bool = False
+) -> DataFrame:
     """Run one simplified load of the warehouse in `output`, and return its run marker."""
-    return load.simple_load(Sources(spark, data_dir), output)[ETL_METADATA].read()
+    loaded = load.simple_load(Sources(spark, data_dir), output, merge_spellings=merge_spellings)
+    return loaded[ETL_METADATA].read()
 
 
 def catch_up_load(
-    spark: SparkSession, data_dir: str, output: str, run_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    run_at: datetime | None = None,
+    merge_spellings: bool = False,
 ) -> DataFrame:
     """Load every event that the warehouse in `output` lacks, and key those of late users."""
-    loaded = load.catch_up_load(Sources(spark, data_dir), output, run_at or utc_now())
-    return loaded[ETL_METADATA].read()
+    sources, run_at = Sources(spark, data_dir), run_at or utc_now()
+    return load.catch_up_load(sources, output, run_at, merge_spellings)[ETL_METADATA].read()
 
 
 def tiered_load(
@@ -58,10 +72,13 @@ def tiered_load(
     cold_output: str,
     first_live_month: int,
     run_at: datetime | None = None,
+    merge_spellings: bool = False,
 ) -> DataFrame:
     """Catch up, move the months before a yyyyMM to cold storage, and list each month's tier."""
     sources, run_at = Sources(spark, data_dir), run_at or utc_now()
-    loaded = cold_storage.tiered_load(sources, output, cold_output, run_at, first_live_month)
+    loaded = cold_storage.tiered_load(
+        sources, output, cold_output, run_at, first_live_month, merge_spellings
+    )
     return cold_storage.months_by_tier(loaded, run_at)
 
 
@@ -135,11 +152,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = parameter.annotation
     if type(None) in get_args(kind):
         kind = get_args(kind)[0]
-    if kind in _PARSERS:
+    if kind in _OPTION_KINDS:
         required = parameter.default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_PARSERS[kind],
+            **_OPTION_KINDS[kind],
             required=required,
             default=argparse.SUPPRESS,
             help=None if required else f"default: {parameter.default}",

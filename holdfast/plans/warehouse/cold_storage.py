@@ -31,10 +31,15 @@ LIVE_MONTHS = 3
 
 
 def tiered_load(
-    sources: Sources, location: str, cold_location: str, run_at: datetime, first_live_month: int
+    sources: Sources,
+    location: str,
+    cold_location: str,
+    run_at: datetime,
+    first_live_month: int,
+    merge_spellings: bool = False,
 ) -> Warehouse:
     """Load every event that neither tier has, then move the months before the given yyyyMM."""
-    warehouse = catch_up_load(sources, location, run_at)
+    warehouse = catch_up_load(sources, location, run_at, merge_spellings)
     move = partial(move_old_months, warehouse, cold_location, first_live_month)
     concurrently(sources.spark, [partial(move, spec) for spec in FACT_TABLES])
     return warehouse

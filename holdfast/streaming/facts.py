@@ -84,10 +84,16 @@ def stream_fact_session(
 
 
 def stream_fact_notification(
-    spark: SparkSession, data_dir: str, inbox: str, output: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    output: str,
+    every: str | None = None,
+    merge_spellings: bool = False,
 ) -> DataFrame:
     """Append arriving notifications to their fact, adding new types to their dimension first."""
-    rows = stream_fact(Sources(spark, data_dir), NOTIFICATION_FACT, inbox, output, every)
+    sources = Sources(spark, data_dir)
+    rows = stream_fact(sources, NOTIFICATION_FACT, inbox, output, every, merge_spellings)
     return rows.select(
         "notification_id", "date_id", "user_sk", "user_id", *NOTIFICATION_FACT.details
     )

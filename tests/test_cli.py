@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from holdfast import cli
-from tests.support import write_sources
+from holdfast.plans.warehouse.star import DIM_NOTIFICATION_TYPE, Warehouse
+from tests.support import tuples_of, write_sources
 
 
 def test_every_job_has_help(capsys):
@@ -29,6 +30,19 @@ def test_options_follow_the_jobs_parameters():
         cli.build_parser().parse_args(["gold_load", "--data-dir", "d"])
 
 
+@pytest.mark.parametrize("load", ["gold_load", "simple_load", "catch_up_load", "tiered_load"])
+def test_every_load_merges_spellings_on_request(spark, tmp_path, monkeypatch, load):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    sent = [{"notification_type": spelling} for spelling in ("tip", "tip", "Tip ")]
+    folder, star = write_sources(tmp_path / "in", notifications=sent), str(tmp_path / "star")
+    options = ["--data-dir", folder, "--output", star, "--merge-spellings"]
+    if load == "tiered_load":
+        options += ["--cold-output", str(tmp_path / "cold"), "--first-live-month", "202506"]
+    cli.main([load, *options])
+    types = Warehouse(spark, star)[DIM_NOTIFICATION_TYPE].read()
+    assert tuples_of(types, "notification_type") == [("tip",)]
+
+
 def test_a_job_runs_and_saves_its_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     folder = write_sources(tmp_path / "in", users=[{}, {}])
