@@ -1,6 +1,6 @@
 """Recovery drills: loads that are stopped dead at a chosen point, and what is seen afterwards."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -22,6 +22,9 @@ from holdfast.sources.table_group import Change
 
 BOOKMARK_COLUMNS = ("job_name", "table_name", "last_load_ts", "last_rows_processed")
 
+# Where ids lie further apart than this on average, a bitmap of them is larger than their list.
+MAX_BITS_PER_ID = 64
+
 
 class Stopped(BaseException):
     """Ends a job as a kill would: nothing cleans up after it."""
@@ -107,11 +110,12 @@ def warehouse_reader_isolation(
 def published_state(spark: SparkSession, namespace: str) -> DataFrame:
     """The rows, distinct source ids and bookmarks of the published users and facts.
 
-    It is one SQL statement, so all its tables are of one version even while a load is running.
+    One SQL statement gives them all, so they are of one version even while a load is running.
     """
     ids = {DIM_USER.name: "user_id", **{fact.table.name: fact.source.key for fact in FACTS}}
+    dense = _densely_numbered(spark, namespace, ids)
     counts = " UNION ALL ".join(
-        f"SELECT '{name}', count(*), count(DISTINCT {source_id}) FROM `{namespace}`.{name}"
+        f"SELECT '{name}', * FROM ({_counts(f'`{namespace}`.{name}', source_id, name in dense)})"
         for name, source_id in ids.items()
     )
     return spark.sql(
@@ -119,3 +123,23 @@ def published_state(spark: SparkSession, namespace: str) -> DataFrame:
             FROM ({counts}) AS counts(table_name, row_count, id_count)
             LEFT JOIN `{namespace}`.etl_metadata ON job_name = 'load_' || counts.table_name"""
     )
+
+
+def _densely_numbered(spark: SparkSession, namespace: str, ids: Mapping[str, str]) -> set[str]:
+    """The tables whose ids suit bitmaps. That decides how they are counted, never the count."""
+    spreads = " UNION ALL ".join(
+        f"SELECT '{name}', try_subtract(max({source_id}), min({source_id})) "
+        f"< {MAX_BITS_PER_ID} * count({source_id}) FROM `{namespace}`.{name}"
+        for name, source_id in ids.items()
+    )
+    return {name for name, is_dense in spark.sql(spreads).collect() if is_dense}
+
+
+def _counts(table: str, source_id: str, as_bitmaps: bool) -> str:
+    """A SELECT of a table's exact numbers of rows and ids. Bitmaps shuffle a bit for each id."""
+    if not as_bitmaps:
+        return f"SELECT count(*), count(DISTINCT {source_id}) FROM {table}"
+    return f"""SELECT ifnull(sum(row_count), 0), ifnull(sum(bitmap_count(ids)), 0)
+               FROM (SELECT count(*) AS row_count,
+                            bitmap_construct_agg(bitmap_bit_position({source_id})) AS ids
+                     FROM {table} GROUP BY bitmap_bucket_number({source_id}))"""
